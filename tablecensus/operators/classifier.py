@@ -1,11 +1,13 @@
 """The classifier behind the learning jobs: logistic regression over hashed traits."""
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablecensus.sources.storage import new_folder
+
 TRAIN, TEST = "train", "test"
 
 # Hashing fixes the model's size, however many different names the fleet has.
@@ -23,13 +25,9 @@ def with_probabilities(examples: DataFrame, training: DataFrame, penalty: float,
     hashing = HashingTF(inputCol="traits", outputCol="features", numFeatures=FEATURE_COUNT)
     # Unscaled features keep a trait that was seen once from outweighing those seen a thousand times.
     learner = LogisticRegression(regParam=penalty, maxIter=iterations, standardization=False)
-    scored = learner.fit(hashing.transform(training)).transform(hashing.transform(examples))
+    # A freshly fitted model drags its training summary, and with it the session, into every scoring task.
+    # The stored model is the coefficients alone.
+    path = new_folder(examples.sparkSession, "model")
+    learner.fit(hashing.transform(training)).save(path)
+    scored = LogisticRegressionModel.load(path).transform(hashing.transform(examples))
     return scored.select(*examples.columns, vector_to_array("probability").alias("probabilities"))
-
-
-def accuracy(predictions: DataFrame, truth: str, predicted: str) -> DataFrame:
-    """One row that tells how many of the held-out examples were predicted rightly."""
-    correct = F.count_if(F.col(truth) == F.col(predicted))
-    return predictions.where(F.col("split_name") == TEST).agg(
-        F.count("*").alias("tested"), correct.alias("correct"), F.try_divide(correct, F.count("*")).alias("accuracy")
-    )

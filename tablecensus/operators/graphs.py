@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablecensus.operators.skew import spread_join
-from tablecensus.sources.storage import materialize_measured
+from tablecensus.sources.storage import materialize
 
 # A step of the path search may try this many extensions per known path before it falls back on single links.
 EXTENSIONS_PER_PATH = 8
@@ -21,11 +21,12 @@ def follow_chains(steps: DataFrame) -> DataFrame:
     Each pass replaces a successor by the successor's successor, so it halves what is left.
     """
     while True:
-        steps, measured = materialize_measured(steps, unfinished=F.count("successor"))
-        if not measured["unfinished"]:
+        steps = materialize(steps)
+        unfinished = steps.where(F.isnotnull("successor"))
+        if unfinished.isEmpty():
             return steps
         ahead = steps.select(F.col("node").alias("successor"), F.struct("successor", "distance", "end").alias("ahead"))
-        jumped = spread_join(steps.where(F.isnotnull("successor")), ahead, ["successor"], spread_by=["node"])
+        jumped = spread_join(unfinished, ahead, ["successor"], spread_by=["node"])
         advanced = {
             "successor": F.col("ahead.successor"),
             "distance": F.col("distance") + F.col("ahead.distance"),
@@ -48,9 +49,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     ends = F.greatest("left", "right").alias("high"), F.least("left", "right").alias("low")
     edges = links.where(F.col("left") != F.col("right")).select(*ends, F.lit(True).alias("moved"))
     while True:
-        merged = edges.groupBy("high", "low").agg(F.bool_or("moved").alias("moved"))
-        edges, measured = materialize_measured(merged, moved=F.count_if("moved"))
-        if not measured["moved"]:
+        edges = materialize(edges.groupBy("high", "low").agg(F.bool_or("moved").alias("moved")))
+        if edges.where("moved").isEmpty():
             return edges.select(F.col("high").alias("node"), F.col("low").alias("component"))
 
         below = _lowest_neighbours(edges).select(F.col("high").alias("low"), "lowest")
@@ -66,13 +66,14 @@ def connected_components(links: DataFrame) -> DataFrame:
         )
 
 
-def _affordable_stride(frontier: DataFrame, onward: DataFrame, via: list[str], budget: int) -> int:
+def _affordable_stride(frontier: DataFrame, onward: DataFrame, via: list[str]) -> int:
     """The greatest power of two such that extending by paths up to that length stays within the budget."""
     power = F.ceil(F.log2("more_hops")).alias("power")
     choices = onward.groupBy(*via, power).agg(F.count("*").alias("choices"))
-    costs = choices.join(frontier.groupBy(via).count(), via).groupBy("power").agg(F.expr("sum(count * choices)"))
-    stride = 1
-    for exponent, cost in sorted(costs.collect()):
+    weighed = choices.join(frontier.groupBy(via).count(), via, "left").fillna(0, "count")
+    levels = sorted(weighed.groupBy("power").agg(F.sum("choices"), F.expr("sum(count * choices)")).collect())
+    stride, budget = 1, EXTENSIONS_PER_PATH * sum(known for _, known, _ in levels)
+    for exponent, _, cost in levels:
         budget -= cost
         if budget < 0:
             break
@@ -91,14 +92,12 @@ def shortest_paths(links: DataFrame, graph: str) -> DataFrame:
     paths = links.select(graph, "source", "target", F.lit(1).alias("hops"), F.col("target").alias("first_step"))
     reach = 1
     while True:
-        at_reach = F.col("hops") == reach
-        paths, measured = materialize_measured(paths, known=F.count("*"), longest=F.count_if(at_reach))
-        if not measured["longest"]:
+        paths = materialize(paths)
+        frontier = paths.where(F.col("hops") == reach).withColumnRenamed("target", "via")
+        if frontier.isEmpty():
             return paths
-        frontier = paths.where(at_reach).withColumnRenamed("target", "via")
         onward = paths.select(graph, F.col("source").alias("via"), "target", F.col("hops").alias("more_hops"))
-        budget = EXTENSIONS_PER_PATH * measured["known"]
-        stride = min(reach, _affordable_stride(frontier, onward, via, budget)) if reach > 1 else 1
+        stride = min(reach, _affordable_stride(frontier, onward, via)) if reach > 1 else 1
         extended = (
             spread_join(frontier, onward.where(F.col("more_hops") <= stride), via, spread_by=["source"])
             .where(F.col("source") != F.col("target"))

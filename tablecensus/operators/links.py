@@ -7,7 +7,7 @@ from tablecensus.model import DATABASE, TABLE
 from tablecensus.operators.graphs import shortest_paths
 from tablecensus.operators.skew import spread_join, with_group_totals
 from tablecensus.settings import rows_per_task
-from tablecensus.sources.storage import materialize, materialize_measured
+from tablecensus.sources.storage import materialize
 
 LINK_SUFFIX = "_id"
 DAMPING = 0.85
@@ -76,7 +76,7 @@ def _score_small_databases(graph: DataFrame, iterations: int) -> DataFrame:
 
     scores = F.aggregate(F.array_repeat(F.lit(0), iterations), F.array_repeat(1 / size, size), iterate)
     # inline() makes Spark compute these arrays once, instead of again at every use in a lambda.
-    arrays = F.struct(*(F.col(f"tables.{name}") for name in ("table_name", "in_links", "out_links", "givers")))
+    arrays = F.struct(*(F.col(f"tables.{name}").alias(name) for name in ("table_name", "in_links", "out_links", "givers")))
     return (
         databases.select("database_name", "size", F.inline(F.array(arrays)))
         .withColumn("givers", F.explode(F.array(F.transform("givers", positions))))
@@ -126,9 +126,8 @@ def importance(declared: DataFrame, iterations: int = 20) -> DataFrame:
     # The graph has a row per link, and a row without target per table.
     graph = materialize(tables.unionByName(table_links(declared), allowMissingColumns=True))
     limit = min(SMALL_DATABASE, rows_per_task(declared.sparkSession))
-    sizes = graph.groupBy(DATABASE).count().where(F.col("count") > limit)
-    large, measured = materialize_measured(sizes, databases=F.count("*"))
-    if not measured["databases"]:
+    large = graph.groupBy(DATABASE).count().where(F.col("count") > limit)
+    if large.isEmpty():
         return _score_small_databases(graph, iterations)
 
     def part(how: str) -> DataFrame:

@@ -17,7 +17,7 @@ from tablecensus.model import TABLE
 from tablecensus.operators.declarations import column_entries, declared_tables
 from tablecensus.operators.graphs import connected_components
 from tablecensus.operators.skew import spread_join, top_per_group, with_group_totals
-from tablecensus.sources.storage import materialize, materialize_measured
+from tablecensus.sources.storage import materialize
 
 DEFAULT_SIMILARITY = Fraction(4, 5)
 
@@ -160,13 +160,14 @@ def _family_components(variants: _Variants) -> DataFrame:
     """
     ranked = top_per_group(variants.as_smaller(), ["signature"], ["left_size", "left"], FIRST_PARTNERS + 1, "place")
     surplus = F.col("place") > FIRST_PARTNERS
-    ranked, measured = materialize_measured(ranked, crowded=F.count_if(surplus))
+    ranked = materialize(ranked)
+    crowded = ranked.where(surplus).select("signature")
     components = connected_components(variants.matches(ranked.where(~surplus)))
-    if not measured["crowded"]:
+    if crowded.isEmpty():
         return components
 
     def in_crowds(signatures: DataFrame, side: str) -> DataFrame:
-        members = spread_join(signatures, ranked.where(surplus).select("signature"), ["signature"], [side])
+        members = spread_join(signatures, crowded, ["signature"], [side])
         return materialize(_with_family(members, components, side, f"{side}_family"))
 
     smaller, larger = in_crowds(variants.as_smaller(), "left"), in_crowds(variants.as_larger(), "right")

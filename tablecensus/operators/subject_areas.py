@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tablecensus.functions.text import name_terms
 from tablecensus.model import TABLE
-from tablecensus.sources.storage import materialize_measured
+from tablecensus.sources.storage import materialize
 
 # The model has at most this many words and areas, whatever the fleet's size.
 VOCABULARY_SIZE = 4096
@@ -52,8 +52,9 @@ def subject_areas(declared: DataFrame, seed: int, area_count: int | None = None)
     """
     column_words = F.array_distinct(F.flatten(F.transform(F.collect_set("column_name"), _words)))
     words = F.concat(F.flatten(F.array_repeat(_words(F.col("table_name")), TABLE_NAME_WEIGHT)), column_words)
-    tables, measured = materialize_measured(declared.groupBy(TABLE).agg(words.alias("words")), tables=F.count("*"))
-    weights = _word_weights(tables, measured["tables"])
+    tables = materialize(declared.groupBy(TABLE).agg(words.alias("words")))
+    table_count = tables.count()
+    weights = _word_weights(tables, table_count)
     if not weights:
         return tables.select(*TABLE, F.lit(NO_AREA).alias("area_id"), F.lit("").alias("area_words"))
 
@@ -61,9 +62,9 @@ def subject_areas(declared: DataFrame, seed: int, area_count: int | None = None)
     has_words = F.size(F.unwrap_udt("counts")["values"]) > 0
     vectors = _vectorizer(weights).transform(tables)
     # k-means draws its start from the rows as they lie, so they are put into a repeatable order.
-    partitions = math.ceil(measured["tables"] / TABLES_PER_PARTITION)
+    partitions = math.ceil(table_count / TABLES_PER_PARTITION)
     training = vectors.where(has_words).select(*TABLE, "features").repartition(partitions, *TABLE)
-    areas = area_count or min(MAX_AREAS, math.isqrt(measured["tables"]))
+    areas = area_count or min(MAX_AREAS, math.isqrt(table_count))
     model = KMeans(k=max(areas, 2), seed=seed, maxIter=15).fit(training.sortWithinPartitions(TABLE))
 
     descriptions = [

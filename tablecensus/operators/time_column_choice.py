@@ -11,7 +11,7 @@ from tablecensus.model import COLUMN, TABLE
 from tablecensus.operators.classifier import CONFIDENCE_DIGITS, TEST, TRAIN, trait, with_probabilities
 from tablecensus.operators.declarations import declared_columns, declared_tables
 from tablecensus.operators.sequences import with_positions
-from tablecensus.sources.storage import materialize_measured
+from tablecensus.sources.storage import materialize
 
 # Runs of this many letters let 'modified' teach the model about 'modification'.
 GRAM = 4
@@ -65,11 +65,11 @@ def choose_time_columns(work_list: DataFrame, declared: DataFrame, train_share:
         .select(*described, "index", "column_name", _candidate_traits().alias("traits"))
     )
     # Only a table with several candidates shows a choice.
-    instructive = (F.col("split_name") == TRAIN) & (F.col("candidate_count") > 1)
-    candidates, measured = materialize_measured(candidates, instructive=F.count_if(instructive))
-    if measured["instructive"]:
+    candidates = materialize(candidates)
+    instructive = candidates.where((F.col("split_name") == TRAIN) & (F.col("candidate_count") > 1))
+    if not instructive.isEmpty():
         chosen = (F.col("column_name") == F.col("listed_column")).cast("int")
-        scored = with_probabilities(candidates, candidates.where(instructive).withColumn("label", chosen), penalty=0.01)
+        scored = with_probabilities(candidates, instructive.withColumn("label", chosen), penalty=0.01)
         odds = (F.col("probabilities")[1] + 1e-12) / (F.col("probabilities")[0] + 1e-12)
     else:
         scored, odds = candidates, F.lit(1.0)

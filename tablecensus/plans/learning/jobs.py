@@ -12,16 +12,15 @@ from tablecensus.operators.subject_areas import subject_areas
 from tablecensus.operators.tagging import propose_tags
 from tablecensus.operators.time_column_choice import choose_time_columns
 from tablecensus.sources.inputs import read_input, read_inputs
-from tablecensus.sources.storage import publication, save_measured
+from tablecensus.sources.storage import publication, save
 
 
 def _publish(predictions: DataFrame, truth: str, predicted: str, output_dir: str | None, label: str) -> DataFrame:
     """Stores the predictions, and prints their accuracy on the examples that the model has not seen."""
-    held_out = F.col("split_name") == TEST
-    counts = {"tested": F.count_if(held_out), "right": F.count_if(held_out & (F.col(truth) == F.col(predicted)))}
     with publication(predictions.sparkSession, output_dir, label) as folder:
-        stored, measured = save_measured(predictions, f"{folder}/predictions", **counts)
-    tested, right = measured["tested"], measured["right"]
+        stored = save(predictions, f"{folder}/predictions")
+    held_out = stored.where(F.col("split_name") == TEST)
+    tested, right = held_out.agg(F.count("*"), F.count_if(F.col(truth) == F.col(predicted))).first()
     print(f"{label}: accuracy {right / tested:.1%} ({right} of {tested} held out)" if tested else f"{label}: nothing held out")
     return stored
 

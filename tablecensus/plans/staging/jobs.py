@@ -11,7 +11,7 @@ from tablecensus.operators import exports, runs, staging
 from tablecensus.operators.staging import ORIGIN, UNREADABLE, VALID
 from tablecensus.sources import documents
 from tablecensus.sources.inputs import read_input
-from tablecensus.sources.storage import materialize, open_store, publication, save, save_all, save_measured
+from tablecensus.sources.storage import materialize, open_store, publication, save, save_all
 
 log = logging.getLogger(__name__)
 
@@ -24,9 +24,9 @@ def _parsed_elements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _report_skipped(skipped: DataFrame, folder: str) -> None:
     is_file = F.col("verdict") == UNREADABLE
-    _, counts = save_measured(skipped, f"{folder}/skipped", files=F.count_if(is_file), elements=F.count_if(~is_file))
-    if any(counts.values()):
-        log.warning("Skipped %d files and %d elements; see %s/skipped", counts["files"], counts["elements"], folder)
+    files, elements = save(skipped, f"{folder}/skipped").agg(F.count_if(is_file), F.count_if(~is_file)).first()
+    if files or elements:
+        log.warning("Skipped %d files and %d elements; see %s/skipped", files, elements, folder)
 
 
 def staging_validate(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
