@@ -40,4 +40,4 @@ class WorkItem(NamedTuple):
 
 
 class ExtractionError(RuntimeError):
-    """A listed table can't be described. The message names the table."""
+    """A run can't go on as it was asked to. The message names the table or folder at fault."""
