@@ -17,6 +17,7 @@ from tablecensus.plans.registry import JOBS, summary
 from tablecensus.sources.documents import DOCUMENT_NAME
 from tablecensus.sources.inputs import read_input
 from tablecensus.sources.jdbc import DEFAULT_HOST, DEFAULT_PORT, Connection, JdbcSource, postgres_url
+from tablecensus.sources.storage import scratch_scope
 from tablecensus.sources.tables import CatalogSource, FolderSource, TableSource
 
 
@@ -138,7 +139,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     try:
         for wanted, step in ((args.setup_db, _set_up), (args.extract, _extract), (args.job, _run_job)):
             if wanted:
-                step(spark, args)
+                with scratch_scope(spark):
+                    step(spark, args)
     except ExtractionError as error:
         print(f"tablecensus: {error}", file=sys.stderr)
         return 1

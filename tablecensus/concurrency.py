@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -13,7 +14,10 @@ Result = TypeVar("Result")
 
 
 def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
-    """The actions' results, in order. They run in the caller's job group, and the first failure is raised."""
+    """The actions' results, in order; the first failure is raised.
+
+    They run in the caller's job group and scratch scope.
+    """
     with ThreadPoolExecutor(MAX_THREADS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]

@@ -6,7 +6,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablecensus.sources.storage import new_folder
+from tablecensus.sources.storage import scratch_folder
 
 TRAIN, TEST = "train", "test"
 
@@ -27,7 +27,7 @@ def with_probabilities(examples: DataFrame, training: DataFrame, penalty: float,
     learner = LogisticRegression(regParam=penalty, maxIter=iterations, standardization=False)
     # A freshly fitted model drags its training summary, and with it the session, into every scoring task.
     # The stored model is the coefficients alone.
-    path = new_folder(examples.sparkSession, "model")
+    path = scratch_folder(examples.sparkSession)
     learner.fit(hashing.transform(training)).save(path)
     scored = LogisticRegressionModel.load(path).transform(hashing.transform(examples))
     return scored.select(*examples.columns, vector_to_array("probability").alias("probabilities"))

@@ -2,17 +2,16 @@
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablecensus.functions.shares import share_of
 from tablecensus.functions.text import INTEGER, NUMBER, is_boolean, matches
 from tablecensus.functions.times import DAY, DAY_AND_CLOCK, may_be_time, parse_time
 from tablecensus.functions.types import FRACTIONAL_TYPES, INTEGER_TYPES, TEXT_TYPES
-from tablecensus.model import COLUMN, TABLE
+from tablecensus.model import COLUMN
 from tablecensus.operators.declarations import declared_columns
-from tablecensus.operators.landed import delivered_cells, distinct_cells
-from tablecensus.operators.skew import spread_join
+from tablecensus.operators.landed import delivered_cells, distinct_cells, join_by_table, per_table
 
 # The types that a text column may really hold, in order of preference, with the narrowest kinds they take.
 INFERRED_TYPES = {
@@ -41,14 +40,8 @@ def offending_cells(landed: DataFrame, declared: DataFrame) -> DataFrame:
         .when(F.length(text) > F.col("character_maximum_length"), "too_long")
         .when(~fits, "bad_value")
     )
-    checked = spread_join(
-        delivered_cells(landed, "row_id"),
-        declared_columns(declared, "data_type", "is_nullable", "character_maximum_length"),
-        COLUMN,
-        spread_by=["row_id", F.spark_partition_id()],
-        how="left",
-        sizes=landed.groupBy(TABLE).count(),
-    )
+    rules = declared_columns(declared, "data_type", "is_nullable", "character_maximum_length")
+    checked = join_by_table(delivered_cells(landed, "row_id"), rules, COLUMN, landed, how="left")
     # Few cells offend, so repeated deliveries are cheapest to remove last.
     offending = checked.select(*COLUMN, "row_id", "cell_text", violation.alias("violation"))
     return offending.where(F.isnotnull("violation")).distinct()
@@ -59,10 +52,8 @@ def count_violations(offending: DataFrame) -> DataFrame:
     return offending.groupBy(*COLUMN, "violation").agg(*counts)
 
 
-def infer_text_types(
-    landed: DataFrame, declared: DataFrame, min_share: Fraction = Fraction(9, 10), min_values: int = 10
-) -> DataFrame:
-    """Columns declared as text in which nearly all values are booleans, numbers, dates or times."""
+def _fitting_counts(landed: DataFrame) -> DataFrame:
+    """Each column's non-empty texts, and how many of them fit each of the inferred types."""
     text = F.col("cell_text")
     is_time = may_be_time(text) & parse_time(text).isNotNull()
     kind = (
@@ -71,22 +62,23 @@ def infer_text_types(
         .when(matches(text, NUMBER), F.when(text.contains("."), "number").otherwise("integer"))
     )
     fitting = [F.count_if(F.col("kind").isin(kinds)).alias(name) for name, kinds in INFERRED_TYPES.items()]
-    columns = (
-        distinct_cells(landed)
-        .where(text != "")
-        .withColumn("kind", kind)
-        .groupBy(COLUMN)
-        .agg(F.count("*").alias("value_count"), *fitting)
-    )
-    findings = [
-        F.when(F.col(name) >= share_of(min_share, F.col("value_count")), F.struct(F.lit(name).alias("type"), F.col(name).alias("count")))
-        for name in INFERRED_TYPES
-    ]
+    cells = distinct_cells(landed).where(text != "").withColumn("kind", kind)
+    return cells.groupBy(COLUMN).agg(F.count("*").alias("value_count"), *fitting)
+
+
+def infer_text_types(
+    landed: DataFrame, declared: DataFrame, min_share: Fraction = Fraction(9, 10), min_values: int = 10
+) -> DataFrame:
+    """Columns declared as text in which nearly all values are booleans, numbers, dates or times."""
+
+    def finding(name: str) -> Column:
+        found = F.struct(F.lit(name).alias("inferred_type"), F.col(name).alias("fitting_count"))
+        return F.when(F.col(name) >= share_of(min_share, F.col("value_count")), found)
+
     return (
-        columns.withColumn("found", F.coalesce(*findings))
+        per_table(landed, _fitting_counts)
+        .withColumn("found", F.coalesce(*map(finding, INFERRED_TYPES)))
         .where(F.isnotnull("found") & (F.col("value_count") >= min_values))
         .join(declared_columns(declared.where(F.col("data_type").isin(TEXT_TYPES))), COLUMN)
-        .select(
-            *COLUMN, F.col("found.type").alias("inferred_type"), "value_count", F.col("found.count").alias("fitting_count")
-        )
+        .select(*COLUMN, "found.inferred_type", "value_count", "found.fitting_count")
     )

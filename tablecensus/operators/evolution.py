@@ -10,19 +10,21 @@ from tablecensus.functions.types import base_name, is_spark_name
 from tablecensus.model import RUN, TABLE
 from tablecensus.operators.declarations import to_spark_type, type_lookup
 from tablecensus.operators.graphs import follow_chains
-from tablecensus.operators.runs import RECORD_ORDER, distinct_records, newest_records, run_sequence
-from tablecensus.operators.sequences import stretches, with_neighbours, with_row_numbers
+from tablecensus.operators.runs import RECORD_ORDER, TIME, distinct_records, newest_records, run_sequence
+from tablecensus.operators.sequences import Timeline, along_time, with_neighbours
 from tablecensus.operators.skew import spread_join
-
-TIME = ["extracted_at"]
+from tablecensus.sources.storage import materialize
 
 
 def schema_versions(history: DataFrame) -> DataFrame:
     """One row per stretch of a table's consecutive records with equal ``columns``, with its validity."""
-    versions = stretches(distinct_records(history, "columns"), TABLE, RECORD_ORDER, ["columns"])
-    return with_row_numbers(versions.select("*", "first.*"), TABLE, RECORD_ORDER, "version_no").select(
+
+    def versions(records: DataFrame, timeline: Timeline) -> DataFrame:
+        return timeline.walk(timeline.stretches(distinct_records(records, "columns"), ["columns"]))
+
+    return along_time(history, TABLE, RECORD_ORDER, versions).select(
         *TABLE,
-        F.col("version_no").cast("int"),
+        F.col("row_no").cast("int").alias("version_no"),
         F.col("extracted_at").alias("valid_from"),
         F.col("next_time").alias("valid_to"),
         F.col("length").alias("record_count"),
@@ -42,8 +44,8 @@ def _types_differ(old: Column, new: Column, spark_types: Column) -> Column:
 
 def schema_drift(history: DataFrame, type_map: DataFrame) -> DataFrame:
     """One row per column that a record added, dropped or retyped against the table's preceding record."""
-    records = distinct_records(history, "columns")
-    paired = with_neighbours(records, TABLE, RECORD_ORDER, before=["columns"], after=TIME)
+    records = history.select(*TABLE, *RECORD_ORDER, "columns")
+    paired = with_neighbours(records, TABLE, RECORD_ORDER, before=["columns"])
     both_types = F.map_zip_with(
         F.map_from_entries("previous.columns"),
         F.map_from_entries("columns"),
@@ -69,7 +71,7 @@ def compact(history: DataFrame, keep_all_from: datetime) -> DataFrame:
 
     Those are a table's first record, every schema change, every recent record and the last of each week.
     """
-    paired = with_neighbours(history.distinct(), TABLE, RECORD_ORDER, before=["columns"], after=TIME)
+    paired = with_neighbours(history, TABLE, RECORD_ORDER, before=["columns"], after=TIME)
     same_week_follows = week_start(F.col("next.extracted_at")).eqNullSafe(week_start(F.col("extracted_at")))
     reason = (
         F.when(F.isnull("previous"), "first")
@@ -80,13 +82,19 @@ def compact(history: DataFrame, keep_all_from: datetime) -> DataFrame:
     return paired.withColumn("reason", reason).where(F.isnotnull("reason")).drop("previous", "next")
 
 
-def _comings_and_goings(sightings: DataFrame, history: DataFrame, *details: str) -> DataFrame:
+def _comings_and_goings(history: DataFrame, *details: str) -> DataFrame:
     """One row each time a table enters (``present``) or leaves a database between two consecutive runs.
 
-    ``sightings`` has one row per table and run. A table has entered if its previous sighting isn't the
-    database's previous run, and it leaves at the next run if that isn't its next sighting.
+    A table has entered if its previous sighting isn't the database's previous run, and it leaves at the next
+    run if that isn't its next sighting. The ``details`` are those of its newest record in the run that has it.
     """
-    paired = with_neighbours(sightings, TABLE, TIME, before=TIME, after=TIME)
+
+    def sightings(records: DataFrame, timeline: Timeline) -> DataFrame:
+        once_per_run = newest_records(records, *details, per=TIME) if details else records.distinct()
+        return timeline.walk(once_per_run, before=TIME, after=TIME)
+
+    records = history.select(*TABLE, *(RECORD_ORDER if details else TIME), *details)
+    paired = along_time(records, TABLE, TIME, sightings)
     run_sizes = history.groupBy(RUN).count()
     placed = spread_join(paired, run_sequence(history), RUN, spread_by=["table_name"], sizes=run_sizes)
 
@@ -103,7 +111,7 @@ def _comings_and_goings(sightings: DataFrame, history: DataFrame, *details: str)
 def lifecycle(history: DataFrame) -> DataFrame:
     """Tables that appeared in, vanished from or returned to their database, run by run."""
     kind = F.when(~F.col("present"), "vanished").when(F.isnull("last_seen_at"), "appeared").otherwise("returned")
-    events = _comings_and_goings(history.select(*TABLE, *TIME).distinct(), history)
+    events = _comings_and_goings(history)
     return events.select(*TABLE, F.col("at").alias("extracted_at"), kind.alias("event_kind"), "last_seen_at")
 
 
@@ -112,7 +120,7 @@ def renames(history: DataFrame) -> DataFrame:
     named = history.withColumn("names", F.col("columns.column_name"))
     present = F.col("present")
     return (
-        _comings_and_goings(newest_records(named, "names", per=TIME), history, "names")
+        _comings_and_goings(named, "names")
         .groupBy("database_name", F.col("at").alias("renamed_at"), "names")
         .agg(
             F.max(F.when(~present, F.col("table_name"))).alias("old_name"),
@@ -127,14 +135,14 @@ def renames(history: DataFrame) -> DataFrame:
 def rename_chains(found: DataFrame) -> DataFrame:
     """Follows each of the ``renames`` through the later renames of its new name to the final name."""
     # A rename is two events in the lives of names: it frees the old one and takes the new one.
-    events = found.select(
+    events = materialize(found).select(
         "database_name",
         "renamed_at",
         "new_name",
         F.struct("database_name", "old_name", "renamed_at").alias("node"),
         F.stack(F.lit(2), "old_name", F.lit(1), "new_name", F.lit(0)).alias("table_name", "frees"),
     )
-    paired = with_neighbours(events, TABLE, ["renamed_at"], before=["frees"], after=["node", "frees"])
+    paired = with_neighbours(events, TABLE, ["renamed_at"], after=["node", "frees"])
     # If the name is next taken rather than freed, both takers have the same future: a step of length 0.
     steps = paired.where(F.col("frees") == 0).select(
         "node",

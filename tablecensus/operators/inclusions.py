@@ -1,78 +1,110 @@
 """Likely foreign keys: columns whose values lie within another table's unique column.
 
-Joining all columns on their values would pair every two columns that share a common value such as 1.
-Instead a child looks for parents through its rarest values only. It takes just enough of them that a parent
-lacking them all can't qualify, so nothing is missed, and the other values are counted for those parents alone.
+Joining all columns on their values would pair every two columns that share a common value such as 1, once per
+such value. Two things prevent that, and neither loses a pair:
+
+* Values are compared in *blocks*. A block is either 64 consecutive whole numbers, with a bit for each that the
+  column holds, or one other text. Serial ids, which overlap the most, thus shrink the most.
+* A child looks for parents through its rarest blocks only, the *probes*. It takes just enough of them that a
+  parent lacking them all can't qualify, and the other blocks are counted for the parents so found.
 """
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablecensus.functions.shares import share_of
+from tablecensus.functions.text import matches
 from tablecensus.model import COLUMN, TABLE
-from tablecensus.operators.landed import value_counts
+from tablecensus.operators.landed import delivered_cells, per_table
 from tablecensus.operators.skew import spread_join, with_group_totals
 from tablecensus.sources.storage import materialize
 
-VALUE = ["database_name", "cell_text"]
+BLOCK = ["database_name", "block"]
 PAIR = ["child", "parent"]
 
+# Texts that are equal exactly if their numbers are: no sign, no leading zero, and within 64 bits.
+PLAIN_NUMBER = "0|[1-9][0-9]{0,17}"
+BLOCK_BITS = 64
+
+
+def _common_values(bits: str, other_bits: str) -> Column:
+    return F.bit_count(F.col(bits).bitwiseAND(F.col(other_bits)))
+
+
+def _value_blocks(landed: DataFrame) -> DataFrame:
+    """Each column's blocks with their ``bits``, and whether each value in them is in only one row."""
+    text, number = F.col("cell_text"), F.col("number")
+    numeric_block = F.concat(F.lit("#"), F.call_function("div", number, F.lit(BLOCK_BITS)).cast("string"))
+    block = F.coalesce(numeric_block, F.concat(F.lit("="), text))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.coalesce(number % BLOCK_BITS, F.lit(0)).cast("int"))
+    return (
+        delivered_cells(landed, "row_id")
+        .where(text.isNotNull())
+        .groupBy(*COLUMN, "cell_text")
+        .agg((F.min("row_id") == F.max("row_id")).alias("once"))
+        .withColumn("number", F.when(matches(text, PLAIN_NUMBER), text.try_cast("long")))
+        .groupBy(*COLUMN, block.alias("block"))
+        .agg(F.bit_or(bit).alias("bits"), F.bool_and("once").alias("once"))
+    )
+
+
+def _shared_blocks(members: DataFrame) -> DataFrame:
+    """The blocks that a parent shares with another column, each with its number of ``parents``.
 
-def _findable_values(members: DataFrame) -> DataFrame:
-    """The values of each child that a parent in another table has, with the number of ``parents`` in all."""
+    ``findable`` is how many of the member's values a parent in another table can have at most.
+    """
     parent_table = F.when(F.col("is_unique"), F.col("table_id"))
-    holders = members.groupBy(VALUE).agg(
+    holders = members.groupBy(BLOCK).agg(
         F.count("*").alias("holders"),
         F.count(parent_table).alias("parents"),
+        F.bit_or(F.when(F.col("is_unique"), F.col("bits"))).alias("parent_bits"),
         F.min(parent_table).alias("first_table"),
         F.max(parent_table).alias("last_table"),
     )
     holders = materialize(holders.where((F.col("parents") > 0) & (F.col("holders") > 1)))
     elsewhere = (F.col("first_table") != F.col("table_id")) | (F.col("last_table") != F.col("table_id"))
-    shared = with_group_totals(members, holders, VALUE, "holders", spread_by=["column_id"])
-    return shared.select(*members.columns, "parents", elsewhere.alias("findable"))
+    findable = F.when(elsewhere, _common_values("bits", "parent_bits")).otherwise(0)
+    shared = with_group_totals(members, holders, BLOCK, "holders", spread_by=["column_id"])
+    return shared.select(*members.columns, "parents", findable.alias("findable"))
 
 
 def _probe_limits(children: DataFrame) -> DataFrame:
-    """For each child that can qualify: values with at most ``max_parents`` are probes; ``others`` aren't.
+    """For each child that can qualify: blocks with at most ``max_parents`` are probes; ``others`` values aren't.
 
-    Counting down from the commonest, the others stay fewer than the child needs. The window holds one row
-    per different number of parents, not one per value.
+    Counting down from the commonest blocks, the others stay fewer than the child needs. The window holds one
+    row per different number of parents, not one per block.
     """
-    commoner_first = Window.partitionBy("child").orderBy(F.desc("parents"))
+    child = Window.partitionBy("child")
     return (
         children.groupBy("child", "needed", "parents")
-        .count()
-        .withColumn("reached", F.sum("count").over(commoner_first))
+        .agg(F.sum("findable").alias("values"), F.count("*").alias("blocks"))
+        .withColumn("reached", F.sum("values").over(child.orderBy(F.desc("parents"))))
+        .withColumn("blocks", F.sum("blocks").over(child))
         .where(F.col("reached") >= F.col("needed"))
-        .groupBy("child")
-        .agg(
-            F.max("parents").alias("max_parents"),
-            F.min(F.col("reached") - F.col("count")).alias("others"),
-            F.max("reached").alias("findable_count"),
-        )
+        .groupBy("child", "blocks")
+        .agg(F.max("parents").alias("max_parents"), F.min(F.col("reached") - F.col("values")).alias("others"))
     )
 
 
 def _qualifying_pairs(children: DataFrame, parents: DataFrame) -> DataFrame:
     """The pairs of column ids with their exact ``shared_distinct``, where that is what the child needs."""
     limits = materialize(_probe_limits(children))
-    sizes = limits.select("child", F.col("findable_count").alias("count"))
-    children = spread_join(children, limits, ["child"], spread_by=["cell_text"], sizes=sizes)
-    is_probe = F.col("parents") <= F.col("max_parents")
+    sizes = limits.select("child", F.col("blocks").alias("count"))
+    children = spread_join(children, limits, ["child"], spread_by=["block"], sizes=sizes)
+    is_probe, hits = F.col("parents") <= F.col("max_parents"), _common_values("bits", "parent_bits")
     candidates = materialize(
-        spread_join(children.where(is_probe), parents, VALUE, spread_by=["child"])
-        .where(F.col("table_id") != F.col("parent_table_id"))
+        spread_join(children.where(is_probe), parents, BLOCK, spread_by=["child"])
+        .where((F.col("table_id") != F.col("parent_table_id")) & (F.col("parent_distinct") >= F.col("needed")))
         .groupBy(*PAIR, "needed", "others")
-        .agg(F.count("*").alias("hits"))
+        .agg(F.sum(hits).alias("hits"))
         .where(F.col("hits") + F.col("others") >= F.col("needed"))
     )
     further_hits = (
-        spread_join(children.where(~is_probe), candidates.select(PAIR), ["child"], ["cell_text"], sizes=sizes)
-        .join(parents, ["parent", "cell_text"], "left_semi")
-        .select(*PAIR, "needed", F.lit(1).alias("hits"))
+        spread_join(children.where(~is_probe), candidates.select(PAIR), ["child"], ["block"], sizes=sizes)
+        .join(parents, ["parent", "block"])
+        .select(*PAIR, "needed", hits.alias("hits"))
     )
     return (
         further_hits.unionByName(candidates.drop("others"))
@@ -84,33 +116,45 @@ def _qualifying_pairs(children: DataFrame, parents: DataFrame) -> DataFrame:
 
 def value_inclusions(landed: DataFrame, min_share: Fraction = Fraction(9, 10), min_distinct: int = 10) -> DataFrame:
     """Child and parent columns of one database where the parent has ``min_share`` of the child's values."""
-    values = materialize(value_counts(landed).where(F.isnotnull("cell_text")))
+    blocks = materialize(per_table(landed, _value_blocks))
     columns = materialize(
-        values.groupBy(COLUMN)
-        .agg(F.count("*").alias("distinct"), (F.max("frequency") == 1).alias("is_unique"))
+        blocks.groupBy(COLUMN)
+        .agg(
+            F.count("*").alias("blocks"),
+            F.sum(F.bit_count("bits")).alias("distinct"),
+            F.bool_and("once").alias("is_unique"),
+        )
         .where(F.col("distinct") >= min_distinct)
+        # Ids are given after the last shuffle, so that a retried task can't hand one out twice.
+        .repartition(*TABLE)
         .withColumn("column_id", F.monotonically_increasing_id())
+        .withColumn("table_id", F.min("column_id").over(Window.partitionBy(TABLE)))
     )
-    numbered = columns.withColumns(
-        {"table_id": F.min("column_id").over(Window.partitionBy(TABLE)), "needed": share_of(min_share, F.col("distinct"))}
+    members = with_group_totals(blocks, columns, COLUMN, "blocks", spread_by=["block"])
+    shared = materialize(_shared_blocks(members.drop("table_name", "column_name", "once", "blocks")))
+    children = shared.where(F.col("findable") > 0).withColumnRenamed("column_id", "child")
+    parents = shared.where("is_unique").select(
+        *BLOCK,
+        F.col("column_id").alias("parent"),
+        *(F.col(name).alias(f"parent_{name}") for name in ("table_id", "distinct", "bits")),
     )
-    members = with_group_totals(values, numbered, COLUMN, "distinct", spread_by=["cell_text"])
-    shared = materialize(_findable_values(members.select(*VALUE, "column_id", "table_id", "is_unique", "needed")))
-    children = shared.where("findable").withColumnRenamed("column_id", "child")
-    parents = shared.where("is_unique").selectExpr(*VALUE, "column_id AS parent", "table_id AS parent_table_id")
+    pairs = _qualifying_pairs(children.withColumn("needed", share_of(min_share, F.col("distinct"))), parents)
 
     def named(role: str) -> DataFrame:
-        renames = {"table_name": f"{role}_table", "column_name": f"{role}_column", "distinct": f"{role}_distinct"}
-        return columns.drop("is_unique").withColumnsRenamed(renames | {"column_id": role})
-
-    pairs = _qualifying_pairs(children, parents).join(named("child"), "child")
-    return pairs.join(named("parent").drop("database_name"), "parent").select(
-        "database_name",
-        "child_table",
-        "child_column",
-        "parent_table",
-        "parent_column",
-        "child_distinct",
-        "parent_distinct",
-        "shared_distinct",
+        names = {"table_name": f"{role}_table", "column_name": f"{role}_column", "distinct": f"{role}_distinct"}
+        return columns.withColumnsRenamed(names | {"column_id": role})
+
+    return (
+        pairs.join(named("child"), "child")
+        .join(named("parent").drop("database_name"), "parent")
+        .select(
+            "database_name",
+            "child_table",
+            "child_column",
+            "parent_table",
+            "parent_column",
+            "child_distinct",
+            "parent_distinct",
+            "shared_distinct",
+        )
     )

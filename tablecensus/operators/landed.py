@@ -1,7 +1,8 @@
 """Common views of landed rows, the largest input.
 
 Deliveries repeat, and one table may hold a large share of all rows. So nothing here is partitioned by table
-before it has been aggregated, and repeats are removed by ``distinct``, which also works before the shuffle.
+unless ``per_table`` has found the table small enough, and repeats are removed by aggregations, which start
+before the shuffle.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -9,6 +10,18 @@ from pyspark.sql import functions as F
 
 from tablecensus.functions.times import may_be_time, parse_time
 from tablecensus.model import COLUMN, TABLE
+from tablecensus.operators.skew import Transform, per_key, spread_join
+
+
+def per_table(landed: DataFrame, compute: Transform, compute_hot: Transform | None = None) -> DataFrame:
+    """A computation within tables, for which the rows of all but the largest tables are shuffled only once."""
+    return per_key(landed, TABLE, compute, compute_hot)
+
+
+def join_by_table(rows: DataFrame, lookup: DataFrame, keys: list[str], landed: DataFrame, how: str = "inner") -> DataFrame:
+    """Joins rows or cells that come straight from ``landed`` on keys that begin with the table."""
+    spread_by = ["row_id", F.spark_partition_id()]
+    return spread_join(rows, lookup, keys, spread_by, how, sizes=landed.groupBy(TABLE).count())
 
 
 def delivered_cells(landed: DataFrame, *details: str) -> DataFrame:
@@ -16,9 +29,9 @@ def delivered_cells(landed: DataFrame, *details: str) -> DataFrame:
     return landed.select(*TABLE, *details, F.inline("cells"))
 
 
-def distinct_cells(landed: DataFrame) -> DataFrame:
+def distinct_cells(landed: DataFrame, *details: str) -> DataFrame:
     """One row per cell of each different row. Rows are compared before they are split into cells."""
-    return delivered_cells(landed.select("row_id", *TABLE, "cells").distinct())
+    return delivered_cells(landed.select("row_id", *TABLE, *details, "cells").distinct(), *details)
 
 
 def value_counts(landed: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tablecensus.functions.times import SECONDS_PER_HOUR, parse_utc_time, seconds_between, whole_seconds_between
 from tablecensus.model import DATABASE, TABLE
 from tablecensus.operators.runs import RECORD_ORDER, distinct_records, newest_records, run_sequence
-from tablecensus.operators.sequences import stretches
+from tablecensus.operators.sequences import Timeline, along_time
 from tablecensus.operators.skew import spread_join, with_group_totals
 
 # A run that finds no time in a table writes its own clock, at most this long after the run's start.
@@ -63,13 +63,17 @@ def stalled_periods(
 ) -> DataFrame:
     """Long stretches of a table's records in which neither row count nor last change moved."""
     state = ["row_count", "last_updated"]
-    lasting = F.col("last_time") - F.col("first.extracted_at") >= min_duration
+
+    def stretches(records: DataFrame, timeline: Timeline) -> DataFrame:
+        return timeline.stretches(distinct_records(records, *state), state)
+
+    lasting = F.col("last_time") - F.col("extracted_at") >= min_duration
     return (
-        stretches(distinct_records(history, *state), TABLE, RECORD_ORDER, state)
+        along_time(history, TABLE, RECORD_ORDER, stretches)
         .where(lasting & (F.col("length") >= min_records))
         .select(
             *TABLE,
-            F.col("first.extracted_at").alias("stalled_from"),
+            F.col("extracted_at").alias("stalled_from"),
             F.col("last_time").alias("stalled_to"),
             F.col("length").alias("record_count"),
             "row_count",

@@ -1,10 +1,11 @@
 """Profiles of landed tables and their columns.
 
-Exact statistics go through one count per (column, text). That key spreads a hot table over all tasks, and a
-hot value is added up before the shuffle.
+Exact statistics go through one count per (column, text). For an ordinary table that takes no shuffle of its
+own. For a hot table it is the key that spreads the work over all tasks, and a hot value is added up before
+the shuffle.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablecensus.functions.draws import Draws
@@ -12,8 +13,16 @@ from tablecensus.functions.text import NUMBER, fingerprint, matches
 from tablecensus.functions.times import parse_time
 from tablecensus.functions.types import FRACTIONAL_TYPES, INTEGER_TYPES
 from tablecensus.model import COLUMN, DEFAULT_SEED, TABLE
-from tablecensus.operators.declarations import declared_columns
-from tablecensus.operators.landed import delivered_cells, distinct_cells, row_counts, time_cells, value_counts
+from tablecensus.operators.declarations import declared_columns, entry_named
+from tablecensus.operators.landed import (
+    delivered_cells,
+    distinct_cells,
+    join_by_table,
+    per_table,
+    row_counts,
+    time_cells,
+    value_counts,
+)
 from tablecensus.operators.skew import top_per_group
 from tablecensus.operators.work_lists import time_columns
 
@@ -25,8 +34,7 @@ QUANTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
 QUANTILE_ACCURACY = 1000
 
 
-def column_profile(landed: DataFrame) -> DataFrame:
-    """Every column's completeness, exact distinct count, lengths and extremes."""
+def _column_statistics(landed: DataFrame) -> DataFrame:
     frequency, length = F.col("frequency"), F.length("cell_text")
     columns = (
         value_counts(landed)
@@ -57,70 +65,77 @@ def column_profile(landed: DataFrame) -> DataFrame:
     )
 
 
+def column_profile(landed: DataFrame) -> DataFrame:
+    """Every column's completeness, exact distinct count, lengths and extremes."""
+    return per_table(landed, _column_statistics)
+
+
 def top_values(landed: DataFrame, limit: int = 5) -> DataFrame:
     """Every column's most frequent texts, with their exact frequency and share of the non-null cells."""
-    values = value_counts(landed).where(F.isnotnull("cell_text"))
-    totals = values.groupBy(COLUMN).agg(F.sum("frequency").alias("total"))
-    best = top_per_group(values, COLUMN, [F.desc("frequency"), "cell_text"], limit, "value_rank")
-    share = (F.col("frequency") / F.col("total")).alias("share")
-    return best.join(totals, COLUMN).select(*COLUMN, "value_rank", "cell_text", "frequency", share)
 
+    def counted(rows: DataFrame) -> DataFrame:
+        return value_counts(rows).where(F.isnotnull("cell_text"))
 
-def candidate_keys(landed: DataFrame) -> DataFrame:
-    """Each table's rows with repeated content, and its columns that are filled and unique in every row.
+    def best(values: DataFrame) -> DataFrame:
+        return top_per_group(values, COLUMN, [F.desc("frequency"), "cell_text"], limit, "value_rank")
 
-    A column is a key exactly if it has as many different texts as the table has rows. Neither number is
-    changed by repeated deliveries, so the rows themselves are never shuffled.
-    """
-    contents = landed.groupBy(*TABLE, fingerprint(F.sort_array("cells"))).agg(F.count_distinct("row_id").alias("rows"))
-    tables = contents.groupBy(TABLE).agg(
-        F.sum("rows").alias("row_count"), (F.sum("rows") - F.count("*")).alias("duplicate_rows")
-    )
-    texts = delivered_cells(landed).where(F.isnotnull("cell_text")).distinct()
-    columns = texts.groupBy(COLUMN).agg(F.count("*").alias("texts"), F.max(F.length("cell_text")).alias("longest"))
-    is_key = F.col("texts") == F.col("row_count")
-    return (
-        tables.join(columns, TABLE, "left")
-        .groupBy(*TABLE, "row_count", "duplicate_rows")
+    def of_ordinary_tables(rows: DataFrame) -> DataFrame:
+        return best(counted(rows).withColumn("total", F.sum("frequency").over(Window.partitionBy(COLUMN))))
+
+    def of_hot_tables(rows: DataFrame) -> DataFrame:
+        values = counted(rows)
+        return best(values).join(values.groupBy(COLUMN).agg(F.sum("frequency").alias("total")), COLUMN)
+
+    share = (F.col("frequency") / F.col("total")).alias("share")
+    ranked = per_table(landed, of_ordinary_tables, of_hot_tables)
+    return ranked.select(*COLUMN, "value_rank", "cell_text", "frequency", share)
+
+
+def _key_statistics(landed: DataFrame) -> DataFrame:
+    # A row's whole content is counted as one more cell, without a name, so that one pass serves both questions.
+    content = F.base64(fingerprint(F.sort_array("cells")))
+    whole_row = F.struct(F.lit(None).cast("string").alias("column_name"), content.alias("cell_text"))
+    columns = (
+        value_counts(landed.withColumn("cells", F.array_append("cells", whole_row)))
+        .groupBy(COLUMN)
         .agg(
-            F.count_if(is_key).cast("int").alias("key_count"),
-            F.min_by("column_name", F.when(is_key, F.struct("longest", "column_name"))).alias("best_key"),
+            F.sum("frequency").alias("cells"),
+            F.count("cell_text").alias("texts"),
+            F.max(F.length("cell_text")).alias("longest"),
         )
+        .withColumn("row_count", F.max("cells").over(Window.partitionBy(TABLE)))
     )
+    is_content = F.isnull("column_name")
+    is_key = ~is_content & (F.col("texts") == F.col("row_count"))
+    return columns.groupBy(*TABLE, "row_count").agg(
+        F.max(F.when(is_content, F.col("cells") - F.col("texts"))).alias("duplicate_rows"),
+        F.count_if(is_key).cast("int").alias("key_count"),
+        F.min_by("column_name", F.when(is_key, F.struct("longest", "column_name"))).alias("best_key"),
+    )
+
+
+def candidate_keys(landed: DataFrame) -> DataFrame:
+    """Each table's rows with repeated content, and its keys: the columns with as many different texts as rows."""
+    return per_table(landed, _key_statistics)
 
 
 def update_activity(landed: DataFrame, work_list: DataFrame) -> DataFrame:
     """How each listed table's rows spread over the months of its timestamp column.
 
-    Months are counted for every column that holds times and matched with the work list afterwards, when
-    little is left to join. Rows without a readable time are the remainder, month 'unknown'.
+    Rows without a readable time there count under the month 'unknown'.
     """
-
-    def month_of(cell: Column) -> Column:
-        month = F.when(parse_time(cell.cell_text).isNotNull(), F.substring_index(cell.cell_text, "-", 2))
-        return F.struct(cell.column_name.alias("column_name"), month.alias("activity_month"))
-
     listed = time_columns(work_list).where(F.isnotnull("column_name"))
-    rows = landed.select("row_id", *TABLE, F.transform(time_cells(), month_of).alias("months")).distinct()
-    known = (
-        rows.select(*TABLE, F.inline_outer("months"))
-        .where(F.isnotnull("activity_month"))
-        .groupBy(*COLUMN, "activity_month")
-        .agg(F.count("*").alias("row_count"))
-        .join(listed, COLUMN)
-    )
-    totals = row_counts(landed).withColumnRenamed("row_count", "table_rows").join(listed, TABLE)
+    rows = join_by_table(landed.select("row_id", *TABLE, time_cells().alias("times")), listed, TABLE, landed)
+    text = F.col("cell_text")
+    month = F.when(parse_time(text).isNotNull(), F.substring_index(text, "-", 2)).otherwise("unknown")
     # This window holds a table's months, of which the calendar has few.
-    table = Window.partitionBy(TABLE)
-    table_rows, known_rows = F.max("table_rows").over(table), F.coalesce(F.sum("row_count").over(table), F.lit(0))
-    row_count = F.coalesce("row_count", table_rows - known_rows)
-    months = known.unionByName(totals, allowMissingColumns=True).select(
-        *TABLE,
-        F.coalesce("activity_month", F.lit("unknown")).alias("activity_month"),
-        row_count.alias("row_count"),
-        (row_count / table_rows).alias("share"),
+    table_rows = F.sum("row_count").over(Window.partitionBy(TABLE))
+    return (
+        rows.withColumn("cell_text", entry_named("times", F.col("column_name")).cell_text)
+        .groupBy(*TABLE, month.alias("activity_month"))
+        .agg(F.count_distinct("row_id").alias("row_count"))
+        .withColumn("share", F.col("row_count") / table_rows)
     )
-    return months.where(F.col("row_count") > 0)
 
 
 def monthly_sketches(landed: DataFrame) -> DataFrame:
@@ -143,21 +158,23 @@ def distinct_estimates(sketches: DataFrame) -> DataFrame:
 def numeric_quantiles(landed: DataFrame, declared: DataFrame) -> DataFrame:
     """Exact count and extremes, and approximate quantiles, of every column declared as a number."""
     numeric = declared_columns(declared.where(F.col("data_type").isin(*INTEGER_TYPES, *FRACTIONAL_TYPES)))
-    value = F.col("cell_text").try_cast("double")
-    summaries = (
-        distinct_cells(landed)
-        .where(matches(F.col("cell_text"), NUMBER))
-        .select(*COLUMN, value.alias("value"))
-        .groupBy(COLUMN)
-        .agg(
-            F.count("*").alias("value_count"),
-            F.min("value").alias("min_value"),
-            F.max("value").alias("max_value"),
-            F.percentile_approx("value", list(QUANTILES.values()), QUANTILE_ACCURACY).alias("quantiles"),
+
+    def summaries(rows: DataFrame) -> DataFrame:
+        return (
+            distinct_cells(rows)
+            .where(matches(F.col("cell_text"), NUMBER))
+            .select(*COLUMN, F.col("cell_text").try_cast("double").alias("value"))
+            .groupBy(COLUMN)
+            .agg(
+                F.count("*").alias("value_count"),
+                F.min("value").alias("min_value"),
+                F.max("value").alias("max_value"),
+                F.percentile_approx("value", list(QUANTILES.values()), QUANTILE_ACCURACY).alias("quantiles"),
+            )
         )
-    )
+
     quantiles = {name: F.col("quantiles")[index] for index, name in enumerate(QUANTILES)}
-    return summaries.join(numeric, COLUMN).withColumns(quantiles).drop("quantiles")
+    return per_table(landed, summaries).join(numeric, COLUMN).withColumns(quantiles).drop("quantiles")
 
 
 def preview_sample(landed: DataFrame, size: int = 10, seed: int = DEFAULT_SEED) -> DataFrame:

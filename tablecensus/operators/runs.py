@@ -14,6 +14,7 @@ from tablecensus.model import DATABASE, RUN, TABLE
 from tablecensus.operators.sequences import with_neighbours
 from tablecensus.operators.skew import spread_join, with_group_totals
 
+TIME = ["extracted_at"]
 RECORD_ORDER = ["extracted_at", "record_id"]
 
 
@@ -54,7 +55,6 @@ def latest_run_records(history: DataFrame) -> DataFrame:
 
 def run_sequence(history: DataFrame) -> DataFrame:
     """Each run with the times of its database's ``previous_run`` and ``next_run``."""
-    time = ["extracted_at"]
-    return with_neighbours(history.select(RUN).distinct(), DATABASE, time, before=time, after=time).select(
+    return with_neighbours(history.select(RUN).distinct(), DATABASE, TIME, before=TIME, after=TIME).select(
         *RUN, F.col("previous.extracted_at").alias("previous_run"), F.col("next.extracted_at").alias("next_run")
     )

@@ -1,115 +1,116 @@
-"""Order-dependent operators that never sort a whole key in one task.
+"""Order-dependent steps that never sort a hot key in one task, as a window partitioned by the key would.
 
-A window partitioned by key alone would. These operators first work within each key's hours, which run in
-parallel, and then stitch the hours together from their first and last rows. The stitching sees at most two
-rows per key and hour, so the calendar bounds it and the amount of data doesn't.
-
-``order`` always names a ``timestamp_ntz`` column followed by any tie-breakers, and is unique within a key.
+``along_time`` hands a computation its rows together with a ``Timeline`` to take such steps with. For ordinary
+keys those are plain windows behind one shuffle. Hot keys are sorted in parallel ranges and numbered, and a row
+then finds its neighbours by joining on the number.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablecensus.functions.times import SECONDS_PER_HOUR, period_number
+from tablecensus.operators.skew import per_key
 from tablecensus.sources.storage import materialize
 
 
-def _by_hour(rows: DataFrame, time: str) -> DataFrame:
-    return rows.withColumn("hour", period_number(F.col(time), SECONDS_PER_HOUR))
-
-
-def _lane(on_edge: Column) -> Column:
-    """Sends an hour's first and last rows to their key's common lane (null); the rest stay in their hour."""
-    return F.when(~on_edge, F.col("hour"))
-
-
-def with_neighbours(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], before: Sequence[str], after: Sequence[str]
-) -> DataFrame:
-    """Adds the structs ``previous`` and ``next``, each null where the key has no such row.
-
-    ``previous`` holds the columns ``before`` of the preceding row, ``next`` the columns ``after`` of the
-    following one.
-    """
-    earlier, later = F.lag(F.struct(*before)), F.lead(F.struct(*after))
-    in_hour = Window.partitionBy(*keys, "hour").orderBy(*order)
-    in_lane = Window.partitionBy(*keys, "lane").orderBy(*order)
-    stitched = {
-        "previous": F.coalesce("previous", earlier.over(in_lane)),
-        "next": F.coalesce("next", later.over(in_lane)),
-    }
-    return (
-        _by_hour(rows, order[0])
-        .withColumns({"previous": earlier.over(in_hour), "next": later.over(in_hour)})
-        .withColumn("lane", _lane(F.isnull("previous") | F.isnull("next")))
-        .withColumns(stitched)
-        .drop("hour", "lane")
-    )
-
-
-def stretches(rows: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """One row per longest sequence of a key's consecutive rows that are equal in ``values``.
+def with_positions(rows: DataFrame, order: Sequence[str]) -> tuple[DataFrame, int]:
+    """Gives all rows a ``position`` from 0 in a unique order of any type, and counts them.
 
-    Beside keys and values it has ``first`` (a struct of its first row's ``order``), ``last_time``,
-    ``length``, and ``next_time``, when the key's next stretch begins; that is null for the last one.
+    Rows are sorted in parallel ranges. Only each range's size is collected, to offset the next one's.
     """
-    time, value = order[0], F.struct(*values)
-
-    def merged(pieces: DataFrame, part: str, may_continue: Column) -> DataFrame:
-        in_order = Window.partitionBy(*keys, part).orderBy("first")
-        continues = may_continue & F.lag(value).over(in_order).eqNullSafe(value)
-        next_time = F.coalesce("next_time", F.lead(f"first.{time}").over(in_order))
+    ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    ids = {"range_no": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}
+    stored = materialize(ranged.withColumns(ids))
+    ranges = sorted(stored.groupBy("range_no").agg(F.min("serial"), F.count("*")).collect())
+    starts = [0, *accumulate(size for _, _, size in ranges)]
+    shifts = {range_no: start - serial for (range_no, serial, _), start in zip(ranges, starts)}
+    by_range = F.lit([shifts.get(range_no, 0) for range_no in range(max(shifts, default=0) + 1)])
+    return stored.withColumn("position", F.col("serial") + F.get(by_range, "range_no")).drop(*ids), starts[-1]
+
+
+@dataclass(frozen=True)
+class Timeline:
+    """Each key's rows in ``order``: a time followed by any tie-breakers, unique within the key."""
+
+    keys: Sequence[str]
+    order: Sequence[str]
+
+    def walk(self, rows: DataFrame, before: Sequence[str] = (), after: Sequence[str] = ()) -> DataFrame:
+        """Adds ``row_no``, from 1 within the key, and the neighbouring rows' columns that are asked for.
+
+        The struct ``previous`` holds the columns ``before`` of the preceding row, and ``next`` the columns
+        ``after`` of the following one. Each is null where the key has no such row.
+        """
+        in_order = Window.partitionBy(*self.keys).orderBy(*self.order)
+        added = {"row_no": F.row_number().over(in_order).cast("long")}
+        if before:
+            added["previous"] = F.lag(F.struct(*before)).over(in_order)
+        if after:
+            added["next"] = F.lead(F.struct(*after)).over(in_order)
+        return rows.withColumns(added)
+
+    def stretches(self, rows: DataFrame, values: Sequence[str]) -> DataFrame:
+        """One row per longest sequence of a key's consecutive rows that are equal in ``values``.
+
+        It has the keys, order and values of the sequence's first row, its ``last_time`` and ``length``, and
+        ``next_time``, when the key's next stretch begins; that is null for the last one.
+        """
+        time, kept = self.order[0], [*self.keys, *self.order, *values]
+        compared = rows.withColumn("compared", F.struct(*values))
+        paired = self.walk(compared, before=["compared"], after=["compared", time])
+        begins, ends = (~F.col("compared").eqNullSafe(F.col(f"{side}.compared")) for side in ("previous", "next"))
+        ending = F.struct("row_no", F.col(time).alias("time"), F.col(f"next.{time}").alias("next_time"))
+        bounds = paired.where(begins | ends).select(
+            *kept, F.when(begins, F.col("row_no")).alias("first_no"), F.when(ends, ending).alias("ending")
+        )
+        # A stretch ends with its own first row, or else with the next of the rows that are left.
+        last = F.coalesce("ending", "next.ending")
         return (
-            pieces.withColumns({"begins": ~continues, "next_time": next_time})
-            .withColumn("stretch_no", F.count_if("begins").over(in_order))
-            .groupBy(*keys, part, "stretch_no")
-            .agg(
-                *(F.first(name).alias(name) for name in values),
-                F.min("first").alias("first"),
-                F.max("last_time").alias("last_time"),
-                F.sum("length").alias("length"),
-                F.max_by("next_time", "first").alias("next_time"),
+            self.walk(bounds, after=["ending"])
+            .where(F.isnotnull("first_no"))
+            .select(
+                *kept,
+                last.time.alias("last_time"),
+                (last.row_no - F.col("first_no") + 1).alias("length"),
+                last.next_time.alias("next_time"),
             )
         )
 
-    single_rows = _by_hour(rows, time).withColumns(
-        {
-            "first": F.struct(*order),
-            "last_time": F.col(time),
-            "length": F.lit(1),
-            "next_time": F.lit(None).cast("timestamp_ntz"),
-        }
-    )
-    within_hours = merged(single_rows, "hour", may_continue=F.lit(True))
-    opens_hour = F.col("stretch_no") == 1
-    laned = within_hours.withColumn("lane", _lane(opens_hour | F.isnull("next_time")))
-    return merged(laned, "lane", may_continue=opens_hour).drop("lane", "stretch_no")
 
+class SpreadTimeline(Timeline):
+    """The same steps for the hot keys that ``per_key`` sets apart, with every key spread over all tasks."""
 
-def with_row_numbers(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
-    """Numbers each key's rows from 1: the place within the hour, plus the rows of earlier hours."""
-    hours = [*keys, "hour"]
-    sliced = _by_hour(rows, order[0])
-    so_far = F.sum("count").over(Window.partitionBy(*keys).orderBy("hour"))
-    offsets = sliced.groupBy(hours).count().select(*hours, (so_far - F.col("count")).alias("earlier_rows"))
-    place = F.row_number().over(Window.partitionBy(*hours).orderBy(*order))
-    numbered = sliced.join(offsets, hours).withColumn(name, place + F.col("earlier_rows"))
-    return numbered.drop("hour", "earlier_rows")
+    def walk(self, rows: DataFrame, before: Sequence[str] = (), after: Sequence[str] = ()) -> DataFrame:
+        keys = list(self.keys)
+        placed, _ = with_positions(rows, [*keys, *self.order])
+        walked = placed
+        for name, columns, step in (("previous", before, 1), ("next", after, -1)):
+            if columns:
+                neighbour = [(F.col("position") + step).alias("position"), F.struct(*columns).alias(name)]
+                walked = walked.join(placed.select(*keys, *neighbour), [*keys, "position"], "left")
+        # One row per hot key, and there are at most MAX_HOT_KEYS of them.
+        starts = F.broadcast(placed.groupBy(keys).agg(F.min("position").alias("start")))
+        numbered = walked.join(starts, keys).withColumn("row_no", F.col("position") - F.col("start") + 1)
+        return numbered.drop("position", "start")
 
 
-def with_positions(rows: DataFrame, order: Sequence[str]) -> tuple[DataFrame, int]:
-    """Gives all rows a ``position`` from 0 in a unique order of any type, and counts them.
+def along_time(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], compute: Callable[[DataFrame, Timeline], DataFrame]
+) -> DataFrame:
+    """``compute(rows, timeline)`` for a computation that follows each key's rows on their own."""
+    return per_key(
+        rows,
+        keys,
+        lambda ordinary: compute(ordinary, Timeline(keys, order)),
+        lambda hot: compute(hot, SpreadTimeline(keys, order)),
+    )
 
-    Rows are sorted in parallel ranges. Only each range's size is collected, to offset the next one's.
-    """
-    ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    ids = {"range_no": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}
-    stored = materialize(ranged.withColumns(ids))
-    ranges = sorted(stored.groupBy("range_no").agg(F.min("serial"), F.count("*")).collect())
-    starts = [0, *accumulate(size for _, _, size in ranges)]
-    shifts = ", ".join(f"{no}, {start - serial}L" for (no, serial, _), start in zip(ranges, starts))
-    shift = F.expr(f"map({shifts})[range_no]") if ranges else F.lit(0)
-    return stored.withColumn("position", F.col("serial") + shift).drop(*ids), starts[-1]
+
+def with_neighbours(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], before: Sequence[str] = (), after: Sequence[str] = ()
+) -> DataFrame:
+    """Each different row with ``previous`` and ``next``, as ``Timeline.walk`` gives them."""
+    return along_time(rows, keys, order, lambda part, line: line.walk(part.distinct(), before, after).drop("row_no"))

@@ -1,15 +1,42 @@
-"""Joins and rankings that hold up when one key has a large share of all rows."""
+"""Grouping, joining and ranking that hold up when one key has a large share of all rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablecensus.settings import rows_per_task, shuffle_partitions
 
-# Bounds the broadcast list of hot keys. A key beyond it has under 1/10,000 of the rows and joins unsplit.
+# Bounds the list of hot keys. A key beyond it has under 1/10,000 of the rows and is handled unsplit.
 MAX_HOT_KEYS = 10_000
 
+Transform = Callable[[DataFrame], DataFrame]
+
+
+def _hottest(sizes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys whose ``count`` of rows is more than one task should take."""
+    too_many = F.col("count") > rows_per_task(sizes.sparkSession)
+    return sizes.where(too_many).orderBy(F.desc("count"), *keys).limit(MAX_HOT_KEYS)
+
+
+def per_key(
+    rows: DataFrame, keys: Sequence[str], compute: Transform, compute_hot: Transform | None = None
+) -> DataFrame:
+    """``compute(rows)`` with a single shuffle, for a computation that treats each key on its own.
+
+    The rows of an ordinary key are brought together first, so Spark needs no further shuffle for any grouping
+    or window within the key. That would overload a task with a hot key. Hot keys are therefore found by a scan
+    of the key columns and passed on as they lie, so that each step spreads them by its own, finer key. They go
+    to ``compute_hot`` if that is given.
+    """
+    key = F.xxhash64(*keys)
+    hot = [row.key for row in _hottest(rows.groupBy(key.alias("key")).count(), ["key"]).collect()]
+    if not hot:
+        return compute(rows.repartition(*keys))
+    is_hot = key.isin(hot)
+    ordinary = compute(rows.where(~is_hot).repartition(*keys))
+    return ordinary.unionByName((compute_hot or compute)(rows.where(is_hot)))
+
 
 def spread_join(
     rows: DataFrame,
@@ -29,12 +56,10 @@ def spread_join(
     estimate is cheaper than computing ``rows`` twice; it steers the balance and never the result.
     """
     spark, keys = rows.sparkSession, list(keys)
-    share = rows_per_task(spark)
     sizes = rows.groupBy(keys).count() if sizes is None else sizes
     sized_by = [key for key in keys if key in sizes.columns]
-    parts = F.least(F.ceil(F.col("count") / share), F.lit(4 * shuffle_partitions(spark)))
-    largest = sizes.where(F.col("count") > share).orderBy(F.desc("count"), *sized_by).limit(MAX_HOT_KEYS)
-    hot = F.broadcast(largest.select(*sized_by, parts.alias("salts")))
+    parts = F.least(F.ceil(F.col("count") / rows_per_task(spark)), F.lit(4 * shuffle_partitions(spark)))
+    hot = F.broadcast(_hottest(sizes, sized_by).select(*sized_by, parts.alias("salts")))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
         return side.join(hot, sized_by, "left").withColumn("salt", salt).drop("salts")

@@ -48,10 +48,12 @@ def parse_documents(files: DataFrame) -> DataFrame:
     """One row per element of each file, with its ``verdict``, its record fields and, if faulty, its ``text``.
 
     A field is null where the element's member is absent or of the wrong JSON type. An unreadable or empty
-    file gives one row at ``record_position`` 0. No input makes this fail. The files must be distinct.
+    file gives one row at ``record_position`` 0. No input makes this fail.
     """
+    # One shuffle both drops repeated deliveries and spreads a very long file's elements over all tasks.
+    elements = _split(files).distinct()
     record = F.when(F.col("is_object"), F.col("text"))
-    parsed = _split(files).withColumns(
+    parsed = elements.withColumns(
         {
             "header": F.from_json(record, HEADER, STRICT),
             "listing": F.from_json(record, COLUMNS, STRICT | {"columnNameOfCorruptRecord": "malformed"}),
@@ -80,11 +82,6 @@ def parse_documents(files: DataFrame) -> DataFrame:
     return judged.select(*ORIGIN, "extracted_at", "verdict", *RECORD_FIELDS, faulty_text)
 
 
-def distinct_files(deliveries: DataFrame) -> DataFrame:
-    """Each file once, however often it was delivered."""
-    return deliveries.select("file_id", "extracted_at", "body").distinct()
-
-
 def valid_records(elements: DataFrame) -> DataFrame:
     return elements.where(F.col("verdict") == VALID).select(*ORIGIN, "extracted_at", *RECORD_FIELDS)
 

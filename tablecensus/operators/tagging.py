@@ -10,7 +10,7 @@ from tablecensus.functions.times import time_literal
 from tablecensus.model import COLUMN
 from tablecensus.operators.classifier import CONFIDENCE_DIGITS, TEST, TRAIN, trait, with_probabilities
 from tablecensus.operators.declarations import declared_columns
-from tablecensus.operators.landed import distinct_cells
+from tablecensus.operators.landed import distinct_cells, per_table
 from tablecensus.sources.storage import materialize
 
 MAX_TAGS = 1000
@@ -61,7 +61,7 @@ def _examples(landed: DataFrame, tags: DataFrame, declared: DataFrame, test_from
     )
     traits = F.concat("value_traits", declaration_traits, F.transform(terms, lambda term: trait("term", term)))
     return (
-        _value_traits(landed)
+        per_table(landed, _value_traits)
         .join(declared_columns(declared, "data_type"), COLUMN, "left")
         .join(tags.groupBy(COLUMN).agg(newest.alias("newest")), COLUMN, "left")
         .select(*COLUMN, split.alias("split_name"), F.col("newest.tag").alias("steward_tag"), traits.alias("traits"))

@@ -18,8 +18,7 @@ log = logging.getLogger(__name__)
 
 def _parsed_elements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged files' elements. They are stored, so that JSON is parsed once for all of a job's outputs."""
-    files = staging.distinct_files(read_input(spark, data_dir, "staging_files"))
-    return materialize(staging.parse_documents(files))
+    return materialize(staging.parse_documents(read_input(spark, data_dir, "staging_files")))
 
 
 def _report_skipped(skipped: DataFrame, folder: str) -> None:

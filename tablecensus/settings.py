@@ -8,7 +8,7 @@ FILES_PER_BATCH = "spark.tablecensus.filesPerBatch"
 
 def rows_per_task(spark: SparkSession) -> int:
     """How many rows of one key a single task may take before the key is split over several."""
-    return int(spark.conf.get(ROWS_PER_TASK, "100000"))
+    return int(spark.conf.get(ROWS_PER_TASK, "20000"))
 
 
 def files_per_batch(spark: SparkSession) -> int:

@@ -7,7 +7,7 @@ from tablecensus.functions.json_text import indented_array, indented_object, quo
 from tablecensus.model import RECORD
 from tablecensus.settings import shuffle_partitions
 from tablecensus.sources.inputs import SCHEMAS
-from tablecensus.sources.storage import Location, new_folder
+from tablecensus.sources.storage import Location, scratch_folder
 
 DOCUMENT_NAME = "metadata_staging.json"
 
@@ -50,7 +50,7 @@ def write_document(records: DataFrame, path: str, order: str) -> None:
     The file is touched only once the whole document has been produced.
     """
     spark = records.sparkSession
-    draft = new_folder(spark, "document")
+    draft = scratch_folder(spark)
     _document_lines(records, F.lit("all"), order, writers=1).write.partitionBy("document").text(draft)
     folder = f"{draft}/document=all"
     if not Location(spark, folder).is_folder():

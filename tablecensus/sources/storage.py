@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import partial
 from typing import NamedTuple
 
@@ -15,6 +16,8 @@ from tablecensus.concurrency import side_by_side
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 MARKER_FOLDER = "_committed"
 
+_scratch_root: ContextVar[str | None] = ContextVar("scratch_root", default=None)
+
 
 class Location:
     """A path on any file system that Spark can write to (HDFS, object stores, local disk)."""
@@ -38,6 +41,10 @@ class Location:
         """Creates an empty file here; fails if there is one."""
         self._files.create(self._path, False).close()
 
+    def remove(self) -> None:
+        """Removes this folder with all it holds, if it exists."""
+        self._files.delete(self._path, True)
+
     def copy_to(self, target: "Location") -> None:
         """Writes this file's bytes to the target file, in place of any it holds."""
         if target.is_folder():
@@ -66,6 +73,28 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/tablecensus/{application}/{label}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Gives the block a scratch folder of its own, and removes that afterwards.
+
+    Frames that were built in the block may read from it, so they must be used up there. Outside any such
+    block, scratch tables stay in the shared folder, because nothing tells when their readers are done.
+    """
+    own_folder = new_folder(spark, "scope")
+    token = _scratch_root.set(own_folder)
+    try:
+        yield
+    finally:
+        _scratch_root.reset(token)
+        Location(spark, own_folder).remove()
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """An unused path in the shared folder for something that only the running job needs."""
+    root = _scratch_root.get()
+    return f"{root}/{uuid.uuid4().hex}" if root else new_folder(spark, "scratch")
+
+
 def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A frame without rows. The limit tells the optimizer so, which then starts no task for it."""
     return spark.createDataFrame([], schema).limit(0)
@@ -89,7 +118,7 @@ def materialize(frame: DataFrame) -> DataFrame:
 
     The table outlives lost executors, and its file sizes let Spark choose joins from facts.
     """
-    return save(frame, new_folder(frame.sparkSession, "scratch"))
+    return save(frame, scratch_folder(frame.sparkSession))
 
 
 class Commit(NamedTuple):

@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tablecensus.sources.storage import Store
+from tablecensus.sources.storage import Store, scratch_scope
 
 # A repeat may come at any distance from the original, so no watermark can expire the ids already seen.
 # RocksDB keeps them on disk instead of on the heap, and checkpoints only each batch's additions.
@@ -57,7 +57,7 @@ def commit_batches(
             # A batch that is replayed after a crash must still run, since that rebuilds the stream's state.
             batch.write.format("noop").mode("append").save()
             return
-        with store.commit(label) as folder:
+        with scratch_scope(store.spark), store.commit(label) as folder:
             write(batch, folder)
 
     writer = stream.writeStream.foreachBatch(commit).option("checkpointLocation", f"{store.root}/_stream")

@@ -34,7 +34,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def as_if_huge(spark):
-    """Makes small tables take the routes of huge ones: every repeated key is hot, and no side is broadcast."""
+    """Makes small tables take the routes of huge ones: a key of over three rows is hot, and no side is broadcast."""
     with session_settings(spark, {ROWS_PER_TASK: "3", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield
 

@@ -16,6 +16,11 @@ def test_on_given_tables(spark, small_dir, name):
     assert_matches_sql(JOBS[name](spark, small_dir), small_dir, sql_file(JOBS[name]))
 
 
+@pytest.mark.parametrize("name", WITH_SQL)
+def test_on_awkward_tables(spark, awkward_dir, name):
+    assert_matches_sql(JOBS[name](spark, awkward_dir), awkward_dir, sql_file(JOBS[name]))
+
+
 @pytest.mark.parametrize("name", WITH_SQL)
 def test_on_awkward_tables_with_hot_keys(spark, as_if_huge, awkward_dir, name):
     expected = assert_matches_sql(JOBS[name](spark, awkward_dir), awkward_dir, sql_file(JOBS[name]))

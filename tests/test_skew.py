@@ -7,8 +7,9 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from tablecensus.operators.sequences import stretches, with_neighbours, with_positions, with_row_numbers
-from tablecensus.operators.skew import spread_join, top_per_group
+from tablecensus.operators.sequences import along_time, with_positions
+from tablecensus.operators.skew import per_key, spread_join, top_per_group
+from tablecensus.settings import ROWS_PER_TASK
 from tests.support import assert_same_rows, plan_of, rows_of, session_settings
 
 ORDER = ["time", "id"]
@@ -16,7 +17,7 @@ ORDER = ["time", "id"]
 
 @pytest.fixture(scope="module")
 def series():
-    """Each key's rows in order. Hours hold none, one or many of them, and times are often equal."""
+    """Each key's rows in order. Times are often equal."""
     rng = Random(3)
     rows = [
         (key, datetime(1969, 12, 31, 20) + timedelta(minutes=15 * rng.randrange(40)), no, rng.choice("aaab"))
@@ -51,26 +52,43 @@ def test_top_per_group_limits_before_the_shuffle(events, series, capsys):
     assert "row_number(), 2, Partial" in plan_of(best, capsys)
 
 
-def test_neighbours(events, series):
-    paired = with_neighbours(events, ["key"], ORDER, before=["id"], after=["id"])
+def test_per_key_shuffles_ordinary_keys_once(events, capsys):
+    def repeats(rows):
+        return rows.distinct().groupBy("key", "value").count().groupBy("key").agg(F.max("count"))
+
+    assert plan_of(per_key(events, ["key"], repeats), capsys).count(") Exchange") == 1
+
+
+def test_per_key_keeps_a_hot_key_spread(spark):
+    rows = spark.range(0, 90_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id) AS key", "id")
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        placed = per_key(rows, ["key"], lambda part: part.distinct().withColumn("task", F.spark_partition_id()))
+        loads = [load for _, load in placed.groupBy("task").count().collect()]
+    assert sum(loads) == 90_000 and max(loads) < 90_000 / 6
+
+
+@pytest.fixture(params=[1000, 100, 0], ids=["no key is hot", "one key is hot", "all keys are hot"])
+def follow(request, spark, events):
+    """Runs a computation along the events, with the hot keys' rows lying in several ranges."""
+    settings = {ROWS_PER_TASK: str(request.param), "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with session_settings(spark, settings):
+        yield lambda compute: along_time(events, ["key"], ORDER, compute)
+
+
+def test_walk_numbers_rows_and_finds_their_neighbours(follow, series):
+    walked = follow(lambda rows, timeline: timeline.walk(rows, before=["id"], after=["id"]))
     padded = [[None, *(row[2] for row in rows), None] for rows in series]
-    expected = [triple for ids in padded for triple in zip(ids, ids[1:], ids[2:])]
-    assert_same_rows(rows_of(paired.select("previous.id", "id", "next.id")), expected)
+    expected = [(no, *triple) for ids in padded for no, triple in enumerate(zip(ids, ids[1:], ids[2:]), start=1)]
+    assert_same_rows(rows_of(walked.select("row_no", "previous.id", "id", "next.id")), expected)
 
 
-def test_stretches(events, series):
+def test_stretches(follow, series):
     expected = []
     for rows in series:
         runs = [list(run) for _, run in groupby(rows, key=lambda row: row[3])]
         for run, following in zip(runs, [*runs[1:], None]):
             expected.append((*run[0], run[-1][1], len(run), following and following[0][1]))
-    found = stretches(events, ["key"], ORDER, ["value"])
-    assert_same_rows(rows_of(found.select("key", "first.*", "value", "last_time", "length", "next_time")), expected)
-
-
-def test_row_numbers(events, series):
-    expected = [(row[2], number) for rows in series for number, row in enumerate(rows, start=1)]
-    assert_same_rows(rows_of(with_row_numbers(events, ["key"], ORDER, "number").select("id", "number")), expected)
+    assert_same_rows(rows_of(follow(lambda rows, timeline: timeline.stretches(rows, ["value"]))), expected)
 
 
 def test_positions_run_through_all_ranges(spark, events, series):

@@ -1,10 +1,12 @@
 """Scratch tables and all-or-nothing outputs."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
-from tablecensus.sources.storage import Store, materialize, shared_folder
+from tablecensus.concurrency import side_by_side
+from tablecensus.sources.storage import Store, materialize, scratch_scope, shared_folder
 from tests.support import rows_of
 
 
@@ -19,6 +21,19 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert all(shared_folder(spark).removeprefix("file:") in file for file in stored.inputFiles())
 
 
+def test_a_scope_removes_its_own_scratch_tables_and_no_others(spark):
+    def file_of(frame):
+        return Path(frame.inputFiles()[0].removeprefix("file://"))
+
+    before = file_of(materialize(spark.range(3)))
+    with scratch_scope(spark):
+        [from_thread] = side_by_side(spark, [lambda: materialize(spark.range(3))])
+        inside = [file_of(materialize(spark.range(3))), file_of(from_thread)]
+        assert all(file.exists() for file in inside)
+    after = file_of(materialize(spark.range(3)))
+    assert before.exists() and after.exists() and not any(file.exists() for file in inside)
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_a_shared_folder(master):
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
