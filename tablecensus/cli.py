@@ -9,8 +9,9 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablecensus.model import DEFAULT_SEED, ExtractionError, WorkItem
-from tablecensus.operators.declarations import DEFAULT_SCHEMA, in_schema
+from tablecensus.model import DEFAULT_SCHEMA, DEFAULT_SEED, ExtractionError, WorkItem
+from tablecensus.operators.declarations import in_schema
+from tablecensus.operators.extraction import discover_work_list
 from tablecensus.operators.samples import SAMPLE_DATABASE, SAMPLE_TABLES, SAMPLE_WORK_LIST
 from tablecensus.plans.extraction import runs
 from tablecensus.plans.registry import JOBS, summary
@@ -51,6 +52,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     detail = parser.add_argument_group("details").add_argument
     detail("--table", action="append", nargs="+", metavar=("NAME", "TIMESTAMP_COLUMN"), help="add to the work list")
+    detail("--discover", action="store_true", help="extract all tables, choosing their timestamp columns by name")
     detail("--native", action="store_true", help="stage the database's own type names, and fail on missing columns")
     detail("--output", help=f"the staged file (default: {DOCUMENT_NAME}), or the folder for a job's outputs")
     detail("--result", help="a new folder for all rows that a job returns; without it, the first few are shown")
@@ -67,6 +69,8 @@ def _usage_problem(args: argparse.Namespace) -> str | None:
         return "--job needs --folder"
     if args.namespace and (args.setup_db or args.native):
         return "--namespace serves plain extraction only"
+    if args.table and args.discover:
+        return "--table and --discover both give the work list; use one of them"
     if any(len(item) > 2 for item in args.table or []):
         return "--table takes a name and at most one column; repeat it for further tables"
     return None
@@ -99,9 +103,15 @@ def _declarations(source: TableSource, args: argparse.Namespace) -> DataFrame:
     return in_schema(catalog, args.schema or DEFAULT_SCHEMA)
 
 
+def _work_list(source: TableSource, args: argparse.Namespace) -> Sequence[WorkItem]:
+    if args.discover:
+        return discover_work_list(source)
+    return [WorkItem(*item) for item in args.table] if args.table else SAMPLE_WORK_LIST
+
+
 def _extract(spark: SparkSession, args: argparse.Namespace) -> None:
     source, path = _source(spark, args), args.output or DOCUMENT_NAME
-    work_list = [WorkItem(*item) for item in args.table] if args.table else SAMPLE_WORK_LIST
+    work_list = _work_list(source, args)
     declared = _declarations(source, args) if args.native else None
     staged = runs.run_extraction(source, args.database, work_list, args.run_time, path, declared)
     present = runs.print_report if args.native else runs.show_records

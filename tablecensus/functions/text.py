@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 INTEGER = r"-?[0-9]++"
 NUMBER = r"-?[0-9]++(?:\.[0-9]++)?"
+WORDS = r"\p{L}(?:[\p{L} ]*\p{L})?"
 TERM_BOUNDARY = r"(?<=[a-z])(?=[A-Z])|[^\p{L}\p{Nd}]+"
 
 
@@ -22,6 +23,11 @@ def name_terms(name: Column | str) -> Column:
     return F.transform(F.array_remove(F.split(name, TERM_BOUNDARY), ""), lambda piece: F.lower(piece))
 
 
+def shape_of(text: Column) -> Column:
+    """A text's format: digits read ``9``, words read ``a``, all else stays. ``Ann Lee <a1@b.de>`` is ``a <a9@a.a>``."""
+    return F.regexp_replace(F.regexp_replace(text, "[0-9]+", "9"), WORDS, "a")
+
+
 def qualified_name() -> Column:
     """The name under which catalog tools know the row's table."""
     return F.concat_ws(".", "database_name", "table_name")

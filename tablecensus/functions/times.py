@@ -73,3 +73,8 @@ def period_number(moment: Column, seconds: int) -> Column:
 def week_start(moment: Column) -> Column:
     """The Monday of the moment's week."""
     return F.trunc(moment.cast("date"), "week")
+
+
+def month_start(moment: Column) -> Column:
+    """The first day of the moment's month."""
+    return F.trunc(moment.cast("date"), "month")

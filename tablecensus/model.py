@@ -10,6 +10,12 @@ TABLE = ["database_name", "table_name"]
 COLUMN = ["database_name", "table_name", "column_name"]
 RUN = ["database_name", "extracted_at"]
 
+# The schema that holds a database's own tables.
+DEFAULT_SCHEMA = "public"
+
+# The owner of a database for which the register names none.
+NO_TEAM = "unassigned"
+
 COLUMN_ENTRY = StructType(
     [StructField("column_name", StringType(), False), StructField("data_type", StringType(), False)]
 )

@@ -4,9 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablecensus.functions.types import UNMAPPED_SPARK_TYPE
-from tablecensus.model import COLUMN, TABLE
-
-DEFAULT_SCHEMA = "public"
+from tablecensus.model import COLUMN, DEFAULT_SCHEMA, TABLE
 
 # A type map lists a database product's type names, so it is small. It is checked all the same.
 MAX_TYPE_NAMES = 10_000

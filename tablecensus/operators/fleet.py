@@ -13,7 +13,7 @@ from tablecensus.functions.times import last_updated_text
 from tablecensus.functions.types import is_temporal
 from tablecensus.model import COLUMN, TABLE
 from tablecensus.operators.declarations import column_entries, declared_tables, entry_named, with_spark_types
-from tablecensus.operators.landed import latest_times, row_counts
+from tablecensus.operators.landed import join_by_table, latest_times, row_counts
 from tablecensus.operators.work_lists import listed_type, time_columns, with_table_facts
 
 OK = "ok"
@@ -100,3 +100,22 @@ def merge_load(profiles: DataFrame, load: DataFrame, work_list: DataFrame) -> Da
             F.max("latest_time").alias("latest_time"),
         )
     )
+
+
+def backlog(work_list: DataFrame, history: DataFrame, landed: DataFrame) -> DataFrame:
+    """Each listed table with the rows exported since its latest record, and what that means for the next run."""
+    listed = work_list.groupBy(TABLE).agg(F.min("entry_id").alias("entry_id"))
+    tables = listed.join(history.groupBy(TABLE).agg(F.max("extracted_at").alias("last_extracted_at")), TABLE, "left")
+    never_extracted = F.isnull("last_extracted_at")
+    arrivals = (
+        join_by_table(landed.select("row_id", *TABLE, "exported_at"), tables, TABLE, landed)
+        .where(never_extracted | (F.col("exported_at") > F.col("last_extracted_at")))
+        .groupBy(TABLE)
+        .agg(F.count_distinct("row_id").alias("new_rows"), F.min("exported_at").alias("waiting_since"))
+    )
+    status = F.when(never_extracted, "never_extracted").when(F.col("new_rows") > 0, "changed").otherwise("unchanged")
+    return (
+        tables.join(arrivals, TABLE, "left")
+        .fillna(0, "new_rows")
+        .select("entry_id", *TABLE, status.alias("status"), "last_extracted_at", "new_rows", "waiting_since")
+    )

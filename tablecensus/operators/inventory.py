@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tablecensus.functions.text import qualified_name
 from tablecensus.functions.times import time_literal
-from tablecensus.model import DATABASE, RUN, TABLE
+from tablecensus.model import DATABASE, NO_TEAM, RUN, TABLE
 from tablecensus.operators.runs import (
     RECORD_ORDER,
     latest_run_tables,
@@ -16,7 +16,6 @@ from tablecensus.operators.runs import (
     with_database_facts,
 )
 
-NO_TEAM = "unassigned"
 INSTANT = timedelta(microseconds=1)
 
 

@@ -24,6 +24,12 @@ def join_by_table(rows: DataFrame, lookup: DataFrame, keys: list[str], landed: D
     return spread_join(rows, lookup, keys, spread_by, how, sizes=landed.groupBy(TABLE).count())
 
 
+def with_row_cell(landed: DataFrame, text: Column) -> DataFrame:
+    """Adds a cell without a name that stands for the whole row, so that one pass counts both cells and rows."""
+    row_cell = F.struct(F.lit(None).cast("string").alias("column_name"), text.alias("cell_text"))
+    return landed.withColumn("cells", F.array_append("cells", row_cell))
+
+
 def delivered_cells(landed: DataFrame, *details: str) -> DataFrame:
     """One row per cell, repeats included: enough for extremes and sets, and free of any shuffle."""
     return landed.select(*TABLE, *details, F.inline("cells"))

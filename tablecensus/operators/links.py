@@ -3,13 +3,15 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablecensus.model import DATABASE, TABLE
+from tablecensus.model import COLUMN, DATABASE, TABLE
 from tablecensus.operators.graphs import shortest_paths
+from tablecensus.operators.landed import per_table, value_counts
 from tablecensus.operators.skew import spread_join, with_group_totals
 from tablecensus.settings import rows_per_task
 from tablecensus.sources.storage import materialize
 
 LINK_SUFFIX = "_id"
+KEY_COLUMN = "id"
 DAMPING = 0.85
 
 # A database with at most this many tables and links is scored within one row.
@@ -17,18 +19,45 @@ SMALL_DATABASE = 10_000
 ITERATIONS_PER_PLAN = 5
 
 
-def table_links(declared: DataFrame) -> DataFrame:
-    """One row per ``source`` table with a column x_id and other ``target`` table x or xs of its database."""
+def column_links(declared: DataFrame) -> DataFrame:
+    """One row per column x_id and other table x or xs of its database, which is the column's ``target``."""
     name = F.col("column_name")
     stem = F.left(name, F.length(name) - len(LINK_SUFFIX))
-    wishes = declared.where(name.endswith(LINK_SUFFIX) & (name != LINK_SUFFIX)).select(
-        "database_name",
-        F.col("table_name").alias("source"),
-        F.explode(F.array(stem, F.concat(stem, F.lit("s")))).alias("target"),
-    )
-    wishes = wishes.where(F.col("source") != F.col("target")).distinct()
+    named = declared.where(name.endswith(LINK_SUFFIX) & (name != LINK_SUFFIX))
+    wishes = named.select(*COLUMN, F.explode(F.array(stem, F.concat(stem, F.lit("s")))).alias("target"))
+    wishes = wishes.where(F.col("table_name") != F.col("target")).distinct()
     tables = declared.select("database_name", F.col("table_name").alias("target")).distinct()
-    return spread_join(wishes, tables, ["database_name", "target"], spread_by=["source"])
+    return spread_join(wishes, tables, ["database_name", "target"], spread_by=["table_name"])
+
+
+def table_links(declared: DataFrame) -> DataFrame:
+    """One row per ``source`` table and ``target`` table that any of its columns refers to."""
+    return column_links(declared).select("database_name", F.col("table_name").alias("source"), "target").distinct()
+
+
+def orphan_references(landed: DataFrame, declared: DataFrame) -> DataFrame:
+    """For each link whose two ends have landed values: how many of its cells match no id in the target."""
+
+    def is_wanted(cell: Column) -> Column:
+        is_link_end = (cell.column_name == KEY_COLUMN) | cell.column_name.endswith(LINK_SUFFIX)
+        return is_link_end & cell.cell_text.isNotNull()
+
+    values = materialize(per_table(landed.withColumn("cells", F.filter("cells", is_wanted)), value_counts))
+    ids = values.where(F.col("column_name") == KEY_COLUMN).select(
+        "database_name", F.col("table_name").alias("target"), "cell_text", F.lit(True).alias("found")
+    )
+    checkable = column_links(declared).join(ids.select("database_name", "target").distinct(), ["database_name", "target"])
+    references = spread_join(values, checkable, COLUMN, spread_by=["cell_text"])
+    is_orphan = F.isnull("found")
+    return (
+        references.join(ids, ["database_name", "target", "cell_text"], "left")
+        .groupBy(*COLUMN, F.col("target").alias("parent_table"))
+        .agg(
+            F.sum("frequency").alias("reference_count"),
+            F.sum(F.when(is_orphan, F.col("frequency")).otherwise(0)).alias("orphan_count"),
+            F.count_if(is_orphan).alias("orphan_values"),
+        )
+    )
 
 
 def join_paths(declared: DataFrame) -> DataFrame:

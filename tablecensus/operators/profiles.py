@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablecensus.functions.draws import Draws
-from tablecensus.functions.text import NUMBER, fingerprint, matches
-from tablecensus.functions.times import parse_time
+from tablecensus.functions.text import NUMBER, fingerprint, matches, shape_of
+from tablecensus.functions.times import month_start, parse_time
 from tablecensus.functions.types import FRACTIONAL_TYPES, INTEGER_TYPES
 from tablecensus.model import COLUMN, DEFAULT_SEED, TABLE
 from tablecensus.operators.declarations import declared_columns, entry_named
@@ -22,8 +22,9 @@ from tablecensus.operators.landed import (
     row_counts,
     time_cells,
     value_counts,
+    with_row_cell,
 )
-from tablecensus.operators.skew import top_per_group
+from tablecensus.operators.skew import Transform, top_per_group
 from tablecensus.operators.work_lists import time_columns
 
 # 2**13 registers: at most 8 KB per sketch, for a standard error of about 1.1%.
@@ -70,33 +71,47 @@ def column_profile(landed: DataFrame) -> DataFrame:
     return per_table(landed, _column_statistics)
 
 
+def _most_frequent(landed: DataFrame, counted: Transform, item: str, limit: int, rank: str) -> DataFrame:
+    """Each column's most frequent items with their ``share``. ``counted`` gives every item's ``frequency``."""
+
+    def best(items: DataFrame) -> DataFrame:
+        return top_per_group(items, COLUMN, [F.desc("frequency"), item], limit, rank)
+
+    def of_ordinary_tables(rows: DataFrame) -> DataFrame:
+        return best(counted(rows).withColumn("total", F.sum("frequency").over(Window.partitionBy(COLUMN))))
+
+    def of_hot_tables(rows: DataFrame) -> DataFrame:
+        items = counted(rows)
+        return best(items).join(items.groupBy(COLUMN).agg(F.sum("frequency").alias("total")), COLUMN)
+
+    ranked = per_table(landed, of_ordinary_tables, of_hot_tables)
+    return ranked.withColumn("share", F.col("frequency") / F.col("total"))
+
+
 def top_values(landed: DataFrame, limit: int = 5) -> DataFrame:
     """Every column's most frequent texts, with their exact frequency and share of the non-null cells."""
 
     def counted(rows: DataFrame) -> DataFrame:
         return value_counts(rows).where(F.isnotnull("cell_text"))
 
-    def best(values: DataFrame) -> DataFrame:
-        return top_per_group(values, COLUMN, [F.desc("frequency"), "cell_text"], limit, "value_rank")
+    ranked = _most_frequent(landed, counted, "cell_text", limit, "value_rank")
+    return ranked.select(*COLUMN, "value_rank", "cell_text", "frequency", "share")
 
-    def of_ordinary_tables(rows: DataFrame) -> DataFrame:
-        return best(counted(rows).withColumn("total", F.sum("frequency").over(Window.partitionBy(COLUMN))))
 
-    def of_hot_tables(rows: DataFrame) -> DataFrame:
-        values = counted(rows)
-        return best(values).join(values.groupBy(COLUMN).agg(F.sum("frequency").alias("total")), COLUMN)
+def top_shapes(landed: DataFrame, limit: int = 3) -> DataFrame:
+    """Every column's most frequent formats, with their exact frequency and share of the non-null cells."""
 
-    share = (F.col("frequency") / F.col("total")).alias("share")
-    ranked = per_table(landed, of_ordinary_tables, of_hot_tables)
-    return ranked.select(*COLUMN, "value_rank", "cell_text", "frequency", share)
+    def counted(rows: DataFrame) -> DataFrame:
+        cells = distinct_cells(rows).where(F.isnotnull("cell_text"))
+        return cells.groupBy(*COLUMN, shape_of(F.col("cell_text")).alias("shape")).agg(F.count("*").alias("frequency"))
+
+    ranked = _most_frequent(landed, counted, "shape", limit, "shape_rank")
+    return ranked.select(*COLUMN, "shape_rank", "shape", "frequency", "share")
 
 
 def _key_statistics(landed: DataFrame) -> DataFrame:
-    # A row's whole content is counted as one more cell, without a name, so that one pass serves both questions.
-    content = F.base64(fingerprint(F.sort_array("cells")))
-    whole_row = F.struct(F.lit(None).cast("string").alias("column_name"), content.alias("cell_text"))
     columns = (
-        value_counts(landed.withColumn("cells", F.array_append("cells", whole_row)))
+        value_counts(with_row_cell(landed, F.base64(fingerprint(F.sort_array("cells")))))
         .groupBy(COLUMN)
         .agg(
             F.sum("frequency").alias("cells"),
@@ -140,7 +155,7 @@ def update_activity(landed: DataFrame, work_list: DataFrame) -> DataFrame:
 
 def monthly_sketches(landed: DataFrame) -> DataFrame:
     """A HyperLogLog sketch of every column's texts per month of export. Repeats don't change a sketch."""
-    dated = landed.withColumn("month", F.trunc(F.col("exported_at").cast("date"), "month"))
+    dated = landed.withColumn("month", month_start(F.col("exported_at")))
     cells = delivered_cells(dated, "month").where(F.isnotnull("cell_text"))
     # Sketches ignore the empty text, but not its hash.
     sketch = F.hll_sketch_agg(F.xxhash64("cell_text"), SKETCH_BITS)

@@ -29,11 +29,16 @@ SIGNATURE_LENGTHS = {3: 4, 6: 3, 16: 2}
 FIRST_PARTNERS = 16
 
 
-def identical_layouts(declared: DataFrame) -> DataFrame:
-    """Tables whose ordered names and types equal another table's, with their group's size and leader."""
-    tables = declared_tables(declared).select(
+def table_layouts(declared: DataFrame) -> DataFrame:
+    """Each table's ``column_count`` and ``layout``, a fingerprint of its ordered names and types."""
+    return declared_tables(declared).select(
         *TABLE, fingerprint(column_entries()).alias("layout"), F.size("declarations").alias("column_count")
     )
+
+
+def identical_layouts(declared: DataFrame) -> DataFrame:
+    """Tables whose ordered names and types equal another table's, with their group's size and leader."""
+    tables = table_layouts(declared)
     groups = tables.groupBy("layout").agg(
         F.min(F.struct(TABLE)).alias("leader"),
         F.count("*").alias("group_size"),

@@ -11,6 +11,7 @@ from tablecensus.model import COLUMN
 from tablecensus.operators.classifier import CONFIDENCE_DIGITS, TEST, TRAIN, trait, with_probabilities
 from tablecensus.operators.declarations import declared_columns
 from tablecensus.operators.landed import distinct_cells, per_table
+from tablecensus.operators.stewardship import current_tags
 from tablecensus.sources.storage import materialize
 
 MAX_TAGS = 1000
@@ -51,10 +52,8 @@ def _value_traits(landed: DataFrame) -> DataFrame:
 
 
 def _examples(landed: DataFrame, tags: DataFrame, declared: DataFrame, test_from: datetime) -> DataFrame:
-    newest = F.max_by(F.struct("tag", "tagged_at"), F.struct("tagged_at", "tag_id"))
-    split = (
-        F.when(F.isnull("newest"), "untagged").when(F.col("newest.tagged_at") < time_literal(test_from), TRAIN).otherwise(TEST)
-    )
+    is_early = F.col("tagged_at") < time_literal(test_from)
+    split = F.when(F.isnull("tag"), "untagged").when(is_early, TRAIN).otherwise(TEST)
     terms = name_terms("column_name")
     declaration_traits = F.array(
         trait("name", F.lower("column_name")), trait("ends", F.try_element_at(terms, F.lit(-1))), trait("type", "data_type")
@@ -63,8 +62,8 @@ def _examples(landed: DataFrame, tags: DataFrame, declared: DataFrame, test_from
     return (
         per_table(landed, _value_traits)
         .join(declared_columns(declared, "data_type"), COLUMN, "left")
-        .join(tags.groupBy(COLUMN).agg(newest.alias("newest")), COLUMN, "left")
-        .select(*COLUMN, split.alias("split_name"), F.col("newest.tag").alias("steward_tag"), traits.alias("traits"))
+        .join(current_tags(tags), COLUMN, "left")
+        .select(*COLUMN, split.alias("split_name"), F.col("tag").alias("steward_tag"), traits.alias("traits"))
     )
 
 

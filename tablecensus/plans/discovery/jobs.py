@@ -4,9 +4,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablecensus.operators import links, naming, search, similarity
+from tablecensus.operators import links, naming, search, similarity, stewardship
 from tablecensus.operators.declarations import in_schema
-from tablecensus.sources.inputs import read_input
+from tablecensus.sources.inputs import read_input, read_inputs
 from tablecensus.sources.storage import publication, save
 
 EXAMPLE_SEARCHES = ("invoice amount", "contact email phone", "payment status updated", "unit price")
@@ -62,3 +62,14 @@ def join_paths(spark: SparkSession, data_dir: str) -> DataFrame:
 def table_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores how central each table is within its database, so that stewards document the hubs first."""
     return links.importance(_declared(spark, data_dir))
+
+
+def tag_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shows each team how many of its databases' columns are tagged, disputed, or tagged but gone."""
+    tags, register = read_inputs(spark, data_dir, "column_tags", "source_databases")
+    return stewardship.coverage(tags, _declared(spark, data_dir), register)
+
+
+def inherited_column_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carries stewards' tags over to the untagged columns of replicas and other tables of the same layout."""
+    return stewardship.inherited_tags(read_input(spark, data_dir, "column_tags"), _declared(spark, data_dir))

@@ -69,6 +69,11 @@ def incremental_profile(spark: SparkSession, data_dir: str, output_dir: str | No
     return store.read_all("profiles", PROFILES)
 
 
+def extraction_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tells which listed tables have new rows since their latest record, so that the next run can skip the rest."""
+    return fleet.backlog(*read_inputs(spark, data_dir, "work_list", "metadata_history", "landed_rows"))
+
+
 def catalog_column_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Looks up the ordered columns and native types of every listed table."""
     work_list, catalog = read_inputs(spark, data_dir, "work_list", "catalog_columns")

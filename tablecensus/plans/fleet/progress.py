@@ -5,7 +5,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablecensus.functions.times import time_literal
+from tablecensus.functions.times import month_start, time_literal
 from tablecensus.model import TABLE
 from tablecensus.operators.fleet import measure_entries, merge_load
 from tablecensus.operators.sequences import with_positions
@@ -55,7 +55,7 @@ def continue_extraction(
 
 def load_months(landed: DataFrame) -> list[date]:
     """The first days of the months in which rows were exported, in order."""
-    months = landed.select(F.trunc(F.col("exported_at").cast("date"), "month")).distinct()
+    months = landed.select(month_start(F.col("exported_at"))).distinct()
     return sorted(month for (month,) in months.collect())
 
 

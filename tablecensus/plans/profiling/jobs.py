@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablecensus.operators import conformance, inclusions, profiles, typed_profiles
+from tablecensus.operators import conformance, fill_rates, inclusions, links, profiles, typed_profiles
 from tablecensus.operators.declarations import in_schema
 from tablecensus.operators.extraction import union_all
 from tablecensus.sources.inputs import read_input, read_inputs
@@ -42,6 +42,16 @@ def column_top_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.top_values(read_input(spark, data_dir, LANDED))
 
 
+def column_value_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lists the three most frequent formats of every landed column, which shows mixed formats at a glance."""
+    return profiles.top_shapes(read_input(spark, data_dir, LANDED))
+
+
+def column_fill_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flags months in which a landed column is filled far more or less often than before."""
+    return fill_rates.fill_shifts(read_input(spark, data_dir, LANDED))
+
+
 def candidate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tells which columns could be each landed table's key, and how many of its rows repeat another."""
     return profiles.candidate_keys(read_input(spark, data_dir, LANDED))
@@ -71,6 +81,12 @@ def value_inclusions(spark: SparkSession, data_dir: str) -> DataFrame:
     return inclusions.value_inclusions(read_input(spark, data_dir, LANDED))
 
 
+def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tests the joins that column names suggest, by counting references that match no id in the other table."""
+    landed, catalog = read_inputs(spark, data_dir, LANDED, "catalog_columns")
+    return links.orphan_references(landed, in_schema(catalog))
+
+
 def approx_distinct_values(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stores a small sketch per column and month, and estimates distinct values by month and overall."""
     with publication(spark, output_dir, "approx_distinct_values") as folder:

@@ -5,7 +5,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablecensus.sources.storage import Store
+from tablecensus.sources.storage import Location, Store
 
 
 def quote(name: str) -> str:
@@ -28,6 +28,10 @@ class TableSource(ABC):
     def __init__(self, spark: SparkSession) -> None:
         self.spark = spark
 
+    @abstractmethod
+    def table_names(self) -> list[str]:
+        """The names of all tables, sorted."""
+
     @abstractmethod
     def table(self, name: str) -> DataFrame:
         """The table with its discovered schema. No rows are read yet."""
@@ -56,6 +60,11 @@ class FolderSource(TableSource):
         latest = Store(spark, folder).latest
         return cls(spark, latest.path if latest else folder, file_format)
 
+    def table_names(self) -> list[str]:
+        suffix = f".{self.file_format}"
+        visible = [name for name in Location(self.spark, self.folder).names() if not name.startswith(("_", "."))]
+        return sorted(name.removesuffix(suffix) for name in visible if name.endswith(suffix))
+
     def table(self, name: str) -> DataFrame:
         return self.spark.read.load(f"{self.folder}/{name}.{self.file_format}", format=self.file_format)
 
@@ -67,5 +76,9 @@ class CatalogSource(TableSource):
         super().__init__(spark)
         self.namespace = namespace
 
+    def table_names(self) -> list[str]:
+        # The session's temporary views are listed under every namespace, but belong to none.
+        return sorted(table.name for table in self.spark.catalog.listTables(self.namespace) if table.namespace)
+
     def table(self, name: str) -> DataFrame:
         return self.spark.table(f"{self.namespace}.{quote(name)}")

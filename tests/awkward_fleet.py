@@ -108,7 +108,17 @@ def _landed(rng, layouts):
             if not sloppy or rng.random() < 0.8:
                 cells = [(name, make(no)) for name, make in makers.items() if not sloppy or rng.random() < 0.9]
             rows.append((len(rows) * 7 - 50, *key, exported_at, rng.sample(cells, len(cells))))
-    return [*rows, (10**15, "shop", "orders", datetime(2024, 3, 10, 2, 30), [])]
+    return [*rows, *_broken_feed(), (10**15, "shop", "orders", datetime(2024, 3, 10, 2, 30), [])]
+
+
+def _broken_feed():
+    """A table that skips a month, loses one column and gains another; its numbers straddle a multiple of 64."""
+    months = {"2023-11-30": ["id", "old"], "2024-01-01": ["id"], "2024-02-29": ["id", "new"]}
+    exports = [(day, names) for day, names in months.items() for _ in range(12)]
+    return [
+        (10**9 + no, "shop", "feed", datetime.fromisoformat(day), [(name, str(45 + no)) for name in names])
+        for no, (day, names) in enumerate(exports)
+    ]
 
 
 def _last_updated(rng, extracted_at):
@@ -187,6 +197,13 @@ def _staging_files(rng, history):
     return [(no, f"inbox/{no}.json", rng.choice(newest), body) for no, body in enumerate(bodies)]
 
 
+def _column_tags(rng, layouts):
+    columns = [(*key, name) for key, names in layouts.items() for name in names]
+    tagged = [*rng.choices(columns, k=len(columns) // 2), ("shop", "dropped", "id"), ("nowhere", "users", "id")]
+    tags, times = ["identifier", "code", "time"], [MONDAY, datetime(2024, 1, 10)]
+    return [(no, *column, rng.choice(tags), rng.choice(times)) for no, column in enumerate(tagged)]
+
+
 def _typed_tables(rng):
     texts = [text for text in JUNK_TEXTS if text is not None]
     times = [None, datetime(2023, 1, 1), datetime(2023, 3, 12, 2, 30, 0, 500000)]
@@ -222,4 +239,5 @@ def awkward_tables(seed):
         "landed_rows": _with_repeats(rng, _landed(rng, layouts)),
         "metadata_history": _with_repeats(rng, history),
         "staging_files": _with_repeats(rng, _staging_files(rng, history)),
+        "column_tags": _column_tags(rng, layouts),
     }

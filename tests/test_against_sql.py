@@ -8,7 +8,13 @@ from tests.support import assert_matches_sql, sql_file
 WITH_SQL = [name for name, job in JOBS.items() if sql_file(job).exists()]
 
 # Jobs that describe tables rather than rows have a result even when there are no rows.
-ROWS_WHEN_EMPTY = {"extract_over_connection": 2, "setup_sample_database": 2, "setup_then_extract": 2, "table_schema_rows": 20}
+ROWS_WHEN_EMPTY = {
+    "discover_and_extract": 25,
+    "extract_over_connection": 2,
+    "setup_sample_database": 2,
+    "setup_then_extract": 2,
+    "table_schema_rows": 20,
+}
 
 
 @pytest.mark.parametrize("name", WITH_SQL)

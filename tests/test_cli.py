@@ -30,6 +30,7 @@ def test_every_job_is_listed_with_its_purpose(capsys):
         "--all --namespace x",
         "--extract --folder x --url y",
         "--extract --table a b c",
+        "--extract --table a --discover",
     ],
 )
 def test_contradictory_arguments_are_refused(arguments):

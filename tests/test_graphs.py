@@ -10,6 +10,7 @@ import pytest
 from tablecensus.operators import graphs, similarity
 from tablecensus.plans.discovery import jobs
 from tablecensus.plans.history.jobs import rename_chains
+from tablecensus.plans.profiling.jobs import value_inclusions
 from tablecensus.sources.inputs import read_input
 from tablecensus.sources.storage import materialize
 from tests.support import assert_matches_sql, assert_same_rows, declare, rows_of, sql_file
@@ -99,3 +100,24 @@ def test_no_link_is_lost_beyond_the_first_partners(spark, make_folder, monkeypat
     rng, pool = Random(2), [f"c{no}" for no in range(16)]
     folder = make_folder(catalog_columns=catalog_of({f"t{no}": rng.sample(pool, 10) for no in range(150)}))
     assert_matches_sql(jobs.schema_families(spark, folder), folder, sql_file(jobs.schema_families))
+
+
+def test_inclusions_of_numbers_across_blocks_and_of_their_lookalikes(spark, make_folder):
+    rng = Random(6)
+    columns = {
+        "serial": range(300),
+        "shifted": range(60, 200),
+        "nine_in_ten": [*range(120, 138), "x", "y"],
+        "just_short": [*range(120, 137), "x", "y"],
+        "padded": [f"0{no}" for no in range(40)],
+        "marked": [f"#{no}" for no in range(40)],
+        "sparse": range(1, 64 * 40, 64),
+        "huge": range(10**18 - 20, 10**18 + 20),
+        "huge_part": range(10**18 - 9, 10**18 + 9),
+        "repeating": [rng.randrange(50, 140) for _ in range(200)],
+    }
+    cells = [(table, str(value)) for table, values in columns.items() for value in values]
+    rows = [(no, "db", table, datetime(2024, 1, 1), [("id", text)]) for no, (table, text) in enumerate(cells)]
+    folder = make_folder(landed_rows=rows)
+    found = assert_matches_sql(value_inclusions(spark, folder), folder, sql_file(value_inclusions))
+    assert {"shifted", "nine_in_ten", "huge_part", "repeating"} <= {row[1] for row in found}
