@@ -39,8 +39,9 @@ def last_updated_text(latest: Column, run_time: datetime) -> Column:
 
 
 def may_be_time(text: Column) -> Column:
-    """A cheap test that every readable time passes, to spare most cells the pattern match."""
-    return (F.substring(text, 5, 1) == "-") & (F.substring(text, 8, 1) == "-")
+    """A cheap test that every text passes which ``parse_time`` can read, to spare most cells the pattern match."""
+    right_length = F.octet_length(text).between(len("2024-01-05"), len("2024-01-05T10:30:00.000000"))
+    return right_length & (F.substring(text, 5, 1) == "-")
 
 
 def parse_time(text: Column, pattern: str = DAY_OR_TIME) -> Column:

@@ -9,9 +9,9 @@ from tablecensus.functions.shares import share_of
 from tablecensus.functions.text import INTEGER, NUMBER, is_boolean, matches
 from tablecensus.functions.times import DAY, DAY_AND_CLOCK, may_be_time, parse_time
 from tablecensus.functions.types import FRACTIONAL_TYPES, INTEGER_TYPES, TEXT_TYPES
-from tablecensus.model import COLUMN
+from tablecensus.model import COLUMN, TABLE
 from tablecensus.operators.declarations import declared_columns
-from tablecensus.operators.landed import delivered_cells, distinct_cells, join_by_table, per_table
+from tablecensus.operators.landed import delivered_cells, distinct_cells, per_table, with_facts_of_table
 
 # The types that a text column may really hold, in order of preference, with the narrowest kinds they take.
 INFERRED_TYPES = {
@@ -23,6 +23,19 @@ INFERRED_TYPES = {
 }
 
 
+def _cells_with_rules(landed: DataFrame, declared: DataFrame) -> DataFrame:
+    """Every delivered cell with its column's declaration, null if it has none.
+
+    Rows are joined before they are split into cells, so that a shuffle moves each row's names only once.
+    """
+    rule = F.struct("data_type", "is_nullable", "character_maximum_length")
+    rules = F.map_from_entries(F.collect_set(F.struct("column_name", rule)))
+    rows = with_facts_of_table(landed, declared.groupBy(TABLE).agg(rules.alias("rules")), how="left")
+    # inline() makes Spark look the rule up once per cell, instead of again at every use in a later filter.
+    own_rule = F.inline(F.array(F.try_element_at("rules", F.col("column_name"))))
+    return delivered_cells(rows, "row_id", "rules").select(*COLUMN, "row_id", "cell_text", own_rule)
+
+
 def offending_cells(landed: DataFrame, declared: DataFrame) -> DataFrame:
     """Every cell that breaks its declaration, once, with the first ``violation`` that applies."""
     text, data_type = F.col("cell_text"), F.col("data_type")
@@ -40,11 +53,9 @@ def offending_cells(landed: DataFrame, declared: DataFrame) -> DataFrame:
         .when(F.length(text) > F.col("character_maximum_length"), "too_long")
         .when(~fits, "bad_value")
     )
-    rules = declared_columns(declared, "data_type", "is_nullable", "character_maximum_length")
-    checked = join_by_table(delivered_cells(landed, "row_id"), rules, COLUMN, landed, how="left")
+    checked = _cells_with_rules(landed, declared).select(*COLUMN, "row_id", "cell_text", violation.alias("violation"))
     # Few cells offend, so repeated deliveries are cheapest to remove last.
-    offending = checked.select(*COLUMN, "row_id", "cell_text", violation.alias("violation"))
-    return offending.where(F.isnotnull("violation")).distinct()
+    return checked.where(F.isnotnull("violation")).distinct()
 
 
 def count_violations(offending: DataFrame) -> DataFrame:

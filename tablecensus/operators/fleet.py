@@ -13,7 +13,7 @@ from tablecensus.functions.times import last_updated_text
 from tablecensus.functions.types import is_temporal
 from tablecensus.model import COLUMN, TABLE
 from tablecensus.operators.declarations import column_entries, declared_tables, entry_named, with_spark_types
-from tablecensus.operators.landed import join_by_table, latest_times, row_counts
+from tablecensus.operators.landed import latest_times, row_counts, with_facts_of_table
 from tablecensus.operators.work_lists import listed_type, time_columns, with_table_facts
 
 OK = "ok"
@@ -108,7 +108,7 @@ def backlog(work_list: DataFrame, history: DataFrame, landed: DataFrame) -> Data
     tables = listed.join(history.groupBy(TABLE).agg(F.max("extracted_at").alias("last_extracted_at")), TABLE, "left")
     never_extracted = F.isnull("last_extracted_at")
     arrivals = (
-        join_by_table(landed.select("row_id", *TABLE, "exported_at"), tables, TABLE, landed)
+        with_facts_of_table(landed, tables)
         .where(never_extracted | (F.col("exported_at") > F.col("last_extracted_at")))
         .groupBy(TABLE)
         .agg(F.count_distinct("row_id").alias("new_rows"), F.min("exported_at").alias("waiting_since"))

@@ -114,7 +114,10 @@ def reconcile(history: DataFrame, declared: DataFrame) -> DataFrame:
     def only_in(side: str, other: str) -> Column:
         return F.size(F.array_except(F.coalesce(side, F.array()), F.coalesce(other, F.array())))
 
-    counts = {"unrecorded_columns": only_in("declared", "recorded"), "vanished_columns": only_in("recorded", "declared")}
+    counts = {
+        "unrecorded_columns": only_in("declared", "recorded"),
+        "vanished_columns": only_in("recorded", "declared"),
+    }
     status = (
         F.when(F.isnull("recorded"), "unrecorded")
         .when(F.isnull("declared"), "gone")

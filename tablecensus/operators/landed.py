@@ -18,10 +18,9 @@ def per_table(landed: DataFrame, compute: Transform, compute_hot: Transform | No
     return per_key(landed, TABLE, compute, compute_hot)
 
 
-def join_by_table(rows: DataFrame, lookup: DataFrame, keys: list[str], landed: DataFrame, how: str = "inner") -> DataFrame:
-    """Joins rows or cells that come straight from ``landed`` on keys that begin with the table."""
-    spread_by = ["row_id", F.spark_partition_id()]
-    return spread_join(rows, lookup, keys, spread_by, how, sizes=landed.groupBy(TABLE).count())
+def with_facts_of_table(landed: DataFrame, facts: DataFrame, how: str = "inner") -> DataFrame:
+    """Joins every delivered row with its table's row of ``facts``, spreading hot tables and hot repeats."""
+    return spread_join(landed, facts, TABLE, spread_by=["row_id", F.spark_partition_id()], how=how)
 
 
 def with_row_cell(landed: DataFrame, text: Column) -> DataFrame:

@@ -1,22 +1,18 @@
-"""Links between tables, guessed from column names: join paths and the tables' importance."""
+"""Links between tables, guessed from column names: where they lead, and whether the landed rows bear them out."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablecensus.model import COLUMN, DATABASE, TABLE
+from tablecensus.model import COLUMN
 from tablecensus.operators.graphs import shortest_paths
 from tablecensus.operators.landed import per_table, value_counts
-from tablecensus.operators.skew import spread_join, with_group_totals
-from tablecensus.settings import rows_per_task
+from tablecensus.operators.skew import spread_join
 from tablecensus.sources.storage import materialize
 
+TARGET = ["database_name", "target"]
+
 LINK_SUFFIX = "_id"
 KEY_COLUMN = "id"
-DAMPING = 0.85
-
-# A database with at most this many tables and links is scored within one row.
-SMALL_DATABASE = 10_000
-ITERATIONS_PER_PLAN = 5
 
 
 def column_links(declared: DataFrame) -> DataFrame:
@@ -27,7 +23,7 @@ def column_links(declared: DataFrame) -> DataFrame:
     wishes = named.select(*COLUMN, F.explode(F.array(stem, F.concat(stem, F.lit("s")))).alias("target"))
     wishes = wishes.where(F.col("table_name") != F.col("target")).distinct()
     tables = declared.select("database_name", F.col("table_name").alias("target")).distinct()
-    return spread_join(wishes, tables, ["database_name", "target"], spread_by=["table_name"])
+    return spread_join(wishes, tables, TARGET, spread_by=["table_name"])
 
 
 def table_links(declared: DataFrame) -> DataFrame:
@@ -46,11 +42,11 @@ def orphan_references(landed: DataFrame, declared: DataFrame) -> DataFrame:
     ids = values.where(F.col("column_name") == KEY_COLUMN).select(
         "database_name", F.col("table_name").alias("target"), "cell_text", F.lit(True).alias("found")
     )
-    checkable = column_links(declared).join(ids.select("database_name", "target").distinct(), ["database_name", "target"])
+    checkable = column_links(declared).join(ids.select(TARGET).distinct(), TARGET)
     references = spread_join(values, checkable, COLUMN, spread_by=["cell_text"])
     is_orphan = F.isnull("found")
     return (
-        references.join(ids, ["database_name", "target", "cell_text"], "left")
+        references.join(ids, [*TARGET, "cell_text"], "left")
         .groupBy(*COLUMN, F.col("target").alias("parent_table"))
         .agg(
             F.sum("frequency").alias("reference_count"),
@@ -64,103 +60,3 @@ def join_paths(declared: DataFrame) -> DataFrame:
     """Which tables can be reached from each table, in how many joins, and through which table first."""
     paths = shortest_paths(table_links(declared), "database_name")
     return paths.withColumnsRenamed({"source": "from_table", "target": "to_table"})
-
-
-def _total(values: Column) -> Column:
-    return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
-
-
-def _link_counts(graph: DataFrame, *more: Column) -> DataFrame:
-    """Each table with its links in and out. Further aggregates see a ``giver`` for each link in."""
-    ends = F.expr("stack(2, source, NULL, target, target, source, NULL) AS (table_name, giver, taker)")
-    return (
-        graph.select("database_name", ends)
-        .where(F.isnotnull("table_name"))
-        .groupBy(TABLE)
-        .agg(F.count("giver").cast("int").alias("in_links"), F.count("taker").cast("int").alias("out_links"), *more)
-    )
-
-
-def _score_small_databases(graph: DataFrame, iterations: int) -> DataFrame:
-    """Runs all iterations on one array per database, without any shuffle between them."""
-    table = F.struct("table_name", "in_links", "out_links", "givers")
-    databases = (
-        _link_counts(graph, F.sort_array(F.collect_list("giver")).alias("givers"))
-        .groupBy(DATABASE)
-        .agg(F.sort_array(F.collect_list(table)).alias("tables"), F.count("*").cast("int").alias("size"))
-    )
-    size, out_links = F.col("size"), F.col("out_links")
-
-    def positions(givers: Column) -> Column:
-        return F.transform(givers, lambda giver: F.array_position("table_name", giver) - 1)
-
-    def iterate(scores: Column, _: Column) -> Column:
-        def received(givers: Column) -> Column:
-            return DAMPING * _total(F.transform(givers, lambda giver: scores[giver] / out_links[giver]))
-
-        # Scores add up to 1, so whatever isn't passed along links is what all tables share equally.
-        passed_on = DAMPING * _total(F.filter(scores, lambda _, index: out_links[index] > 0))
-        evenly = F.array_repeat((1 - passed_on) / size, size)
-        return F.zip_with(evenly, "givers", lambda share, givers: share + received(givers))
-
-    scores = F.aggregate(F.array_repeat(F.lit(0), iterations), F.array_repeat(1 / size, size), iterate)
-    # inline() makes Spark compute these arrays once, instead of again at every use in a lambda.
-    arrays = F.struct(*(F.col(f"tables.{name}").alias(name) for name in ("table_name", "in_links", "out_links", "givers")))
-    return (
-        databases.select("database_name", "size", F.inline(F.array(arrays)))
-        .withColumn("givers", F.explode(F.array(F.transform("givers", positions))))
-        .withColumn("importance", scores)
-        .select("database_name", F.inline(F.arrays_zip("table_name", "in_links", "out_links", "importance")))
-    )
-
-
-def _score_large_databases(graph: DataFrame, iterations: int) -> DataFrame:
-    """Runs the iterations as joins on tables, so that no step gathers a database.
-
-    The even share is the same for all tables of a database, and a score is linear in those shares. So one
-    unit per table is pushed along the links, ``flow[j]`` being what arrives after j steps. The shares then
-    follow from each database's total flows, and a score is its flows weighted by the shares.
-    """
-    tables = materialize(_link_counts(graph))
-    links = graph.where(F.isnotnull("target")).withColumnRenamed("source", "table_name").join(tables, TABLE)
-    moves = links.select(*TABLE, "target", (DAMPING / F.col("out_links")).alias("weight"))
-    # A link of weight 0 from each table to itself carries its earlier flows through the step.
-    moves = materialize(moves.union(tables.select(*TABLE, "table_name", F.lit(0.0))))
-
-    own_flow = F.first(F.when(F.col("weight") == 0, F.col("flow")), ignorenulls=True)
-    next_flow = F.array_append(own_flow, F.sum(F.element_at("flow", -1) * F.col("weight"))).alias("flow")
-    flows = tables.select(*TABLE, F.array(F.lit(1.0)).alias("flow"))
-    for step in range(1, iterations + 1):
-        flows = flows.join(moves, TABLE).groupBy("database_name", F.col("target").alias("table_name")).agg(next_flow)
-        if step % ITERATIONS_PER_PLAN == 0 or step == iterations:
-            flows = materialize(flows)
-
-    def weighted(shares: Column, amounts: Column) -> Column:
-        return _total(F.transform(shares, lambda share, index: share * amounts[index]))
-
-    def with_next_share(shares: Column, _: Column) -> Column:
-        under_way = weighted(shares, F.slice("totals", 2, iterations))
-        return F.array_prepend(shares, (1 - under_way) / F.col("size"))
-
-    totals = F.array(*(F.sum(F.col("flow")[step]) for step in range(iterations + 1)))
-    newest_first = F.aggregate(F.array_repeat(F.lit(0), iterations), F.array(1 / F.col("size")), with_next_share)
-    databases = flows.groupBy(DATABASE).agg(totals.alias("totals"), F.count("*").alias("size"))
-    shared = with_group_totals(flows, databases.withColumn("shares", newest_first), DATABASE, "size", ["table_name"])
-    return tables.join(shared.select(*TABLE, weighted(F.col("shares"), F.col("flow")).alias("importance")), TABLE)
-
-
-def importance(declared: DataFrame, iterations: int = 20) -> DataFrame:
-    """Every table's PageRank within its database; a table without links out gives to all tables equally."""
-    tables = declared.select("database_name", F.col("table_name").alias("source")).distinct()
-    # The graph has a row per link, and a row without target per table.
-    graph = materialize(tables.unionByName(table_links(declared), allowMissingColumns=True))
-    limit = min(SMALL_DATABASE, rows_per_task(declared.sparkSession))
-    large = graph.groupBy(DATABASE).count().where(F.col("count") > limit)
-    if large.isEmpty():
-        return _score_small_databases(graph, iterations)
-
-    def part(how: str) -> DataFrame:
-        return spread_join(graph, large, DATABASE, spread_by=["source"], how=how, sizes=large)
-
-    small_scores = _score_small_databases(part("left_anti"), iterations)
-    return small_scores.unionByName(_score_large_databases(part("left_semi"), iterations))

@@ -17,11 +17,11 @@ from tablecensus.operators.declarations import declared_columns, entry_named
 from tablecensus.operators.landed import (
     delivered_cells,
     distinct_cells,
-    join_by_table,
     per_table,
     row_counts,
     time_cells,
     value_counts,
+    with_facts_of_table,
     with_row_cell,
 )
 from tablecensus.operators.skew import Transform, top_per_group
@@ -140,7 +140,7 @@ def update_activity(landed: DataFrame, work_list: DataFrame) -> DataFrame:
     Rows without a readable time there count under the month 'unknown'.
     """
     listed = time_columns(work_list).where(F.isnotnull("column_name"))
-    rows = join_by_table(landed.select("row_id", *TABLE, time_cells().alias("times")), listed, TABLE, landed)
+    rows = with_facts_of_table(landed.select("row_id", *TABLE, time_cells().alias("times")), listed)
     text = F.col("cell_text")
     month = F.when(parse_time(text).isNotNull(), F.substring_index(text, "-", 2)).otherwise("unknown")
     # This window holds a table's months, of which the calendar has few.
@@ -164,7 +164,8 @@ def monthly_sketches(landed: DataFrame) -> DataFrame:
 
 def distinct_estimates(sketches: DataFrame) -> DataFrame:
     """Different values per column and month, and for period 'all' from the union of the months' sketches."""
-    months = sketches.select(*COLUMN, F.substring_index(F.col("month").cast("string"), "-", 2).alias("period"), "sketch")
+    period = F.substring_index(F.col("month").cast("string"), "-", 2).alias("period")
+    months = sketches.select(*COLUMN, period, "sketch")
     overall = sketches.groupBy(COLUMN).agg(F.lit("all").alias("period"), F.hll_union_agg("sketch").alias("sketch"))
     estimate = F.hll_sketch_estimate("sketch").alias("distinct_estimate")
     return months.unionByName(overall).select(*COLUMN, "period", estimate)
@@ -195,12 +196,22 @@ def numeric_quantiles(landed: DataFrame, declared: DataFrame) -> DataFrame:
 def preview_sample(landed: DataFrame, size: int = 10, seed: int = DEFAULT_SEED) -> DataFrame:
     """A uniform sample of each table: its rows with the smallest seeded hashes of ``row_id``.
 
-    Every input partition first keeps its own best rows per table, so hardly any cells are shuffled.
+    Every input partition first keeps its own best rows per table, so few of a large table's cells are shuffled.
     """
     order = ["lot", "row_id"]
     drawn = landed.withColumns({"lot": Draws(seed, "row_id").bits("preview"), "part": F.spark_partition_id()})
-    local_rank = F.dense_rank().over(Window.partitionBy(*TABLE, "part").orderBy(order))
-    finalists = drawn.withColumn("rank", local_rank).where(F.col("rank") <= size).drop("part", "rank").distinct()
+    in_part, in_table = (Window.partitionBy(*keys).orderBy(order) for keys in ([*TABLE, "part"], TABLE))
+    is_repeat = F.lag("row_id").over(in_part).eqNullSafe(F.col("row_id"))
+    finalists = (
+        drawn.withColumn("place", F.dense_rank().over(in_part))
+        .where(F.col("place") <= size)
+        .withColumn("is_repeat", is_repeat)
+        .where(~F.col("is_repeat"))
+    )
+    sample = (
+        finalists.select(*TABLE, F.dense_rank().over(in_table).alias("sample_no"), "row_id", "exported_at", "cells")
+        .where(F.col("sample_no") <= size)
+        .distinct()
+    )
     totals = row_counts(landed).withColumnRenamed("row_count", "table_rows")
-    sample = top_per_group(finalists, TABLE, order, size, "sample_no").join(totals, TABLE)
-    return sample.select(*TABLE, "sample_no", "table_rows", "row_id", "exported_at", "cells")
+    return sample.join(totals, TABLE).select(*TABLE, "sample_no", "table_rows", "row_id", "exported_at", "cells")

@@ -11,6 +11,7 @@ from tablecensus.functions.text import name_terms
 from tablecensus.model import TABLE
 from tablecensus.operators.runs import newest_records
 from tablecensus.operators.skew import top_per_group, with_group_totals
+from tablecensus.sources.storage import materialize
 
 TABLE_NAME_SCORE = 3
 COLUMN_NAME_SCORE = 1
@@ -32,6 +33,7 @@ def postings(declared: DataFrame) -> DataFrame:
 
 def with_table_frequency(terms: DataFrame) -> DataFrame:
     """Adds the number of tables that have each posting's term. A term like id is in nearly all of them."""
+    terms = materialize(terms)
     totals = terms.groupBy("term").agg(F.count("*").alias("table_frequency"))
     return with_group_totals(terms, totals, ["term"], "table_frequency", spread_by=TABLE)
 

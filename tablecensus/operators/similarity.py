@@ -82,10 +82,10 @@ class _Variants:
 
         def extend(picks: Column, place: Column) -> Column:
             def continuations(pick: Column) -> Column:
-                return F.transform(
-                    F.sequence(pick.last + 1, place + F.col("skips")),
-                    lambda at: F.struct(F.xxhash64(pick.hash, F.element_at("names", at)).alias("hash"), at.alias("last")),
-                )
+                def taking(at: Column) -> Column:
+                    return F.struct(F.xxhash64(pick.hash, F.element_at("names", at)).alias("hash"), at.alias("last"))
+
+                return F.transform(F.sequence(pick.last + 1, place + F.col("skips")), taking)
 
             return F.flatten(F.transform(picks, continuations))
 
@@ -118,7 +118,8 @@ class _Variants:
         pairs = candidates.where(ordered & (left_size >= share_of(self.threshold, right_size)))
         pairs = pairs.select("left", "right", (left_size + right_size).alias("sizes")).distinct()
         for side in ("left", "right"):
-            pairs = pairs.join(self.sets.select(F.col("variant").alias(side), F.col("names").alias(f"{side}_names")), side)
+            names = self.sets.select(F.col("variant").alias(side), F.col("names").alias(f"{side}_names"))
+            pairs = pairs.join(names, side)
         return (
             pairs.withColumn("shared_columns", F.size(F.array_intersect("left_names", "right_names")))
             .withColumn("all_columns", F.col("sizes") - F.col("shared_columns"))

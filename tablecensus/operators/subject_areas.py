@@ -2,6 +2,7 @@
 
 import math
 
+import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
@@ -33,7 +34,8 @@ def _words(name: Column) -> Column:
 
 def _vectorizer(weights: dict[str, float]) -> PipelineModel:
     counts = CountVectorizerModel.from_vocabulary(list(weights), inputCol="words", outputCol="counts")
-    scale = ElementwiseProduct(scalingVec=Vectors.dense(list(weights.values())), inputCol="counts", outputCol="weighted")
+    factors = Vectors.dense(list(weights.values()))
+    scale = ElementwiseProduct(scalingVec=factors, inputCol="counts", outputCol="weighted")
     return PipelineModel([counts, scale, Normalizer(inputCol="weighted", outputCol="features")])
 
 
@@ -45,6 +47,11 @@ def _word_weights(tables: DataFrame, table_count: int) -> dict[str, float]:
     return {word: math.log(table_count / count) for word, count in commonest}
 
 
+def _description(centre: np.ndarray, vocabulary: list[str]) -> str:
+    weightiest = np.argsort(-centre, kind="stable")[:DESCRIBING_WORDS]
+    return ", ".join(vocabulary[index] for index in weightiest if centre[index] > 0)
+
+
 def subject_areas(declared: DataFrame, seed: int, area_count: int | None = None) -> DataFrame:
     """Every table with its ``area_id`` and the ``area_words`` that describe the area, weightiest first.
 
@@ -58,7 +65,6 @@ def subject_areas(declared: DataFrame, seed: int, area_count: int | None = None)
     if not weights:
         return tables.select(*TABLE, F.lit(NO_AREA).alias("area_id"), F.lit("").alias("area_words"))
 
-    vocabulary = list(weights)
     has_words = F.size(F.unwrap_udt("counts")["values"]) > 0
     vectors = _vectorizer(weights).transform(tables)
     # k-means draws its start from the rows as they lie, so they are put into a repeatable order.
@@ -67,9 +73,7 @@ def subject_areas(declared: DataFrame, seed: int, area_count: int | None = None)
     areas = area_count or min(MAX_AREAS, math.isqrt(table_count))
     model = KMeans(k=max(areas, 2), seed=seed, maxIter=15).fit(training.sortWithinPartitions(TABLE))
 
-    descriptions = [
-        ", ".join(vocabulary[index] for index in (-centre).argsort(kind="stable")[:DESCRIBING_WORDS] if centre[index] > 0)
-        for centre in model.clusterCenters()
-    ]
-    assigned = model.transform(vectors).withColumn("area_id", F.when(has_words, F.col("prediction") + 1).otherwise(NO_AREA))
-    return assigned.select(*TABLE, "area_id", F.get(F.lit(["", *descriptions]), "area_id").alias("area_words"))
+    descriptions = ["", *(_description(centre, list(weights)) for centre in model.clusterCenters())]
+    area_id = F.when(has_words, F.col("prediction") + 1).otherwise(NO_AREA)
+    assigned = model.transform(vectors).withColumn("area_id", area_id)
+    return assigned.select(*TABLE, "area_id", F.get(F.lit(descriptions), "area_id").alias("area_words"))

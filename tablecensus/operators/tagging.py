@@ -21,7 +21,8 @@ TELLING_PIECES = ["X", "XX", "x", "n", "nnnn", ".nnn", " x", " X", " n", ".", "-
 
 
 def _look(masked: Column) -> Column:
-    return sum((F.when(masked.contains(piece), 1 << bit).otherwise(0) for bit, piece in enumerate(TELLING_PIECES)), F.lit(0))
+    bits = (F.when(masked.contains(piece), 1 << bit).otherwise(0) for bit, piece in enumerate(TELLING_PIECES))
+    return sum(bits, F.lit(0))
 
 
 def _value_traits(landed: DataFrame) -> DataFrame:
@@ -39,8 +40,8 @@ def _value_traits(landed: DataFrame) -> DataFrame:
     usual = F.max(F.struct("values", "look", "length", "different")).alias("usual")
     length = F.floor(2 * F.log2(F.col("usual.length") + 1))
     variety = F.floor(F.log2(F.try_divide("usual.values", "usual.different")) + 0.7)
-    pieces = [F.when(F.bit_get("usual.look", F.lit(bit)) == 1, f"has={piece}") for bit, piece in enumerate(TELLING_PIECES)]
     look = F.col("usual.look")
+    pieces = [F.when(F.bit_get(look, F.lit(bit)) == 1, f"has={piece}") for bit, piece in enumerate(TELLING_PIECES)]
     traits = F.array(
         trait("look", look),
         trait("length", F.concat_ws(",", look, length)),
@@ -56,7 +57,9 @@ def _examples(landed: DataFrame, tags: DataFrame, declared: DataFrame, test_from
     split = F.when(F.isnull("tag"), "untagged").when(is_early, TRAIN).otherwise(TEST)
     terms = name_terms("column_name")
     declaration_traits = F.array(
-        trait("name", F.lower("column_name")), trait("ends", F.try_element_at(terms, F.lit(-1))), trait("type", "data_type")
+        trait("name", F.lower("column_name")),
+        trait("ends", F.try_element_at(terms, F.lit(-1))),
+        trait("type", "data_type"),
     )
     traits = F.concat("value_traits", declaration_traits, F.transform(terms, lambda term: trait("term", term)))
     return (

@@ -13,15 +13,18 @@ from tablecensus.operators.declarations import declared_columns, declared_tables
 from tablecensus.operators.sequences import with_positions
 from tablecensus.sources.storage import materialize
 
+TRAIN_SHARE = Fraction(7, 10)
+
 # Runs of this many letters let 'modified' teach the model about 'modification'.
 GRAM = 4
 
 
 def _listed_choices(work_list: DataFrame, temporal: DataFrame, train_share: Fraction) -> DataFrame:
     """Each table's first entry that names a temporal column. The earliest such entries are for training."""
-    named = work_list.groupBy(*TABLE, F.col("timestamp_column").alias("column_name")).agg(F.min("entry_id").alias("entry_id"))
     choices = (
-        named.join(declared_columns(temporal), COLUMN)
+        work_list.groupBy(*TABLE, F.col("timestamp_column").alias("column_name"))
+        .agg(F.min("entry_id").alias("entry_id"))
+        .join(declared_columns(temporal), COLUMN)
         .groupBy(TABLE)
         .agg(F.min("entry_id").alias("entry_id"), F.min_by("column_name", "entry_id").alias("listed_column"))
     )
@@ -48,7 +51,7 @@ def _candidate_traits() -> Column:
     )
 
 
-def choose_time_columns(work_list: DataFrame, declared: DataFrame, train_share: Fraction = Fraction(7, 10)) -> DataFrame:
+def choose_time_columns(work_list: DataFrame, declared: DataFrame, train_share: Fraction = TRAIN_SHARE) -> DataFrame:
     """A predicted timestamp column for every table that has temporal columns.
 
     The model rates each candidate on its own; ``confidence`` is the winner's share of its table's odds.
@@ -64,8 +67,8 @@ def choose_time_columns(work_list: DataFrame, declared: DataFrame, train_share:
         .select("*", "candidate.*")
         .select(*described, "index", "column_name", _candidate_traits().alias("traits"))
     )
-    # Only a table with several candidates shows a choice.
     candidates = materialize(candidates)
+    # Only a table with several candidates shows a choice.
     instructive = candidates.where((F.col("split_name") == TRAIN) & (F.col("candidate_count") > 1))
     if not instructive.isEmpty():
         chosen = (F.col("column_name") == F.col("listed_column")).cast("int")

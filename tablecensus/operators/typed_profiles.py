@@ -18,6 +18,10 @@ def _comparable(value: Column, data_type: DataType) -> Column:
     return value if isinstance(data_type, AtomicType) and not isinstance(data_type, VariantType) else F.to_json(value)
 
 
+def _as_text(value: Column, data_type: DataType) -> Column:
+    return iso_text(value) if holds_time(data_type) else value.cast("string")
+
+
 def profile_columns(table: DataFrame) -> DataFrame:
     """Each column's nulls, exact distinct count, and least and greatest value as text.
 
@@ -34,8 +38,7 @@ def profile_columns(table: DataFrame) -> DataFrame:
         return F.struct(F.lit(position).alias("position"), *fields)
 
     def extreme(pick: Callable[[str], Column]) -> Column:
-        texts = [iso_text(pick(slot)) if holds_time(kind) else pick(slot).cast("string") for kind, slot in slots.items()]
-        return F.coalesce(*texts)
+        return F.coalesce(*(_as_text(pick(slot), kind) for kind, slot in slots.items()))
 
     cells = flat.select(F.inline(F.array(*map(cell, range(len(types))))))
     counts = cells.groupBy(cells.columns).count()

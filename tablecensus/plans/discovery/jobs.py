@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablecensus.operators import links, naming, search, similarity, stewardship
+from tablecensus.operators import importance, links, naming, search, similarity, stewardship
 from tablecensus.operators.declarations import in_schema
 from tablecensus.sources.inputs import read_input, read_inputs
 from tablecensus.sources.storage import publication, save
@@ -61,7 +61,7 @@ def join_paths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores how central each table is within its database, so that stewards document the hubs first."""
-    return links.importance(_declared(spark, data_dir))
+    return importance.page_rank(_declared(spark, data_dir))
 
 
 def tag_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

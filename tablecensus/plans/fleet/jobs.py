@@ -48,7 +48,9 @@ def fleet_extract_native(
     return _stage(outcomes, output_dir, "fleet_extract_native")
 
 
-def fleet_extract_resume(spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3) -> DataFrame:
+def fleet_extract_resume(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3
+) -> DataFrame:
     """Extracts the work list in two starts: one that stops after its first commit, and one that finishes.
 
     The second start knows nothing but the store. If that holds earlier progress, both go on from there.
@@ -61,7 +63,10 @@ def fleet_extract_resume(spark: SparkSession, data_dir: str, output_dir: str | N
 
 
 def incremental_profile(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keeps row counts and latest times current by merging each month's rows into the stored profiles."""
+    """Keeps row counts and latest times current by merging each month's rows into the stored profiles.
+
+    A month is applied once, so run this when its rows are complete. ``stream_table_profiles`` takes rows as they come.
+    """
     work_list, landed = read_inputs(spark, data_dir, "work_list", "landed_rows")
     store = open_store(spark, output_dir, "incremental_profile")
     for month in load_months(landed):

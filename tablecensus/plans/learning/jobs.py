@@ -21,7 +21,8 @@ def _publish(predictions: DataFrame, truth: str, predicted: str, output_dir: str
         stored = save(predictions, f"{folder}/predictions")
     held_out = stored.where(F.col("split_name") == TEST)
     tested, right = held_out.agg(F.count("*"), F.count_if(F.col(truth) == F.col(predicted))).first()
-    print(f"{label}: accuracy {right / tested:.1%} ({right} of {tested} held out)" if tested else f"{label}: nothing held out")
+    verdict = f"accuracy {right / tested:.1%} ({right} of {tested} held out)" if tested else "nothing held out"
+    print(f"{label}: {verdict}")
     return stored
 
 
@@ -41,6 +42,8 @@ def learn_timestamp_column(spark: SparkSession, data_dir: str, output_dir: str |
     return _publish(predictions, "listed_column", "predicted_column", output_dir, "learn_timestamp_column")
 
 
-def table_subject_areas(spark: SparkSession, data_dir: str, area_count: int | None = None, seed: int = DEFAULT_SEED) -> DataFrame:
+def table_subject_areas(
+    spark: SparkSession, data_dir: str, area_count: int | None = None, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """Groups all tables into subject areas with describing words, for browsing the catalog."""
     return subject_areas(in_schema(read_input(spark, data_dir, "catalog_columns")), seed, area_count)

@@ -120,7 +120,8 @@ def staging_lines_roundtrip(spark: SparkSession, data_dir: str, output_dir: str
 
 def extraction_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Writes each table's newest record as a readable block of text."""
-    newest = runs.newest_records(read_input(spark, data_dir, "metadata_history"), "row_count", "last_updated", "columns")
+    history = read_input(spark, data_dir, "metadata_history")
+    newest = runs.newest_records(history, "row_count", "last_updated", "columns")
     reports = materialize(newest.select(*TABLE, exports.report_text().alias("report")))
     with publication(spark, output_dir, "extraction_report") as folder:
         reports.select("report").write.text(f"{folder}/reports", lineSep="\n\n")

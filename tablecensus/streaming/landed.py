@@ -108,7 +108,8 @@ def table_volumes(landed: DataFrame) -> RunningTable:
     )
 
     def fold(batch: DataFrame, stored: DataFrame) -> DataFrame:
-        return batch.unionByName(stored).groupBy(*TABLE, "export_date").agg(*(F.sum(name).alias(name) for name in counts))
+        sums = [F.sum(name).alias(name) for name in counts]
+        return batch.unionByName(stored).groupBy(*TABLE, "export_date").agg(*sums)
 
     schema = f"{TABLE_KEY}, export_date date, delivery_count bigint, row_count bigint, cell_count bigint"
     return RunningTable("volumes", schema, stream, fold)

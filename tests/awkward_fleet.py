@@ -12,7 +12,8 @@ DATABASES = ["shop", "Shop", "shop.eu", 'a "b"/\\c', "größe 数据", "", "meta
 TABLES = ["users", "user", "Users", "eu.users", "orders", "items", "invoiceLines", "unit price", "x,y", "", "𝐀udit"]
 NAMES = [
     *("id", "user_id", "order_id", "item_id", "_id", "x,y_id", "amount", "Amount", "contactEmail", "a.b", "a`b"),
-    *("updated_at", "Updated_At", "updated_at ", "created", "GEÄNDERT", "geändert", 'say "hi"', "备注", "line\nbreak"),
+    *("updated_at", "Updated_At", "updated_at ", "created", "GEÄNDERT", "geändert"),
+    *('say "hi"', "备注", "line\nbreak"),
 ]
 NATIVE_TYPES = [
     *("integer", "bigint", "numeric", "real", "boolean", "text", "character varying", "inet"),
@@ -26,7 +27,10 @@ TYPE_MAP = [
     ("character varying", "StringType()", "text"),
     ("date", "DateType()", "date"),
 ]
-RECORDED_TYPES = ["integer", "numeric", "inet", "IntegerType()", "DecimalType(10,2)", "DecimalType(5,0)", "StringType()"]
+RECORDED_TYPES = [
+    *("integer", "numeric", "inet"),
+    *("IntegerType()", "DecimalType(10,2)", "DecimalType(5,0)", "StringType()"),
+]
 
 TIME_TEXTS = [
     *("2024-01-05", "2024-01-05T10:30:00", "2024-01-05T10:30:00.25", "2023-03-12T02:30:00", "1582-10-10"),
@@ -39,10 +43,13 @@ JUNK_TEXTS = [
 ]
 OFFSET_TEXTS = ["2024-01-05T10:30:00-05:00", "2024-01-05T10:30:00.5+05:30", "2024-01-01T00:00:00-00:30"]
 BAD_OFFSET_TEXTS = ["unknown", "2024-01-05+01:00", "2024-01-05T10:30:00+25:00", "2024-02-30T10:00:00+01:00"]
-BROKEN_BODIES = [None, "", " ", "[]", " [\n] ", "{}", "null", "7", '"[]"', "[] x", "[][]", "[],[]", "[]]", "['a']", "[01]"]
+BROKEN_BODIES = [
+    *(None, "", " ", "[]", " [\n] ", "{}", "null", "7", '"[]"'),
+    *("[] x", "[][]", "[],[]", "[]]", "['a']", "[01]"),
+]
 
 MONDAY = datetime(2023, 11, 27)
-STEPS = [timedelta(microseconds=1), timedelta(minutes=20), timedelta(hours=7), *(timedelta(days=n) for n in (1, 1, 2, 7))]
+STEPS = [timedelta(microseconds=1), timedelta(minutes=20), timedelta(hours=7), *map(timedelta, (1, 1, 2, 7))]
 
 
 def _with_repeats(rng, rows):
@@ -215,7 +222,7 @@ def _typed_tables(rng):
         "users": [(no, rng.choice(texts), rng.choice(texts), rng.choice(times)) for no in ids],
         "products": [(no, rng.choice(texts), rng.choice(prices), rng.choice(JUNK_TEXTS), None) for no in ids],
         "shipments": [
-            (no, None, 1, 2, 0.5, None, date(2023, 3, 12), rng.choice(times), None, *map(rng.choice, (addresses, parcels)))
+            (no, None, 1, 2, 0.5, None, date(2023, 3, 12), *map(rng.choice, (times, [None], addresses, parcels)))
             for no in ids
         ],
     }
@@ -227,7 +234,8 @@ def awkward_tables(seed):
     layouts = _layouts(rng)
     history = _history(rng, layouts)
     listed = [*rng.choices(list(layouts), k=80), ("shop", "dropped"), ("nowhere", "users")]
-    choices = [[*layouts.get(key, []), "updated_at", "updated_at", " UPDATED_AT", "geändert", "", None] for key in listed]
+    guesses = ["updated_at", "updated_at", " UPDATED_AT", "geändert", "", None]
+    choices = [[*layouts.get(key, []), *guesses] for key in listed]
     return _typed_tables(rng) | {
         "type_map": TYPE_MAP,
         "source_databases": [

@@ -45,7 +45,8 @@ def test_setup_alone_then_extraction_alone(spark, tmp_path):
     assert not path.exists()
     assert main(["--extract", "--table", "products", "--run-time", "2020-01-01T01:00+01:00", *common]) == 0
     [record] = json.loads(path.read_text())
-    assert (record["table_name"], record["row_count"], record["last_updated"]) == ("products", 25, "2020-01-01T00:00:00")
+    assert (record["table_name"], record["row_count"]) == ("products", 25)
+    assert record["last_updated"] == "2020-01-01T00:00:00"
 
     assert main(["--all", *common]) == 0
     assert [record["row_count"] for record in json.loads(path.read_text())] == [10, 10]

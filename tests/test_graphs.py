@@ -2,7 +2,7 @@
 
 from datetime import datetime, timedelta
 from fractions import Fraction
-from itertools import combinations
+from itertools import combinations, pairwise
 from random import Random
 
 import pytest
@@ -56,7 +56,7 @@ def test_paths_along_a_long_cycle_take_few_passes(spark, make_folder, passes):
 
 def test_paths_through_densely_linked_layers(spark, make_folder):
     layers = [[f"t{layer}_{no}" for no in range(25)] for layer in range(7)]
-    tables = {table: [f"{target}_id" for target in below] for above, below in zip(layers, layers[1:]) for table in above}
+    tables = {table: [f"{target}_id" for target in below] for above, below in pairwise(layers) for table in above}
     folder = make_folder(catalog_columns=catalog_of(tables))
     assert_matches_sql(jobs.join_paths(spark, folder), folder, sql_file(jobs.join_paths))
 

@@ -72,7 +72,8 @@ def test_reports_are_written_as_text(run):
 
 def test_entities_are_written_and_skips_reported(spark, run, caplog):
     rows, folder = run(staging.staging_to_entities)
-    assert sorted(json_lines(folder / "entities"), key=repr) == sorted((json.loads(r.entity_json) for r in rows), key=repr)
+    returned = [json.loads(row.entity_json) for row in rows]
+    assert sorted(json_lines(folder / "entities"), key=repr) == sorted(returned, key=repr)
     skipped = spark.read.parquet(str(folder / "skipped")).collect()
     assert {row.verdict for row in skipped} == {"unreadable", "not_object", "bad_name"}
     assert "Skipped" in caplog.text
