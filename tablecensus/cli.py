@@ -9,6 +9,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tablecensus.functions.types import spark_type_name, sql_type_name
 from tablecensus.model import DEFAULT_SCHEMA, DEFAULT_SEED, ExtractionError, WorkItem
 from tablecensus.operators.declarations import in_schema
 from tablecensus.operators.extraction import discover_work_list
@@ -54,6 +55,7 @@ def build_parser() -> argparse.ArgumentParser:
     detail("--table", action="append", nargs="+", metavar=("NAME", "TIMESTAMP_COLUMN"), help="add to the work list")
     detail("--discover", action="store_true", help="extract all tables, choosing their timestamp columns by name")
     detail("--native", action="store_true", help="stage the database's own type names, and fail on missing columns")
+    detail("--sql-types", action="store_true", help="stage type names such as bigint in place of LongType()")
     detail("--output", help=f"the staged file (default: {DOCUMENT_NAME}), or the folder for a job's outputs")
     detail("--result", help="a new folder for all rows that a job returns; without it, the first few are shown")
     detail("--run-time", type=_utc_time, help="the time that counts as now; default: the present time in UTC")
@@ -69,6 +71,8 @@ def _usage_problem(args: argparse.Namespace) -> str | None:
         return "--job needs --folder"
     if args.namespace and (args.setup_db or args.native):
         return "--namespace serves plain extraction only"
+    if args.native and args.sql_types:
+        return "--native and --sql-types both choose the type names; use one of them"
     if args.table and args.discover:
         return "--table and --discover both give the work list; use one of them"
     if any(len(item) > 2 for item in args.table or []):
@@ -113,7 +117,8 @@ def _extract(spark: SparkSession, args: argparse.Namespace) -> None:
     source, path = _source(spark, args), args.output or DOCUMENT_NAME
     work_list = _work_list(source, args)
     declared = _declarations(source, args) if args.native else None
-    staged = runs.run_extraction(source, args.database, work_list, args.run_time, path, declared)
+    spell = sql_type_name if args.sql_types else spark_type_name
+    staged = runs.run_extraction(source, args.database, work_list, args.run_time, path, declared, spell)
     present = runs.print_report if args.native else runs.show_records
     present(staged, work_list)
     print(f"Staged {len(work_list)} records in {path}")

@@ -1,5 +1,7 @@
 """Type names: those that a database's system catalog declares, and Spark's."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, TimestampNTZType, TimestampType
@@ -12,6 +14,8 @@ TEXT_TYPES = ["text", "character varying", "character"]
 # Spark reads native types that it doesn't know as text.
 UNMAPPED_SPARK_TYPE = "StringType()"
 
+Spelling = Callable[[DataType], str]
+
 
 def spark_type_name(data_type: DataType) -> str:
     """The spelling used in staged records, such as ``DecimalType(10,2)``."""

@@ -1 +1,17 @@
-"""Transformations from DataFrames to DataFrames, independent of where the data is kept."""
+"""The logic of the jobs, as functions from DataFrames to DataFrames. None of it knows an input or output path.
+
+Building blocks for any data
+    ``skew``, ``sequences``, ``graphs``, ``classifier``
+Views of the inputs
+    ``declarations`` (system catalogs), ``landed`` (exported rows), ``runs`` (earlier records)
+Extracting and staging
+    ``extraction``, ``fleet``, ``work_lists``, ``key_ranges``, ``samples``, ``staging``, ``exports``
+Following tables over time
+    ``inventory``, ``evolution``, ``monitoring``, ``growth``
+Profiling contents
+    ``profiles``, ``typed_profiles``, ``conformance``, ``fill_rates``, ``inclusions``
+Finding and relating tables
+    ``search``, ``naming``, ``similarity``, ``links``, ``importance``, ``stewardship``
+Learning
+    ``tagging``, ``time_column_choice``, ``subject_areas``
+"""

@@ -2,26 +2,29 @@
 
 import math
 
-import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
 from pyspark.ml.linalg import Vectors
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablecensus.functions.text import name_terms
 from tablecensus.model import TABLE
+from tablecensus.operators.skew import top_per_group
 from tablecensus.sources.storage import materialize
 
 # The model has at most this many words and areas, whatever the fleet's size.
 VOCABULARY_SIZE = 4096
-MAX_AREAS = 64
+MAX_AREAS = 100
 
 TABLE_NAME_WEIGHT = 4
-DESCRIBING_WORDS = 5
 TABLES_PER_PARTITION = 20_000
 
+# An area is described by up to this many words, none of which scores less than this share of the best one.
+DESCRIBING_WORDS = 5
+LEAST_SCORE_SHARE = 0.25
+
 # The area of tables that share no telling word with another table.
 NO_AREA = 0
 
@@ -47,33 +50,60 @@ def _word_weights(tables: DataFrame, table_count: int) -> dict[str, float]:
     return {word: math.log(table_count / count) for word, count in commonest}
 
 
-def _description(centre: np.ndarray, vocabulary: list[str]) -> str:
-    weightiest = np.argsort(-centre, kind="stable")[:DESCRIBING_WORDS]
-    return ", ".join(vocabulary[index] for index in weightiest if centre[index] > 0)
+def _assign_areas(tables: DataFrame, table_count: int, area_count: int, seed: int) -> DataFrame:
+    """The tables with their ``words`` and ``area_id``."""
+    weights = _word_weights(tables, table_count)
+    if not weights:
+        return tables.withColumn("area_id", F.lit(NO_AREA))
+    has_words = F.size(F.unwrap_udt("counts")["values"]) > 0
+    vectors = _vectorizer(weights).transform(tables)
+    # k-means draws its start from the rows as they lie, so they are put into a repeatable order.
+    partitions = math.ceil(table_count / TABLES_PER_PARTITION)
+    training = vectors.where(has_words).select(*TABLE, "features").repartition(partitions, *TABLE)
+    model = KMeans(k=area_count, seed=seed, maxIter=15).fit(training.sortWithinPartitions(TABLE))
+    area_id = F.when(has_words, F.col("prediction") + 1).otherwise(NO_AREA)
+    return model.transform(vectors).select(*tables.columns, area_id.alias("area_id"))
+
+
+def _describe_areas(assigned: DataFrame, table_count: int) -> DataFrame:
+    """Each area's size, and the words that many of its tables have and few others do, most telling first.
+
+    A word counts by the databases that use it in the area, so that one database's many copies of a table
+    don't name an area that all share.
+    """
+    sizes = assigned.groupBy("area_id").agg(F.count("*").alias("area_size"))
+    usage = (
+        assigned.select("area_id", "database_name", F.explode(F.array_distinct("words")).alias("word"))
+        .groupBy("area_id", "word")
+        .agg(F.count("*").alias("tables"), F.count_distinct("database_name").alias("databases"))
+        # This window holds one row per area.
+        .withColumn("overall", F.sum("tables").over(Window.partitionBy("word")))
+        .join(sizes, "area_id")
+    )
+    lift = (F.col("tables") / F.col("area_size")) / (F.col("overall") / table_count)
+    telling = usage.where((F.col("area_id") != NO_AREA) & (lift > 1))
+    scored = telling.withColumn("score", F.col("databases") * F.log(lift))
+    best = top_per_group(scored, ["area_id"], [F.desc("score"), "word"], DESCRIBING_WORDS, "place")
+    top_score = F.max("score").over(Window.partitionBy("area_id"))
+    best = best.withColumn("share", F.col("score") / top_score).where(F.col("share") >= LEAST_SCORE_SHARE)
+    in_order = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
+    words = best.groupBy("area_id").agg(F.array_join(in_order, ", ").alias("area_words"))
+    return sizes.join(words, "area_id", "left").fillna("", "area_words")
 
 
 def subject_areas(declared: DataFrame, seed: int, area_count: int | None = None) -> DataFrame:
-    """Every table with its ``area_id`` and the ``area_words`` that describe the area, weightiest first.
+    """Every table with its ``area_id``, the area's size and the ``area_words`` that describe it.
 
     Unless given, the number of areas grows with the square root of the number of tables.
     """
+    if area_count is not None and not 2 <= area_count <= MAX_AREAS:
+        raise ValueError(f"There must be from 2 to {MAX_AREAS} areas")
     column_words = F.array_distinct(F.flatten(F.transform(F.collect_set("column_name"), _words)))
     words = F.concat(F.flatten(F.array_repeat(_words(F.col("table_name")), TABLE_NAME_WEIGHT)), column_words)
     tables = materialize(declared.groupBy(TABLE).agg(words.alias("words")))
     table_count = tables.count()
-    weights = _word_weights(tables, table_count)
-    if not weights:
-        return tables.select(*TABLE, F.lit(NO_AREA).alias("area_id"), F.lit("").alias("area_words"))
-
-    has_words = F.size(F.unwrap_udt("counts")["values"]) > 0
-    vectors = _vectorizer(weights).transform(tables)
-    # k-means draws its start from the rows as they lie, so they are put into a repeatable order.
-    partitions = math.ceil(table_count / TABLES_PER_PARTITION)
-    training = vectors.where(has_words).select(*TABLE, "features").repartition(partitions, *TABLE)
-    areas = area_count or min(MAX_AREAS, math.isqrt(table_count))
-    model = KMeans(k=max(areas, 2), seed=seed, maxIter=15).fit(training.sortWithinPartitions(TABLE))
-
-    descriptions = ["", *(_description(centre, list(weights)) for centre in model.clusterCenters())]
-    area_id = F.when(has_words, F.col("prediction") + 1).otherwise(NO_AREA)
-    assigned = model.transform(vectors).withColumn("area_id", area_id)
-    return assigned.select(*TABLE, "area_id", F.get(F.lit(descriptions), "area_id").alias("area_words"))
+    area_count = area_count or min(MAX_AREAS, max(2, math.isqrt(2 * table_count)))
+    assigned = materialize(_assign_areas(tables, table_count, area_count, seed))
+    # One row per area, and there are at most MAX_AREAS of them.
+    areas = F.broadcast(_describe_areas(assigned, table_count))
+    return assigned.join(areas, "area_id").select(*TABLE, "area_id", "area_size", "area_words")

@@ -16,11 +16,12 @@ from tablecensus.sources.storage import publication, save
 
 
 def _publish(predictions: DataFrame, truth: str, predicted: str, output_dir: str | None, label: str) -> DataFrame:
-    """Stores the predictions, and prints their accuracy on the examples that the model has not seen."""
+    """Stores the predictions with their accuracy on the examples that the model has not seen, and prints that."""
+    hits = F.count_if(F.col(truth) == F.col(predicted))
     with publication(predictions.sparkSession, output_dir, label) as folder:
         stored = save(predictions, f"{folder}/predictions")
-    held_out = stored.where(F.col("split_name") == TEST)
-    tested, right = held_out.agg(F.count("*"), F.count_if(F.col(truth) == F.col(predicted))).first()
+        scores = stored.where(F.col("split_name") == TEST).agg(F.count("*").alias("tested"), hits.alias("right"))
+        tested, right = save(scores, f"{folder}/accuracy").first()
     verdict = f"accuracy {right / tested:.1%} ({right} of {tested} held out)" if tested else "nothing held out"
     print(f"{label}: {verdict}")
     return stored

@@ -7,9 +7,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 
-from tablecensus.settings import ROWS_PER_TASK
 from tests.awkward_fleet import awkward_tables
-from tests.support import session_settings, write_table
+from tests.support import AS_IF_HUGE, session_settings, write_table
 
 
 @pytest.fixture(scope="session")
@@ -17,6 +16,7 @@ def spark(tmp_path_factory):
     """The time zone has daylight saving, so that any detour through it shows as a shifted time."""
     session = (
         SparkSession.builder.master("local[*]")
+        .config("spark.driver.memory", "4g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
@@ -34,8 +34,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def as_if_huge(spark):
-    """Makes small tables take the routes of huge ones: a key of over three rows is hot, and no side is broadcast."""
-    with session_settings(spark, {ROWS_PER_TASK: "3", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with session_settings(spark, AS_IF_HUGE):
         yield
 
 

@@ -1,10 +1,21 @@
 """Every job that has SQL beside it must return what DuckDB computes from that SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
+from threading import Lock
+
 import pytest
 
 from tablecensus.plans.registry import JOBS
-from tests.support import assert_matches_sql, sql_file
+from tests.support import AS_IF_HUGE, assert_same_rows, rows_of, run_sql, sql_file
 
+# The fixture that gives each case's folder, and the session's settings for it.
+CASES = {
+    "given": ("small_dir", {}),
+    "awkward": ("awkward_dir", {}),
+    "awkward_with_hot_keys": ("awkward_dir", AS_IF_HUGE),
+    "empty": ("empty_dir", {}),
+}
 WITH_SQL = [name for name, job in JOBS.items() if sql_file(job).exists()]
 
 # Jobs that describe tables rather than rows have a result even when there are no rows.
@@ -17,26 +28,46 @@ ROWS_WHEN_EMPTY = {
 }
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_given_tables(spark, small_dir, name):
-    assert_matches_sql(JOBS[name](spark, small_dir), small_dir, sql_file(JOBS[name]))
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """Each selected test's future column names and rows.
 
+    On small tables a job mostly waits for its stages, so several run at once, each in a session of its own.
+    """
+    # PySpark sets up its link to streams on first use, which two threads must not do at the same time.
+    one_stream = Lock()
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_awkward_tables(spark, awkward_dir, name):
-    assert_matches_sql(JOBS[name](spark, awkward_dir), awkward_dir, sql_file(JOBS[name]))
+    def run(name, data_dir, settings):
+        session = spark.newSession()
+        for key, value in settings.items():
+            session.conf.set(key, value)
+        with one_stream if name.startswith("stream_") else nullcontext():
+            result = JOBS[name](session, data_dir)
+        return result.columns, rows_of(result)
 
+    pool, futures = ThreadPoolExecutor(6), {}
+    for test in request.session.items:
+        if test.module is request.module:
+            name, case = test.callspec.params["name"], test.callspec.params["case"]
+            folder, settings = CASES[case]
+            futures[name, case] = pool.submit(run, name, request.getfixturevalue(folder), settings)
+    yield futures
+    pool.shutdown(cancel_futures=True)
 
+
+@pytest.mark.parametrize("case", CASES)
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_on_awkward_tables_with_hot_keys(spark, as_if_huge, awkward_dir, name):
-    expected = assert_matches_sql(JOBS[name](spark, awkward_dir), awkward_dir, sql_file(JOBS[name]))
-    assert expected, "the awkward tables give this job nothing to find"
-
-
-@pytest.mark.parametrize("name", JOBS)
-def test_on_empty_tables(spark, empty_dir, name):
-    result = JOBS[name](spark, empty_dir)
-    if name in WITH_SQL:
-        assert_matches_sql(result, empty_dir, sql_file(JOBS[name]))
-    else:
-        assert len(result.collect()) == ROWS_WHEN_EMPTY.get(name, 0)
+def test_job_matches_its_sql(request, results, name, case):
+    data_dir = request.getfixturevalue(CASES[case][0])
+    expected_names, expected = run_sql(data_dir, sql_file(JOBS[name]).read_text(encoding="utf-8"))
+    names, rows = results[name, case].result()
+    assert names == expected_names
+    assert_same_rows(rows, expected)
+    assert expected or not case.startswith("awkward"), "the awkward tables give this job nothing to find"
+
+
+@pytest.mark.parametrize("case", ["empty"])
+@pytest.mark.parametrize("name", [name for name in JOBS if name not in WITH_SQL])
+def test_job_without_sql_copes_with_empty_tables(results, name, case):
+    _, rows = results[name, case].result()
+    assert len(rows) == ROWS_WHEN_EMPTY.get(name, 0)

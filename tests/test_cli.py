@@ -31,6 +31,7 @@ def test_every_job_is_listed_with_its_purpose(capsys):
         "--extract --folder x --url y",
         "--extract --table a b c",
         "--extract --table a --discover",
+        "--extract --native --sql-types",
     ],
 )
 def test_contradictory_arguments_are_refused(arguments):
@@ -48,8 +49,10 @@ def test_setup_alone_then_extraction_alone(spark, tmp_path):
     assert (record["table_name"], record["row_count"]) == ("products", 25)
     assert record["last_updated"] == "2020-01-01T00:00:00"
 
-    assert main(["--all", *common]) == 0
-    assert [record["row_count"] for record in json.loads(path.read_text())] == [10, 10]
+    assert main(["--all", "--sql-types", *common]) == 0
+    users, products = json.loads(path.read_text())
+    assert (users["row_count"], products["row_count"]) == (10, 10)
+    assert [entry["data_type"] for entry in users["columns"]] == ["bigint", "string", "string", "timestamp_ntz"]
 
 
 def test_setup_refuses_a_folder_of_real_tables(spark, empty_dir, capsys):

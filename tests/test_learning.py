@@ -102,6 +102,7 @@ def test_subject_areas_recover_planted_subjects(spark, make_folder):
     rows = jobs.table_subject_areas(spark, make_folder(catalog_columns=catalog), area_count=3).collect()
     areas = {(row.table_name, row.area_id, row.area_words.split(", ")[0]) for row in rows}
     assert len(rows) == 37 and sorted(area for _, area, _ in areas) == [0, 1, 2, 3]
+    assert sorted({row.area_id: row.area_size for row in rows}.values()) == [1, 12, 12, 12]
     described = {table: word for table, _, word in areas}
     assert described == {"invoices": "invoice", "sensorReadings": "reading", "patients": "patient", "zzz": ""}
 
