@@ -1,7 +1,6 @@
 """The command line: set up a sample database, extract a database's metadata, or run any job by name."""
 
 import argparse
-import inspect
 import os
 import sys
 from collections.abc import Sequence
@@ -15,6 +14,7 @@ from tablecensus.operators.declarations import in_schema
 from tablecensus.operators.extraction import discover_work_list
 from tablecensus.operators.samples import SAMPLE_DATABASE, SAMPLE_TABLES, SAMPLE_WORK_LIST
 from tablecensus.plans.extraction import runs
+from tablecensus.plans.options import options_of, read_options, utc_time
 from tablecensus.plans.registry import JOBS, summary
 from tablecensus.sources.documents import DOCUMENT_NAME
 from tablecensus.sources.inputs import read_input
@@ -23,11 +23,6 @@ from tablecensus.sources.storage import scratch_scope
 from tablecensus.sources.tables import CatalogSource, FolderSource, TableSource
 
 
-def _utc_time(text: str) -> datetime:
-    moment = datetime.fromisoformat(text)
-    return moment.astimezone(timezone.utc).replace(tzinfo=None) if moment.tzinfo else moment
-
-
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tablecensus", description="Describes tables for a data catalog.")
 
@@ -57,18 +52,24 @@ def build_parser() -> argparse.ArgumentParser:
     detail("--native", action="store_true", help="stage the database's own type names, and fail on missing columns")
     detail("--sql-types", action="store_true", help="stage type names such as bigint in place of LongType()")
     detail("--output", help=f"the staged file (default: {DOCUMENT_NAME}), or the folder for a job's outputs")
-    detail("--result", help="a new folder for all rows that a job returns; without it, the first few are shown")
-    detail("--run-time", type=_utc_time, help="the time that counts as now; default: the present time in UTC")
+    detail("--run-time", type=utc_time, help="the time that counts as now; default: the present time in UTC")
     detail("--rows", type=int, default=10, help="rows per sample table; default: %(default)s")
     detail("--seed", type=int, default=DEFAULT_SEED, help="for everything random; default: %(default)s")
+
+    for_job = parser.add_argument_group("with --job").add_argument
+    for_job("--documents", help="a staged JSON file, or a folder of them, for a loading job to read")
+    for_job("--set", action="append", default=[], metavar="NAME=VALUE", help="one of the job's own options")
+    for_job("--result", help="a new folder for all rows that the job returns; without it, the first few are shown")
     return parser
 
 
 def _usage_problem(args: argparse.Namespace) -> str | None:
     if args.job and (args.setup_db or args.extract):
         return "--job can't be combined with --setup-db, --extract or --all"
-    if args.job and not args.folder:
-        return "--job needs --folder"
+    if args.job and not (args.folder or args.documents):
+        return "--job needs --folder or --documents"
+    if not args.job and (args.documents or args.set or args.result):
+        return "--documents, --set and --result need --job"
     if args.namespace and (args.setup_db or args.native):
         return "--namespace serves plain extraction only"
     if args.native and args.sql_types:
@@ -124,11 +125,15 @@ def _extract(spark: SparkSession, args: argparse.Namespace) -> None:
     print(f"Staged {len(work_list)} records in {path}")
 
 
-def _run_job(spark: SparkSession, args: argparse.Namespace) -> None:
+def _job_options(args: argparse.Namespace) -> dict[str, object]:
     job = JOBS[args.job]
-    offered = {"output_dir": args.output, "output_path": args.output, "run_time": args.run_time, "seed": args.seed}
-    options = {name: value for name, value in offered.items() if name in inspect.signature(job).parameters}
-    result = job(spark, args.folder, **options)
+    shared = {"output_dir": args.output, "output_path": args.output, "run_time": args.run_time, "seed": args.seed}
+    own = [*args.set, f"documents={args.documents}"] if args.documents else args.set
+    return {name: value for name, value in shared.items() if name in options_of(job)} | read_options(job, own)
+
+
+def _run_job(spark: SparkSession, args: argparse.Namespace) -> None:
+    result = JOBS[args.job](spark, args.folder, **args.job_options)
     if args.result:
         result.write.parquet(args.result)
     else:
@@ -149,6 +154,10 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 0
     if problem := _usage_problem(args):
         parser.error(problem)
+    try:
+        args.job_options = _job_options(args) if args.job else {}
+    except ValueError as error:
+        parser.error(str(error))
 
     spark = SparkSession.builder.appName("tablecensus").getOrCreate()
     try:

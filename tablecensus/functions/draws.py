@@ -10,13 +10,22 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-BASE_26_DIGITS = "0123456789ABCDEFGHIJKLMNOP"
-LETTERS = "abcdefghijklmnopqrstuvwxyz"
+ALPHABET_SIZE = 26
 
-# 26**8 is a tiny share of a 64-bit hash's range, so taking the remainder leaves no measurable bias.
+# Eight letters fill a 64-bit integer, and 26**8 is so small a share of a hash's range that no bias can be measured.
 LETTERS_PER_DRAW = 8
 
 
+def _spelled(number: str, zeros: str) -> Column:
+    """The base-26 digits of an SQL expression as letters; ``zeros`` has the letter that stands for 0 in each place.
+
+    The letters' codes are put together as the bytes of one integer, so that one text is made and not one per letter.
+    """
+    digits = (f"{number} div {ALPHABET_SIZE**place} % {ALPHABET_SIZE} * {256**place}" for place in range(len(zeros)))
+    codes = F.expr(" + ".join(digits)) + int.from_bytes(zeros.encode())
+    return F.unhex(F.hex(codes)).cast("string")
+
+
 @dataclass(frozen=True)
 class Draws:
     """Uniform draws for the row identified by the column ``key``."""
@@ -24,22 +33,22 @@ class Draws:
     seed: int
     key: str
 
+    def _draw(self, label: str) -> str:
+        return f"shiftrightunsigned(xxhash64('{self.seed:d}:{label}', {self.key}), 1)"
+
     def bits(self, label: str) -> Column:
-        """Any 64-bit integer."""
-        return F.xxhash64(F.lit(f"{self.seed}:{label}"), self.key)
+        """Any 63-bit integer that isn't negative."""
+        return F.expr(self._draw(label))
 
     def integer(self, label: str, low: int, high: int) -> Column:
         """An integer from low to high, both included."""
-        return F.pmod(self.bits(label), high - low + 1) + low
+        return self.bits(label) % (high - low + 1) + low
 
     def choice(self, label: str, options: Sequence[str]) -> Column:
         return F.get(F.lit(list(options)), self.integer(label, 0, len(options) - 1).cast("int"))
 
-    def letters(self, label: str, length: int) -> Column:
-        """A text of letters a-z, spelled from the base-26 digits of a few draws."""
-        pieces = []
-        for start in range(0, length, LETTERS_PER_DRAW):
-            width = min(LETTERS_PER_DRAW, length - start)
-            number = self.integer(f"{label}:{start}", 0, len(LETTERS) ** width - 1)
-            pieces.append(F.lpad(F.conv(number.cast("string"), 10, len(LETTERS)), width, "0"))
-        return F.translate(F.concat(*pieces), BASE_26_DIGITS, LETTERS)
+    def letters(self, label: str, length: int, capitalized: bool = False) -> Column:
+        """A text of letters a-z."""
+        zeros = ("a" * length).capitalize() if capitalized else "a" * length
+        starts = range(0, length, LETTERS_PER_DRAW)
+        return F.concat(*(_spelled(self._draw(f"{label}:{at}"), zeros[at : at + LETTERS_PER_DRAW]) for at in starts))

@@ -4,7 +4,7 @@ Times are ``timestamp_ntz`` throughout. ``date_format``, ``date_trunc`` and ``ti
 on purpose: they pass through the session's time zone and shift times that fall into a daylight-saving gap.
 """
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,6 +18,7 @@ DAY_AND_CLOCK = DAY + CLOCK
 DAY_OR_TIME = f"{DAY}(?:{CLOCK})?"
 
 EPOCH = datetime(1970, 1, 1)
+MICROSECOND = timedelta(microseconds=1)
 SECONDS_PER_HOUR = 3600
 SECONDS_PER_DAY = 86400
 
@@ -26,6 +27,11 @@ def time_literal(moment: datetime) -> Column:
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
+def in_utc(instant: Column) -> Column:
+    """A ``timestamp`` with a time zone as the zoneless time that it is in UTC."""
+    return time_literal(EPOCH) + F.lit(MICROSECOND) * F.unix_micros(instant)
+
+
 def iso_text(moment: Column) -> Column:
     """A date as YYYY-MM-DD; a time as YYYY-MM-DDTHH:MM:SS, with six fraction digits unless all are zero."""
     text = F.translate(moment.cast("string"), " ", "T")

@@ -11,7 +11,7 @@ from tablecensus.functions.times import DAY, DAY_AND_CLOCK, may_be_time, parse_t
 from tablecensus.functions.types import FRACTIONAL_TYPES, INTEGER_TYPES, TEXT_TYPES
 from tablecensus.model import COLUMN, TABLE
 from tablecensus.operators.declarations import declared_columns
-from tablecensus.operators.landed import delivered_cells, distinct_cells, per_table, with_facts_of_table
+from tablecensus.operators.landed import delivered_cells, row_counts, with_facts_of_table
 
 # The types that a text column may really hold, in order of preference, with the narrowest kinds they take.
 INFERRED_TYPES = {
@@ -72,9 +72,13 @@ def _fitting_counts(landed: DataFrame) -> DataFrame:
         .when(is_time, F.when(text.contains("T"), "timestamp").otherwise("date"))
         .when(matches(text, NUMBER), F.when(text.contains("."), "number").otherwise("integer"))
     )
-    fitting = [F.count_if(F.col("kind").isin(kinds)).alias(name) for name, kinds in INFERRED_TYPES.items()]
-    cells = distinct_cells(landed).where(text != "").withColumn("kind", kind)
-    return cells.groupBy(COLUMN).agg(F.count("*").alias("value_count"), *fitting)
+    fitting = [
+        F.sum(F.when(F.col("kind").isin(kinds), F.col("row_count"))).alias(name)
+        for name, kinds in INFERRED_TYPES.items()
+    ]
+    cells = delivered_cells(landed, "row_id").where(text != "").withColumn("kind", kind)
+    counts = row_counts(cells, "column_name", "kind")
+    return counts.groupBy(COLUMN).agg(F.sum("row_count").alias("value_count"), *fitting)
 
 
 def infer_text_types(
@@ -87,7 +91,7 @@ def infer_text_types(
         return F.when(F.col(name) >= share_of(min_share, F.col("value_count")), found)
 
     return (
-        per_table(landed, _fitting_counts)
+        _fitting_counts(landed)
         .withColumn("found", F.coalesce(*map(finding, INFERRED_TYPES)))
         .where(F.isnotnull("found") & (F.col("value_count") >= min_values))
         .join(declared_columns(declared.where(F.col("data_type").isin(TEXT_TYPES))), COLUMN)

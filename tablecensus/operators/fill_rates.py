@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tablecensus.functions.times import month_start
 from tablecensus.model import COLUMN, TABLE
-from tablecensus.operators.landed import distinct_cells, per_table, with_row_cell
+from tablecensus.operators.landed import cells_and_row_cell, delivered_cells, row_counts
 
 
 def _monthly_counts(landed: DataFrame) -> DataFrame:
@@ -13,14 +13,13 @@ def _monthly_counts(landed: DataFrame) -> DataFrame:
 
     The calendar bounds the maps, and the table's width bounds the window.
     """
-    dated = with_row_cell(landed.withColumn("month", month_start(F.col("exported_at"))), F.lit(""))
+    dated = landed.withColumn("month", month_start(F.col("exported_at")))
+    cells = delivered_cells(dated, "row_id", "month", cells=cells_and_row_cell(F.lit("")))
     table_rows = F.first(F.when(F.isnull("column_name"), F.col("filled")), ignorenulls=True)
     return (
-        distinct_cells(dated, "month")
-        .groupBy(*COLUMN, "month")
-        .agg(F.count("cell_text").alias("cells"))
+        row_counts(cells.where(F.isnotnull("cell_text")), "column_name", "month")
         .groupBy(COLUMN)
-        .agg(F.map_from_entries(F.collect_list(F.struct("month", "cells"))).alias("filled"))
+        .agg(F.map_from_entries(F.collect_list(F.struct("month", "row_count"))).alias("filled"))
         .withColumn("rows", table_rows.over(Window.partitionBy(TABLE)))
         .where(F.isnotnull("column_name"))
     )
@@ -42,7 +41,7 @@ def fill_shifts(landed: DataFrame, min_z_score: float = 4.0) -> DataFrame:
     pooled = (filled + previous_filled) / (rows + previous_rows)
     standard_error = F.sqrt(pooled * (1 - pooled) * (1 / rows + 1 / previous_rows))
     return (
-        per_table(landed, _monthly_counts)
+        _monthly_counts(landed)
         .select("*", F.inline(steps))
         .select(
             *COLUMN,

@@ -9,7 +9,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablecensus.functions.times import last_updated_text
+from tablecensus.functions.times import last_updated_text, month_start
 from tablecensus.functions.types import is_temporal
 from tablecensus.model import COLUMN, TABLE
 from tablecensus.operators.declarations import column_entries, declared_tables, entry_named, with_spark_types
@@ -85,21 +85,23 @@ def measure_entries(work_list: DataFrame, declared: DataFrame, landed: DataFrame
     )
 
 
-def merge_load(profiles: DataFrame, load: DataFrame, work_list: DataFrame) -> DataFrame:
-    """The table profiles after one more load of rows, none of which was in an earlier load."""
-    times = latest_times(load).join(time_columns(work_list), COLUMN).drop("column_name")
-    return (
-        row_counts(load)
-        .withColumn("rows_added", F.col("row_count"))
-        .unionByName(times, allowMissingColumns=True)
-        .unionByName(profiles.select(*TABLE, "row_count", "latest_time"), allowMissingColumns=True)
-        .groupBy(TABLE)
-        .agg(
-            F.coalesce(F.sum("rows_added"), F.lit(0)).alias("rows_added"),
-            F.sum("row_count").alias("row_count"),
-            F.max("latest_time").alias("latest_time"),
-        )
-    )
+def monthly_loads(landed: DataFrame, work_list: DataFrame) -> DataFrame:
+    """What each ``load_month`` adds to each table's profile.
+
+    All deliveries of a row carry the same export time, so no row can be counted in two months.
+    """
+    dated = landed.withColumn("load_month", month_start(F.col("exported_at")))
+    times = latest_times(dated, "load_month").join(time_columns(work_list), COLUMN).drop("column_name")
+    added = row_counts(dated, "load_month").withColumnRenamed("row_count", "rows_added")
+    return added.join(times, [*TABLE, "load_month"], "left")
+
+
+def merge_load(profiles: DataFrame, load: DataFrame) -> DataFrame:
+    """The table profiles after one more of the ``monthly_loads``."""
+    before = profiles.select(*TABLE, F.lit(0).alias("rows_added"), "row_count", "latest_time")
+    added = load.select(*TABLE, "rows_added", F.col("rows_added").alias("row_count"), "latest_time")
+    sums = [F.sum(name).alias(name) for name in ("rows_added", "row_count")]
+    return added.unionByName(before).groupBy(TABLE).agg(*sums, F.max("latest_time").alias("latest_time"))
 
 
 def backlog(work_list: DataFrame, history: DataFrame, landed: DataFrame) -> DataFrame:

@@ -23,10 +23,11 @@ def follow_chains(steps: DataFrame) -> DataFrame:
     while True:
         steps = materialize(steps)
         unfinished = steps.where(F.isnotnull("successor"))
-        if unfinished.isEmpty():
+        count = unfinished.count()
+        if not count:
             return steps
         ahead = steps.select(F.col("node").alias("successor"), F.struct("successor", "distance", "end").alias("ahead"))
-        jumped = spread_join(unfinished, ahead, ["successor"], spread_by=["node"])
+        jumped = spread_join(unfinished, ahead, ["successor"], spread_by=["node"], row_count=count)
         advanced = {
             "successor": F.col("ahead.successor"),
             "distance": F.col("distance") + F.col("ahead.distance"),
@@ -50,16 +51,18 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = links.where(F.col("left") != F.col("right")).select(*ends, F.lit(True).alias("moved"))
     while True:
         edges = materialize(edges.groupBy("high", "low").agg(F.bool_or("moved").alias("moved")))
-        if edges.where("moved").isEmpty():
+        count, moved = edges.agg(F.count("*"), F.bool_or("moved")).first()
+        if not moved:
             return edges.select(F.col("high").alias("node"), F.col("low").alias("component"))
 
         below = _lowest_neighbours(edges).select(F.col("high").alias("low"), "lowest")
-        lowered = spread_join(edges, below, ["low"], spread_by=["high"], how="left").select(
+        lowered = spread_join(edges, below, ["low"], spread_by=["high"], how="left", row_count=count).select(
             "high", F.coalesce("lowest", "low").alias("low"), F.isnotnull("lowest").alias("moved")
         )
         degrees = edges.groupBy("high").count()
         is_lowest = F.col("low") == F.col("lowest")
-        edges = spread_join(lowered, _lowest_neighbours(lowered), ["high"], ["low"], sizes=degrees).select(
+        stars = spread_join(lowered, _lowest_neighbours(lowered), ["high"], ["low"], sizes=degrees, row_count=count)
+        edges = stars.select(
             F.when(is_lowest, F.col("high")).otherwise(F.col("low")).alias("high"),
             F.col("lowest").alias("low"),
             (F.col("moved") | ~is_lowest).alias("moved"),
@@ -94,12 +97,13 @@ def shortest_paths(links: DataFrame, graph: str) -> DataFrame:
     while True:
         paths = materialize(paths)
         frontier = paths.where(F.col("hops") == reach).withColumnRenamed("target", "via")
-        if frontier.isEmpty():
+        count = frontier.count()
+        if not count:
             return paths
         onward = paths.select(graph, F.col("source").alias("via"), "target", F.col("hops").alias("more_hops"))
         stride = min(reach, _affordable_stride(frontier, onward, via)) if reach > 1 else 1
         extended = (
-            spread_join(frontier, onward.where(F.col("more_hops") <= stride), via, spread_by=["source"])
+            spread_join(frontier, onward.where(F.col("more_hops") <= stride), via, ["source"], row_count=count)
             .where(F.col("source") != F.col("target"))
             .withColumn("hops", F.col("hops") + F.col("more_hops"))
         )

@@ -14,6 +14,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablecensus.functions.id_blocks import block_bits, block_of
 from tablecensus.functions.shares import share_of
 from tablecensus.functions.text import matches
 from tablecensus.model import COLUMN, TABLE
@@ -26,7 +27,6 @@ PAIR = ["child", "parent"]
 
 # Texts that are equal exactly if their numbers are: no sign, no leading zero, and within 64 bits.
 PLAIN_NUMBER = "0|[1-9][0-9]{0,17}"
-BLOCK_BITS = 64
 
 
 def _common_values(bits: str, other_bits: str) -> Column:
@@ -35,18 +35,18 @@ def _common_values(bits: str, other_bits: str) -> Column:
 
 def _value_blocks(landed: DataFrame) -> DataFrame:
     """Each column's blocks with their ``bits``, and whether each value in them is in only one row."""
-    text, number = F.col("cell_text"), F.col("number")
-    numeric_block = F.concat(F.lit("#"), F.call_function("div", number, F.lit(BLOCK_BITS)).cast("string"))
-    block = F.coalesce(numeric_block, F.concat(F.lit("="), text))
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.coalesce(number % BLOCK_BITS, F.lit(0)).cast("int"))
+    text = F.col("cell_text")
+    block = F.coalesce(F.concat(F.lit("#"), block_of("number").cast("string")), F.concat(F.lit("="), text))
     return (
         delivered_cells(landed, "row_id")
         .where(text.isNotNull())
         .groupBy(*COLUMN, "cell_text")
         .agg((F.min("row_id") == F.max("row_id")).alias("once"))
         .withColumn("number", F.when(matches(text, PLAIN_NUMBER), text.try_cast("long")))
-        .groupBy(*COLUMN, block.alias("block"))
-        .agg(F.bit_or(bit).alias("bits"), F.bool_and("once").alias("once"))
+        .withColumn("block", block)
+        .fillna(0, "number")
+        .groupBy(*COLUMN, "block")
+        .agg(block_bits("number"), F.bool_and("once").alias("once"))
     )
 
 

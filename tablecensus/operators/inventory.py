@@ -1,12 +1,12 @@
 """What the catalog holds: totals, changes since a publication, and gaps against the declarations."""
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablecensus.functions.text import qualified_name
-from tablecensus.functions.times import time_literal
+from tablecensus.functions.times import MICROSECOND, time_literal
 from tablecensus.model import DATABASE, NO_TEAM, RUN, TABLE
 from tablecensus.operators.runs import (
     RECORD_ORDER,
@@ -16,8 +16,6 @@ from tablecensus.operators.runs import (
     with_database_facts,
 )
 
-INSTANT = timedelta(microseconds=1)
-
 
 def rollup(history: DataFrame, register: DataFrame) -> DataFrame:
     """Totals over each database's latest run: per database, per owning team and overall."""
@@ -52,10 +50,10 @@ def weekly_totals(history: DataFrame, until: datetime) -> DataFrame:
         F.min_by("table_name", F.struct(F.bitwise_not("row_count"), "table_name")).alias("largest_table"),
     )
     totals = F.struct("extracted_at", "table_count", "total_rows", "total_columns", "largest_table")
-    last_day = F.lit((until - INSTANT).date())
+    last_day = F.lit((until - MICROSECOND).date())
     # Reduced to one run per week, a database's window is as long as the calendar and no longer.
     weeks = (
-        runs.withColumn("known_from", F.next_day((F.col("extracted_at") - INSTANT).cast("date"), "Monday"))
+        runs.withColumn("known_from", F.next_day((F.col("extracted_at") - MICROSECOND).cast("date"), "Monday"))
         .where(F.col("known_from") <= last_day)
         .groupBy("database_name", "known_from")
         .agg(F.max_by(totals, "extracted_at").alias("totals"))

@@ -1,13 +1,16 @@
 """Common views of landed rows, the largest input.
 
-Deliveries repeat, and one table may hold a large share of all rows. So nothing here is partitioned by table
-unless ``per_table`` has found the table small enough, and repeats are removed by aggregations, which start
-before the shuffle.
+Deliveries repeat, and one table may hold a large share of all rows. There are two ways to deal with both:
+
+* What only counts rows, by keys of which a table has few, uses ``row_counts``. It shuffles no cells.
+* What needs a column's different values uses ``per_table``. It shuffles each row once, and partitions by table
+  only where it has found the table small enough.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablecensus.functions.id_blocks import block_bits, block_of
 from tablecensus.functions.times import may_be_time, parse_time
 from tablecensus.model import COLUMN, TABLE
 from tablecensus.operators.skew import Transform, per_key, spread_join
@@ -23,30 +26,33 @@ def with_facts_of_table(landed: DataFrame, facts: DataFrame, how: str = "inner")
     return spread_join(landed, facts, TABLE, spread_by=["row_id", F.spark_partition_id()], how=how)
 
 
-def with_row_cell(landed: DataFrame, text: Column) -> DataFrame:
-    """Adds a cell without a name that stands for the whole row, so that one pass counts both cells and rows."""
-    row_cell = F.struct(F.lit(None).cast("string").alias("column_name"), text.alias("cell_text"))
-    return landed.withColumn("cells", F.array_append("cells", row_cell))
+def cells_and_row_cell(text: Column) -> Column:
+    """The row's cells and a nameless one that stands for the whole row, so that one pass counts cells and rows."""
+    return F.array_append("cells", F.struct(F.lit(None).cast("string").alias("column_name"), text.alias("cell_text")))
+
 
+def delivered_cells(landed: DataFrame, *details: str, cells: Column | str = "cells") -> DataFrame:
+    """One row per cell, repeats included: enough for extremes and sets, and free of any shuffle.
 
-def delivered_cells(landed: DataFrame, *details: str) -> DataFrame:
-    """One row per cell, repeats included: enough for extremes and sets, and free of any shuffle."""
-    return landed.select(*TABLE, *details, F.inline("cells"))
+    Pass derived ``cells`` as an expression. Spark would compute a derived column twice more, to filter on it.
+    """
+    return landed.select(*TABLE, *details, F.inline(cells))
 
 
-def distinct_cells(landed: DataFrame, *details: str) -> DataFrame:
+def distinct_cells(landed: DataFrame, cells: Column | str = "cells") -> DataFrame:
     """One row per cell of each different row. Rows are compared before they are split into cells."""
-    return delivered_cells(landed.select("row_id", *TABLE, *details, "cells").distinct(), *details)
+    return delivered_cells(landed.select("row_id", *TABLE, "cells").distinct(), cells=cells)
 
 
-def value_counts(landed: DataFrame) -> DataFrame:
+def value_counts(landed: DataFrame, cells: Column | str = "cells") -> DataFrame:
     """Each column's different texts, null among them, with the ``frequency`` of each."""
-    return distinct_cells(landed).groupBy(*COLUMN, "cell_text").agg(F.count("*").alias("frequency"))
+    return distinct_cells(landed, cells).groupBy(*COLUMN, "cell_text").agg(F.count("*").alias("frequency"))
 
 
-def row_counts(landed: DataFrame) -> DataFrame:
-    """Each table's number of different rows. The cells aren't read."""
-    return landed.groupBy(TABLE).agg(F.count_distinct("row_id").alias("row_count"))
+def row_counts(rows: DataFrame, *per: str) -> DataFrame:
+    """Each table's number of different ``row_id``, or that for each value of the columns ``per``."""
+    blocks = rows.groupBy(*TABLE, *per, block_of("row_id")).agg(block_bits("row_id"))
+    return blocks.groupBy(*TABLE, *per).agg(F.sum(F.bit_count("bits")).alias("row_count"))
 
 
 def time_cells() -> Column:
@@ -54,11 +60,11 @@ def time_cells() -> Column:
     return F.filter("cells", lambda cell: may_be_time(cell.cell_text))
 
 
-def latest_times(landed: DataFrame) -> DataFrame:
-    """The ``latest_time`` of every column that holds times.
+def latest_times(landed: DataFrame, *per: str) -> DataFrame:
+    """The ``latest_time`` of every column that holds times, or that for each value of the columns ``per``.
 
     Taking it for all such columns costs a little parsing. In return no row has to be joined with a work
     list, which would shuffle every cell by table.
     """
-    cells = delivered_cells(landed).where(may_be_time(F.col("cell_text")))
-    return cells.groupBy(COLUMN).agg(F.max(parse_time(F.col("cell_text"))).alias("latest_time"))
+    cells = delivered_cells(landed, *per).where(may_be_time(F.col("cell_text")))
+    return cells.groupBy(*COLUMN, *per).agg(F.max(parse_time(F.col("cell_text"))).alias("latest_time"))

@@ -1,11 +1,11 @@
 """Links between tables, guessed from column names: where they lead, and whether the landed rows bear them out."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablecensus.model import COLUMN
 from tablecensus.operators.graphs import shortest_paths
-from tablecensus.operators.landed import per_table, value_counts
+from tablecensus.operators.landed import delivered_cells, row_counts
 from tablecensus.operators.skew import spread_join
 from tablecensus.sources.storage import materialize
 
@@ -33,12 +33,9 @@ def table_links(declared: DataFrame) -> DataFrame:
 
 def orphan_references(landed: DataFrame, declared: DataFrame) -> DataFrame:
     """For each link whose two ends have landed values: how many of its cells match no id in the target."""
-
-    def is_wanted(cell: Column) -> Column:
-        is_link_end = (cell.column_name == KEY_COLUMN) | cell.column_name.endswith(LINK_SUFFIX)
-        return is_link_end & cell.cell_text.isNotNull()
-
-    values = materialize(per_table(landed.withColumn("cells", F.filter("cells", is_wanted)), value_counts))
+    is_link_end = (F.col("column_name") == KEY_COLUMN) | F.col("column_name").endswith(LINK_SUFFIX)
+    cells = delivered_cells(landed, "row_id").where(is_link_end & F.isnotnull("cell_text"))
+    values = materialize(row_counts(cells, "column_name", "cell_text"))
     ids = values.where(F.col("column_name") == KEY_COLUMN).select(
         "database_name", F.col("table_name").alias("target"), "cell_text", F.lit(True).alias("found")
     )
@@ -49,8 +46,8 @@ def orphan_references(landed: DataFrame, declared: DataFrame) -> DataFrame:
         references.join(ids, [*TARGET, "cell_text"], "left")
         .groupBy(*COLUMN, F.col("target").alias("parent_table"))
         .agg(
-            F.sum("frequency").alias("reference_count"),
-            F.sum(F.when(is_orphan, F.col("frequency")).otherwise(0)).alias("orphan_count"),
+            F.sum("row_count").alias("reference_count"),
+            F.sum(F.when(is_orphan, F.col("row_count")).otherwise(0)).alias("orphan_count"),
             F.count_if(is_orphan).alias("orphan_values"),
         )
     )

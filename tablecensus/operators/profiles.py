@@ -5,7 +5,7 @@ own. For a hot table it is the key that spreads the work over all tasks, and a h
 the shuffle.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablecensus.functions.draws import Draws
@@ -15,6 +15,7 @@ from tablecensus.functions.types import FRACTIONAL_TYPES, INTEGER_TYPES
 from tablecensus.model import COLUMN, DEFAULT_SEED, TABLE
 from tablecensus.operators.declarations import declared_columns, entry_named
 from tablecensus.operators.landed import (
+    cells_and_row_cell,
     delivered_cells,
     distinct_cells,
     per_table,
@@ -22,10 +23,10 @@ from tablecensus.operators.landed import (
     time_cells,
     value_counts,
     with_facts_of_table,
-    with_row_cell,
 )
-from tablecensus.operators.skew import Transform, top_per_group
+from tablecensus.operators.skew import top_per_group
 from tablecensus.operators.work_lists import time_columns
+from tablecensus.sources.storage import materialize
 
 # 2**13 registers: at most 8 KB per sketch, for a standard error of about 1.1%.
 SKETCH_BITS = 13
@@ -35,10 +36,16 @@ QUANTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
 QUANTILE_ACCURACY = 1000
 
 
+def _table_rows(cell_count: Column) -> Column:
+    """The count of the cell that every row has. This window holds one row per column of a table."""
+    return F.max(cell_count).over(Window.partitionBy(TABLE))
+
+
 def _column_statistics(landed: DataFrame) -> DataFrame:
     frequency, length = F.col("frequency"), F.length("cell_text")
-    columns = (
-        value_counts(landed)
+    cell_count = F.col("null_count") + F.col("value_count")
+    return (
+        value_counts(landed, cells_and_row_cell(F.lit("")))
         .groupBy(COLUMN)
         .agg(
             F.sum(F.when(length.isNull(), frequency).otherwise(0)).alias("null_count"),
@@ -50,11 +57,18 @@ def _column_statistics(landed: DataFrame) -> DataFrame:
             F.min("cell_text").alias("min_text"),
             F.max("cell_text").alias("max_text"),
         )
+        .withColumn("row_count", _table_rows(cell_count))
+        .withColumn("absent_count", F.col("row_count") - cell_count)
+        .where(F.isnotnull("column_name"))
     )
-    return columns.join(row_counts(landed), TABLE).select(
+
+
+def column_profile(landed: DataFrame) -> DataFrame:
+    """Every column's completeness, exact distinct count, lengths and extremes."""
+    return per_table(landed, _column_statistics).select(
         *COLUMN,
         "row_count",
-        (F.col("row_count") - F.col("null_count") - F.col("value_count")).alias("absent_count"),
+        "absent_count",
         "null_count",
         "value_count",
         "empty_count",
@@ -66,59 +80,57 @@ def _column_statistics(landed: DataFrame) -> DataFrame:
     )
 
 
-def column_profile(landed: DataFrame) -> DataFrame:
-    """Every column's completeness, exact distinct count, lengths and extremes."""
-    return per_table(landed, _column_statistics)
-
-
-def _most_frequent(landed: DataFrame, counted: Transform, item: str, limit: int, rank: str) -> DataFrame:
-    """Each column's most frequent items with their ``share``. ``counted`` gives every item's ``frequency``."""
+def _most_frequent(counts: DataFrame, item: str, limit: int, rank: str) -> DataFrame:
+    return top_per_group(counts, COLUMN, [F.desc("frequency"), item], limit, rank)
 
-    def best(items: DataFrame) -> DataFrame:
-        return top_per_group(items, COLUMN, [F.desc("frequency"), item], limit, rank)
 
-    def of_ordinary_tables(rows: DataFrame) -> DataFrame:
-        return best(counted(rows).withColumn("total", F.sum("frequency").over(Window.partitionBy(COLUMN))))
+def _column_totals(counts: DataFrame) -> DataFrame:
+    return counts.groupBy(COLUMN).agg(F.sum("frequency").alias("total"))
 
-    def of_hot_tables(rows: DataFrame) -> DataFrame:
-        items = counted(rows)
-        return best(items).join(items.groupBy(COLUMN).agg(F.sum("frequency").alias("total")), COLUMN)
 
-    ranked = per_table(landed, of_ordinary_tables, of_hot_tables)
-    return ranked.withColumn("share", F.col("frequency") / F.col("total"))
+def _with_share(ranked: DataFrame, item: str, rank: str) -> DataFrame:
+    return ranked.select(*COLUMN, rank, item, "frequency", (F.col("frequency") / F.col("total")).alias("share"))
 
 
 def top_values(landed: DataFrame, limit: int = 5) -> DataFrame:
     """Every column's most frequent texts, with their exact frequency and share of the non-null cells."""
 
-    def counted(rows: DataFrame) -> DataFrame:
+    def texts(rows: DataFrame) -> DataFrame:
         return value_counts(rows).where(F.isnotnull("cell_text"))
 
-    ranked = _most_frequent(landed, counted, "cell_text", limit, "value_rank")
-    return ranked.select(*COLUMN, "value_rank", "cell_text", "frequency", "share")
+    def of_ordinary_tables(rows: DataFrame) -> DataFrame:
+        # The total needs no order, but in that of the ranking it shares the ranking's sort.
+        in_order = Window.partitionBy(COLUMN).orderBy(F.desc("frequency"), "cell_text")
+        whole_column = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        totalled = texts(rows).withColumn("total", F.sum("frequency").over(whole_column))
+        return _most_frequent(totalled, "cell_text", limit, "value_rank")
 
+    def of_hot_tables(rows: DataFrame) -> DataFrame:
+        counts = materialize(texts(rows))
+        return _most_frequent(counts, "cell_text", limit, "value_rank").join(_column_totals(counts), COLUMN)
 
-def top_shapes(landed: DataFrame, limit: int = 3) -> DataFrame:
-    """Every column's most frequent formats, with their exact frequency and share of the non-null cells."""
+    return _with_share(per_table(landed, of_ordinary_tables, of_hot_tables), "cell_text", "value_rank")
 
-    def counted(rows: DataFrame) -> DataFrame:
-        cells = distinct_cells(rows).where(F.isnotnull("cell_text"))
-        return cells.groupBy(*COLUMN, shape_of(F.col("cell_text")).alias("shape")).agg(F.count("*").alias("frequency"))
 
-    ranked = _most_frequent(landed, counted, "shape", limit, "shape_rank")
-    return ranked.select(*COLUMN, "shape_rank", "shape", "frequency", "share")
+def top_shapes(landed: DataFrame, limit: int = 3) -> DataFrame:
+    """Every column's most frequent formats, with their exact frequency and share of the non-null cells."""
+    cells = delivered_cells(landed, "row_id").where(F.isnotnull("cell_text"))
+    shapes = row_counts(cells.withColumn("shape", shape_of(F.col("cell_text"))), "column_name", "shape")
+    counts = materialize(shapes.withColumnRenamed("row_count", "frequency"))
+    ranked = _most_frequent(counts, "shape", limit, "shape_rank").join(_column_totals(counts), COLUMN)
+    return _with_share(ranked, "shape", "shape_rank")
 
 
 def _key_statistics(landed: DataFrame) -> DataFrame:
     columns = (
-        value_counts(with_row_cell(landed, F.base64(fingerprint(F.sort_array("cells")))))
+        value_counts(landed, cells_and_row_cell(F.base64(fingerprint(F.sort_array("cells")))))
         .groupBy(COLUMN)
         .agg(
             F.sum("frequency").alias("cells"),
             F.count("cell_text").alias("texts"),
             F.max(F.length("cell_text")).alias("longest"),
         )
-        .withColumn("row_count", F.max("cells").over(Window.partitionBy(TABLE)))
+        .withColumn("row_count", _table_rows(F.col("cells")))
     )
     is_content = F.isnull("column_name")
     is_key = ~is_content & (F.col("texts") == F.col("row_count"))
@@ -143,14 +155,10 @@ def update_activity(landed: DataFrame, work_list: DataFrame) -> DataFrame:
     rows = with_facts_of_table(landed.select("row_id", *TABLE, time_cells().alias("times")), listed)
     text = F.col("cell_text")
     month = F.when(parse_time(text).isNotNull(), F.substring_index(text, "-", 2)).otherwise("unknown")
+    dated = rows.withColumn("cell_text", entry_named("times", F.col("column_name")).cell_text)
+    months = row_counts(dated.withColumn("activity_month", month), "activity_month")
     # This window holds a table's months, of which the calendar has few.
-    table_rows = F.sum("row_count").over(Window.partitionBy(TABLE))
-    return (
-        rows.withColumn("cell_text", entry_named("times", F.col("column_name")).cell_text)
-        .groupBy(*TABLE, month.alias("activity_month"))
-        .agg(F.count_distinct("row_id").alias("row_count"))
-        .withColumn("share", F.col("row_count") / table_rows)
-    )
+    return months.withColumn("share", F.col("row_count") / F.sum("row_count").over(Window.partitionBy(TABLE)))
 
 
 def monthly_sketches(landed: DataFrame) -> DataFrame:

@@ -45,6 +45,7 @@ def spread_join(
     spread_by: Sequence[Column | str],
     how: str = "inner",
     sizes: DataFrame | None = None,
+    row_count: int | None = None,
 ) -> DataFrame:
     """``rows.join(lookup, keys, how)`` with each hot key of ``rows`` salted over several tasks.
 
@@ -53,9 +54,12 @@ def spread_join(
     each part. ``how`` is inner, left, left_semi or left_anti.
 
     ``sizes`` holds some or all of the keys, each value once, and its ``count`` of rows. Pass it where an
-    estimate is cheaper than computing ``rows`` twice; it steers the balance and never the result.
+    estimate is cheaper than computing ``rows`` twice; it steers the balance and never the result. Where the
+    ``row_count`` is known and too small for any key to be hot, the search for hot keys is left out.
     """
     spark, keys = rows.sparkSession, list(keys)
+    if row_count is not None and row_count <= rows_per_task(spark):
+        return rows.join(lookup, keys, how)
     sizes = rows.groupBy(keys).count() if sizes is None else sizes
     sized_by = [key for key in keys if key in sizes.columns]
     parts = F.least(F.ceil(F.col("count") / rows_per_task(spark)), F.lit(4 * shuffle_partitions(spark)))

@@ -1,5 +1,7 @@
 """Turns staged JSON documents into typed records, and says what is wrong with the rest."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ VALID = "valid"
 UNREADABLE = "unreadable"
 EMPTY = "empty"
 
+FILE = ["file_id", "file_path", "extracted_at"]
 ORIGIN = ["file_id", "record_position"]
 
 # Leaves are read as variants, which keep their JSON type. The columns are parsed apart from the other
@@ -18,68 +21,76 @@ HEADER = "database_name variant, table_name variant, row_count variant, last_upd
 COLUMNS = "columns array<struct<column_name variant, data_type variant>>, malformed string"
 
 
-def _split(files: DataFrame) -> DataFrame:
-    """One row per element with its ``text``. A file without elements gives one row with its whole body."""
+def split_documents(files: DataFrame) -> DataFrame:
+    """One row per element of each different file, with its ``text``. No input makes this fail.
+
+    An unreadable or empty file gives one row at ``record_position`` 0, with its whole body and a ``file_verdict``.
+    """
     shaped = files.withColumn("is_object", object_flags(F.col("body")))
     elements = F.arrays_zip("is_object", element_texts(F.col("body")).alias("text"))
     # The body is dropped before the split where there are elements, lest it be copied to each of them.
     whole = shaped.select(
-        "file_id",
-        "extracted_at",
+        *FILE,
         elements.alias("elements"),
         F.when(F.isnull("is_object"), UNREADABLE).when(F.size("is_object") == 0, EMPTY).alias("file_verdict"),
         F.when(F.isnull("is_object") | (F.size("is_object") == 0), F.col("body")).alias("file_text"),
     )
-    return whole.select("*", F.posexplode_outer("elements").alias("index", "element")).select(
-        "file_id",
-        "extracted_at",
+    delivered = whole.select("*", F.posexplode_outer("elements").alias("index", "element")).select(
+        *FILE,
         F.coalesce(F.col("index") + 1, F.lit(0)).alias("record_position"),
         "file_verdict",
         "element.is_object",
         F.when(F.isnull("index"), F.col("file_text")).otherwise(F.ifnull("element.text", F.lit("null"))).alias("text"),
     )
+    # One shuffle both drops repeated deliveries and spreads a very long file's elements over all tasks.
+    return delivered.distinct()
+
+
+def _members(schema: str, **options: str) -> Column:
+    return F.from_json(F.when(F.col("is_object"), F.col("text")), schema, STRICT | options)
+
+
+def _with_header(elements: DataFrame) -> DataFrame:
+    """Adds a record's plain fields. Each is null where the member is absent or of the wrong JSON type."""
+    texts = {name: string_value(F.col("header")[name]) for name in [*TABLE, "last_updated"]}
+    fields = texts | {"row_count": integer_value(F.col("header.row_count"))}
+    return elements.withColumn("header", _members(HEADER)).withColumns(fields)
 
 
 def _typed_entry(entry: Column) -> Column:
     return F.struct(*(string_value(entry[key]).alias(key) for key in ("column_name", "data_type")))
 
 
-def parse_documents(files: DataFrame) -> DataFrame:
-    """One row per element of each file, with its ``verdict``, its record fields and, if faulty, its ``text``.
-
-    A field is null where the element's member is absent or of the wrong JSON type. An unreadable or empty
-    file gives one row at ``record_position`` 0. No input makes this fail.
-    """
-    # One shuffle both drops repeated deliveries and spreads a very long file's elements over all tasks.
-    elements = _split(files).distinct()
-    record = F.when(F.col("is_object"), F.col("text"))
-    parsed = elements.withColumns(
-        {
-            "header": F.from_json(record, HEADER, STRICT),
-            "listing": F.from_json(record, COLUMNS, STRICT | {"columnNameOfCorruptRecord": "malformed"}),
-        }
-    )
-    typed = parsed.withColumns(
-        {
-            "database_name": string_value(F.col("header.database_name")),
-            "table_name": string_value(F.col("header.table_name")),
-            "row_count": integer_value(F.col("header.row_count")),
-            "last_updated": string_value(F.col("header.last_updated")),
-            "columns": F.when(F.isnull("listing.malformed"), F.transform("listing.columns", _typed_entry)),
-        }
+def _judged(elements: DataFrame, fields: Sequence[str], *further_faults: Column) -> DataFrame:
+    """Gives each element its first fault as its ``verdict``, and keeps the ``text`` of the faulty ones."""
+    verdict = F.coalesce(
+        "file_verdict",
+        F.when(~F.col("is_object"), "not_object"),
+        F.when(F.isnull("database_name") | F.isnull("table_name"), "bad_name"),
+        *further_faults,
+        F.lit(VALID),
     )
+    faulty_text = F.when(F.col("verdict") != VALID, F.col("text")).alias("text")
+    return elements.withColumn("verdict", verdict).select(*FILE, "record_position", "verdict", *fields, faulty_text)
+
+
+def judge_names(elements: DataFrame) -> DataFrame:
+    """The elements with the table that each names. Any that names one is valid, so no columns are parsed."""
+    return _judged(_with_header(elements), TABLE)
+
+
+def judge_records(elements: DataFrame) -> DataFrame:
+    """The elements with all record fields. Only a complete record with the right JSON types is valid."""
+    listed = _with_header(elements).withColumn("listing", _members(COLUMNS, columnNameOfCorruptRecord="malformed"))
+    columns = F.when(F.isnull("listing.malformed"), F.transform("listing.columns", _typed_entry))
     incomplete = F.exists("columns", lambda entry: entry.column_name.isNull() | entry.data_type.isNull())
-    verdict = (
-        F.when(~F.col("is_object"), "not_object")
-        .when(F.isnull("database_name") | F.isnull("table_name"), "bad_name")
-        .when(F.isnull("row_count") | (F.col("row_count") < 0), "bad_row_count")
-        .when(F.isnull("last_updated"), "bad_last_updated")
-        .when(F.isnull("columns") | incomplete, "bad_columns")
-        .otherwise(VALID)
+    return _judged(
+        listed.withColumn("columns", columns),
+        RECORD_FIELDS,
+        F.when(F.isnull("row_count") | (F.col("row_count") < 0), "bad_row_count"),
+        F.when(F.isnull("last_updated"), "bad_last_updated"),
+        F.when(F.isnull("columns") | incomplete, "bad_columns"),
     )
-    judged = typed.withColumn("verdict", F.coalesce("file_verdict", verdict))
-    faulty_text = F.when(F.col("verdict") != VALID, F.col("text")).alias("text")
-    return judged.select(*ORIGIN, "extracted_at", "verdict", *RECORD_FIELDS, faulty_text)
 
 
 def valid_records(elements: DataFrame) -> DataFrame:
@@ -87,8 +98,8 @@ def valid_records(elements: DataFrame) -> DataFrame:
 
 
 def rejects(elements: DataFrame) -> DataFrame:
-    """Unreadable files and invalid elements, with their text and verdict."""
-    return elements.where(~F.col("verdict").isin(VALID, EMPTY)).select(*ORIGIN, "verdict", "text")
+    """Unreadable files and invalid elements, with where they are from, their verdict and their text."""
+    return elements.where(~F.col("verdict").isin(VALID, EMPTY)).select("file_path", *ORIGIN, "verdict", "text")
 
 
 def file_ledger(elements: DataFrame) -> DataFrame:

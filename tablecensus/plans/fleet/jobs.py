@@ -10,7 +10,7 @@ from tablecensus.model import DEFAULT_RUN_TIME, TABLE
 from tablecensus.operators import fleet, work_lists
 from tablecensus.operators.declarations import in_schema
 from tablecensus.operators.exports import columns_json
-from tablecensus.plans.fleet.progress import PROFILES, apply_load, continue_extraction, load_months
+from tablecensus.plans.fleet.progress import apply_loads, continue_extraction
 from tablecensus.sources.documents import write_database_documents
 from tablecensus.sources.inputs import read_inputs
 from tablecensus.sources.storage import Store, materialize, open_store, publication
@@ -68,10 +68,7 @@ def incremental_profile(spark: SparkSession, data_dir: str, output_dir: str | No
     A month is applied once, so run this when its rows are complete. ``stream_table_profiles`` takes rows as they come.
     """
     work_list, landed = read_inputs(spark, data_dir, "work_list", "landed_rows")
-    store = open_store(spark, output_dir, "incremental_profile")
-    for month in load_months(landed):
-        apply_load(store, month, landed, work_list)
-    return store.read_all("profiles", PROFILES)
+    return apply_loads(open_store(spark, output_dir, "incremental_profile"), landed, work_list)
 
 
 def extraction_backlog(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,15 +1,15 @@
 """Long runs that keep their progress in a store, so that they can be stopped and taken up again."""
 
-from datetime import date, datetime, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablecensus.functions.times import month_start, time_literal
+from tablecensus.functions.times import month_start
 from tablecensus.model import TABLE
-from tablecensus.operators.fleet import measure_entries, merge_load
+from tablecensus.operators.fleet import measure_entries, merge_load, monthly_loads
 from tablecensus.operators.sequences import with_positions
-from tablecensus.sources.storage import Store
+from tablecensus.sources.storage import Store, materialize
 
 RESULTS = (
     "entry_id bigint, database_name string, table_name string, status string, column_count int, "
@@ -53,25 +53,18 @@ def continue_extraction(
     return store.read_all("results", RESULTS)
 
 
-def load_months(landed: DataFrame) -> list[date]:
-    """The first days of the months in which rows were exported, in order."""
-    months = landed.select(month_start(F.col("exported_at"))).distinct()
-    return sorted(month for (month,) in months.collect())
+def apply_loads(store: Store, landed: DataFrame, work_list: DataFrame) -> DataFrame:
+    """Merges each month of export that the store lacks into its profiles, and returns them after every month.
 
-
-def apply_load(store: Store, month: date, landed: DataFrame, work_list: DataFrame) -> None:
-    """Merges the rows exported in one month into the stored profiles, unless that has been done already.
-
-    All deliveries of a row carry the same export time, so no row can be counted in two months.
+    The new months are reduced to a row per table together, so the rows aren't read again for each of them.
+    Every month is then committed on its own, from the last commit and that month's part alone.
     """
-    label = month.isoformat()
-    if store.has(label):
-        return
-    if store.latest and store.latest.label > label:
-        raise ValueError(f"The load of {label} comes after that of {store.latest.label}; apply loads in order")
-    start = datetime(month.year, month.month, 1)
-    end = (start + timedelta(days=31)).replace(day=1)
-    load = landed.where((F.col("exported_at") >= time_literal(start)) & (F.col("exported_at") < time_literal(end)))
-    profiles = merge_load(store.read_latest("profiles", PROFILES), load, work_list)
-    with store.commit(label) as folder:
-        profiles.select(F.lit(month).alias("load_month"), "*").write.parquet(f"{folder}/profiles")
+    applied = [date.fromisoformat(commit.label) for commit in store.commits]
+    loads = materialize(monthly_loads(landed.where(~month_start(F.col("exported_at")).isin(applied)), work_list))
+    for (month,) in sorted(loads.select("load_month").distinct().collect()):
+        if applied and month < applied[-1]:
+            raise ValueError(f"The load of {month} comes after that of {applied[-1]}; apply loads in order")
+        profiles = merge_load(store.read_latest("profiles", PROFILES), loads.where(F.col("load_month") == month))
+        with store.commit(month.isoformat()) as folder:
+            profiles.select(F.lit(month).alias("load_month"), "*").write.parquet(f"{folder}/profiles")
+    return store.read_all("profiles", PROFILES)

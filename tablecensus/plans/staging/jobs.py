@@ -1,4 +1,7 @@
-"""Writing, validating and loading staged JSON."""
+"""Writing, validating and loading staged JSON.
+
+The loading jobs read the table ``staging_files``, or the files under ``documents`` if that path is given.
+"""
 
 import logging
 
@@ -6,19 +9,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablecensus.concurrency import side_by_side
-from tablecensus.model import TABLE
+from tablecensus.model import TABLE, ExtractionError
 from tablecensus.operators import exports, runs, staging
 from tablecensus.operators.staging import ORIGIN, UNREADABLE, VALID
-from tablecensus.sources import documents
+from tablecensus.sources.documents import (
+    read_daily_lines,
+    read_documents,
+    read_staged_files,
+    write_daily_lines,
+    write_database_documents,
+)
 from tablecensus.sources.inputs import read_input
 from tablecensus.sources.storage import materialize, open_store, publication, save, save_all
 
 log = logging.getLogger(__name__)
 
 
-def _parsed_elements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staged files' elements. They are stored, so that JSON is parsed once for all of a job's outputs."""
-    return materialize(staging.parse_documents(read_input(spark, data_dir, "staging_files")))
+def _elements(spark: SparkSession, data_dir: str, documents: str | None) -> DataFrame:
+    files = read_staged_files(spark, documents) if documents else read_input(spark, data_dir, "staging_files")
+    return staging.split_documents(files)
+
+
+def _judged_records(spark: SparkSession, data_dir: str, documents: str | None) -> DataFrame:
+    """They are stored, so that JSON is parsed once for all of a job's outputs."""
+    return materialize(staging.judge_records(_elements(spark, data_dir, documents)))
 
 
 def _report_skipped(skipped: DataFrame, folder: str) -> None:
@@ -28,9 +42,11 @@ def _report_skipped(skipped: DataFrame, folder: str) -> None:
         log.warning("Skipped %d files and %d elements; see %s/skipped", files, elements, folder)
 
 
-def staging_validate(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def staging_validate(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, documents: str | None = None
+) -> DataFrame:
     """Judges every staged element, loads the sound ones as a typed table and quarantines the rest."""
-    elements = _parsed_elements(spark, data_dir)
+    elements = _judged_records(spark, data_dir, documents)
     with publication(spark, output_dir, "staging_validate") as folder:
         save_all(folder, records=staging.valid_records(elements), quarantine=staging.rejects(elements))
     facts = [*TABLE, "row_count", "column_count"]
@@ -38,15 +54,17 @@ def staging_validate(spark: SparkSession, data_dir: str, output_dir: str | None
     return runs.with_column_count(elements).select(*ORIGIN, "verdict", *if_valid)
 
 
-def staging_to_entities(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def staging_to_entities(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, documents: str | None = None
+) -> DataFrame:
     """Turns every staged record that names a table into an entity for a catalog tool."""
-    elements = _parsed_elements(spark, data_dir)
-    named = F.isnotnull("database_name") & F.isnotnull("table_name")
+    elements = materialize(staging.judge_names(_elements(spark, data_dir, documents)))
+    named = F.col("verdict") == VALID
     entities = elements.where(named).select(*ORIGIN, F.struct(*exports.entity_fields()).alias("entity"))
     with publication(spark, output_dir, "staging_to_entities") as folder:
         writes = [
             lambda: entities.select("entity.*").write.json(f"{folder}/entities"),
-            lambda: _report_skipped(staging.rejects(elements.where(~named)), folder),
+            lambda: _report_skipped(staging.rejects(elements), folder),
         ]
         side_by_side(spark, writes)
     return entities.select(
@@ -58,9 +76,11 @@ def staging_to_entities(spark: SparkSession, data_dir: str, output_dir: str | No
     )
 
 
-def staging_to_column_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def staging_to_column_records(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, documents: str | None = None
+) -> DataFrame:
     """Flattens the valid staged records into the per-column rows that a catalog loader takes."""
-    elements = _parsed_elements(spark, data_dir)
+    elements = _judged_records(spark, data_dir, documents)
     rows = exports.column_records(staging.valid_records(elements)).select(
         *ORIGIN, "column_position", *TABLE, "row_count", "last_updated", "column_name", "data_type"
     )
@@ -73,7 +93,9 @@ def staging_to_column_records(spark: SparkSession, data_dir: str, output_dir: st
     return written
 
 
-def catalog_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def catalog_upsert(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, documents: str | None = None
+) -> DataFrame:
     """Merges the staged records into the stored catalog; a late file never overwrites newer facts.
 
     An empty store first gets a catalog of each table's newest record in the history.
@@ -82,12 +104,14 @@ def catalog_upsert(spark: SparkSession, data_dir: str, output_dir: str | None =
     facts = ["extracted_at", "row_count", "last_updated"]
     if store.latest:
         catalog = store.read_latest("catalog")
+    elif not data_dir:
+        raise ExtractionError(f"{store.root} holds no catalog yet; give a folder with the history to start it from")
     else:
         history = read_input(spark, data_dir, "metadata_history")
         with store.commit("start") as folder:
             catalog = save(runs.newest_records(history, *facts, "columns"), f"{folder}/catalog")
 
-    elements = _parsed_elements(spark, data_dir)
+    elements = _judged_records(spark, data_dir, documents)
     merged = staging.merge_into_catalog(catalog, staging.valid_records(elements))
     with store.commit("merge") as folder:
         stored = save_all(folder, catalog=merged, quarantine=staging.rejects(elements))
@@ -98,8 +122,8 @@ def stage_database_documents(spark: SparkSession, data_dir: str, output_dir: str
     """Publishes each database's newest run as its own ordered JSON document, and reads the files back."""
     records = runs.latest_run_records(read_input(spark, data_dir, "metadata_history"))
     with publication(spark, output_dir, "stage_database_documents") as folder:
-        documents.write_database_documents(records, f"{folder}/documents", order="record_id")
-    return documents.read_documents(spark, f"{folder}/documents").select(
+        write_database_documents(records, f"{folder}/documents", order="record_id")
+    return read_documents(spark, f"{folder}/documents").select(
         "database_name",
         F.col("position").alias("record_position"),
         "table_name",
@@ -112,8 +136,8 @@ def stage_database_documents(spark: SparkSession, data_dir: str, output_dir: str
 def staging_lines_roundtrip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Exports the whole history as line-delimited JSON in folders by day, and reads it back."""
     with publication(spark, output_dir, "staging_lines") as folder:
-        documents.write_daily_lines(read_input(spark, data_dir, "metadata_history").distinct(), f"{folder}/lines")
-    return documents.read_daily_lines(spark, f"{folder}/lines").select(
+        write_daily_lines(read_input(spark, data_dir, "metadata_history").distinct(), f"{folder}/lines")
+    return read_daily_lines(spark, f"{folder}/lines").select(
         "record_id", "extracted_at", *TABLE, "row_count", "last_updated", exports.columns_json()
     )
 

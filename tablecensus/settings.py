@@ -4,6 +4,7 @@ from pyspark.sql import SparkSession
 
 ROWS_PER_TASK = "spark.tablecensus.rowsPerTask"
 FILES_PER_BATCH = "spark.tablecensus.filesPerBatch"
+BATCHES_PER_MERGE = "spark.tablecensus.batchesPerMerge"
 
 
 def rows_per_task(spark: SparkSession) -> int:
@@ -16,6 +17,11 @@ def files_per_batch(spark: SparkSession) -> int:
     return int(spark.conf.get(FILES_PER_BATCH, "10000"))
 
 
+def batches_per_merge(spark: SparkSession) -> int:
+    """How many parts a stream adds to a table before it merges them. More makes writing cheaper, reading dearer."""
+    return int(spark.conf.get(BATCHES_PER_MERGE, "24"))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session gives a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

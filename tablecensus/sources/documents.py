@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablecensus.functions.json_text import indented_array, indented_object, quoted
+from tablecensus.functions.times import in_utc
 from tablecensus.model import RECORD
 from tablecensus.settings import shuffle_partitions
 from tablecensus.sources.inputs import SCHEMAS
@@ -82,6 +83,19 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
     return records.withColumn("position", position).drop("file", "read_order")
 
 
+def read_staged_files(spark: SparkSession, path: str) -> DataFrame:
+    """A document, or a folder of them, unparsed and in the shape of the table ``staging_files``.
+
+    The time at which a file was last written stands for the time of its run.
+    """
+    return spark.read.load(path, format="binaryFile", recursiveFileLookup=True).select(
+        F.xxhash64("path", "modificationTime").alias("file_id"),
+        F.col("path").alias("file_path"),
+        in_utc(F.col("modificationTime")).alias("extracted_at"),
+        F.try_validate_utf8(F.col("content").cast("string")).alias("body"),
+    )
+
+
 def write_daily_lines(history: DataFrame, folder: str) -> None:
     """Writes history records as line-delimited JSON, in one subfolder per day of extraction."""
     dated = history.withColumn("extracted_on", F.col("extracted_at").cast("date"))

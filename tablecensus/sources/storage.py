@@ -16,6 +16,9 @@ from tablecensus.concurrency import side_by_side
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 MARKER_FOLDER = "_committed"
 
+# The label of a commit that holds all that the earlier ones had added, and takes their place.
+MERGED = "merged"
+
 _scratch_root: ContextVar[str | None] = ContextVar("scratch_root", default=None)
 
 
@@ -150,6 +153,12 @@ class Store:
     def latest(self) -> Commit | None:
         return self.commits[-1] if self.commits else None
 
+    @property
+    def live_commits(self) -> list[Commit]:
+        """The commits that no merged one has taken the place of."""
+        start = max((index for index, commit in enumerate(self.commits) if commit.label == MERGED), default=0)
+        return self.commits[start:]
+
     def has(self, label: str) -> bool:
         return any(commit.label == label for commit in reversed(self.commits))
 
@@ -168,7 +177,7 @@ class Store:
 
     def read_all(self, table: str, schema: str | None = None) -> DataFrame:
         """A table that every commit adds to. Given its schema, it is empty before the first commit."""
-        return self._read(table, schema, self.commits)
+        return self._read(table, schema, self.live_commits)
 
     def _read(self, table: str, schema: str | None, commits: list[Commit]) -> DataFrame:
         if not commits and not schema:

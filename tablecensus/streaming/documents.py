@@ -3,19 +3,22 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tablecensus.operators.staging import file_ledger, parse_documents, rejects, valid_records
-from tablecensus.sources.storage import Store, materialize, save_all
+from tablecensus.operators.staging import file_ledger, judge_records, rejects, split_documents, valid_records
+from tablecensus.sources.storage import Store, materialize
 from tablecensus.streaming.sinks import commit_batches
 
 LEDGER = "file_id bigint, status string, loaded_records bigint, rejected_records bigint, total_rows bigint"
 
 
 def ingest_documents(files: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:
-    """Starts a query that adds every new file to the store's records, quarantine and ledger in one commit."""
+    """Starts a query that adds every new file to the store's records, quarantine and ledger in one commit.
 
-    def write(batch: DataFrame, folder: str) -> None:
-        elements = materialize(parse_documents(batch))
-        save_all(folder, records=valid_records(elements), quarantine=rejects(elements), ledger=file_ledger(elements))
+    The ledger has a row for every file loaded, so it also tells which deliveries are repeats.
+    """
 
-    new_files = files.select("file_id", "extracted_at", "body").dropDuplicates(["file_id"])
-    return commit_batches(new_files, store, write, interval)
+    def outputs(batch: DataFrame) -> dict[str, DataFrame]:
+        unseen = split_documents(batch).join(store.read_all("ledger", LEDGER), "file_id", "left_anti")
+        elements = materialize(judge_records(unseen))
+        return {"records": valid_records(elements), "quarantine": rejects(elements), "ledger": file_ledger(elements)}
+
+    return commit_batches(files, store, outputs, interval)

@@ -1,7 +1,7 @@
 """Keeping stored tables current while rows and documents arrive.
 
 Each job takes in what has arrived since it last ran on the same ``output_dir``, stops, and returns the stored
-result. To run one without stopping, start its query with an ``interval`` (see ``sinks``).
+result. To run one without stopping, give ``keep_current`` or ``ingest_documents`` an ``interval``.
 """
 
 from datetime import datetime
@@ -16,13 +16,13 @@ from tablecensus.sources.inputs import read_input, stream_input
 from tablecensus.sources.storage import open_store
 from tablecensus.streaming import landed
 from tablecensus.streaming.documents import LEDGER, ingest_documents
-from tablecensus.streaming.sinks import RunningTable, keep_current
+from tablecensus.streaming.tallies import Tally, keep_current
 
 
-def _catch_up(table: RunningTable, output_dir: str | None) -> DataFrame:
-    store = open_store(table.stream.sparkSession, output_dir, table.name)
-    keep_current(table, store).awaitTermination()
-    return store.read_latest(table.name, table.schema)
+def _catch_up(tally: Tally, output_dir: str | None) -> DataFrame:
+    store = open_store(tally.stream.sparkSession, output_dir, tally.table.name)
+    keep_current(tally, store).awaitTermination()
+    return tally.table.read(store)
 
 
 def stream_table_profiles(

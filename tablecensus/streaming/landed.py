@@ -1,8 +1,7 @@
 """The running tables over the stream of landed rows.
 
-All work alike. Rows are cut down to what the table needs, and repeats are dropped by ``row_id``. Each batch is
-then aggregated and merged with the stored table, so a late row corrects the result however late it is, and no
-state is keyed by a table that might be hot.
+Each is made of sums and extremes that can be merged in any order. So a late row corrects the result however
+late it is, and no state is keyed by a table that might be hot.
 """
 
 from datetime import timedelta
@@ -10,55 +9,73 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablecensus.functions.times import parse_time, period_number
+from tablecensus.functions.times import may_be_time, parse_time, period_number
 from tablecensus.model import TABLE
-from tablecensus.operators.landed import time_cells
 from tablecensus.operators.skew import spread_join
 from tablecensus.operators.work_lists import time_columns
-from tablecensus.sources.storage import materialize
 from tablecensus.streaming.sinks import RunningTable
+from tablecensus.streaming.tallies import Tally
 
 TABLE_KEY = "database_name string, table_name string"
 
 
-def _first_deliveries(landed: DataFrame, *fields: Column) -> DataFrame:
-    return landed.select("row_id", *TABLE, "exported_at", *fields).dropDuplicates(["row_id"])
+def _sums(*names: str) -> list[Column]:
+    return [F.sum(name).alias(name) for name in names]
 
 
-def table_profiles(landed: DataFrame, work_list: DataFrame) -> RunningTable:
-    """Every table's row count, latest export, and latest time in its listed timestamp column."""
+def _span(first: str, last: str) -> list[Column]:
+    return [F.min(first).alias(first), F.max(last).alias(last)]
+
+
+def _exported_as(*names: str) -> list[Column]:
+    return [F.col("exported_at").alias(name) for name in names]
 
-    def fold(batch: DataFrame, stored: DataFrame) -> DataFrame:
-        # One pass serves both: times are taken per column, and a row is counted at its first cell.
-        columns = (
-            batch.select(*TABLE, "exported_at", F.posexplode_outer("times").alias("index", "cell"))
-            .groupBy(*TABLE, F.col("cell.column_name").alias("seen_column"))
-            .agg(
-                F.count_if(F.coalesce("index", F.lit(0)) == 0).alias("row_count"),
-                F.max(parse_time(F.col("cell.cell_text"))).alias("latest_time"),
-                F.max("exported_at").alias("last_exported_at"),
-            )
+
+def table_profiles(landed: DataFrame, work_list: DataFrame) -> Tally:
+    """Every table's row count, latest export, and latest time in its listed timestamp column."""
+    latest = [F.max(name).alias(name) for name in ("latest_time", "last_exported_at")]
+    table = RunningTable(
+        "profiles",
+        f"{TABLE_KEY}, row_count bigint, latest_time timestamp_ntz, last_exported_at timestamp_ntz",
+        lambda rows: rows.groupBy(TABLE).agg(*_sums("row_count"), *latest),
+    )
+    # Times are taken for every column, so that no row is joined with the work list. A row counts at its first cell.
+    text, is_first = F.col("cell.cell_text"), F.coalesce("index", F.lit(0)) == 0
+    cells = (
+        landed.select("*", F.posexplode_outer("cells").alias("index", "cell"))
+        .where(is_first | may_be_time(text))
+        .select(
+            "row_id",
+            *TABLE,
+            F.col("cell.column_name").alias("cell_name"),
+            is_first.alias("is_first"),
+            F.when(may_be_time(text), parse_time(text)).alias("latest_time"),
+            *_exported_as("last_exported_at"),
         )
+    )
+
+    def to_rows(groups: DataFrame) -> DataFrame:
+        counted = F.sum(F.when(F.col("is_first"), F.col("row_count"))).alias("row_count")
         return (
-            columns.join(time_columns(work_list), TABLE, "left")
-            .withColumn("latest_time", F.when(F.col("seen_column") == F.col("column_name"), F.col("latest_time")))
-            .select(stored.columns)
-            .union(stored)
-            .groupBy(TABLE)
-            .agg(
-                F.sum("row_count").alias("row_count"),
-                F.max("latest_time").alias("latest_time"),
-                F.max("last_exported_at").alias("last_exported_at"),
-            )
+            groups.groupBy(*TABLE, "cell_name")
+            .agg(counted, *latest)
+            .join(time_columns(work_list), TABLE, "left")
+            .withColumn("latest_time", F.when(F.col("cell_name") == F.col("column_name"), F.col("latest_time")))
         )
 
-    schema = f"{TABLE_KEY}, row_count bigint, latest_time timestamp_ntz, last_exported_at timestamp_ntz"
-    return RunningTable("profiles", schema, _first_deliveries(landed, time_cells().alias("times")), fold)
+    return Tally(table, cells, [*TABLE, "cell_name", "is_first"], latest, to_rows)
 
 
-def schema_alerts(landed: DataFrame, declared: DataFrame) -> RunningTable:
+def schema_alerts(landed: DataFrame, declared: DataFrame) -> Tally:
     """The rows that carry undeclared columns, lack declared ones, or belong to an undeclared table."""
-    tables = declared.groupBy(TABLE).agg(F.collect_set("column_name").alias("declared"))
+    times = "first_exported_at", "last_exported_at"
+    totals = [*_sums("row_count"), *_span(*times)]
+    table = RunningTable(
+        "alerts",
+        f"{TABLE_KEY}, alert string, column_name string, row_count bigint, "
+        "first_exported_at timestamp_ntz, last_exported_at timestamp_ntz",
+        lambda rows: rows.groupBy(*TABLE, "alert", "column_name").agg(*totals),
+    )
 
     def alerts(kind: str, names: Column) -> Column:
         return F.transform(names, lambda name: F.struct(F.lit(kind).alias("alert"), name.alias("column_name")))
@@ -69,89 +86,61 @@ def schema_alerts(landed: DataFrame, declared: DataFrame) -> RunningTable:
     )
     raised = F.when(F.isnull("declared"), alerts("unknown_table", F.lit([""]))).otherwise(mismatches)
 
-    def fold(batch: DataFrame, stored: DataFrame) -> DataFrame:
+    def to_rows(groups: DataFrame) -> DataFrame:
         # Rows with the same cell names raise the same alerts, so each such layout is compared only once.
-        layouts = materialize(
-            batch.groupBy(*TABLE, "names").agg(
-                F.count("*").alias("row_count"),
-                F.min("exported_at").alias("first_exported_at"),
-                F.max("exported_at").alias("last_exported_at"),
-            )
-        )
-        return (
-            spread_join(layouts, tables, TABLE, spread_by=["names"], how="left")
-            .select("*", F.inline(raised))
-            .select(stored.columns)
-            .union(stored)
-            .groupBy(*TABLE, "alert", "column_name")
-            .agg(
-                F.sum("row_count").alias("row_count"),
-                F.min("first_exported_at").alias("first_exported_at"),
-                F.max("last_exported_at").alias("last_exported_at"),
-            )
-        )
+        layouts = groups.where(F.col("row_count") > 0).groupBy(*TABLE, "names").agg(*totals)
+        tables = declared.groupBy(TABLE).agg(F.collect_set("column_name").alias("declared"))
+        return spread_join(layouts, tables, TABLE, spread_by=["names"], how="left").select("*", F.inline(raised))
 
-    schema = (
-        f"{TABLE_KEY}, alert string, column_name string, row_count bigint, "
-        "first_exported_at timestamp_ntz, last_exported_at timestamp_ntz"
-    )
-    return RunningTable("alerts", schema, _first_deliveries(landed, F.col("cells.column_name").alias("names")), fold)
+    rows = landed.select("row_id", *TABLE, F.col("cells.column_name").alias("names"), *_exported_as(*times))
+    return Tally(table, rows, [*TABLE, "names"], _span(*times), to_rows)
 
 
-def table_volumes(landed: DataFrame) -> RunningTable:
+def table_volumes(landed: DataFrame) -> Tally:
     """Deliveries, different rows and cells per table and day of export."""
-    counts = ["delivery_count", "row_count", "cell_count"]
+    table = RunningTable(
+        "volumes",
+        f"{TABLE_KEY}, export_date date, delivery_count bigint, row_count bigint, cell_count bigint",
+        lambda rows: rows.groupBy(*TABLE, "export_date").agg(*_sums("delivery_count", "row_count", "cell_count")),
+    )
     day = F.col("exported_at").cast("date").alias("export_date")
-    firsts = _first_deliveries(landed, F.size("cells.column_name").alias("cell_count"))
-    stream = firsts.select(*TABLE, day, F.lit(1).alias("row_count"), "cell_count").unionByName(
-        landed.select(*TABLE, day, F.lit(1).alias("delivery_count")), allowMissingColumns=True
+    return Tally(
+        table,
+        landed.select("row_id", *TABLE, day, F.size("cells.column_name").cast("long").alias("width")),
+        keys=[*TABLE, "export_date", "width"],
+        measures=[F.count("*").alias("delivery_count")],
+        to_rows=lambda groups: groups.withColumn("cell_count", F.col("row_count") * F.col("width")),
     )
 
-    def fold(batch: DataFrame, stored: DataFrame) -> DataFrame:
-        sums = [F.sum(name).alias(name) for name in counts]
-        return batch.unionByName(stored).groupBy(*TABLE, "export_date").agg(*sums)
-
-    schema = f"{TABLE_KEY}, export_date date, delivery_count bigint, row_count bigint, cell_count bigint"
-    return RunningTable("volumes", schema, stream, fold)
-
 
 def database_volumes(volumes: DataFrame) -> DataFrame:
     """The stored ``table_volumes`` per database. They are kept per table so that tables are counted exactly."""
     return volumes.groupBy("database_name", "export_date").agg(
-        F.sum("delivery_count").alias("delivery_count"),
-        F.sum("row_count").alias("row_count"),
-        F.count("*").alias("table_count"),
-        F.sum("cell_count").alias("cell_count"),
+        *_sums("delivery_count", "row_count"), F.count("*").alias("table_count"), *_sums("cell_count")
     )
 
 
-def export_sessions(landed: DataFrame, max_gap: timedelta = timedelta(minutes=30)) -> RunningTable:
+def export_sessions(landed: DataFrame, max_gap: timedelta = timedelta(minutes=30)) -> Tally:
     """Each table's bursts of rows, which end where more than ``max_gap`` passes between two exports."""
+    times = "session_start", "session_end"
+    totals = [*_span(*times), *_sums("row_count")]
+    # Spans that begin within one period of the gap's length always belong together.
+    period = period_number(F.col("session_start"), int(max_gap.total_seconds())).alias("period")
 
-    def fold(batch: DataFrame, stored: DataFrame) -> DataFrame:
-        # Rows within one period of the gap's length always belong together. After this step a table has at
-        # most one span per period, so the window below is bounded by the calendar, not by the table's rows.
-        period = period_number(F.col("exported_at"), int(max_gap.total_seconds()))
-        spans = batch.groupBy(*TABLE, period).agg(
-            F.min("exported_at").alias("session_start"),
-            F.max("exported_at").alias("session_end"),
-            F.count("*").alias("row_count"),
-        )
+    def merge(spans: DataFrame) -> DataFrame:
+        # With one span per period, a table's window is bounded by the calendar and not by the table's rows.
         in_order = Window.partitionBy(TABLE).orderBy("session_start")
         reached = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
         return (
-            spans.select(stored.columns)
-            .union(stored)
+            spans.groupBy(*TABLE, period)
+            .agg(*totals)
             .withColumn("after_gap", F.col("session_start") - reached > max_gap)
             .withColumn("session_no", F.count_if("after_gap").over(in_order))
             .groupBy(*TABLE, "session_no")
-            .agg(
-                F.min("session_start").alias("session_start"),
-                F.max("session_end").alias("session_end"),
-                F.sum("row_count").alias("row_count"),
-            )
+            .agg(*totals)
             .drop("session_no")
         )
 
     schema = f"{TABLE_KEY}, session_start timestamp_ntz, session_end timestamp_ntz, row_count bigint"
-    return RunningTable("sessions", schema, _first_deliveries(landed), fold)
+    rows = landed.select("row_id", *TABLE, *_exported_as(*times)).select("*", period)
+    return Tally(RunningTable("sessions", schema, merge), rows, [*TABLE, "period"], _span(*times))

@@ -1,74 +1,55 @@
-"""Exactly-once delivery of a stream into a ``Store``."""
+"""Exactly-once delivery of a stream into a ``Store``, and the tables that are kept current that way."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tablecensus.sources.storage import Store, scratch_scope
-
-# A repeat may come at any distance from the original, so no watermark can expire the ids already seen.
-# RocksDB keeps them on disk instead of on the heap, and checkpoints only each batch's additions.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
+from tablecensus.settings import batches_per_merge
+from tablecensus.sources.storage import MERGED, Store, save_all, scratch_scope
 
 
 class RunningTable(NamedTuple):
-    """A stored table that a stream keeps current. ``fold(batch, table)`` gives the table after a batch."""
+    """A stored table to which each micro-batch adds a part, so that a batch costs what it holds.
+
+    ``merge`` turns the rows of any number of parts into one part, in any order and any grouping.
+    """
 
     name: str
     schema: str
-    stream: DataFrame
-    fold: Callable[[DataFrame, DataFrame], DataFrame]
+    merge: Callable[[DataFrame], DataFrame]
 
+    def parts(self, store: Store) -> DataFrame:
+        return store.read_all(self.name, self.schema)
 
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """A query copies the session's settings when it starts, so these needn't outlast the start."""
-    unset = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, STATE_SETTINGS[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+    def read(self, store: Store) -> DataFrame:
+        """The table as of the store's latest commit."""
+        return self.merge(self.parts(store)) if len(store.live_commits) > 1 else self.parts(store)
 
 
 def commit_batches(
-    stream: DataFrame, store: Store, write: Callable[[DataFrame, str], None], interval: str | None = None
+    stream: DataFrame,
+    store: Store,
+    outputs: Callable[[DataFrame], dict[str, DataFrame]],
+    interval: str | None = None,
+    running: Sequence[RunningTable] = (),
 ) -> StreamingQuery:
-    """Starts a query that calls ``write(batch, folder)`` within one commit per micro-batch.
+    """Starts a query that adds the tables ``outputs(batch)`` to the store, in one commit per micro-batch.
 
     Without an ``interval`` such as '1 minute', the query stops once it has caught up. Its checkpoint lies in
-    the store, so starting it again on the same store goes on where it stopped.
+    the store, so starting it again on the same store goes on where it stopped. If all outputs are ``running``
+    tables, their parts are merged from time to time, so that a reader never has to open many.
     """
 
     def commit(batch: DataFrame, batch_id: int) -> None:
         label = f"batch{batch_id}"
-        if store.has(label):
-            # A batch that is replayed after a crash must still run, since that rebuilds the stream's state.
-            batch.write.format("noop").mode("append").save()
-            return
-        with scratch_scope(store.spark), store.commit(label) as folder:
-            write(batch, folder)
+        if not store.has(label):
+            with scratch_scope(store.spark), store.commit(label) as folder:
+                save_all(folder, **outputs(batch))
+        if running and len(store.live_commits) > batches_per_merge(store.spark):
+            with store.commit(MERGED) as folder:
+                save_all(folder, **{table.name: table.read(store) for table in running})
 
     writer = stream.writeStream.foreachBatch(commit).option("checkpointLocation", f"{store.root}/_stream")
-    with _state_defaults(stream.sparkSession):
-        return (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start()
-
-
-def keep_current(table: RunningTable, store: Store, interval: str | None = None) -> StreamingQuery:
-    """Starts a query that commits the table anew after every micro-batch."""
-
-    def write(batch: DataFrame, folder: str) -> None:
-        table.fold(batch, store.read_latest(table.name, table.schema)).write.parquet(f"{folder}/{table.name}")
-
-    return commit_batches(table.stream, store, write, interval)
+    return (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start()

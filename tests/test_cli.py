@@ -6,7 +6,7 @@ import pytest
 
 from tablecensus.cli import main
 from tablecensus.plans.registry import JOBS
-from tests.support import published
+from tests.support import json_lines, published
 
 
 def test_without_an_action_only_help_is_printed(tmp_path, capsys):
@@ -32,6 +32,10 @@ def test_every_job_is_listed_with_its_purpose(capsys):
         "--extract --table a b c",
         "--extract --table a --discover",
         "--extract --native --sql-types",
+        "--extract --set seed=1",
+        "--job fleet_rollup --documents x",
+        "--job table_search --folder x --set words=a",
+        "--job forecast_row_counts --folder x --set horizon=soon",
     ],
 )
 def test_contradictory_arguments_are_refused(arguments):
@@ -65,3 +69,17 @@ def test_a_job_runs_by_name(spark, small_dir, tmp_path):
     assert main(["--job", "extraction_report", "--folder", small_dir, f"--output={output}", f"--result={result}"]) == 0
     assert (published(spark, output) / "reports").is_dir()
     assert spark.read.parquet(str(result)).count() > 0
+
+
+def test_a_job_takes_its_own_options(spark, small_dir, tmp_path):
+    result = tmp_path / "result"
+    assert main(["--job", "table_search", "--folder", small_dir, "--set", "searches=id,at", f"--result={result}"]) == 0
+    assert {row.search_text for row in spark.read.parquet(str(result)).collect()} == {"id", "at"}
+
+
+def test_a_staged_file_becomes_entities(spark, tmp_path):
+    document, output = str(tmp_path / "staged.json"), tmp_path / "output"
+    assert main(["--all", "--folder", str(tmp_path / "sample"), "--output", document]) == 0
+    assert main(["--job", "staging_to_entities", "--documents", document, f"--output={output}"]) == 0
+    names = {entity["attributes"]["qualifiedName"] for entity in json_lines(published(spark, output) / "entities")}
+    assert names == {"metadata_source.users", "metadata_source.products"}

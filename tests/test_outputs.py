@@ -1,9 +1,12 @@
 """The files that jobs write beside the rows they return."""
 
 import json
+import os
 from collections import Counter
+from datetime import UTC
 
 import pytest
+from pyspark.sql import functions as F
 
 from tablecensus.model import RECORD_FIELDS
 from tablecensus.plans.fleet import jobs as fleet
@@ -47,6 +50,23 @@ def test_every_entry_is_either_staged_in_order_or_reported(run, awkward_dir, job
     assert_same_rows(accounted, run_sql(awkward_dir, "SELECT entry_id FROM work_list")[1])
 
 
+def test_staged_documents_load_straight_from_their_files(spark, run, tmp_path_factory):
+    rows, folder = run(fleet.fleet_extract)
+    # This file, which isn't UTF-8, is made up for the test.
+    (folder / "documents" / "broken.json").write_bytes(b'["\xff"]')
+    written_at = at("2024-03-10T02:30:00")
+    for path in (folder / "documents").rglob("part-*"):
+        os.utime(path, (0, written_at.replace(tzinfo=UTC).timestamp()))
+
+    output = str(tmp_path_factory.mktemp("loaded"))
+    staging.staging_validate(spark, "", output, documents=str(folder / "documents"))
+    records = Store(spark, output).read_latest("records")
+    assert_same_rows(rows_of(records.select(*RECORD_FIELDS[:-1], F.to_json("columns"))), [row[1:] for row in rows])
+    assert set(rows_of(records.select("extracted_at"))) == {(written_at,)}
+    [refused] = Store(spark, output).read_latest("quarantine").collect()
+    assert refused.verdict == "unreadable" and refused.file_path.endswith("broken.json")
+
+
 def test_a_second_run_replaces_the_documents(run):
     first, _ = run(staging.stage_database_documents)
     second, folder = run(staging.stage_database_documents)
@@ -111,10 +131,12 @@ def test_offending_cells_are_quarantined(spark, run):
 def test_faulty_input_is_quarantined_with_its_text(spark, make_folder, tmp_path):
     # These broken documents are made up for the test.
     bodies = ['[{"cut', f'[null, 5, {RECORD_TEXT % "1e2"}, {RECORD_TEXT % 3}]', "[]"]
-    folder = make_folder(staging_files=[(no, "", at("2024-01-05"), body) for no, body in enumerate(bodies)])
+    folder = make_folder(staging_files=[(no, f"{no}.json", at("2024-01-05"), body) for no, body in enumerate(bodies)])
     staging.staging_validate(spark, folder, str(tmp_path))
     store = Store(spark, str(tmp_path))
-    *plain, (*place, text) = sorted(rows_of(store.read_latest("quarantine")))
+    quarantine = store.read_latest("quarantine")
+    assert set(rows_of(quarantine.select("file_id", "file_path"))) == {(0, "0.json"), (1, "1.json")}
+    *plain, (*place, text) = sorted(rows_of(quarantine.drop("file_path")))
     assert plain == [(0, 0, "unreadable", '[{"cut'), (1, 1, "not_object", "null"), (1, 2, "not_object", "5")]
     assert (place, json.loads(text)) == ([1, 3, "bad_row_count"], json.loads(RECORD_TEXT % "1e2"))
     assert rows_of(store.read_latest("records")) == [(1, 4, at("2024-01-05"), "db", "t", 3, "", [])]

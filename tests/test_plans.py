@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from tablecensus.operators import profiles
 from tablecensus.plans.registry import JOBS
 from tests.support import plan_of, session_settings
 
@@ -39,12 +40,22 @@ def test_the_schema_filter_reaches_the_scan(plan):
     "name",
     [
         "candidate_keys",
-        "column_fill_shifts",
+        "column_profile",
         "column_top_values",
-        "column_value_shapes",
         "schema_drift",
         "stalled_periods",
     ],
 )
 def test_ordinary_tables_are_shuffled_once(plan, name):
     assert len(re.findall(r"^\(\d+\) Exchange", plan(name), re.MULTILINE)) == 1
+
+
+@pytest.mark.parametrize("name", ["column_fill_shifts", "column_value_shapes", "text_column_types"])
+def test_counting_jobs_shuffle_no_cells(plan, monkeypatch, name):
+    monkeypatch.setattr(profiles, "materialize", lambda frame: frame)
+    shuffled = re.findall(r"^\(\d+\) Exchange\nInput.*", plan(name), re.MULTILINE)
+    assert shuffled and not any(re.search(r"\b(cells|cell_text)#", columns) for columns in shuffled)
+
+
+def test_a_row_is_fingerprinted_once(plan):
+    assert plan("candidate_keys").count("sha2(") == 1

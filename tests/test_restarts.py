@@ -1,6 +1,5 @@
 """Long runs and streams must end with the same result however they are stopped, fed and restarted."""
 
-from datetime import date
 from pathlib import Path
 
 import pytest
@@ -9,13 +8,13 @@ from pyspark.sql import functions as F
 
 from tablecensus.operators.declarations import in_schema
 from tablecensus.plans.fleet import jobs as fleet
-from tablecensus.plans.fleet.progress import apply_load, continue_extraction, load_months
-from tablecensus.settings import FILES_PER_BATCH
+from tablecensus.plans.fleet.progress import apply_loads, continue_extraction
+from tablecensus.settings import BATCHES_PER_MERGE, FILES_PER_BATCH
 from tablecensus.sources.inputs import read_inputs, stream_input
-from tablecensus.sources.storage import Location, Store
+from tablecensus.sources.storage import MERGED, Location, Store
 from tablecensus.streaming import jobs as streams
 from tablecensus.streaming.landed import export_sessions
-from tablecensus.streaming.sinks import keep_current
+from tablecensus.streaming.tallies import SEEN_IDS, keep_current
 from tests.awkward_fleet import awkward_tables
 from tests.support import assert_matches_sql, assert_same_rows, at, rows_of, session_settings, sql_file, write_table
 
@@ -71,14 +70,14 @@ def test_a_half_written_batch_is_extracted_again(spark, small_dir, tmp_path, mon
 
 def test_a_load_needs_only_its_own_rows_and_counts_once(spark, small_dir, tmp_path):
     work_list, landed = read_inputs(spark, small_dir, "work_list", "landed_rows")
-    for month in load_months(landed):
-        own_rows = landed.where(F.trunc(F.col("exported_at").cast("date"), "month") == month)
+    export_month = F.trunc(F.col("exported_at").cast("date"), "month")
+    for (month,) in sorted(landed.select(export_month).distinct().collect()):
         for _ in range(2):
-            apply_load(Store(spark, str(tmp_path)), month, own_rows, work_list)
+            apply_loads(Store(spark, str(tmp_path)), landed.where(export_month == month), work_list)
     store = Store(spark, str(tmp_path))
     assert_matches_sql(store.read_all("profiles"), small_dir, sql_file(fleet.incremental_profile))
     with pytest.raises(ValueError, match="in order"):
-        apply_load(store, date(2000, 1, 1), landed, work_list)
+        apply_loads(store, landed.withColumn("exported_at", F.expr("TIMESTAMP_NTZ '2000-01-01'")), work_list)
 
 
 @pytest.mark.parametrize("job", STREAMED_TABLES, ids=lambda job: job.__name__)
@@ -95,6 +94,25 @@ def test_stream_fed_out_of_order_with_a_stop_between(spark, make_folder, schemas
     assert Store(spark, str(tmp_path)).latest.number == 3
 
 
+@pytest.mark.parametrize("job", [streams.stream_landing_volume, streams.stream_export_sessions])
+def test_merging_parts_keeps_the_result_and_the_ids_seen(spark, make_folder, schemas, tmp_path, job):
+    rows = awkward_tables(seed=13)["landed_rows"]
+    folder = make_folder(landed_rows=rows[::3])
+    for late in (rows[1::3], [], rows):
+        write_table(Path(folder) / "landed_rows.parquet", schemas["landed_rows"], late)
+    with session_settings(spark, {FILES_PER_BATCH: "1", BATCHES_PER_MERGE: "2"}):
+        assert_matches_sql(job(spark, folder, str(tmp_path)), folder, sql_file(job))
+    assert [commit.label for commit in Store(spark, str(tmp_path)).live_commits] == [MERGED, "batch3"]
+
+
+def test_a_stream_remembers_consecutive_ids_by_the_block(spark, make_folder, tmp_path):
+    ids = [*range(-64, 640), *[7] * 400]
+    folder = make_folder(landed_rows=[(row_id, "db", "t", at("2024-01-05"), []) for row_id in ids])
+    volume = streams.stream_landing_volume(spark, folder, str(tmp_path)).first()
+    assert (volume.delivery_count, volume.row_count) == (1104, 704)
+    assert SEEN_IDS.read(Store(spark, str(tmp_path))).count() == 11
+
+
 @pytest.mark.parametrize("after_marker", [False, True])
 @pytest.mark.parametrize("job", [streams.stream_landing_volume, streams.stream_staging_ingest])
 def test_stream_that_crashes_at_a_commit_counts_nothing_twice(
@@ -116,13 +134,13 @@ def test_a_late_row_joins_two_sessions_of_a_running_stream(spark, make_folder, s
         return row_id, "db", "t", at(f"2024-01-05T{clock}"), []
 
     folder = make_folder(landed_rows=[row(1, "10:00"), row(2, "11:00")])
-    table, store = export_sessions(stream_input(spark, folder, "landed_rows")), Store(spark, str(tmp_path))
-    query = keep_current(table, store, interval="100 milliseconds")
+    tally, store = export_sessions(stream_input(spark, folder, "landed_rows")), Store(spark, str(tmp_path))
+    query = keep_current(tally, store, interval="100 milliseconds")
     try:
         query.processAllAvailable()
-        assert store.read_latest("sessions").count() == 2
+        assert tally.table.read(store).count() == 2
         write_table(Path(folder) / "landed_rows.parquet", schemas["landed_rows"], [row(3, "10:30")])
         query.processAllAvailable()
     finally:
         query.stop()
-    assert rows_of(store.read_latest("sessions")) == [("db", "t", at("2024-01-05T10:00"), at("2024-01-05T11:00"), 3)]
+    assert rows_of(tally.table.read(store)) == [("db", "t", at("2024-01-05T10:00"), at("2024-01-05T11:00"), 3)]
