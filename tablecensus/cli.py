@@ -1,4 +1,4 @@
-"""The command line: set up a sample database, extract a database's metadata, or run any job by name."""
+"""The command line: set up a sample database, extract or land a database's tables, or run any job by name."""
 
 import argparse
 import os
@@ -14,6 +14,7 @@ from tablecensus.operators.declarations import in_schema
 from tablecensus.operators.extraction import discover_work_list
 from tablecensus.operators.samples import SAMPLE_DATABASE, SAMPLE_TABLES, SAMPLE_WORK_LIST
 from tablecensus.plans.extraction import runs
+from tablecensus.plans.extraction.snapshots import take_snapshot
 from tablecensus.plans.options import options_of, read_options, utc_time
 from tablecensus.plans.registry import JOBS, summary
 from tablecensus.sources.documents import DOCUMENT_NAME
@@ -30,6 +31,7 @@ def build_parser() -> argparse.ArgumentParser:
     action("--setup-db", action="store_true", help="create the sample tables afresh and fill them")
     action("--extract", action="store_true", help="describe the listed tables and stage their records")
     action("--all", action="store_true", help="both: first the setup, then the extraction")
+    action("--land", action="store_true", help="export the listed tables to --output, as input for the jobs")
     action("--job", choices=JOBS, metavar="NAME", help="run a job on the tables in --folder")
     action("--list-jobs", action="store_true", help="name every job and say what it is for")
 
@@ -64,8 +66,10 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def _usage_problem(args: argparse.Namespace) -> str | None:
-    if args.job and (args.setup_db or args.extract):
-        return "--job can't be combined with --setup-db, --extract or --all"
+    if args.job and (args.setup_db or args.extract or args.land):
+        return "--job can't be combined with --setup-db, --extract, --all or --land"
+    if args.land and (args.extract or not args.output):
+        return "--land needs an --output folder of its own"
     if args.job and not (args.folder or args.documents):
         return "--job needs --folder or --documents"
     if not args.job and (args.documents or args.set or args.result):
@@ -125,15 +129,23 @@ def _extract(spark: SparkSession, args: argparse.Namespace) -> None:
     print(f"Staged {len(work_list)} records in {path}")
 
 
+def _land(spark: SparkSession, args: argparse.Namespace) -> None:
+    source = _source(spark, args)
+    take_snapshot(source, args.database, _work_list(source, args), args.run_time, args.output)
+    print(f"Landed the tables; run jobs on them with --folder {args.output}")
+
+
 def _job_options(args: argparse.Namespace) -> dict[str, object]:
     job = JOBS[args.job]
-    shared = {"output_dir": args.output, "output_path": args.output, "run_time": args.run_time, "seed": args.seed}
+    outputs = dict.fromkeys(["output_dir", "output_path", "target_dir"], args.output)
+    shared = outputs | {"run_time": args.run_time, "seed": args.seed}
     own = [*args.set, f"documents={args.documents}"] if args.documents else args.set
     return {name: value for name, value in shared.items() if name in options_of(job)} | read_options(job, own)
 
 
 def _run_job(spark: SparkSession, args: argparse.Namespace) -> None:
-    result = JOBS[args.job](spark, args.folder, **args.job_options)
+    data_dir = args.folder and FolderSource.current(spark, args.folder).folder
+    result = JOBS[args.job](spark, data_dir, **args.job_options)
     if args.result:
         result.write.parquet(args.result)
     else:
@@ -149,7 +161,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     if args.list_jobs:
         print("\n".join(f"{name:<28}{summary(name)}" for name in JOBS))
         return 0
-    if not (args.setup_db or args.extract or args.job):
+    offered = (args.setup_db, _set_up), (args.extract, _extract), (args.land, _land), (args.job, _run_job)
+    steps = [step for wanted, step in offered if wanted]
+    if not steps:
         parser.print_help()
         return 0
     if problem := _usage_problem(args):
@@ -161,10 +175,9 @@ def main(argv: Sequence[str] | None = None) -> int:
 
     spark = SparkSession.builder.appName("tablecensus").getOrCreate()
     try:
-        for wanted, step in ((args.setup_db, _set_up), (args.extract, _extract), (args.job, _run_job)):
-            if wanted:
-                with scratch_scope(spark):
-                    step(spark, args)
+        for step in steps:
+            with scratch_scope(spark):
+                step(spark, args)
     except ExtractionError as error:
         print(f"tablecensus: {error}", file=sys.stderr)
         return 1

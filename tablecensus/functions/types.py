@@ -4,13 +4,30 @@ from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DateType, TimestampNTZType, TimestampType
+from pyspark.sql import types as T
+from pyspark.sql.types import DataType
 
 # Native names, as information_schema.columns spells them.
 INTEGER_TYPES = ["smallint", "integer", "bigint"]
 FRACTIONAL_TYPES = ["numeric", "real", "double precision"]
 TEXT_TYPES = ["text", "character varying", "character"]
 
+# Native names with the type that Spark reads each as, and their family.
+NATIVE_TYPES = [
+    ("smallint", T.ShortType(), "integer"),
+    ("integer", T.IntegerType(), "integer"),
+    ("bigint", T.LongType(), "integer"),
+    ("numeric", T.DecimalType(38, 18), "number"),
+    ("real", T.FloatType(), "number"),
+    ("double precision", T.DoubleType(), "number"),
+    ("boolean", T.BooleanType(), "boolean"),
+    ("text", T.StringType(), "text"),
+    ("date", T.DateType(), "date"),
+    ("timestamp without time zone", T.TimestampNTZType(), "timestamp"),
+    ("timestamp with time zone", T.TimestampType(), "timestamp"),
+    ("bytea", T.BinaryType(), "other"),
+]
+
 # Spark reads native types that it doesn't know as text.
 UNMAPPED_SPARK_TYPE = "StringType()"
 
@@ -27,9 +44,20 @@ def sql_type_name(data_type: DataType) -> str:
     return data_type.simpleString()
 
 
+def native_type_name(data_type: DataType) -> str:
+    """The name under which a relational database would declare a column of this Spark type."""
+    wanted = T.ShortType if isinstance(data_type, T.ByteType) else type(data_type)
+    known = (name for name, read_as, _ in NATIVE_TYPES if isinstance(read_as, wanted))
+    return next(known, "json" if is_nested(data_type) else "text")
+
+
+def is_nested(data_type: DataType) -> bool:
+    return isinstance(data_type, (T.StructType, T.ArrayType, T.MapType, T.VariantType))
+
+
 def holds_time(data_type: DataType) -> bool:
     """Whether a column of this Spark type can tell a table's last change."""
-    return isinstance(data_type, (DateType, TimestampType, TimestampNTZType))
+    return isinstance(data_type, (T.DateType, T.TimestampType, T.TimestampNTZType))
 
 
 def is_temporal(native_type: Column) -> Column:

@@ -5,7 +5,7 @@ Building blocks for any data
 Views of the inputs
     ``declarations`` (system catalogs), ``landed`` (exported rows), ``runs`` (earlier records)
 Extracting and staging
-    ``extraction``, ``fleet``, ``work_lists``, ``key_ranges``, ``samples``, ``staging``, ``exports``
+    ``extraction``, ``fleet``, ``work_lists``, ``key_ranges``, ``samples``, ``landing``, ``staging``, ``exports``
 Following tables over time
     ``inventory``, ``evolution``, ``monitoring``, ``growth``
 Profiling contents

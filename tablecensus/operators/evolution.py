@@ -42,10 +42,14 @@ def _types_differ(old: Column, new: Column, spark_types: Column) -> Column:
     return F.when(is_spark_name(old) == is_spark_name(new), old != new).otherwise(kind(old) != kind(new))
 
 
+def _changed_records(history: DataFrame) -> DataFrame:
+    """The records whose ``columns`` aren't the ``previous.columns`` of their table's preceding record."""
+    paired = with_neighbours(history.select(*TABLE, *RECORD_ORDER, "columns"), TABLE, RECORD_ORDER, before=["columns"])
+    return paired.where(F.col("columns") != F.col("previous.columns"))
+
+
 def schema_drift(history: DataFrame, type_map: DataFrame) -> DataFrame:
     """One row per column that a record added, dropped or retyped against the table's preceding record."""
-    records = history.select(*TABLE, *RECORD_ORDER, "columns")
-    paired = with_neighbours(records, TABLE, RECORD_ORDER, before=["columns"])
     both_types = F.map_zip_with(
         F.map_from_entries("previous.columns"),
         F.map_from_entries("columns"),
@@ -58,7 +62,7 @@ def schema_drift(history: DataFrame, type_map: DataFrame) -> DataFrame:
         .when(_types_differ(old, new, type_lookup(type_map, "spark_type")), "retyped")
     )
     return (
-        paired.where(F.col("columns") != F.col("previous.columns"))
+        _changed_records(history)
         .select(*TABLE, *RECORD_ORDER, F.inline(F.map_values(both_types)))
         .withColumn("change_kind", change_kind)
         .where(F.isnotnull("change_kind"))
@@ -66,6 +70,28 @@ def schema_drift(history: DataFrame, type_map: DataFrame) -> DataFrame:
     )
 
 
+def column_renames(history: DataFrame, type_map: DataFrame) -> DataFrame:
+    """Columns that a record dropped while it added another of the same type in the same place."""
+    places = F.arrays_zip(F.col("previous.columns").alias("old"), F.col("columns").alias("new"))
+    old, new = F.col("place.old"), F.col("place.new")
+    dropped = ~F.array_contains("columns.column_name", old.column_name)
+    added = ~F.array_contains("previous.columns.column_name", new.column_name)
+    retyped = _types_differ(old.data_type, new.data_type, type_lookup(type_map, "spark_type"))
+    return (
+        _changed_records(history)
+        .select("*", F.posexplode(places).alias("index", "place"))
+        .where((old.column_name != new.column_name) & dropped & added & ~retyped)
+        .select(
+            "record_id",
+            (F.col("index") + 1).alias("column_position"),
+            *TABLE,
+            "extracted_at",
+            old.column_name.alias("old_name"),
+            new.column_name.alias("new_name"),
+        )
+    )
+
+
 def compact(history: DataFrame, keep_all_from: datetime) -> DataFrame:
     """The records worth keeping, with all their fields and the ``reason`` for each.
 

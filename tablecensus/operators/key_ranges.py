@@ -8,6 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablecensus.sources.tables import quote
+
 # percentile_approx works in doubles, which tell integers apart only up to here.
 EXACT_IN_DOUBLE = 2**53
 ACCURACY = 10_000
@@ -17,7 +19,7 @@ def balanced_cuts(table: DataFrame, key: str, range_count: int) -> list[int]:
     """The ``range_count - 1`` bounds between the ranges of an integer key; none for a table without keys."""
     if range_count < 2:
         raise ValueError("A table is cut into at least two ranges")
-    keys = F.col(key).cast("long")
+    keys = F.col(quote(key)).cast("long")
     ranks = [number / range_count for number in range(1, range_count)]
     cuts = table.agg(F.percentile_approx(keys, ranks, ACCURACY)).first()[0] or []
     if any(abs(cut) >= EXACT_IN_DOUBLE for cut in cuts):
@@ -30,7 +32,7 @@ def balanced_cuts(table: DataFrame, key: str, range_count: int) -> list[int]:
 def count_ranges(table: DataFrame, key: str, cuts: Sequence[int]) -> DataFrame:
     """Each range with its bounds and exact row count. Rows without a key count towards the first."""
     bounds = F.lit(list(cuts)).cast("array<bigint>")
-    passed = sum(((F.col(key) >= cut).cast("int") for cut in cuts), F.lit(0))
+    passed = sum(((F.col(quote(key)) >= cut).cast("int") for cut in cuts), F.lit(0))
     counts = table.select(F.coalesce(passed, F.lit(0)).alias("cuts_passed")).agg(
         F.array(*(F.count_if(F.col("cuts_passed") == index) for index in range(len(cuts) + 1))).alias("counts")
     )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tablecensus.functions.json_text import STRICT, element_texts, integer_value, object_flags, string_value
 from tablecensus.model import RECORD_FIELDS, TABLE
+from tablecensus.operators.sequences import with_positions
 
 VALID = "valid"
 UNREADABLE = "unreadable"
@@ -26,7 +27,7 @@ def split_documents(files: DataFrame) -> DataFrame:
 
     An unreadable or empty file gives one row at ``record_position`` 0, with its whole body and a ``file_verdict``.
     """
-    shaped = files.withColumn("is_object", object_flags(F.col("body")))
+    shaped = files.distinct().withColumn("is_object", object_flags(F.col("body")))
     elements = F.arrays_zip("is_object", element_texts(F.col("body")).alias("text"))
     # The body is dropped before the split where there are elements, lest it be copied to each of them.
     whole = shaped.select(
@@ -35,15 +36,15 @@ def split_documents(files: DataFrame) -> DataFrame:
         F.when(F.isnull("is_object"), UNREADABLE).when(F.size("is_object") == 0, EMPTY).alias("file_verdict"),
         F.when(F.isnull("is_object") | (F.size("is_object") == 0), F.col("body")).alias("file_text"),
     )
-    delivered = whole.select("*", F.posexplode_outer("elements").alias("index", "element")).select(
+    split = whole.select("*", F.posexplode_outer("elements").alias("index", "element")).select(
         *FILE,
         F.coalesce(F.col("index") + 1, F.lit(0)).alias("record_position"),
         "file_verdict",
         "element.is_object",
         F.when(F.isnull("index"), F.col("file_text")).otherwise(F.ifnull("element.text", F.lit("null"))).alias("text"),
     )
-    # One shuffle both drops repeated deliveries and spreads a very long file's elements over all tasks.
-    return delivered.distinct()
+    # Judging an element costs far more than moving it, so a very long file's elements are spread over all tasks.
+    return split.repartition(*ORIGIN)
 
 
 def _members(schema: str, **options: str) -> Column:
@@ -136,3 +137,19 @@ def merge_into_catalog(catalog: DataFrame, staged: DataFrame) -> DataFrame:
         .withColumn("winner", winner)
         .select(*TABLE, "action", "winner.*")
     )
+
+
+def history_additions(history: DataFrame, staged: DataFrame) -> DataFrame:
+    """The staged records of tables and runs that the history lacks, with the ``record_id`` that each gets there.
+
+    Ids go on from the history's greatest, in the order of arrival. Equal records, as of a copied file, count once.
+    """
+    sighting = [*TABLE, "extracted_at"]
+    unknown = (
+        staged.groupBy("extracted_at", *RECORD_FIELDS)
+        .agg(F.min(F.struct(ORIGIN)).alias("origin"))
+        .join(history.select(sighting).distinct(), sighting, "left_anti")
+    )
+    placed, _ = with_positions(unknown, ["origin"])
+    first_id = (history.agg(F.max("record_id")).first()[0] or 0) + 1
+    return placed.select((F.col("position") + first_id).alias("record_id"), "extracted_at", *RECORD_FIELDS)

@@ -6,16 +6,16 @@ from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, AtomicType, DataType, StructField, StructType, VariantType
+from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
 from tablecensus.functions.times import iso_text
-from tablecensus.functions.types import holds_time, sql_type_name
+from tablecensus.functions.types import holds_time, is_nested, sql_type_name
 from tablecensus.sources.tables import by_position
 
 
 def _comparable(value: Column, data_type: DataType) -> Column:
     """Nested values are compared and shown by their JSON text."""
-    return value if isinstance(data_type, AtomicType) and not isinstance(data_type, VariantType) else F.to_json(value)
+    return F.to_json(value) if is_nested(data_type) else value
 
 
 def _as_text(value: Column, data_type: DataType) -> Column:

@@ -74,7 +74,8 @@ def check_entries(work_list: DataFrame, declared: DataFrame) -> DataFrame:
         .when(F.isnotnull("lookalike"), "near_miss")
         .otherwise("missing_column")
     )
-    return entries.withColumns({"listed_type": listed_type(), "lookalike": F.array_min(lookalikes)}).select(
+    lookalike = F.when(F.isnull("listed_type"), F.array_min(lookalikes))
+    return entries.withColumn("listed_type", listed_type()).withColumn("lookalike", lookalike).select(
         "entry_id",
         verdict.alias("verdict"),
         F.when(verdict == "near_miss", F.col("lookalike")).alias("suggested_column"),

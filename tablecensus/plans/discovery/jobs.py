@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tablecensus.operators import importance, links, naming, search, similarity, stewardship
 from tablecensus.operators.declarations import in_schema
 from tablecensus.sources.inputs import read_input, read_inputs
-from tablecensus.sources.storage import publication, save
+from tablecensus.sources.storage import Store, publication, save
 
 EXAMPLE_SEARCHES = ("invoice amount", "contact email phone", "payment status updated", "unit price")
 
@@ -20,13 +20,18 @@ def search_index(spark: SparkSession, data_dir: str, output_dir: str | None = No
     """Stores the index that lets people find tables by the words in table and column names."""
     index = search.with_table_frequency(search.postings(_declared(spark, data_dir)))
     with publication(spark, output_dir, "search_index") as folder:
-        return save(index, f"{folder}/index")
+        return save(index.sortWithinPartitions("term"), f"{folder}/index")
 
 
-def table_search(spark: SparkSession, data_dir: str, searches: Sequence[str] = EXAMPLE_SEARCHES) -> DataFrame:
-    """Answers keyword searches with the 20 best tables each, larger tables first among equal matches."""
-    history = read_input(spark, data_dir, "metadata_history")
-    return search.best_matches(search.postings(_declared(spark, data_dir)), history, searches)
+def table_search(
+    spark: SparkSession, data_dir: str, searches: Sequence[str] = EXAMPLE_SEARCHES, index_dir: str | None = None
+) -> DataFrame:
+    """Answers keyword searches with the 20 best tables each, larger tables first among equal matches.
+
+    Given the ``index_dir`` that ``search_index`` wrote to, it reads only the parts of the index with those words.
+    """
+    terms = Store(spark, index_dir).read_latest("index") if index_dir else search.postings(_declared(spark, data_dir))
+    return search.best_matches(terms, read_input(spark, data_dir, "metadata_history"), searches)
 
 
 def qualified_name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -66,6 +66,11 @@ def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return evolution.schema_drift(*read_inputs(spark, data_dir, HISTORY, "type_map"))
 
 
+def column_renames(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recognises renamed columns, so that their descriptions and tags can follow them in the catalog."""
+    return evolution.column_renames(*read_inputs(spark, data_dir, HISTORY, "type_map"))
+
+
 def table_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reports tables that appear in, vanish from or return to a database between runs."""
     return evolution.lifecycle(read_input(spark, data_dir, HISTORY))

@@ -19,8 +19,19 @@ from tablecensus.sources.documents import (
     write_daily_lines,
     write_database_documents,
 )
-from tablecensus.sources.inputs import read_input
-from tablecensus.sources.storage import materialize, open_store, publication, save, save_all
+from tablecensus.sources.inputs import SCHEMAS, input_path, read_input
+from tablecensus.sources.storage import (
+    Location,
+    empty_frame,
+    materialize,
+    new_folder,
+    open_store,
+    publication,
+    save,
+    save_all,
+)
+
+HISTORY = "metadata_history"
 
 log = logging.getLogger(__name__)
 
@@ -107,7 +118,7 @@ def catalog_upsert(
     elif not data_dir:
         raise ExtractionError(f"{store.root} holds no catalog yet; give a folder with the history to start it from")
     else:
-        history = read_input(spark, data_dir, "metadata_history")
+        history = read_input(spark, data_dir, HISTORY)
         with store.commit("start") as folder:
             catalog = save(runs.newest_records(history, *facts, "columns"), f"{folder}/catalog")
 
@@ -118,9 +129,27 @@ def catalog_upsert(
     return runs.with_column_count(stored["catalog"]).select(*TABLE, "action", *facts, "column_count")
 
 
+def staging_to_history(
+    spark: SparkSession, data_dir: str, target_dir: str | None = None, documents: str | None = None
+) -> DataFrame:
+    """Adds the staged records that the history lacks to it, so that the reports over time take them in.
+
+    They are appended to the table ``metadata_history`` in ``target_dir``, which may be ``data_dir`` itself, and
+    returned. Either folder may be without a history so far. Loading the same files again adds nothing.
+    """
+    target_dir = target_dir or new_folder(spark, "staging_to_history")
+    history = empty_frame(spark, SCHEMAS[HISTORY])
+    for folder in filter(None, {data_dir, target_dir}):
+        if Location(spark, input_path(folder, HISTORY)).exists():
+            history = history.unionByName(read_input(spark, folder, HISTORY))
+    added = staging.history_additions(history, staging.valid_records(_judged_records(spark, data_dir, documents)))
+    added.write.parquet(input_path(target_dir, HISTORY), mode="append")
+    return runs.with_column_count(added).drop("columns")
+
+
 def stage_database_documents(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publishes each database's newest run as its own ordered JSON document, and reads the files back."""
-    records = runs.latest_run_records(read_input(spark, data_dir, "metadata_history"))
+    records = runs.latest_run_records(read_input(spark, data_dir, HISTORY))
     with publication(spark, output_dir, "stage_database_documents") as folder:
         write_database_documents(records, f"{folder}/documents", order="record_id")
     return read_documents(spark, f"{folder}/documents").select(
@@ -136,7 +165,7 @@ def stage_database_documents(spark: SparkSession, data_dir: str, output_dir: str
 def staging_lines_roundtrip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Exports the whole history as line-delimited JSON in folders by day, and reads it back."""
     with publication(spark, output_dir, "staging_lines") as folder:
-        write_daily_lines(read_input(spark, data_dir, "metadata_history").distinct(), f"{folder}/lines")
+        write_daily_lines(read_input(spark, data_dir, HISTORY).distinct(), f"{folder}/lines")
     return read_daily_lines(spark, f"{folder}/lines").select(
         "record_id", "extracted_at", *TABLE, "row_count", "last_updated", exports.columns_json()
     )
@@ -144,7 +173,7 @@ def staging_lines_roundtrip(spark: SparkSession, data_dir: str, output_dir: str
 
 def extraction_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Writes each table's newest record as a readable block of text."""
-    history = read_input(spark, data_dir, "metadata_history")
+    history = read_input(spark, data_dir, HISTORY)
     newest = runs.newest_records(history, "row_count", "last_updated", "columns")
     reports = materialize(newest.select(*TABLE, exports.report_text().alias("report")))
     with publication(spark, output_dir, "extraction_report") as folder:

@@ -1,11 +1,14 @@
 """Metadata records as JSON files: ordered, indented documents for catalog tools, and lines for bulk."""
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablecensus.functions.json_text import indented_array, indented_object, quoted
 from tablecensus.functions.times import in_utc
-from tablecensus.model import RECORD
+from tablecensus.model import RECORD, RECORD_FIELDS
 from tablecensus.settings import shuffle_partitions
 from tablecensus.sources.inputs import SCHEMAS
 from tablecensus.sources.storage import Location, scratch_folder
@@ -14,6 +17,8 @@ DOCUMENT_NAME = "metadata_staging.json"
 
 
 def _record_text() -> Column:
+    """The row's record as an element of a document. A null field fails the write, as no loader would take it."""
+
     def entry_text(entry: Column) -> Column:
         return indented_object({key: quoted(entry[key]) for key in ("column_name", "data_type")}, depth=3)
 
@@ -24,7 +29,9 @@ def _record_text() -> Column:
         "last_updated": quoted(F.col("last_updated")),
         "columns": indented_array(F.transform("columns", entry_text), depth=2),
     }
-    return indented_object(members, depth=1)
+    complete = reduce(and_, map(F.isnotnull, RECORD_FIELDS))
+    refusal = F.raise_error(F.format_string("The record of table %s is incomplete", "table_name"))
+    return F.when(complete, indented_object(members, depth=1)).otherwise(refusal)
 
 
 def _document_lines(records: DataFrame, document: Column, order: str, writers: int) -> DataFrame:

@@ -37,9 +37,13 @@ SCHEMAS = {
 }
 
 
+def input_path(data_dir: str, name: str) -> str:
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the fleet's tables, with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(SCHEMAS[name]).parquet(input_path(data_dir, name))
 
 
 def read_inputs(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -50,4 +54,4 @@ def stream_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the fleet's tables as a stream of the files that arrive in it."""
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch(spark))
     # A stream takes a folder or a pattern. As a pattern, the name also finds a table that is one file.
-    return reader.parquet(f"{data_dir}/{{{name}}}.parquet")
+    return reader.parquet(input_path(data_dir, "{" + name + "}"))

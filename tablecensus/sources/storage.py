@@ -16,7 +16,7 @@ from tablecensus.concurrency import side_by_side
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 MARKER_FOLDER = "_committed"
 
-# The label of a commit that holds all that the earlier ones had added, and takes their place.
+# The label of a commit that adds nothing new, but holds the earlier commits' parts of some tables in one piece.
 MERGED = "merged"
 
 _scratch_root: ContextVar[str | None] = ContextVar("scratch_root", default=None)
@@ -31,6 +31,9 @@ class Location:
         self._path = self._hadoop.Path(path)
         self._files = self._path.getFileSystem(self._settings)
 
+    def exists(self) -> bool:
+        return self._files.exists(self._path)
+
     def is_folder(self) -> bool:
         return self._files.isDirectory(self._path)
 
@@ -155,7 +158,7 @@ class Store:
 
     @property
     def live_commits(self) -> list[Commit]:
-        """The commits that no merged one has taken the place of."""
+        """The latest merged commit and all after it; every commit if there is no merged one."""
         start = max((index for index, commit in enumerate(self.commits) if commit.label == MERGED), default=0)
         return self.commits[start:]
 
@@ -177,6 +180,10 @@ class Store:
 
     def read_all(self, table: str, schema: str | None = None) -> DataFrame:
         """A table that every commit adds to. Given its schema, it is empty before the first commit."""
+        return self._read(table, schema, [commit for commit in self.commits if commit.label != MERGED])
+
+    def read_live(self, table: str, schema: str | None = None) -> DataFrame:
+        """Like ``read_all``, but from fewer files, for a table that the merged commits hold too."""
         return self._read(table, schema, self.live_commits)
 
     def _read(self, table: str, schema: str | None, commits: list[Commit]) -> DataFrame:

@@ -5,9 +5,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tablecensus.operators.staging import file_ledger, judge_records, rejects, split_documents, valid_records
 from tablecensus.sources.storage import Store, materialize
-from tablecensus.streaming.sinks import commit_batches
+from tablecensus.streaming.sinks import RunningTable, commit_batches
 
-LEDGER = "file_id bigint, status string, loaded_records bigint, rejected_records bigint, total_rows bigint"
+# No two parts share a file, so merging them only gathers their rows.
+LEDGER = RunningTable(
+    "ledger",
+    "file_id bigint, status string, loaded_records bigint, rejected_records bigint, total_rows bigint",
+    merge=lambda parts: parts,
+)
 
 
 def ingest_documents(files: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:
@@ -17,8 +22,8 @@ def ingest_documents(files: DataFrame, store: Store, interval: str | None = None
     """
 
     def outputs(batch: DataFrame) -> dict[str, DataFrame]:
-        unseen = split_documents(batch).join(store.read_all("ledger", LEDGER), "file_id", "left_anti")
-        elements = materialize(judge_records(unseen))
+        unseen = batch.distinct().join(LEDGER.read(store), "file_id", "left_anti")
+        elements = materialize(judge_records(split_documents(unseen)))
         return {"records": valid_records(elements), "quarantine": rejects(elements), "ledger": file_ledger(elements)}
 
-    return commit_batches(files, store, outputs, interval)
+    return commit_batches(files, store, outputs, interval, running=[LEDGER])

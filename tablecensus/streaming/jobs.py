@@ -56,4 +56,4 @@ def stream_staging_ingest(spark: SparkSession, data_dir: str, output_dir: str |
     """Loads staged documents into the metadata store as they arrive, each exactly once."""
     store = open_store(spark, output_dir, "staged_records")
     ingest_documents(stream_input(spark, data_dir, "staging_files"), store).awaitTermination()
-    return store.read_all("ledger", LEDGER)
+    return LEDGER.read(store)

@@ -21,7 +21,7 @@ class RunningTable(NamedTuple):
     merge: Callable[[DataFrame], DataFrame]
 
     def parts(self, store: Store) -> DataFrame:
-        return store.read_all(self.name, self.schema)
+        return store.read_live(self.name, self.schema)
 
     def read(self, store: Store) -> DataFrame:
         """The table as of the store's latest commit."""
@@ -38,8 +38,8 @@ def commit_batches(
     """Starts a query that adds the tables ``outputs(batch)`` to the store, in one commit per micro-batch.
 
     Without an ``interval`` such as '1 minute', the query stops once it has caught up. Its checkpoint lies in
-    the store, so starting it again on the same store goes on where it stopped. If all outputs are ``running``
-    tables, their parts are merged from time to time, so that a reader never has to open many.
+    the store, so starting it again on the same store goes on where it stopped. The parts of the ``running``
+    tables are merged from time to time, so that a reader never has to open many.
     """
 
     def commit(batch: DataFrame, batch_id: int) -> None:

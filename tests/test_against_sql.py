@@ -22,6 +22,7 @@ WITH_SQL = [name for name, job in JOBS.items() if sql_file(job).exists()]
 ROWS_WHEN_EMPTY = {
     "discover_and_extract": 25,
     "extract_over_connection": 2,
+    "land_tables": 3,
     "setup_sample_database": 2,
     "setup_then_extract": 2,
     "table_schema_rows": 20,

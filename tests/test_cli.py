@@ -32,6 +32,8 @@ def test_every_job_is_listed_with_its_purpose(capsys):
         "--extract --table a b c",
         "--extract --table a --discover",
         "--extract --native --sql-types",
+        "--land --folder x",
+        "--land --extract --output x",
         "--extract --set seed=1",
         "--job fleet_rollup --documents x",
         "--job table_search --folder x --set words=a",

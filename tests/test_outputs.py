@@ -6,16 +6,29 @@ from collections import Counter
 from datetime import UTC
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from tablecensus.model import RECORD_FIELDS
+from tablecensus.model import RECORD, RECORD_FIELDS
+from tablecensus.plans.discovery import jobs as discovery
 from tablecensus.plans.fleet import jobs as fleet
 from tablecensus.plans.history import jobs as history
 from tablecensus.plans.profiling import jobs as profiling
 from tablecensus.plans.staging import jobs as staging
+from tablecensus.sources.documents import write_document
 from tablecensus.sources.storage import Store
 from tablecensus.streaming.jobs import stream_staging_ingest
-from tests.support import assert_same_rows, at, json_lines, published, rows_of, run_sql
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    at,
+    json_lines,
+    plan_of,
+    published,
+    rows_of,
+    run_sql,
+    sql_file,
+)
 
 RECORD_TEXT = '{"database_name": "db", "table_name": "t", "row_count": %s, "last_updated": "", "columns": []}'
 
@@ -121,6 +134,22 @@ def test_compacting_again_keeps_the_same_records(spark, run):
     assert_same_rows(history.history_compaction(spark, str(folder)).collect(), rows)
 
 
+def test_a_search_of_the_stored_index_skips_other_words(spark, small_dir, tmp_path, capsys):
+    discovery.search_index(spark, small_dir, str(tmp_path))
+    found = discovery.table_search(spark, small_dir, index_dir=str(tmp_path))
+    assert "StringStartsWith(term,invoice)" in plan_of(found, capsys)
+    assert_matches_sql(found, small_dir, sql_file(discovery.table_search))
+
+
+def test_an_incomplete_record_is_never_staged(spark, tmp_path):
+    schema = "position int, database_name string, table_name string, row_count bigint, last_updated string"
+    records = spark.createDataFrame([(1, "db", "t", None, "")], schema)
+    records = records.withColumn("columns", F.array().cast(RECORD["columns"].dataType))
+    with pytest.raises(SparkRuntimeException, match="table t is incomplete"):
+        write_document(records, str(tmp_path / "staged.json"), order="position")
+    assert not (tmp_path / "staged.json").exists()
+
+
 def test_offending_cells_are_quarantined(spark, run):
     rows, folder = run(profiling.declared_type_violations)
     quarantine = spark.read.parquet(str(folder / "quarantine"))

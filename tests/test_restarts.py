@@ -105,6 +105,19 @@ def test_merging_parts_keeps_the_result_and_the_ids_seen(spark, make_folder, sch
     assert [commit.label for commit in Store(spark, str(tmp_path)).live_commits] == [MERGED, "batch3"]
 
 
+def test_merging_the_ledger_neither_hides_nor_repeats_loaded_records(spark, make_folder, schemas, tmp_path):
+    files = awkward_tables(seed=13)["staging_files"]
+    folder = make_folder(staging_files=files[::3])
+    for late in (files[1::3], files):
+        write_table(Path(folder) / "staging_files.parquet", schemas["staging_files"], late)
+    with session_settings(spark, {FILES_PER_BATCH: "1", BATCHES_PER_MERGE: "1"}):
+        ledger = streams.stream_staging_ingest(spark, folder, str(tmp_path))
+    expected = assert_matches_sql(ledger, folder, sql_file(streams.stream_staging_ingest))
+    store = Store(spark, str(tmp_path))
+    assert store.latest.label == MERGED
+    assert store.read_all("records").count() == sum(loaded for _, _, loaded, _, _ in expected)
+
+
 def test_a_stream_remembers_consecutive_ids_by_the_block(spark, make_folder, tmp_path):
     ids = [*range(-64, 640), *[7] * 400]
     folder = make_folder(landed_rows=[(row_id, "db", "t", at("2024-01-05"), []) for row_id in ids])
