@@ -10,29 +10,49 @@ from pyspark.sql import functions as F
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 INDENT = "  "
 
+# The pattern of a string within JSON text that is known to be well-formed.
+JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
 
-def element_texts(body: Column) -> Column:
-    """The elements of a JSON array, each as text. Strings come back decoded."""
-    return F.from_json(body, "array<string>", STRICT)
+# A quote that is escaped by its code point, after any number of escaped backslashes.
+CODED_QUOTE = r"(?<!\\)((?:\\\\)*+)\\u0022"
 
+# In an element's text, Spark spells a member like 1e999 as this string, which must not pass for a real one.
+OVERFLOWED_NUMBER = '(?<=:)"-?Infinity"'
 
-def object_flags(body: Column) -> Column:
-    """Whether each element of a JSON array is an object; null unless the body is one complete array.
 
-    The body is parsed inside a wrapper that ends with the body's own hash. Trailing text either breaks the
-    wrapper or closes it before that mark, which no body can contain. A space is put after every quote, so
-    that a string never begins with a brace and can't pass for an object.
+def _rare_replacement(text: Column, sign: str, pattern: str, replacement: str) -> Column:
+    """``regexp_replace``, but only for texts with the sign that every match has."""
+    return F.when(text.contains(sign), F.regexp_replace(text, pattern, replacement)).otherwise(text)
+
+
+def _spaced(body: Column) -> Column:
+    """The JSON text with a space after every quote, which tells a string from any other value that reads the same."""
+    return F.replace(_rare_replacement(body, "u0022", CODED_QUOTE, r'$1\\"'), F.lit('"'), F.lit('" '))
+
+
+def _element(spaced: Column) -> Column:
+    """What the parser gives for one element of a ``_spaced`` array, with those spaces taken out again."""
+    text = F.replace(_rare_replacement(spaced, "Infinity", OVERFLOWED_NUMBER, "1e999"), F.lit('" '), F.lit('"'))
+    as_json = F.when(spaced.isNull(), "null").when(spaced.startswith(" "), quoted(F.substr(text, F.lit(2))))
+    return F.struct(spaced.substr(1, 1).eqNullSafe("{").alias("is_object"), as_json.otherwise(text).alias("text"))
+
+
+def array_elements(body: Column) -> Column:
+    """Each element of a JSON array as compact ``text``, and whether it ``is_object``; null for any other body.
+
+    The body is parsed inside a wrapper that ends with the body's own hash. Trailing text either breaks the wrapper
+    or closes it before that mark, which no body can contain. As JSON allows, the parser refuses numbers of over
+    1,000 digits and values nested about as deep.
     """
     mark = F.sha2(body, 256)
-    spaced = F.replace(body, F.lit('"'), F.lit('" '))
-    wrapped = F.concat(F.lit("["), spaced, F.lit(',["'), mark, F.lit('"]]'))
+    wrapped = F.concat(F.lit("["), _spaced(body), F.lit(',["'), mark, F.lit('"]]'))
 
-    def flags(parts: Column) -> Column:
+    def if_complete(parts: Column) -> Column:
         complete = (F.size(parts) == 2) & (F.get(F.get(parts, 1), 0) == mark)
-        return F.when(complete, F.transform(F.get(parts, 0), lambda text: text.substr(1, 1).eqNullSafe("{")))
+        return F.when(complete, F.transform(F.get(parts, 0), _element))
 
     # A one-element array binds the parsed value to a name, so that it is parsed once.
-    return F.get(F.transform(F.array(F.from_json(wrapped, "array<array<string>>", STRICT)), flags), 0)
+    return F.get(F.transform(F.array(F.from_json(wrapped, "array<array<string>>", STRICT)), if_complete), 0)
 
 
 def string_value(value: Column) -> Column:

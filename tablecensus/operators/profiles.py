@@ -165,9 +165,9 @@ def monthly_sketches(landed: DataFrame) -> DataFrame:
     """A HyperLogLog sketch of every column's texts per month of export. Repeats don't change a sketch."""
     dated = landed.withColumn("month", month_start(F.col("exported_at")))
     cells = delivered_cells(dated, "month").where(F.isnotnull("cell_text"))
-    # Sketches ignore the empty text, but not its hash.
-    sketch = F.hll_sketch_agg(F.xxhash64("cell_text"), SKETCH_BITS)
-    return cells.groupBy(*COLUMN, "month").agg(sketch.alias("sketch"))
+    # Sketches ignore the empty text, but not its hash. Hashes are also less to sort when the groups are many.
+    hashes = cells.select(*COLUMN, "month", F.xxhash64("cell_text").alias("hash"))
+    return hashes.groupBy(*COLUMN, "month").agg(F.hll_sketch_agg("hash", SKETCH_BITS).alias("sketch"))
 
 
 def distinct_estimates(sketches: DataFrame) -> DataFrame:

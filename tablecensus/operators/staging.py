@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablecensus.functions.json_text import STRICT, element_texts, integer_value, object_flags, string_value
-from tablecensus.model import RECORD_FIELDS, TABLE
+from tablecensus.functions.json_text import JSON_STRING, STRICT, array_elements, integer_value, string_value
+from tablecensus.functions.text import matches
+from tablecensus.model import RECORD, RECORD_FIELDS, TABLE
 from tablecensus.operators.sequences import with_positions
 
 VALID = "valid"
@@ -16,8 +17,15 @@ EMPTY = "empty"
 FILE = ["file_id", "file_path", "extracted_at"]
 ORIGIN = ["file_id", "record_position"]
 
-# Leaves are read as variants, which keep their JSON type. The columns are parsed apart from the other
-# members, because a malformed array ends the parse and would hide the members after it.
+# A record just as extractions write it. Its form proves its types, so one plain parse reads it.
+USUAL_RECORD = (
+    rf'\{{"database_name":{JSON_STRING},"table_name":{JSON_STRING},"row_count":[0-9]{{1,18}},'
+    rf'"last_updated":{JSON_STRING},'
+    rf'"columns":\[(?:\{{"column_name":{JSON_STRING},"data_type":{JSON_STRING}\}},?)*+\]\}}'
+)
+
+# Other objects have their leaves read as variants, which keep their JSON type. The columns are parsed apart from
+# the other members, because a malformed array ends the parse and would hide the members after it.
 HEADER = "database_name variant, table_name variant, row_count variant, last_updated variant"
 COLUMNS = "columns array<struct<column_name variant, data_type variant>>, malformed string"
 
@@ -27,35 +35,33 @@ def split_documents(files: DataFrame) -> DataFrame:
 
     An unreadable or empty file gives one row at ``record_position`` 0, with its whole body and a ``file_verdict``.
     """
-    shaped = files.distinct().withColumn("is_object", object_flags(F.col("body")))
-    elements = F.arrays_zip("is_object", element_texts(F.col("body")).alias("text"))
+    parsed = files.distinct().withColumn("elements", array_elements(F.col("body")))
+    verdict = F.when(F.isnull("elements"), UNREADABLE).when(F.size("elements") == 0, EMPTY)
     # The body is dropped before the split where there are elements, lest it be copied to each of them.
-    whole = shaped.select(
-        *FILE,
-        elements.alias("elements"),
-        F.when(F.isnull("is_object"), UNREADABLE).when(F.size("is_object") == 0, EMPTY).alias("file_verdict"),
-        F.when(F.isnull("is_object") | (F.size("is_object") == 0), F.col("body")).alias("file_text"),
+    whole = parsed.select(
+        *FILE, "elements", verdict.alias("file_verdict"), F.when(verdict.isNotNull(), F.col("body")).alias("body")
     )
     split = whole.select("*", F.posexplode_outer("elements").alias("index", "element")).select(
         *FILE,
         F.coalesce(F.col("index") + 1, F.lit(0)).alias("record_position"),
         "file_verdict",
         "element.is_object",
-        F.when(F.isnull("index"), F.col("file_text")).otherwise(F.ifnull("element.text", F.lit("null"))).alias("text"),
+        F.coalesce("element.text", "body").alias("text"),
     )
     # Judging an element costs far more than moving it, so a very long file's elements are spread over all tasks.
     return split.repartition(*ORIGIN)
 
 
-def _members(schema: str, **options: str) -> Column:
-    return F.from_json(F.when(F.col("is_object"), F.col("text")), schema, STRICT | options)
+def _unusual_members(schema: str, **options: str) -> Column:
+    return F.from_json(F.when(F.col("is_object") & F.isnull("usual"), F.col("text")), schema, STRICT | options)
 
 
 def _with_header(elements: DataFrame) -> DataFrame:
     """Adds a record's plain fields. Each is null where the member is absent or of the wrong JSON type."""
-    texts = {name: string_value(F.col("header")[name]) for name in [*TABLE, "last_updated"]}
-    fields = texts | {"row_count": integer_value(F.col("header.row_count"))}
-    return elements.withColumn("header", _members(HEADER)).withColumns(fields)
+    usual = F.from_json(F.when(matches(F.col("text"), USUAL_RECORD), F.col("text")), RECORD)
+    readers = dict.fromkeys([*TABLE, "last_updated"], string_value) | {"row_count": integer_value}
+    fields = {name: F.coalesce(f"usual.{name}", read(F.col(f"header.{name}"))) for name, read in readers.items()}
+    return elements.withColumn("usual", usual).withColumn("header", _unusual_members(HEADER)).withColumns(fields)
 
 
 def _typed_entry(entry: Column) -> Column:
@@ -82,11 +88,12 @@ def judge_names(elements: DataFrame) -> DataFrame:
 
 def judge_records(elements: DataFrame) -> DataFrame:
     """The elements with all record fields. Only a complete record with the right JSON types is valid."""
-    listed = _with_header(elements).withColumn("listing", _members(COLUMNS, columnNameOfCorruptRecord="malformed"))
-    columns = F.when(F.isnull("listing.malformed"), F.transform("listing.columns", _typed_entry))
+    listing = _unusual_members(COLUMNS, columnNameOfCorruptRecord="malformed")
+    listed = F.when(F.isnull("listing.malformed"), F.transform("listing.columns", _typed_entry))
+    columns = F.coalesce("usual.columns", listed)
     incomplete = F.exists("columns", lambda entry: entry.column_name.isNull() | entry.data_type.isNull())
     return _judged(
-        listed.withColumn("columns", columns),
+        _with_header(elements).withColumn("listing", listing).withColumn("columns", columns),
         RECORD_FIELDS,
         F.when(F.isnull("row_count") | (F.col("row_count") < 0), "bad_row_count"),
         F.when(F.isnull("last_updated"), "bad_last_updated"),

@@ -69,20 +69,21 @@ def _describe_areas(assigned: DataFrame, table_count: int) -> DataFrame:
     """Each area's size, and the words that many of its tables have and few others do, most telling first.
 
     A word counts by the databases that use it in the area, so that one database's many copies of a table
-    don't name an area that all share.
+    don't name an area that all share. It counts more where it is in the tables' own names.
     """
     sizes = assigned.groupBy("area_id").agg(F.count("*").alias("area_size"))
+    weight = F.avg(F.when(F.array_contains("name_words", F.col("word")), TABLE_NAME_WEIGHT).otherwise(1))
     usage = (
-        assigned.select("area_id", "database_name", F.explode(F.array_distinct("words")).alias("word"))
+        assigned.select("area_id", "database_name", "name_words", F.explode(F.array_distinct("words")).alias("word"))
         .groupBy("area_id", "word")
-        .agg(F.count("*").alias("tables"), F.count_distinct("database_name").alias("databases"))
+        .agg(F.count("*").alias("tables"), F.count_distinct("database_name").alias("databases"), weight.alias("weight"))
         # This window holds one row per area.
         .withColumn("overall", F.sum("tables").over(Window.partitionBy("word")))
         .join(sizes, "area_id")
     )
     lift = (F.col("tables") / F.col("area_size")) / (F.col("overall") / table_count)
     telling = usage.where((F.col("area_id") != NO_AREA) & (lift > 1))
-    scored = telling.withColumn("score", F.col("databases") * F.log(lift))
+    scored = telling.withColumn("score", F.col("databases") * F.col("weight") * F.log(lift))
     best = top_per_group(scored, ["area_id"], [F.desc("score"), "word"], DESCRIBING_WORDS, "place")
     top_score = F.max("score").over(Window.partitionBy("area_id"))
     best = best.withColumn("share", F.col("score") / top_score).where(F.col("share") >= LEAST_SCORE_SHARE)
@@ -99,8 +100,9 @@ def subject_areas(declared: DataFrame, seed: int, area_count: int | None = None)
     if area_count is not None and not 2 <= area_count <= MAX_AREAS:
         raise ValueError(f"There must be from 2 to {MAX_AREAS} areas")
     column_words = F.array_distinct(F.flatten(F.transform(F.collect_set("column_name"), _words)))
-    words = F.concat(F.flatten(F.array_repeat(_words(F.col("table_name")), TABLE_NAME_WEIGHT)), column_words)
-    tables = materialize(declared.groupBy(TABLE).agg(words.alias("words")))
+    name_words = _words(F.col("table_name"))
+    words = F.concat(F.flatten(F.array_repeat(name_words, TABLE_NAME_WEIGHT)), column_words)
+    tables = materialize(declared.groupBy(TABLE).agg(name_words.alias("name_words"), words.alias("words")))
     table_count = tables.count()
     area_count = area_count or min(MAX_AREAS, max(2, math.isqrt(2 * table_count)))
     assigned = materialize(_assign_areas(tables, table_count, area_count, seed))

@@ -1,7 +1,9 @@
 """The Parquet tables that describe a fleet of databases. Each is ``<data_dir>/<name>.parquet``."""
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from tablecensus.model import ExtractionError
 from tablecensus.settings import files_per_batch
 
 SCHEMAS = {
@@ -43,7 +45,12 @@ def input_path(data_dir: str, name: str) -> str:
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the fleet's tables, with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(input_path(data_dir, name))
+    try:
+        return spark.read.schema(SCHEMAS[name]).parquet(input_path(data_dir, name))
+    except AnalysisException as cause:
+        if cause.getCondition() != "PATH_NOT_FOUND":
+            raise
+        raise ExtractionError(f"The job needs the table {name!r}, which {data_dir} doesn't hold") from cause
 
 
 def read_inputs(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

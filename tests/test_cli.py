@@ -85,3 +85,8 @@ def test_a_staged_file_becomes_entities(spark, tmp_path):
     assert main(["--job", "staging_to_entities", "--documents", document, f"--output={output}"]) == 0
     names = {entity["attributes"]["qualifiedName"] for entity in json_lines(published(spark, output) / "entities")}
     assert names == {"metadata_source.users", "metadata_source.products"}
+
+
+def test_a_job_names_the_input_that_it_lacks(spark, tmp_path, capsys):
+    assert main(["--job", "missed_runs", "--folder", str(tmp_path)]) == 1
+    assert "needs the table 'metadata_history'" in capsys.readouterr().err
