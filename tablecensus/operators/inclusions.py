@@ -14,11 +14,12 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablecensus.concurrency import side_by_side
 from tablecensus.functions.id_blocks import block_bits, block_of
 from tablecensus.functions.shares import share_of
 from tablecensus.functions.text import matches
 from tablecensus.model import COLUMN, TABLE
-from tablecensus.operators.landed import delivered_cells, per_table
+from tablecensus.operators.landed import distinct_cells, per_table
 from tablecensus.operators.skew import spread_join, with_group_totals
 from tablecensus.sources.storage import materialize
 
@@ -38,15 +39,41 @@ def _value_blocks(landed: DataFrame) -> DataFrame:
     text = F.col("cell_text")
     block = F.coalesce(F.concat(F.lit("#"), block_of("number").cast("string")), F.concat(F.lit("="), text))
     return (
-        delivered_cells(landed, "row_id")
+        distinct_cells(landed)
         .where(text.isNotNull())
-        .groupBy(*COLUMN, "cell_text")
-        .agg((F.min("row_id") == F.max("row_id")).alias("once"))
         .withColumn("number", F.when(matches(text, PLAIN_NUMBER), text.try_cast("long")))
         .withColumn("block", block)
         .fillna(0, "number")
         .groupBy(*COLUMN, "block")
-        .agg(block_bits("number"), F.bool_and("once").alias("once"))
+        .agg(block_bits("number"), F.count("*").alias("cells"))
+        .select(*COLUMN, "block", "bits", (F.col("cells") == F.bit_count("bits")).alias("once"))
+    )
+
+
+def _recurring(blocks: DataFrame) -> DataFrame:
+    """Drops the blocks that only one column has. Those are most, since texts such as times and notes rarely recur.
+
+    A hash stands in for the block. Where two clash, both are kept needlessly, which changes no result.
+    """
+    hashed = blocks.withColumn("hash", F.xxhash64(*BLOCK))
+    several = materialize(hashed.groupBy("hash").count().where(F.col("count") > 1))
+    return materialize(spread_join(hashed, several, ["hash"], COLUMN, how="left_semi", sizes=several).drop("hash"))
+
+
+def _numbered_columns(blocks: DataFrame, min_distinct: int) -> DataFrame:
+    """The columns with enough different values, each with its counts and with ids for it and its table."""
+    return materialize(
+        blocks.groupBy(COLUMN)
+        .agg(
+            F.count("*").alias("blocks"),
+            F.sum(F.bit_count("bits")).alias("distinct"),
+            F.bool_and("once").alias("is_unique"),
+        )
+        .where(F.col("distinct") >= min_distinct)
+        # Ids are given after the last shuffle, so that a retried task can't hand one out twice.
+        .repartition(*TABLE)
+        .withColumn("column_id", F.monotonically_increasing_id())
+        .withColumn("table_id", F.min("column_id").over(Window.partitionBy(TABLE)))
     )
 
 
@@ -117,20 +144,9 @@ def _qualifying_pairs(children: DataFrame, parents: DataFrame) -> DataFrame:
 def value_inclusions(landed: DataFrame, min_share: Fraction = Fraction(9, 10), min_distinct: int = 10) -> DataFrame:
     """Child and parent columns of one database where the parent has ``min_share`` of the child's values."""
     blocks = materialize(per_table(landed, _value_blocks))
-    columns = materialize(
-        blocks.groupBy(COLUMN)
-        .agg(
-            F.count("*").alias("blocks"),
-            F.sum(F.bit_count("bits")).alias("distinct"),
-            F.bool_and("once").alias("is_unique"),
-        )
-        .where(F.col("distinct") >= min_distinct)
-        # Ids are given after the last shuffle, so that a retried task can't hand one out twice.
-        .repartition(*TABLE)
-        .withColumn("column_id", F.monotonically_increasing_id())
-        .withColumn("table_id", F.min("column_id").over(Window.partitionBy(TABLE)))
-    )
-    members = with_group_totals(blocks, columns, COLUMN, "blocks", spread_by=["block"])
+    steps = [lambda: _numbered_columns(blocks, min_distinct), lambda: _recurring(blocks)]
+    columns, recurring = side_by_side(landed.sparkSession, steps)
+    members = with_group_totals(recurring, columns, COLUMN, "blocks", spread_by=["block"])
     shared = materialize(_shared_blocks(members.drop("table_name", "column_name", "once", "blocks")))
     children = shared.where(F.col("findable") > 0).withColumnRenamed("column_id", "child")
     parents = shared.where("is_unique").select(

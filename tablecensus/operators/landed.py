@@ -14,11 +14,16 @@ from tablecensus.functions.id_blocks import block_bits, block_of
 from tablecensus.functions.times import may_be_time, parse_time
 from tablecensus.model import COLUMN, TABLE
 from tablecensus.operators.skew import Transform, per_key, spread_join
+from tablecensus.sources.storage import materialize
 
 
 def per_table(landed: DataFrame, compute: Transform, compute_hot: Transform | None = None) -> DataFrame:
-    """A computation within tables, for which the rows of all but the largest tables are shuffled only once."""
-    return per_key(landed, TABLE, compute, compute_hot)
+    """A summary of each table, for which the rows of all but the largest tables are shuffled only once.
+
+    The largest are summarized first, with all tasks to themselves. Within one plan, Spark shares the tasks out by
+    compressed size, and a single table's rows compress so well that it would get far too few.
+    """
+    return per_key(landed, TABLE, compute, lambda hot: materialize((compute_hot or compute)(hot)))
 
 
 def with_facts_of_table(landed: DataFrame, facts: DataFrame, how: str = "inner") -> DataFrame:

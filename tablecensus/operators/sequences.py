@@ -1,8 +1,8 @@
 """Order-dependent steps that never sort a hot key in one task, as a window partitioned by the key would.
 
 ``along_time`` hands a computation its rows together with a ``Timeline`` to take such steps with. For ordinary
-keys those are plain windows behind one shuffle. Hot keys are sorted in parallel ranges and numbered, and a row
-then finds its neighbours by joining on the number.
+keys those are plain windows behind one shuffle. Hot keys are sorted in parallel ranges and numbered, and the
+windows then run over chunks of consecutive numbers.
 """
 
 from collections.abc import Callable, Sequence
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablecensus.operators.skew import per_key
+from tablecensus.settings import rows_per_task, shuffle_partitions
 from tablecensus.sources.storage import materialize
 
 
@@ -86,15 +87,17 @@ class SpreadTimeline(Timeline):
     def walk(self, rows: DataFrame, before: Sequence[str] = (), after: Sequence[str] = ()) -> DataFrame:
         keys = list(self.keys)
         placed, _ = with_positions(rows, [*keys, *self.order])
-        walked = placed
-        for name, columns, step in (("previous", before, 1), ("next", after, -1)):
-            if columns:
-                neighbour = [(F.col("position") + step).alias("position"), F.struct(*columns).alias(name)]
-                walked = walked.join(placed.select(*keys, *neighbour), [*keys, "position"], "left")
+        # A row at the edge of its chunk is lent to the adjoining one, so that each window sees both neighbours.
+        size = max(rows_per_task(rows.sparkSession), 1)
+        earlier, own, later = (F.expr(f"(position + {step}) div {size}") for step in (-1, 0, 1))
+        chunked = placed.withColumn("chunk", F.explode(F.sequence(earlier, later)))
+        # With a fixed number of partitions, Spark doesn't merge the chunks back into one task.
+        chunked = chunked.repartition(shuffle_partitions(rows.sparkSession), *keys, "chunk")
+        walked = Timeline([*keys, "chunk"], ["position"]).walk(chunked, before, after).where(F.col("chunk") == own)
         # One row per hot key, and there are at most MAX_HOT_KEYS of them.
         starts = F.broadcast(placed.groupBy(keys).agg(F.min("position").alias("start")))
         numbered = walked.join(starts, keys).withColumn("row_no", F.col("position") - F.col("start") + 1)
-        return numbered.drop("position", "start")
+        return numbered.drop("position", "chunk", "start")
 
 
 def along_time(
