@@ -3,7 +3,7 @@
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablecensus.functions.json_text import indented_array, indented_object, quoted
@@ -14,6 +14,7 @@ from tablecensus.sources.inputs import SCHEMAS
 from tablecensus.sources.storage import Location, scratch_folder
 
 DOCUMENT_NAME = "metadata_staging.json"
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def _record_text() -> Column:
@@ -79,11 +80,23 @@ def write_database_documents(records: DataFrame, folder: str, order: str) -> Non
     _document_lines(records, document, order, writers).write.partitionBy("document").text(folder)
 
 
+def _load_tree(reader: DataFrameReader, spark: SparkSession, path: str) -> DataFrame:
+    """All files under the path. Left to itself, Spark would start a task to list each document's subfolder."""
+    is_unset = spark.conf.get(LISTING_TASKS, None) is None
+    if is_unset:
+        spark.conf.set(LISTING_TASKS, spark.sparkContext.defaultParallelism)
+    try:
+        return reader.load(path, recursiveFileLookup=True)
+    finally:
+        if is_unset:
+            spark.conf.unset(LISTING_TASKS)
+
+
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
     """The records of a document, or of a folder of them, each with its ``position`` in its file from 1."""
-    reader = spark.read.schema(RECORD).options(multiLine=True, mode="FAILFAST", recursiveFileLookup=True)
+    reader = spark.read.format("json").schema(RECORD).options(multiLine=True, mode="FAILFAST")
     # A document is parsed by one task from front to back, so these ids rise in its order.
-    records = reader.json(path).select(
+    records = _load_tree(reader, spark, path).select(
         "*", F.col("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("read_order")
     )
     position = F.row_number().over(Window.partitionBy("file").orderBy("read_order"))
@@ -95,7 +108,7 @@ def read_staged_files(spark: SparkSession, path: str) -> DataFrame:
 
     The time at which a file was last written stands for the time of its run.
     """
-    return spark.read.load(path, format="binaryFile", recursiveFileLookup=True).select(
+    return _load_tree(spark.read.format("binaryFile"), spark, path).select(
         F.xxhash64("path", "modificationTime").alias("file_id"),
         F.col("path").alias("file_path"),
         in_utc(F.col("modificationTime")).alias("extracted_at"),
