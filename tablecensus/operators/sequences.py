@@ -94,7 +94,7 @@ class SpreadTimeline(Timeline):
         # With a fixed number of partitions, Spark doesn't merge the chunks back into one task.
         chunked = chunked.repartition(shuffle_partitions(rows.sparkSession), *keys, "chunk")
         walked = Timeline([*keys, "chunk"], ["position"]).walk(chunked, before, after).where(F.col("chunk") == own)
-        # One row per hot key, and there are at most MAX_HOT_KEYS of them.
+        # One row per hot key, and there are only a few of those per shuffle partition.
         starts = F.broadcast(placed.groupBy(keys).agg(F.min("position").alias("start")))
         numbered = walked.join(starts, keys).withColumn("row_no", F.col("position") - F.col("start") + 1)
         return numbered.drop("position", "chunk", "start")

@@ -5,18 +5,21 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablecensus.settings import rows_per_task, shuffle_partitions
-
-# Bounds the list of hot keys. A key beyond it has under 1/10,000 of the rows and is handled unsplit.
-MAX_HOT_KEYS = 10_000
+from tablecensus.settings import hot_share, rows_per_task, shuffle_partitions
 
 Transform = Callable[[DataFrame], DataFrame]
 
 
-def _hottest(sizes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys whose ``count`` of rows is more than one task should take."""
-    too_many = F.col("count") > rows_per_task(sizes.sparkSession)
-    return sizes.where(too_many).orderBy(F.desc("count"), *keys).limit(MAX_HOT_KEYS)
+def hot_keys(sizes: DataFrame) -> DataFrame:
+    """The keys whose ``count`` of rows is more than one task should take, each with the ``salts`` that it needs.
+
+    That amount grows with the sum of all counts, so by default there are under two hot keys per shuffle partition.
+    """
+    spark = sizes.sparkSession
+    total = sizes.agg(F.sum(F.col("count").cast("double"))).scalar()
+    allowed = F.greatest(total * hot_share(spark) / shuffle_partitions(spark), F.lit(max(rows_per_task(spark), 1)))
+    salts = F.least(F.ceil(F.col("count") / allowed), F.lit(4 * shuffle_partitions(spark)))
+    return sizes.where(F.col("count") > allowed).withColumn("salts", salts)
 
 
 def per_key(
@@ -30,7 +33,7 @@ def per_key(
     to ``compute_hot`` if that is given.
     """
     key = F.xxhash64(*keys)
-    hot = [row.key for row in _hottest(rows.groupBy(key.alias("key")).count(), ["key"]).collect()]
+    hot = [row.key for row in hot_keys(rows.groupBy(key.alias("key")).count()).collect()]
     if not hot:
         return compute(rows.repartition(*keys))
     is_hot = key.isin(hot)
@@ -62,8 +65,7 @@ def spread_join(
         return rows.join(lookup, keys, how)
     sizes = rows.groupBy(keys).count() if sizes is None else sizes
     sized_by = [key for key in keys if key in sizes.columns]
-    parts = F.least(F.ceil(F.col("count") / rows_per_task(spark)), F.lit(4 * shuffle_partitions(spark)))
-    hot = F.broadcast(_hottest(sizes, sized_by).select(*sized_by, parts.alias("salts")))
+    hot = F.broadcast(hot_keys(sizes).select(*sized_by, "salts"))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
         return side.join(hot, sized_by, "left").withColumn("salt", salt).drop("salts")

@@ -3,15 +3,21 @@
 from pyspark.sql import SparkSession
 
 ROWS_PER_TASK = "spark.tablecensus.rowsPerTask"
+HOT_SHARE = "spark.tablecensus.hotShare"
 FILES_PER_BATCH = "spark.tablecensus.filesPerBatch"
 BATCHES_PER_MERGE = "spark.tablecensus.batchesPerMerge"
 
 
 def rows_per_task(spark: SparkSession) -> int:
-    """How many rows of one key a single task may take before the key is split over several."""
+    """How many rows of one key a single task can always take, however small the other tasks are."""
     return int(spark.conf.get(ROWS_PER_TASK, "20000"))
 
 
+def hot_share(spark: SparkSession) -> float:
+    """The share of an average shuffle partition that a key may fill before it is split over several."""
+    return float(spark.conf.get(HOT_SHARE, "0.5"))
+
+
 def files_per_batch(spark: SparkSession) -> int:
     """How many new files a stream takes in one micro-batch, which is the most that a crash can undo."""
     return int(spark.conf.get(FILES_PER_BATCH, "10000"))

@@ -31,6 +31,11 @@ class Location:
         self._path = self._hadoop.Path(path)
         self._files = self._path.getFileSystem(self._settings)
 
+    @property
+    def address(self) -> str:
+        """The absolute path with its file system, as any machine of the cluster understands it."""
+        return self._files.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 

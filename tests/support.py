@@ -11,11 +11,11 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from tablecensus.settings import ROWS_PER_TASK
+from tablecensus.settings import HOT_SHARE, ROWS_PER_TASK
 from tablecensus.sources.storage import Store
 
 # Makes small tables take the routes of huge ones: a key of over three rows is hot, and no side is broadcast.
-AS_IF_HUGE = {ROWS_PER_TASK: "3", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+AS_IF_HUGE = {ROWS_PER_TASK: "3", HOT_SHARE: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 @contextmanager
