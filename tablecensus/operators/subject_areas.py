@@ -2,21 +2,21 @@
 
 import math
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
-from pyspark.ml.linalg import Vectors
+from pyspark.ml.feature import IDF, HashingTF, Normalizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablecensus.functions.text import name_terms
 from tablecensus.model import TABLE
-from tablecensus.operators.skew import top_per_group
+from tablecensus.operators.skew import top_per_group, with_group_totals
 from tablecensus.sources.storage import materialize
 
-# The model has at most this many words and areas, whatever the fleet's size.
-VOCABULARY_SIZE = 4096
-MAX_AREAS = 100
+# All words are hashed into a vector with room to spare, as far as the areas' centres then stay within 32 MB.
+DIMENSIONS_PER_WORD = 16
+MIN_DIMENSIONS = 1 << 10
+MODEL_CELLS = 1 << 22
 
 TABLE_NAME_WEIGHT = 4
 TABLES_PER_PARTITION = 20_000
@@ -27,6 +27,7 @@ LEAST_SCORE_SHARE = 0.25
 
 # The area of tables that share no telling word with another table.
 NO_AREA = 0
+NO_WORDS = "miscellaneous"
 
 
 def _words(name: Column) -> Column:
@@ -35,28 +36,36 @@ def _words(name: Column) -> Column:
     return F.transform(terms, lambda term: F.regexp_replace(term, r"(?<=..[^sui])s$", ""))
 
 
-def _vectorizer(weights: dict[str, float]) -> PipelineModel:
-    counts = CountVectorizerModel.from_vocabulary(list(weights), inputCol="words", outputCol="counts")
-    factors = Vectors.dense(list(weights.values()))
-    scale = ElementwiseProduct(scalingVec=factors, inputCol="counts", outputCol="weighted")
-    return PipelineModel([counts, scale, Normalizer(inputCol="weighted", outputCol="features")])
+def _with_telling_words(tables: DataFrame, table_count: int) -> tuple[DataFrame, int]:
+    """Adds each table's ``telling`` words, which several tables have but not all. Also counts the different ones."""
+    usage = materialize(
+        tables.select(*TABLE, F.explode(F.array_distinct("words")).alias("word"))
+        .groupBy("word")
+        .agg(F.count("*").alias("tables"), F.min(F.struct(TABLE)).alias("owner"))
+    )
+    # No more words are in all tables than in any one.
+    in_all = F.collect_list(F.when(F.col("tables") == table_count, F.col("word")))
+    word_count, everywhere = usage.agg(F.count_if(F.col("tables").between(2, table_count - 1)), in_all).first()
+    own = usage.where("tables = 1").select("owner.*", "word").groupBy(TABLE).agg(F.collect_list("word").alias("own"))
 
+    def is_telling(word: Column) -> Column:
+        return ~word.isin(everywhere) & ~F.array_contains("own", word).eqNullSafe(True)
 
-def _word_weights(tables: DataFrame, table_count: int) -> dict[str, float]:
-    """The inverse table frequency of the commonest words that several tables have, but not all."""
-    usage = tables.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").count()
-    telling = usage.where(F.col("count").between(2, table_count - 1))
-    commonest = telling.orderBy(F.desc("count"), "word").take(VOCABULARY_SIZE)
-    return {word: math.log(table_count / count) for word, count in commonest}
+    return materialize(tables.join(own, TABLE, "left").withColumn("telling", F.filter("words", is_telling))), word_count
 
 
 def _assign_areas(tables: DataFrame, table_count: int, area_count: int, seed: int) -> DataFrame:
     """The tables with their ``words`` and ``area_id``."""
-    weights = _word_weights(tables, table_count)
-    if not weights:
+    told, word_count = _with_telling_words(tables, table_count)
+    if not word_count:
         return tables.withColumn("area_id", F.lit(NO_AREA))
-    has_words = F.size(F.unwrap_udt("counts")["values"]) > 0
-    vectors = _vectorizer(weights).transform(tables)
+    dimensions = max(min(DIMENSIONS_PER_WORD * word_count, MODEL_CELLS // area_count), MIN_DIMENSIONS)
+    steps = [
+        HashingTF(numFeatures=dimensions, inputCol="telling", outputCol="counts"),
+        IDF(inputCol="counts", outputCol="weighted"),
+        Normalizer(inputCol="weighted", outputCol="features"),
+    ]
+    vectors, has_words = Pipeline(stages=steps).fit(told).transform(told), F.size("telling") > 0
     # k-means draws its start from the rows as they lie, so they are put into a repeatable order.
     partitions = math.ceil(table_count / TABLES_PER_PARTITION)
     training = vectors.where(has_words).select(*TABLE, "features").repartition(partitions, *TABLE)
@@ -89,7 +98,7 @@ def _describe_areas(assigned: DataFrame, table_count: int) -> DataFrame:
     best = best.withColumn("share", F.col("score") / top_score).where(F.col("share") >= LEAST_SCORE_SHARE)
     in_order = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
     words = best.groupBy("area_id").agg(F.array_join(in_order, ", ").alias("area_words"))
-    return sizes.join(words, "area_id", "left").fillna("", "area_words")
+    return sizes.join(words, "area_id", "left").fillna(NO_WORDS, "area_words")
 
 
 def subject_areas(declared: DataFrame, seed: int, area_count: int | None = None) -> DataFrame:
@@ -97,15 +106,15 @@ def subject_areas(declared: DataFrame, seed: int, area_count: int | None = None)
 
     Unless given, the number of areas grows with the square root of the number of tables.
     """
-    if area_count is not None and not 2 <= area_count <= MAX_AREAS:
-        raise ValueError(f"There must be from 2 to {MAX_AREAS} areas")
+    if area_count is not None and area_count < 2:
+        raise ValueError("There must be at least two areas")
     column_words = F.array_distinct(F.flatten(F.transform(F.collect_set("column_name"), _words)))
     name_words = _words(F.col("table_name"))
     words = F.concat(F.flatten(F.array_repeat(name_words, TABLE_NAME_WEIGHT)), column_words)
     tables = materialize(declared.groupBy(TABLE).agg(name_words.alias("name_words"), words.alias("words")))
     table_count = tables.count()
-    area_count = area_count or min(MAX_AREAS, max(2, math.isqrt(2 * table_count)))
+    area_count = area_count or max(2, math.isqrt(2 * table_count))
     assigned = materialize(_assign_areas(tables, table_count, area_count, seed))
-    # One row per area, and there are at most MAX_AREAS of them.
-    areas = F.broadcast(_describe_areas(assigned, table_count))
-    return assigned.join(areas, "area_id").select(*TABLE, "area_id", "area_size", "area_words")
+    areas = materialize(_describe_areas(assigned, table_count))
+    described = with_group_totals(assigned, areas, ["area_id"], "area_size", spread_by=TABLE)
+    return described.select(*TABLE, "area_id", "area_size", "area_words")

@@ -104,7 +104,8 @@ def test_subject_areas_recover_planted_subjects(spark, make_folder):
     assert len(rows) == 37 and sorted(area for _, area, _ in areas) == [0, 1, 2, 3]
     assert sorted({row.area_id: row.area_size for row in rows}.values()) == [1, 12, 12, 12]
     described = {table: word for table, _, word in areas}
-    assert described == {"invoices": "invoice", "sensorReadings": "reading", "patients": "patient", "zzz": ""}
+    assert described.pop("zzz") == "miscellaneous"
+    assert described == {"invoices": "invoice", "sensorReadings": "reading", "patients": "patient"}
 
 
 def test_subject_areas_are_repeatable_and_cover_every_table(spark, awkward_dir):
@@ -112,3 +113,11 @@ def test_subject_areas_are_repeatable_and_cover_every_table(spark, awkward_dir):
     tables = "SELECT DISTINCT database_name, table_name FROM catalog_columns WHERE table_schema = 'public'"
     assert_same_rows([row[:2] for row in rows], run_sql(awkward_dir, tables)[1])
     assert_same_rows(rows_of(jobs.table_subject_areas(spark, awkward_dir)), rows)
+
+
+def test_no_word_is_too_rare_for_an_area_and_any_number_of_areas_can_be_asked_for(spark, make_folder):
+    names = [f"{no:04d}".translate(str.maketrans("0123456789", "abcdefghij")) for no in range(6000)]
+    catalog = [declaration(database, name, "id") for name in names for database in ("one", "other")]
+    rows = jobs.table_subject_areas(spark, make_folder(catalog_columns=catalog), area_count=120).collect()
+    assert len(rows) == 12_000 and all(row.area_id > 0 and row.area_words != "miscellaneous" for row in rows)
+    assert len({row.area_id for row in rows}) > 100
