@@ -32,15 +32,19 @@ def table_links(declared: DataFrame) -> DataFrame:
 
 
 def orphan_references(landed: DataFrame, declared: DataFrame) -> DataFrame:
-    """For each link whose two ends have landed values: how many of its cells match no id in the target."""
+    """For each link with landed references: how many of them match no id in the target.
+
+    Where the target has landed no id at all, ``parent_landed`` is false and every reference is an orphan.
+    """
     is_link_end = (F.col("column_name") == KEY_COLUMN) | F.col("column_name").endswith(LINK_SUFFIX)
     cells = delivered_cells(landed, "row_id").where(is_link_end & F.isnotnull("cell_text"))
     values = materialize(row_counts(cells, "column_name", "cell_text"))
     ids = values.where(F.col("column_name") == KEY_COLUMN).select(
         "database_name", F.col("table_name").alias("target"), "cell_text", F.lit(True).alias("found")
     )
-    checkable = column_links(declared).join(ids.select(TARGET).distinct(), TARGET)
-    references = spread_join(values, checkable, COLUMN, spread_by=["cell_text"])
+    parents = ids.select(*TARGET, F.col("found").alias("parent_landed")).distinct()
+    links = spread_join(column_links(declared), parents, TARGET, ["table_name"], "left").fillna(False, "parent_landed")
+    references = spread_join(values, materialize(links), COLUMN, spread_by=["cell_text"])
     is_orphan = F.isnull("found")
     return (
         references.join(ids, [*TARGET, "cell_text"], "left")
@@ -49,6 +53,7 @@ def orphan_references(landed: DataFrame, declared: DataFrame) -> DataFrame:
             F.sum("row_count").alias("reference_count"),
             F.sum(F.when(is_orphan, F.col("row_count")).otherwise(0)).alias("orphan_count"),
             F.count_if(is_orphan).alias("orphan_values"),
+            F.bool_or("parent_landed").alias("parent_landed"),
         )
     )
 

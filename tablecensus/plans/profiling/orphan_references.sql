@@ -16,7 +16,7 @@ ids AS (
 ),
 links AS (
     SELECT database_name, table_name, column_name, parent_table
-    FROM declared JOIN (SELECT DISTINCT database_name, parent_table FROM ids) USING (database_name)
+    FROM declared JOIN (SELECT DISTINCT database_name, table_name AS parent_table FROM declared) USING (database_name)
     WHERE ends_with(column_name, '_id') AND column_name <> '_id' AND parent_table <> table_name
       AND parent_table IN (column_name[:-4], column_name[:-4] || 's')
 )
@@ -27,8 +27,10 @@ SELECT
     parent_table,
     count(*) AS reference_count,
     count(*) FILTER (found IS NULL) AS orphan_count,
-    count(DISTINCT cell_text) FILTER (found IS NULL) AS orphan_values
+    count(DISTINCT cell_text) FILTER (found IS NULL) AS orphan_values,
+    bool_or(has_ids IS NOT NULL) AS parent_landed
 FROM cells
 JOIN links USING (database_name, table_name, column_name)
 LEFT JOIN ids USING (database_name, parent_table, cell_text)
+LEFT JOIN (SELECT DISTINCT database_name, parent_table, true AS has_ids FROM ids) USING (database_name, parent_table)
 GROUP BY ALL
