@@ -3,30 +3,46 @@
 Equal-width ranges, which Spark's JDBC reader makes, leave most connections idle when ids have wide gaps.
 """
 
+from bisect import bisect_left, bisect_right
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablecensus.sources.tables import quote
 
-# percentile_approx works in doubles, which tell integers apart only up to here.
-EXACT_IN_DOUBLE = 2**53
-ACCURACY = 10_000
+# A pass tells apart so many more bits of the keys, and a cut may miss its rank by this share of a range.
+BITS_PER_PASS = 12
+TOLERANCE = 0.02
 
 
 def balanced_cuts(table: DataFrame, key: str, range_count: int) -> list[int]:
-    """The ``range_count - 1`` bounds between the ranges of an integer key; none for a table without keys."""
+    """The ``range_count - 1`` bounds between the ranges of an integer key; none for a table without keys.
+
+    The keys are counted by their leading bits, and the cells that hold a cut are counted again by further bits until
+    they are small. That takes two or three scans of the key for most tables and seven at most. It shuffles only
+    counts, and gives the same bounds every time.
+    """
     if range_count < 2:
         raise ValueError("A table is cut into at least two ranges")
-    keys = F.col(quote(key)).cast("long")
-    ranks = [number / range_count for number in range(1, range_count)]
-    cuts = table.agg(F.percentile_approx(keys, ranks, ACCURACY)).first()[0] or []
-    if any(abs(cut) >= EXACT_IN_DOUBLE for cut in cuts):
-        # This sketch keeps 64-bit keys whole. It is the second choice because it is randomised.
-        sketch = F.kll_sketch_agg_bigint(keys, ACCURACY)
-        cuts = table.agg(F.kll_sketch_get_quantile_bigint(sketch, F.lit(ranks))).first()[0]
-    return cuts
+    keys = table.select(F.col(quote(key)).cast("long").alias("key")).dropna()
+    count, lowest, highest = keys.agg(F.count("*"), F.min("key"), F.max("key")).first()
+    if not count:
+        return []
+    shift = (highest - lowest).bit_length()
+    # For each cut, where its cell starts and how many keys of that cell lie below the cut.
+    cuts = [(lowest, count * number // range_count) for number in range(1, range_count)]
+    while True:
+        shift = max(shift - BITS_PER_PASS, 0)
+        cells, sizes = zip(*sorted(keys.groupBy(F.shiftright("key", shift)).count().collect()))
+        before = [0, *accumulate(sizes)]
+        ranks = [before[bisect_left(cells, start >> shift)] + below for start, below in cuts]
+        places = [bisect_right(before, rank) - 1 for rank in ranks]
+        cuts = [(cells[place] << shift, rank - before[place]) for place, rank in zip(places, ranks)]
+        if not shift or all(below <= TOLERANCE * count / range_count for _, below in cuts):
+            return [start for start, _ in cuts]
+        keys = keys.where(F.shiftright("key", shift).isin([cells[place] for place in places]))
 
 
 def count_ranges(table: DataFrame, key: str, cuts: Sequence[int]) -> DataFrame:
