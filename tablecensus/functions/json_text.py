@@ -19,6 +19,24 @@ CODED_QUOTE = r"(?<!\\)((?:\\\\)*+)\\u0022"
 # In an element's text, Spark spells a member like 1e999 as this string, which must not pass for a real one.
 OVERFLOWED_NUMBER = '(?<=:)"-?Infinity"'
 
+# The parser refuses a number of 1,000 characters or more. Group 2 is the next such number outside all strings, and
+# group 1 all before it. Every such number has a run of 300 digits.
+NUMBER_SIGNS = "[-+.0-9eE]"
+LONG_NUMBER = (
+    rf'\G((?:{JSON_STRING}|[^-"0-9]++|(?!{NUMBER_SIGNS}{{1000}}){NUMBER_SIGNS}++)*+)'
+    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][-+]?[0-9]++)?+)(?!\s*+:)"
+)
+LONG_DIGITS = "[0-9]{300}"
+
+
+def _long_numbers_as(text: Column, replacement: str) -> Column:
+    return F.when(text.rlike(LONG_DIGITS), F.regexp_replace(text, LONG_NUMBER, f"$1 {replacement}")).otherwise(text)
+
+
+def parseable(text: Column) -> Column:
+    """JSON text with every number that is too long for the parser replaced by one that is merely too large."""
+    return _long_numbers_as(text, "1e999")
+
 
 def _rare_replacement(text: Column, sign: str, pattern: str, replacement: str) -> Column:
     """``regexp_replace``, but only for texts with the sign that every match has."""
@@ -26,13 +44,18 @@ def _rare_replacement(text: Column, sign: str, pattern: str, replacement: str) -
 
 
 def _spaced(body: Column) -> Column:
-    """The JSON text with a space after every quote, which tells a string from any other value that reads the same."""
-    return F.replace(_rare_replacement(body, "u0022", CODED_QUOTE, r'$1\\"'), F.lit('"'), F.lit('" '))
+    """The JSON text with a space after every quote, which tells a string from any other value that reads the same.
+
+    A number that is too long for the parser passes through it as a string that starts with # instead.
+    """
+    spaced = F.replace(_rare_replacement(body, "u0022", CODED_QUOTE, r'$1\\"'), F.lit('"'), F.lit('" '))
+    return _long_numbers_as(spaced, '"#$2"')
 
 
 def _element(spaced: Column) -> Column:
     """What the parser gives for one element of a ``_spaced`` array, with those spaces taken out again."""
-    text = F.replace(_rare_replacement(spaced, "Infinity", OVERFLOWED_NUMBER, "1e999"), F.lit('" '), F.lit('"'))
+    restored = _rare_replacement(spaced, "#", f'"#({NUMBER_SIGNS}++)"|^#', "$1")
+    text = F.replace(_rare_replacement(restored, "Infinity", OVERFLOWED_NUMBER, "1e999"), F.lit('" '), F.lit('"'))
     as_json = F.when(spaced.isNull(), "null").when(spaced.startswith(" "), quoted(F.substr(text, F.lit(2))))
     return F.struct(spaced.substr(1, 1).eqNullSafe("{").alias("is_object"), as_json.otherwise(text).alias("text"))
 
@@ -41,8 +64,8 @@ def array_elements(body: Column) -> Column:
     """Each element of a JSON array as compact ``text``, and whether it ``is_object``; null for any other body.
 
     The body is parsed inside a wrapper that ends with the body's own hash. Trailing text either breaks the wrapper
-    or closes it before that mark, which no body can contain. As JSON allows, the parser refuses numbers of over
-    1,000 digits and values nested about as deep.
+    or closes it before that mark, which no body can contain. As JSON allows, the parser refuses values that are
+    nested about 1,000 levels deep.
     """
     mark = F.sha2(body, 256)
     wrapped = F.concat(F.lit("["), _spaced(body), F.lit(',["'), mark, F.lit('"]]'))

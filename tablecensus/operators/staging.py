@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablecensus.functions.json_text import JSON_STRING, STRICT, array_elements, integer_value, string_value
+from tablecensus.functions.json_text import JSON_STRING, STRICT, array_elements, integer_value, parseable, string_value
 from tablecensus.functions.text import matches
 from tablecensus.model import RECORD, RECORD_FIELDS, TABLE
 from tablecensus.operators.sequences import with_positions
@@ -30,12 +30,16 @@ HEADER = "database_name variant, table_name variant, row_count variant, last_upd
 COLUMNS = "columns array<struct<column_name variant, data_type variant>>, malformed string"
 
 
-def split_documents(files: DataFrame) -> DataFrame:
+def split_documents(files: DataFrame, skipped: DataFrame | None = None) -> DataFrame:
     """One row per element of each different file, with its ``text``. No input makes this fail.
 
     An unreadable or empty file gives one row at ``record_position`` 0, with its whole body and a ``file_verdict``.
+    Files whose ``file_id`` is among the ``skipped`` give none. Bodies are shuffled once, by that id.
     """
-    parsed = files.distinct().withColumn("elements", array_elements(F.col("body")))
+    files = files.dropDuplicates(["file_id"])
+    if skipped is not None:
+        files = files.join(skipped, "file_id", "left_anti")
+    parsed = files.withColumn("elements", array_elements(F.col("body")))
     verdict = F.when(F.isnull("elements"), UNREADABLE).when(F.size("elements") == 0, EMPTY)
     # The body is dropped before the split where there are elements, lest it be copied to each of them.
     whole = parsed.select(
@@ -53,7 +57,8 @@ def split_documents(files: DataFrame) -> DataFrame:
 
 
 def _unusual_members(schema: str, **options: str) -> Column:
-    return F.from_json(F.when(F.col("is_object") & F.isnull("usual"), F.col("text")), schema, STRICT | options)
+    unusual = F.when(F.col("is_object") & F.isnull("usual"), parseable(F.col("text")))
+    return F.from_json(unusual, schema, STRICT | options)
 
 
 def _with_header(elements: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Loading staged documents as they arrive."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tablecensus.operators.staging import file_ledger, judge_records, rejects, split_documents, valid_records
@@ -15,6 +16,14 @@ LEDGER = RunningTable(
 )
 
 
+def loaded_files(batch: DataFrame, store: Store) -> DataFrame | None:
+    """The ledger's ids within the range of the batch's. Ids rise with arrival, so few of its files are opened."""
+    if not store.commits:
+        return None
+    lowest, highest = batch.agg(F.min("file_id"), F.max("file_id")).first()
+    return LEDGER.parts(store).select("file_id").where(F.col("file_id").between(lowest, highest))
+
+
 def ingest_documents(files: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:
     """Starts a query that adds every new file to the store's records, quarantine and ledger in one commit.
 
@@ -22,8 +31,7 @@ def ingest_documents(files: DataFrame, store: Store, interval: str | None = None
     """
 
     def outputs(batch: DataFrame) -> dict[str, DataFrame]:
-        unseen = batch.distinct().join(LEDGER.read(store), "file_id", "left_anti")
-        elements = materialize(judge_records(split_documents(unseen)))
+        elements = materialize(judge_records(split_documents(batch, skipped=loaded_files(batch, store))))
         return {"records": valid_records(elements), "quarantine": rejects(elements), "ledger": file_ledger(elements)}
 
     return commit_batches(files, store, outputs, interval, running=[LEDGER])

@@ -101,10 +101,14 @@ def test_verdicts_equal_those_of_a_strict_parser(judge, make_bodies):
     assert {body: verdicts for body, verdicts in found.items() if verdicts != verdicts_on(body)} == {}
 
 
+def test_a_very_long_number_is_an_element_like_any_other(judge):
+    body = f"[{'9' * 1200}]"
+    assert judge([body]) == {body: ["not_object"]}
+
+
 def test_where_json_leaves_parsers_a_choice_the_input_is_refused(judge):
     """Python's parser takes all of these."""
     refused = {
-        f"[{'9' * 1200}]": ["unreadable"],
         "[" * 1200 + "]" * 1200: ["unreadable"],
         f"[{record_text(('columns', '7'), *MEMBERS.items())}]": ["bad_columns"],
     }
