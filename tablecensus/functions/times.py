@@ -8,6 +8,7 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, TimestampType
 
 from tablecensus.functions.text import matches
 
@@ -32,6 +33,11 @@ def in_utc(instant: Column) -> Column:
     return time_literal(EPOCH) + F.lit(MICROSECOND) * F.unix_micros(instant)
 
 
+def zoneless(value: Column, data_type: DataType) -> Column:
+    """The value in UTC if it is a time with a zone, so that its text doesn't depend on the session."""
+    return in_utc(value) if isinstance(data_type, TimestampType) else value
+
+
 def iso_text(moment: Column) -> Column:
     """A date as YYYY-MM-DD; a time as YYYY-MM-DDTHH:MM:SS, with six fraction digits unless all are zero."""
     text = F.translate(moment.cast("string"), " ", "T")
@@ -39,9 +45,9 @@ def iso_text(moment: Column) -> Column:
     return F.when(text.contains("."), F.concat_ws(".", whole, F.rpad(fraction, 6, "0"))).otherwise(text)
 
 
-def last_updated_text(latest: Column, run_time: datetime) -> Column:
-    """The ``last_updated`` of a record: the table's latest time, or the run time if there is none."""
-    return F.coalesce(iso_text(latest), F.lit(run_time.isoformat()))
+def last_updated_text(latest: Column, run_time: datetime, *offset: Column) -> Column:
+    """The ``last_updated`` of a record: the table's latest time with any ``offset``, or else the run time."""
+    return F.coalesce(F.concat(iso_text(latest), *offset), F.lit(run_time.isoformat()))
 
 
 def may_be_time(text: Column) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
-from tablecensus.functions.times import iso_text
+from tablecensus.functions.times import iso_text, zoneless
 from tablecensus.functions.types import holds_time, is_nested, sql_type_name
 from tablecensus.sources.tables import by_position
 
@@ -19,7 +19,7 @@ def _comparable(value: Column, data_type: DataType) -> Column:
 
 
 def _as_text(value: Column, data_type: DataType) -> Column:
-    return iso_text(value) if holds_time(data_type) else value.cast("string")
+    return iso_text(zoneless(value, data_type)) if holds_time(data_type) else value.cast("string")
 
 
 def profile_columns(table: DataFrame) -> DataFrame:
