@@ -33,6 +33,11 @@ def qualified_name() -> Column:
     return F.concat_ws(".", "database_name", "table_name")
 
 
+def short_form(text: Column) -> Column:
+    """The text if it is short, and else its SHA-256, which no short one can equal. Only equal texts get equal forms."""
+    return F.when(F.octet_length(text) < 64, text).otherwise(F.sha2(text, 256))
+
+
 def fingerprint(value: Column | str) -> Column:
     """A 32-byte stand-in for an array or struct, for comparing wide values without shuffling them.
 

@@ -10,7 +10,7 @@ from tablecensus.functions.types import base_name, is_spark_name
 from tablecensus.model import RUN, TABLE
 from tablecensus.operators.declarations import to_spark_type, type_lookup
 from tablecensus.operators.graphs import follow_chains
-from tablecensus.operators.runs import RECORD_ORDER, TIME, distinct_records, newest_records, run_sequence
+from tablecensus.operators.runs import RECORD_ORDER, TIME, distinct_records, newest_records, run_sequence, run_table
 from tablecensus.operators.sequences import Timeline, along_time, with_neighbours
 from tablecensus.operators.skew import spread_join
 from tablecensus.sources.storage import materialize
@@ -121,8 +121,8 @@ def _comings_and_goings(history: DataFrame, *details: str) -> DataFrame:
 
     records = history.select(*TABLE, *(RECORD_ORDER if details else TIME), *details)
     paired = along_time(records, TABLE, TIME, sightings)
-    run_sizes = history.groupBy(RUN).count()
-    placed = spread_join(paired, run_sequence(history), RUN, spread_by=["table_name"], sizes=run_sizes)
+    runs = run_table(history)
+    placed = spread_join(paired, run_sequence(runs), RUN, spread_by=["table_name"], sizes=runs)
 
     def event(side: str, present: bool, at: str, last_seen_at: str) -> Column:
         skipped = F.isnotnull(f"{side}_run") & ~F.col(f"{side}_run").eqNullSafe(F.col(f"{side}.extracted_at"))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tablecensus.concurrency import side_by_side
 from tablecensus.functions.id_blocks import block_bits, block_of
 from tablecensus.functions.shares import share_of
-from tablecensus.functions.text import matches
+from tablecensus.functions.text import matches, short_form
 from tablecensus.model import COLUMN, TABLE
 from tablecensus.operators.landed import distinct_cells, per_table
 from tablecensus.operators.skew import spread_join, with_group_totals
@@ -37,7 +37,7 @@ def _common_values(bits: str, other_bits: str) -> Column:
 def _value_blocks(landed: DataFrame) -> DataFrame:
     """Each column's blocks with their ``bits``, and whether each value in them is in only one row."""
     text = F.col("cell_text")
-    block = F.coalesce(F.concat(F.lit("#"), block_of("number").cast("string")), F.concat(F.lit("="), text))
+    block = F.coalesce(F.concat(F.lit("#"), block_of("number").cast("string")), F.concat(F.lit("="), short_form(text)))
     return (
         distinct_cells(landed)
         .where(text.isNotNull())

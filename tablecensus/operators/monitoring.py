@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tablecensus.functions.times import SECONDS_PER_HOUR, parse_utc_time, seconds_between, whole_seconds_between
 from tablecensus.model import DATABASE, TABLE
-from tablecensus.operators.runs import RECORD_ORDER, distinct_records, newest_records, run_sequence
+from tablecensus.operators.runs import RECORD_ORDER, distinct_records, newest_records, run_sequence, run_table
 from tablecensus.operators.sequences import Timeline, along_time
 from tablecensus.operators.skew import spread_join, with_group_totals
 
@@ -87,8 +87,9 @@ def missed_runs(history: DataFrame, tolerance: float = 1.5, min_runs: int = 4) -
 
     The time from a database's last run to the newest run of any database is a gap that is still open.
     """
-    newest_run = history.select(F.max("extracted_at")).scalar()
-    gaps = run_sequence(history).select(
+    runs = run_table(history)
+    newest_run = runs.select(F.max("extracted_at")).scalar()
+    gaps = run_sequence(runs).select(
         "database_name",
         F.col("extracted_at").alias("gap_start"),
         F.col("next_run").alias("gap_end"),

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tablecensus.model import DATABASE, RUN, TABLE
 from tablecensus.operators.sequences import with_neighbours
 from tablecensus.operators.skew import spread_join, with_group_totals
+from tablecensus.sources.storage import materialize
 
 TIME = ["extracted_at"]
 RECORD_ORDER = ["extracted_at", "record_id"]
@@ -33,9 +34,14 @@ def newest_records(history: DataFrame, *fields: str, per: Sequence[str] = ()) ->
     return history.groupBy(*TABLE, *per).agg(newest.alias("newest")).select(*TABLE, *per, "newest.*")
 
 
+def run_table(history: DataFrame) -> DataFrame:
+    """Each run with its ``count`` of records. It is stored, so that all questions about runs cost one scan."""
+    return materialize(history.groupBy(RUN).count())
+
+
 def with_database_facts(tables: DataFrame, history: DataFrame, *facts: Column) -> DataFrame:
-    """Gives each table aggregates over its database's history, however many tables the database has."""
-    databases = history.groupBy(DATABASE).agg(F.count("*").alias("records"), *facts)
+    """Gives each table aggregates over its database's runs, however many tables the database has."""
+    databases = run_table(history).groupBy(DATABASE).agg(F.sum("count").alias("records"), *facts)
     return with_group_totals(tables, databases, DATABASE, "records", spread_by=["table_name"]).drop("records")
 
 
@@ -48,13 +54,14 @@ def latest_run_tables(history: DataFrame, *fields: str) -> DataFrame:
 
 def latest_run_records(history: DataFrame) -> DataFrame:
     """All distinct records of each database's latest run. A table recorded twice stays twice."""
-    latest = history.groupBy(DATABASE).agg(F.max("extracted_at").alias("extracted_at"))
+    runs = run_table(history)
+    latest = runs.groupBy(DATABASE).agg(F.max("extracted_at").alias("extracted_at"))
     spread_by = ["record_id", F.spark_partition_id()]
-    return spread_join(history, latest, RUN, spread_by, how="left_semi").distinct()
+    return spread_join(history, latest, RUN, spread_by, how="left_semi", sizes=runs).distinct()
 
 
-def run_sequence(history: DataFrame) -> DataFrame:
-    """Each run with the times of its database's ``previous_run`` and ``next_run``."""
-    return with_neighbours(history.select(RUN).distinct(), DATABASE, TIME, before=TIME, after=TIME).select(
+def run_sequence(runs: DataFrame) -> DataFrame:
+    """Each run of a ``run_table`` with the times of its database's ``previous_run`` and ``next_run``."""
+    return with_neighbours(runs.select(RUN), DATABASE, TIME, before=TIME, after=TIME).select(
         *RUN, F.col("previous.extracted_at").alias("previous_run"), F.col("next.extracted_at").alias("next_run")
     )
