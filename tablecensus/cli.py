@@ -52,6 +52,7 @@ def build_parser() -> argparse.ArgumentParser:
     detail("--table", action="append", nargs="+", metavar=("NAME", "TIMESTAMP_COLUMN"), help="add to the work list")
     detail("--discover", action="store_true", help="extract all tables, choosing their timestamp columns by name")
     detail("--native", action="store_true", help="stage the database's own type names, and fail on missing columns")
+    detail("--use-pandas", dest="native", action="store_true", help="another name for --native")
     detail("--sql-types", action="store_true", help="stage type names such as bigint in place of LongType()")
     detail("--output", help=f"the staged file (default: {DOCUMENT_NAME}), or the folder for a job's outputs")
     detail("--run-time", type=utc_time, help="the time that counts as now; default: the present time in UTC")
@@ -87,7 +88,7 @@ def _usage_problem(args: argparse.Namespace) -> str | None:
 
 def _source(spark: SparkSession, args: argparse.Namespace) -> TableSource:
     if args.folder:
-        return FolderSource.current(spark, args.folder)
+        return FolderSource(spark, args.folder)
     if args.namespace:
         return CatalogSource(spark, args.namespace)
     url = args.url or postgres_url(args.database, args.host, args.port)
@@ -144,8 +145,7 @@ def _job_options(args: argparse.Namespace) -> dict[str, object]:
 
 
 def _run_job(spark: SparkSession, args: argparse.Namespace) -> None:
-    data_dir = args.folder and FolderSource.current(spark, args.folder).folder
-    result = JOBS[args.job](spark, data_dir, **args.job_options)
+    result = JOBS[args.job](spark, args.folder, **args.job_options)
     if args.result:
         result.write.parquet(args.result)
     else:

@@ -1,32 +1,47 @@
 """Extraction over a whole fleet, where the work list is data and the rows have landed as text.
 
-The landed rows are reduced to one row per table before anything is joined, so the cost is two narrow scans
-however many entries the work list has.
+The landed rows are reduced to one row per table before anything is joined, in one pass that leaves out the
+tables and columns which the work list doesn't name.
 """
 
-from datetime import datetime
+from collections.abc import Collection
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablecensus.functions.times import last_updated_text, month_start
 from tablecensus.functions.types import is_temporal
-from tablecensus.model import COLUMN, TABLE
+from tablecensus.model import TABLE
 from tablecensus.operators.declarations import column_entries, declared_tables, entry_named, with_spark_types
-from tablecensus.operators.landed import latest_times, row_counts, with_facts_of_table
+from tablecensus.operators.landed import ids_and_times, with_facts_of_table
 from tablecensus.operators.work_lists import listed_type, time_columns, with_table_facts
 
 OK = "ok"
 
+# A work list of up to so many entries is broadcast, as two hashes per entry, to thin the landed rows out at the scan.
+SHORT_WORK_LIST = 500_000
+
+
+def _listed_cells(landed: DataFrame, work_list: DataFrame) -> tuple[DataFrame, Column]:
+    """The rows of listed tables, and a row's cells of listed columns. Under a long work list, all rows and cells."""
+    if work_list.count() > SHORT_WORK_LIST:
+        return landed, F.col("cells")
+    table_hash = F.xxhash64(*TABLE).alias("table_hash")
+    listed = work_list.groupBy(table_hash).agg(F.collect_set(F.xxhash64("timestamp_column")).alias("column_hashes"))
+    rows = landed.select("*", table_hash).join(F.broadcast(listed), "table_hash")
+    return rows, F.filter("cells", lambda cell: F.array_contains("column_hashes", F.xxhash64(cell.column_name)))
+
 
 def _measured_entries(work_list: DataFrame, tables: DataFrame, landed: DataFrame) -> DataFrame:
     """Entries with their table's ``declarations``, ``row_count`` and ``latest_time``; null if undeclared."""
-    per_column = F.collect_list(F.struct("column_name", "latest_time"))
-    facts = (
-        tables.join(row_counts(landed), TABLE, "left")
-        .join(latest_times(landed).groupBy(TABLE).agg(per_column.alias("times")), TABLE, "left")
-        .fillna(0, "row_count")
+    per_column = F.collect_list(F.when(F.isnotnull("latest_time"), F.struct("column_name", "latest_time")))
+    measured = (
+        ids_and_times(*_listed_cells(landed, work_list))
+        .groupBy(TABLE)
+        .agg(F.sum(F.bit_count("bits")).alias("row_count"), per_column.alias("times"))
     )
+    facts = tables.join(measured, TABLE, "left").fillna(0, "row_count")
     latest = entry_named("times", F.col("timestamp_column")).latest_time
     return with_table_facts(work_list, facts).withColumn("latest_time", latest)
 
@@ -72,10 +87,11 @@ def extract_fleet_native(
     return _records(entries, status, column_entries(), run_time)
 
 
-def measure_entries(work_list: DataFrame, declared: DataFrame, landed: DataFrame) -> DataFrame:
-    """Each entry's width, row count and latest time, whatever its timestamp column is declared as."""
+def measure_entries(work_list: DataFrame, declared: DataFrame, landed: DataFrame, *kept: str) -> DataFrame:
+    """Each entry's ``kept`` columns, width, row count and latest time, whatever its time column is declared as."""
     known = F.isnotnull("declarations")
     return _measured_entries(work_list, declared_tables(declared), landed).select(
+        *kept,
         "entry_id",
         *TABLE,
         F.when(known, "done").otherwise("missing_table").alias("status"),
@@ -86,22 +102,45 @@ def measure_entries(work_list: DataFrame, declared: DataFrame, landed: DataFrame
 
 
 def monthly_loads(landed: DataFrame, work_list: DataFrame) -> DataFrame:
-    """What each ``load_month`` adds to each table's profile.
+    """The ``ids_and_times`` of each ``load_month``, with times only from each table's listed column.
 
     All deliveries of a row carry the same export time, so no row can be counted in two months.
     """
     dated = landed.withColumn("load_month", month_start(F.col("exported_at")))
-    times = latest_times(dated, "load_month").join(time_columns(work_list), COLUMN).drop("column_name")
-    added = row_counts(dated, "load_month").withColumnRenamed("row_count", "rows_added")
-    return added.join(times, [*TABLE, "load_month"], "left")
-
-
-def merge_load(profiles: DataFrame, load: DataFrame) -> DataFrame:
-    """The table profiles after one more of the ``monthly_loads``."""
-    before = profiles.select(*TABLE, F.lit(0).alias("rows_added"), "row_count", "latest_time")
-    added = load.select(*TABLE, "rows_added", F.col("rows_added").alias("row_count"), "latest_time")
+    listed = time_columns(work_list).select("*", F.lit(0).cast("long").alias("part"), F.lit(True).alias("listed"))
+    # With the block in the key, a large table's blocks of ids don't meet in one task.
+    measured = ids_and_times(dated, F.col("cells"), "load_month").withColumn("part", F.coalesce("block", F.lit(0)))
+    joined = measured.join(listed, [*TABLE, "column_name", "part"], "left")
+    return joined.where(F.isnull("column_name") | F.col("listed")).drop("column_name", "part", "listed")
+
+
+def without_ids(loads: DataFrame, applied: DataFrame) -> DataFrame:
+    """The ``monthly_loads`` without the rows whose ids are in the ``applied`` blocks. A repeated time does no harm."""
+    known = applied.groupBy("block").agg(F.bit_or("bits").alias("known"))
+    unknown = F.col("bits").bitwiseAND(F.bitwise_not(F.coalesce("known", F.lit(0))))
+    ids = loads.where(F.isnotnull("block")).join(known, "block", "left").withColumn("bits", unknown).drop("known")
+    return ids.unionByName(loads.where(F.isnull("block")))
+
+
+def merge_load(profiles: DataFrame, months: Collection[date], load: DataFrame, month: date) -> DataFrame:
+    """The profiles of ``month`` and of all later ones of the stored ``months``, once that month's load is added."""
+    is_own_month = F.col("load_month") == month
+    base = max((earlier for earlier in months if earlier <= month), default=month)
+    before = profiles.where(F.col("load_month") >= base).withColumns(
+        {
+            "rows_added": F.when(F.col("load_month") >= month, F.col("rows_added")).otherwise(0),
+            "load_month": F.greatest("load_month", F.lit(month)),
+        }
+    )
+    rows = F.coalesce(F.sum(F.bit_count("bits")), F.lit(0))
+    added = (
+        load.groupBy(TABLE)
+        .agg(rows.alias("row_count"), F.max("latest_time").alias("latest_time"))
+        .withColumn("load_month", F.explode(F.lit([month, *(later for later in months if later > month)])))
+        .withColumn("rows_added", F.when(is_own_month, F.col("row_count")).otherwise(0))
+    )
     sums = [F.sum(name).alias(name) for name in ("rows_added", "row_count")]
-    return added.unionByName(before).groupBy(TABLE).agg(*sums, F.max("latest_time").alias("latest_time"))
+    return added.unionByName(before).groupBy("load_month", *TABLE).agg(*sums, F.max("latest_time").alias("latest_time"))
 
 
 def backlog(work_list: DataFrame, history: DataFrame, landed: DataFrame) -> DataFrame:

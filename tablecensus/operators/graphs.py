@@ -1,14 +1,14 @@
 """Iterative graph operators.
 
 Each runs until it is done rather than for a fixed number of steps, and covers long chains in logarithmically
-many. Every step is stored in the shared folder, so a lost executor costs one step and plans stay short.
+many. The latest step is stored in the shared folder, so a lost executor costs one step and plans stay short.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablecensus.operators.skew import spread_join
-from tablecensus.sources.storage import materialize
+from tablecensus.sources.storage import Passes
 
 # A step of the path search may try this many extensions per known path before it falls back on single links.
 EXTENSIONS_PER_PATH = 8
@@ -20,8 +20,9 @@ def follow_chains(steps: DataFrame) -> DataFrame:
     On return ``distance`` is the sum along the way and ``end`` is the last node's. Other columns are kept.
     Each pass replaces a successor by the successor's successor, so it halves what is left.
     """
+    passes = Passes()
     while True:
-        steps = materialize(steps)
+        steps = passes.advance(steps)
         unfinished = steps.where(F.isnotnull("successor"))
         count = unfinished.count()
         if not count:
@@ -49,8 +50,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     ends = F.greatest("left", "right").alias("high"), F.least("left", "right").alias("low")
     edges = links.where(F.col("left") != F.col("right")).select(*ends, F.lit(True).alias("moved"))
+    passes = Passes()
     while True:
-        edges = materialize(edges.groupBy("high", "low").agg(F.bool_or("moved").alias("moved")))
+        edges = passes.advance(edges.groupBy("high", "low").agg(F.bool_or("moved").alias("moved")))
         count, moved = edges.agg(F.count("*"), F.bool_or("moved")).first()
         if not moved:
             return edges.select(F.col("high").alias("node"), F.col("low").alias("component"))
@@ -93,9 +95,9 @@ def shortest_paths(links: DataFrame, graph: str) -> DataFrame:
     """
     via = [graph, "via"]
     paths = links.select(graph, "source", "target", F.lit(1).alias("hops"), F.col("target").alias("first_step"))
-    reach = 1
+    passes, reach = Passes(), 1
     while True:
-        paths = materialize(paths)
+        paths = passes.advance(paths)
         frontier = paths.where(F.col("hops") == reach).withColumnRenamed("target", "via")
         count = frontier.count()
         if not count:

@@ -11,7 +11,7 @@ from tablecensus.model import DATABASE, TABLE
 from tablecensus.operators.links import table_links
 from tablecensus.operators.skew import spread_join, with_group_totals
 from tablecensus.settings import rows_per_task
-from tablecensus.sources.storage import materialize
+from tablecensus.sources.storage import Passes, materialize
 
 # The share of a table's score that follows its links. The rest goes to all tables of the database equally.
 DAMPING = 0.85
@@ -88,10 +88,11 @@ def _flows(graph: DataFrame, tables: DataFrame, iterations: int) -> DataFrame:
     own_flow = F.first(F.when(F.col("weight") == 0, F.col("flow")), ignorenulls=True)
     next_flow = F.array_append(own_flow, F.sum(F.element_at("flow", -1) * F.col("weight"))).alias("flow")
     flows = tables.select(*TABLE, F.array(F.lit(1.0)).alias("flow"))
+    passes = Passes()
     for step in range(1, iterations + 1):
         flows = flows.join(moves, TABLE).groupBy("database_name", F.col("target").alias("table_name")).agg(next_flow)
         if step % ITERATIONS_PER_PLAN == 0 or step == iterations:
-            flows = materialize(flows)
+            flows = passes.advance(flows)
     return flows
 
 

@@ -17,13 +17,15 @@ from tablecensus.operators.skew import Transform, per_key, spread_join
 from tablecensus.sources.storage import materialize
 
 
-def per_table(landed: DataFrame, compute: Transform, compute_hot: Transform | None = None) -> DataFrame:
+def per_table(
+    landed: DataFrame, compute: Transform, compute_hot: Transform | None = None, thin_out: Transform | None = None
+) -> DataFrame:
     """A summary of each table, for which the rows of all but the largest tables are shuffled only once.
 
     The largest are summarized first, with all tasks to themselves. Within one plan, Spark shares the tasks out by
     compressed size, and a single table's rows compress so well that it would get far too few.
     """
-    return per_key(landed, TABLE, compute, lambda hot: materialize((compute_hot or compute)(hot)))
+    return per_key(landed, TABLE, compute, lambda hot: materialize((compute_hot or compute)(hot)), thin_out)
 
 
 def with_facts_of_table(landed: DataFrame, facts: DataFrame, how: str = "inner") -> DataFrame:
@@ -65,11 +67,17 @@ def time_cells() -> Column:
     return F.filter("cells", lambda cell: may_be_time(cell.cell_text))
 
 
-def latest_times(landed: DataFrame, *per: str) -> DataFrame:
-    """The ``latest_time`` of every column that holds times, or that for each value of the columns ``per``.
+def ids_and_times(landed: DataFrame, cells: Column, *per: str) -> DataFrame:
+    """All that row counts and latest times need, from one pass that shuffles no cells.
 
-    Taking it for all such columns costs a little parsing. In return no row has to be joined with a work
-    list, which would shuffle every cell by table.
+    For each table, or each value of the columns ``per`` in it, there is a row per ``block`` of row ids with its
+    ``bits``, and a row per ``column_name`` among the ``cells`` that holds times, with its ``latest_time``.
     """
-    cells = delivered_cells(landed, *per).where(may_be_time(F.col("cell_text")))
-    return cells.groupBy(*COLUMN, *per).agg(F.max(parse_time(F.col("cell_text"))).alias("latest_time"))
+    whole_row = F.struct(*(F.lit(None).cast("string").alias(name) for name in ("column_name", "cell_text")))
+    times = F.filter(cells, lambda cell: may_be_time(cell.cell_text))
+    found = delivered_cells(landed, *per, "row_id", cells=F.array_append(times, whole_row))
+    return (
+        found.withColumn("row_id", F.when(F.isnull("column_name"), F.col("row_id")))
+        .groupBy(*COLUMN, *per, block_of("row_id"))
+        .agg(block_bits("row_id"), F.max(parse_time(F.col("cell_text"))).alias("latest_time"))
+    )

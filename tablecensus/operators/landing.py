@@ -3,6 +3,7 @@
 As text cells, tables of any layout fit into one table, so that one job can profile thousands of them at once.
 """
 
+import re
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +18,9 @@ from tablecensus.sources.tables import by_position
 # A number format with room for the digits of the smallest double.
 PLAIN_DIGITS = "0.0" + "#" * 330
 
+# Spark reads a text column of limited length as a string, and notes its real type under this key.
+DECLARED_TEXT_TYPE = "__CHAR_VARCHAR_TYPE_STRING"
+
 
 def cell_text(value: Column, data_type: T.DataType) -> Column:
     """A value as the text of a landed cell: times in UTC, numbers without exponent, nested values as JSON."""
@@ -51,6 +55,11 @@ def as_landed(table: DataFrame, database_name: str, table_name: str, exported_at
     )
 
 
+def _declared_length(field: T.StructField) -> int | None:
+    limited = re.fullmatch(r"(?:var)?char\((\d+)\)", field.metadata.get(DECLARED_TEXT_TYPE, ""))
+    return int(limited[1]) if limited else getattr(field.dataType, "length", None)
+
+
 def declarations_of(schema: T.StructType, database_name: str, table_name: str) -> list[dict]:
     """The table's rows of ``catalog_columns``, as far as its schema tells them."""
     return [
@@ -60,8 +69,9 @@ def declarations_of(schema: T.StructType, database_name: str, table_name: str) -
             "table_name": table_name,
             "column_name": field.name,
             "ordinal_position": position,
-            "data_type": native_type_name(field.dataType),
+            "data_type": "character varying" if _declared_length(field) else native_type_name(field.dataType),
             "is_nullable": "YES" if field.nullable else "NO",
+            "character_maximum_length": _declared_length(field),
             "numeric_precision": getattr(field.dataType, "precision", None),
             "numeric_scale": getattr(field.dataType, "scale", None),
         }

@@ -183,10 +183,15 @@ def numeric_quantiles(landed: DataFrame, declared: DataFrame) -> DataFrame:
     """Exact count and extremes, and approximate quantiles, of every column declared as a number."""
     numeric = declared_columns(declared.where(F.col("data_type").isin(*INTEGER_TYPES, *FRACTIONAL_TYPES)))
 
+    def is_number(cell: Column) -> Column:
+        return matches(cell.cell_text, NUMBER)
+
+    def numbers_only(rows: DataFrame) -> DataFrame:
+        return rows.where(F.exists("cells", is_number)).withColumn("cells", F.filter("cells", is_number))
+
     def summaries(rows: DataFrame) -> DataFrame:
         return (
             distinct_cells(rows)
-            .where(matches(F.col("cell_text"), NUMBER))
             .select(*COLUMN, F.col("cell_text").try_cast("double").alias("value"))
             .groupBy(COLUMN)
             .agg(
@@ -198,7 +203,8 @@ def numeric_quantiles(landed: DataFrame, declared: DataFrame) -> DataFrame:
         )
 
     quantiles = {name: F.col("quantiles")[index] for index, name in enumerate(QUANTILES)}
-    return per_table(landed, summaries).join(numeric, COLUMN).withColumns(quantiles).drop("quantiles")
+    measured = per_table(landed, summaries, thin_out=numbers_only)
+    return measured.join(numeric, COLUMN).withColumns(quantiles).drop("quantiles")
 
 
 def preview_sample(landed: DataFrame, size: int = 10, seed: int = DEFAULT_SEED) -> DataFrame:

@@ -23,17 +23,22 @@ def hot_keys(sizes: DataFrame) -> DataFrame:
 
 
 def per_key(
-    rows: DataFrame, keys: Sequence[str], compute: Transform, compute_hot: Transform | None = None
+    rows: DataFrame,
+    keys: Sequence[str],
+    compute: Transform,
+    compute_hot: Transform | None = None,
+    thin_out: Transform | None = None,
 ) -> DataFrame:
     """``compute(rows)`` with a single shuffle, for a computation that treats each key on its own.
 
     The rows of an ordinary key are brought together first, so Spark needs no further shuffle for any grouping
     or window within the key. That would overload a task with a hot key. Hot keys are therefore found by a scan
     of the key columns and passed on as they lie, so that each step spreads them by its own, finer key. They go
-    to ``compute_hot`` if that is given.
+    to ``compute_hot`` if that is given. ``thin_out`` is applied after that scan and before any shuffle.
     """
     key = F.xxhash64(*keys)
     hot = [row.key for row in hot_keys(rows.groupBy(key.alias("key")).count()).collect()]
+    rows = thin_out(rows) if thin_out else rows
     if not hot:
         return compute(rows.repartition(*keys))
     is_hot = key.isin(hot)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tablecensus.operators import importance, links, naming, search, similarity, stewardship
 from tablecensus.operators.declarations import in_schema
 from tablecensus.sources.inputs import read_input, read_inputs
-from tablecensus.sources.storage import Store, publication, save
+from tablecensus.sources.publishing import publish_tables
 
 EXAMPLE_SEARCHES = ("invoice amount", "contact email phone", "payment status updated", "unit price")
 
@@ -19,8 +19,8 @@ def _declared(spark: SparkSession, data_dir: str) -> DataFrame:
 def search_index(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stores the index that lets people find tables by the words in table and column names."""
     index = search.with_table_frequency(search.postings(_declared(spark, data_dir)))
-    with publication(spark, output_dir, "search_index") as folder:
-        return save(index.sortWithinPartitions("term"), f"{folder}/index")
+    [stored] = publish_tables(output_dir, "search_index", index=index.sortWithinPartitions("term"))
+    return stored
 
 
 def table_search(
@@ -30,7 +30,7 @@ def table_search(
 
     Given the ``index_dir`` that ``search_index`` wrote to, it reads only the parts of the index with those words.
     """
-    terms = Store(spark, index_dir).read_latest("index") if index_dir else search.postings(_declared(spark, data_dir))
+    terms = spark.read.parquet(f"{index_dir}/index") if index_dir else search.postings(_declared(spark, data_dir))
     return search.best_matches(terms, read_input(spark, data_dir, "metadata_history"), searches)
 
 

@@ -1,10 +1,11 @@
 """A snapshot of one database as the input tables of the fleet jobs."""
 
+import hashlib
 from collections.abc import Sequence
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
@@ -12,13 +13,16 @@ from tablecensus.concurrency import side_by_side
 from tablecensus.functions.types import NATIVE_TYPES, spark_type_name
 from tablecensus.model import WorkItem
 from tablecensus.operators.extraction import open_table, union_in_parts
-from tablecensus.operators.key_ranges import balanced_cuts
 from tablecensus.operators.landing import as_landed, declarations_of
-from tablecensus.sources.inputs import SCHEMAS
+from tablecensus.sources.inputs import SCHEMAS, input_path, read_input
 from tablecensus.sources.jdbc import PARALLEL_CONNECTIONS, JdbcSource
-from tablecensus.sources.storage import empty_frame, publication, save_all
+from tablecensus.sources.publishing import publication
+from tablecensus.sources.storage import Location, empty_frame, save_all
 from tablecensus.sources.tables import TableSource
 
+# Holds an empty file for each snapshot, named by its greatest row id, so that no id is given out twice.
+USED_IDS = "_row_ids"
+
 
 def _all_rows(source: TableSource, name: str) -> DataFrame:
     """Files are read in parallel anyway. A database table is, in even ranges of its first integer column."""
@@ -26,13 +30,29 @@ def _all_rows(source: TableSource, name: str) -> DataFrame:
     key = next((field.name for field in table.schema if isinstance(field.dataType, IntegralType)), None)
     if key is None or not isinstance(source, JdbcSource):
         return table
-    return source.scan(name, key, balanced_cuts(table, key, PARALLEL_CONNECTIONS))
+    return source.scan(name, key, source.balanced_cuts(name, key, PARALLEL_CONNECTIONS))
+
+
+def _greatest(spark: SparkSession, folder: str, table: str, column: str) -> int:
+    if not Location(spark, input_path(folder, table)).exists():
+        return 0
+    return read_input(spark, folder, table).agg(F.max(column)).first()[0] or 0
+
+
+def _first_row_id(spark: SparkSession, folder: str, owner: str) -> int:
+    """An id above all that the folder has held. In a new one, each database starts far from any other."""
+    used = map(int, Location(spark, f"{folder}/{USED_IDS}").names())
+    return max(int(owner[:15], 16), _greatest(spark, folder, "landed_rows", "row_id"), *used) + 1
 
 
 def take_snapshot(
     source: TableSource, database_name: str, work_list: Sequence[WorkItem], run_time: datetime, output_dir: str | None
 ) -> str:
-    """Publishes the listed tables' rows and declarations, the work list and a type map. Returns their folder."""
+    """Publishes the listed tables' rows and declarations, the work list and a type map. Returns their folder.
+
+    Any number of databases can land in one folder. A snapshot replaces only the last one of its own database, and
+    its rows and entries are numbered on from those already there.
+    """
     spark, names = source.spark, list(dict.fromkeys(item.table_name for item in work_list))
     tables = side_by_side(spark, [partial(_all_rows, source, name) for name in names])
     landed, declarations = [empty_frame(spark, SCHEMAS["landed_rows"]).drop("row_id")], []
@@ -40,14 +60,21 @@ def take_snapshot(
         landed.append(as_landed(table, database_name, name, run_time))
         declarations += declarations_of(table.schema, database_name, name)
 
-    descriptions = {
-        "catalog_columns": declarations,
-        "work_list": [(no, database_name, *item) for no, item in enumerate(work_list, start=1)],
-        "type_map": [(name, spark_type_name(data_type), family) for name, data_type, family in NATIVE_TYPES],
-    }
-    inputs = {name: spark.createDataFrame(rows, SCHEMAS[name]).hint("rebalance") for name, rows in descriptions.items()}
-    # Nothing is shuffled after the ids are given, so a retried task can't hand one out twice.
-    inputs["landed_rows"] = union_in_parts(landed).select(F.monotonically_increasing_id().alias("row_id"), "*")
-    with publication(spark, output_dir, "snapshot") as folder:
-        save_all(folder, **{f"{name}.parquet": frame for name, frame in inputs.items()})
-    return folder
+    owner = hashlib.sha224(database_name.encode()).hexdigest()
+    with publication(spark, output_dir, "snapshot", owner) as output:
+        first_entry = _greatest(spark, output.folder, "work_list", "entry_id") + 1
+        lists = {
+            "catalog_columns": declarations,
+            "work_list": [(no, database_name, *item) for no, item in enumerate(work_list, start=first_entry)],
+        }
+        inputs = {name: spark.createDataFrame(rows, SCHEMAS[name]).hint("rebalance") for name, rows in lists.items()}
+        # Nothing is shuffled after the ids are given, so a retried task can't hand one out twice.
+        row_id = F.monotonically_increasing_id() + _first_row_id(spark, output.folder, owner)
+        inputs["landed_rows"] = union_in_parts(landed).select(row_id.alias("row_id"), "*")
+        save_all(output.draft, **{f"{name}.parquet": frame for name, frame in inputs.items()})
+        if last_id := _greatest(spark, output.draft, "landed_rows", "row_id"):
+            Location(spark, f"{output.folder}/{USED_IDS}/{last_id}").touch()
+        types = [(name, spark_type_name(data_type), family) for name, data_type, family in NATIVE_TYPES]
+        type_map = spark.createDataFrame(types, SCHEMAS["type_map"]).hint("rebalance")
+        type_map.write.parquet(input_path(output.folder, "type_map"), mode="ignore")
+    return output.folder

@@ -7,23 +7,24 @@ from pyspark.sql import functions as F
 
 from tablecensus.concurrency import side_by_side
 from tablecensus.model import DEFAULT_RUN_TIME, TABLE
-from tablecensus.operators import fleet, work_lists
+from tablecensus.operators import completeness, fleet, work_lists
 from tablecensus.operators.declarations import in_schema
 from tablecensus.operators.exports import columns_json
-from tablecensus.plans.fleet.progress import apply_loads, continue_extraction
+from tablecensus.plans.fleet.progress import apply_new_files, continue_extraction
 from tablecensus.sources.documents import write_database_documents
-from tablecensus.sources.inputs import read_inputs
-from tablecensus.sources.storage import Store, materialize, open_store, publication
+from tablecensus.sources.inputs import input_path, read_inputs
+from tablecensus.sources.publishing import publication
+from tablecensus.sources.storage import Store, materialize, open_store
 
 
 def _stage(outcomes: DataFrame, output_dir: str | None, label: str) -> DataFrame:
     """Publishes the records as a document per database and the failed entries beside them."""
     spark, outcomes, succeeded = outcomes.sparkSession, materialize(outcomes), F.col("status") == fleet.OK
     failures = outcomes.where(~succeeded).select("entry_id", *TABLE, "status")
-    with publication(spark, output_dir, label) as folder:
+    with publication(spark, output_dir, label) as output:
         writes = [
-            lambda: write_database_documents(outcomes.where(succeeded), f"{folder}/documents", "entry_id"),
-            lambda: failures.write.json(f"{folder}/failed_entries"),
+            lambda: write_database_documents(outcomes.where(succeeded), f"{output.draft}/documents", "entry_id"),
+            lambda: failures.write.json(f"{output.draft}/failed_entries"),
         ]
         side_by_side(spark, writes)
     return outcomes.select("*", columns_json()).drop("columns")
@@ -49,26 +50,34 @@ def fleet_extract_native(
 
 
 def fleet_extract_resume(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3, stop_after: int = 1
 ) -> DataFrame:
-    """Extracts the work list in two starts: one that stops after its first commit, and one that finishes.
+    """Extracts the work list in committed batches, so that a stopped run goes on without redoing any.
 
-    The second start knows nothing but the store. If that holds earlier progress, both go on from there.
+    A first start ends after ``stop_after`` commits, and a second one, which knows nothing but the store, finishes.
+    With 0 there is a single start. If the store holds earlier progress, the run goes on from there.
     """
     work_list, catalog, landed = read_inputs(spark, data_dir, "work_list", "catalog_columns", "landed_rows")
     inputs = work_list, in_schema(catalog), landed
     store = open_store(spark, output_dir, "fleet_extract_resume")
-    continue_extraction(store, *inputs, batches, stop_after=1)
-    return continue_extraction(Store(spark, store.root), *inputs, max(batches - 1, 1))
+    if stop_after:
+        continue_extraction(store, *inputs, batches, stop_after)
+    return continue_extraction(Store(spark, store.root), *inputs, max(batches - stop_after, 1))
 
 
 def incremental_profile(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keeps row counts and latest times current by merging each month's rows into the stored profiles.
 
-    A month is applied once, so run this when its rows are complete. ``stream_table_profiles`` takes rows as they come.
+    Only files that no earlier run has applied are read. Late rows correct their month and all later ones.
     """
-    work_list, landed = read_inputs(spark, data_dir, "work_list", "landed_rows")
-    return apply_loads(open_store(spark, output_dir, "incremental_profile"), landed, work_list)
+    work_list, _ = read_inputs(spark, data_dir, "work_list", "landed_rows")
+    store = open_store(spark, output_dir, "incremental_profile")
+    return apply_new_files(store, input_path(data_dir, "landed_rows"), work_list)
+
+
+def export_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compares the rows that each table had exported by each run with the row count that the run recorded."""
+    return completeness.export_completeness(*read_inputs(spark, data_dir, "exporter_history", "landed_rows"))
 
 
 def extraction_backlog(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,16 +1,20 @@
 """Long runs that keep their progress in a store, so that they can be stopped and taken up again."""
 
+import re
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablecensus.functions.times import month_start
 from tablecensus.model import TABLE
-from tablecensus.operators.fleet import measure_entries, merge_load, monthly_loads
+from tablecensus.operators.extraction import union_all
+from tablecensus.operators.fleet import measure_entries, merge_load, monthly_loads, without_ids
 from tablecensus.operators.sequences import with_positions
-from tablecensus.sources.storage import Store, materialize
+from tablecensus.sources.inputs import SCHEMAS
+from tablecensus.sources.storage import Store, empty_frame, materialize, save_all
 
+APPLIED_IDS = "block bigint, bits bigint"
+APPLIED_FILES = "path string, modificationTime timestamp, length bigint"
 RESULTS = (
     "entry_id bigint, database_name string, table_name string, status string, column_count int, "
     "row_count bigint, latest_time timestamp_ntz, attempt int"
@@ -31,40 +35,63 @@ def continue_extraction(
 ) -> DataFrame:
     """Extracts the entries that the store lacks in up to ``batches`` commits, and returns all it then holds.
 
-    The committed results are themselves the progress, so the two can't disagree. A batch is a range of table
-    names, which the scans take as a filter: rows of finished tables are skipped, not measured again.
-    ``stop_after`` ends this start after so many commits.
+    The committed results are themselves the progress, so the two can't disagree. A start passes over the landed
+    rows once, for the tables of all its batches, and skips those of finished ones. ``stop_after`` ends this start
+    after so many commits.
     """
     done = store.read_all("results", RESULTS).select("entry_id")
     pending, count = with_positions(work_list.join(done, "entry_id", "left_anti"), [*TABLE, "entry_id"])
-    pending = pending.withColumn("batch", F.floor(F.col("position") * batches / max(count, 1)))
-    table = F.struct(TABLE)
-    ranges = sorted(pending.groupBy("batch").agg(F.min(table), F.max(table)).collect())
-
-    attempt = len({commit.label for commit in store.commits}) + 1
-    for batch, first, last in ranges[:stop_after]:
-        bounds = (F.struct(*(F.lit(bound[key]).alias(key) for key in TABLE)) for bound in (first, last))
-        # The first condition is implied by the second, but it is the one that file statistics can answer.
-        in_range = F.col("database_name").between(first.database_name, last.database_name) & table.between(*bounds)
-        entries = pending.where(F.col("batch") == batch)
-        results = measure_entries(entries, declared.where(in_range), landed.where(in_range))
-        with store.commit(f"attempt{attempt}") as folder:
-            results.withColumn("attempt", F.lit(attempt)).write.parquet(f"{folder}/results")
+    batches = min(batches, count)
+    if own_batches := range(batches)[:stop_after]:
+        batched = pending.withColumn("batch", F.floor(F.col("position") * batches / count))
+        entries = batched.where(F.col("batch") < len(own_batches))
+        attempt = len({commit.label for commit in store.commits}) + 1
+        results = materialize(measure_entries(entries, declared, landed, "batch").withColumn("attempt", F.lit(attempt)))
+        for batch in own_batches:
+            with store.commit(f"attempt{attempt}") as folder:
+                results.where(F.col("batch") == batch).drop("batch").write.parquet(f"{folder}/results")
     return store.read_all("results", RESULTS)
 
 
-def apply_loads(store: Store, landed: DataFrame, work_list: DataFrame) -> DataFrame:
-    """Merges each month of export that the store lacks into its profiles, and returns them after every month.
+def stored_profiles(store: Store) -> DataFrame:
+    """The profiles after every month. A commit holds those from the month of its label on, and the newest counts."""
+    parts, covered_from = [empty_frame(store.spark, PROFILES)], date.max
+    for commit in reversed(store.commits):
+        if (month := date.fromisoformat(commit.label)) < covered_from:
+            profiles = store.spark.read.schema(PROFILES).parquet(f"{commit.path}/profiles")
+            parts.append(profiles.where(F.col("load_month") < covered_from))
+            covered_from = month
+    return union_all(parts)
+
+
+def apply_loads(store: Store, landed: DataFrame, work_list: DataFrame) -> None:
+    """Merges the rows that the store hasn't seen into its profiles, with one commit for each month of export.
 
-    The new months are reduced to a row per table together, so the rows aren't read again for each of them.
-    Every month is then committed on its own, from the last commit and that month's part alone.
+    The rows are read once for all months. The ids of those applied are committed with the profiles, so a row counts
+    once however often and however late it comes.
     """
-    applied = [date.fromisoformat(commit.label) for commit in store.commits]
-    loads = materialize(monthly_loads(landed.where(~month_start(F.col("exported_at")).isin(applied)), work_list))
-    for (month,) in sorted(loads.select("load_month").distinct().collect()):
-        if applied and month < applied[-1]:
-            raise ValueError(f"The load of {month} comes after that of {applied[-1]}; apply loads in order")
-        profiles = merge_load(store.read_latest("profiles", PROFILES), loads.where(F.col("load_month") == month))
+    loads = materialize(monthly_loads(landed, work_list))
+    if store.commits:
+        lowest, highest = loads.agg(F.min("block"), F.max("block")).first()
+        applied = store.read_all("ids", APPLIED_IDS).where(F.col("block").between(lowest, highest))
+        loads = materialize(without_ids(loads, applied))
+    has_new_rows = F.col("bits") != 0
+    for (month,) in sorted(loads.where(has_new_rows).select("load_month").distinct().collect()):
+        load = loads.where(F.col("load_month") == month)
+        months = {date.fromisoformat(commit.label) for commit in store.commits}
+        profiles = merge_load(stored_profiles(store), months, load, month)
         with store.commit(month.isoformat()) as folder:
-            profiles.select(F.lit(month).alias("load_month"), "*").write.parquet(f"{folder}/profiles")
-    return store.read_all("profiles", PROFILES)
+            save_all(folder, profiles=profiles, ids=load.where(has_new_rows).select("block", "bits"))
+
+
+def apply_new_files(store: Store, landed_path: str, work_list: DataFrame) -> DataFrame:
+    """Applies the files of landed rows that are new or changed since the last call, and returns the profiles."""
+    spark, ledger = store.spark, Store(store.spark, f"{store.root}/_applied")
+    listed = spark.read.format("binaryFile").load(landed_path, recursiveFileLookup=True).drop("content")
+    new_files = listed.join(ledger.read_all("files", APPLIED_FILES), listed.columns, "left_anti")
+    # Spark would take the special characters in a path for a pattern.
+    if paths := [re.sub(r"[][{}*?\\]", r"\\\g<0>", file.path) for file in new_files.collect()]:
+        apply_loads(store, spark.read.schema(SCHEMAS["landed_rows"]).parquet(*paths), work_list)
+        with ledger.commit("files") as folder:
+            new_files.write.parquet(f"{folder}/files")
+    return stored_profiles(store)

@@ -9,7 +9,8 @@ from tablecensus.operators import evolution, growth, inventory, monitoring
 from tablecensus.operators.declarations import in_schema
 from tablecensus.operators.exports import entity_fields
 from tablecensus.sources.inputs import read_input, read_inputs
-from tablecensus.sources.storage import materialize, publication, save
+from tablecensus.sources.publishing import publication, publish_tables
+from tablecensus.sources.storage import materialize
 
 HISTORY = "metadata_history"
 
@@ -35,8 +36,8 @@ def entity_change_feed(
 ) -> DataFrame:
     """Writes for a catalog tool only the entities created, changed or deleted since the last publication."""
     changes = materialize(inventory.changes_since(read_input(spark, data_dir, HISTORY), published_at))
-    with publication(spark, output_dir, "entity_change_feed") as folder:
-        changes.select("operation", *entity_fields()).write.json(f"{folder}/entities")
+    with publication(spark, output_dir, "entity_change_feed") as output:
+        changes.select("operation", *entity_fields()).write.json(f"{output.draft}/entities")
     return changes
 
 
@@ -49,15 +50,14 @@ def history_compaction(
 ) -> DataFrame:
     """Thins old records out to one per week as a new table, keeping schema changes and all recent records."""
     kept = evolution.compact(read_input(spark, data_dir, HISTORY), keep_all_from=run_time - keep_all_for)
-    with publication(spark, output_dir, "history_compaction") as folder:
-        stored = save(kept, f"{folder}/{HISTORY}.parquet")
+    [stored] = publish_tables(output_dir, "history_compaction", **{f"{HISTORY}.parquet": kept})
     return stored.select("record_id", *TABLE, "extracted_at", "row_count", "reason")
 
 
 def schema_versions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stores each table's schema versions with their column lists and periods of validity."""
-    with publication(spark, output_dir, "schema_versions") as folder:
-        stored = save(evolution.schema_versions(read_input(spark, data_dir, HISTORY)), f"{folder}/versions")
+    versions = evolution.schema_versions(read_input(spark, data_dir, HISTORY))
+    [stored] = publish_tables(output_dir, "schema_versions", versions=versions)
     return stored.drop("columns")
 
 

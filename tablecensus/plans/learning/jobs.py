@@ -12,19 +12,20 @@ from tablecensus.operators.subject_areas import subject_areas
 from tablecensus.operators.tagging import propose_tags
 from tablecensus.operators.time_column_choice import choose_time_columns
 from tablecensus.sources.inputs import read_input, read_inputs
-from tablecensus.sources.storage import publication, save
+from tablecensus.sources.publishing import publication
+from tablecensus.sources.storage import save
 
 
 def _publish(predictions: DataFrame, truth: str, predicted: str, output_dir: str | None, label: str) -> DataFrame:
     """Stores the predictions with their accuracy on the examples that the model has not seen, and prints that."""
     hits = F.count_if(F.col(truth) == F.col(predicted))
-    with publication(predictions.sparkSession, output_dir, label) as folder:
-        stored = save(predictions, f"{folder}/predictions")
+    with publication(predictions.sparkSession, output_dir, label) as output:
+        stored = save(predictions, f"{output.draft}/predictions")
         scores = stored.where(F.col("split_name") == TEST).agg(F.count("*").alias("tested"), hits.alias("right"))
-        tested, right = save(scores, f"{folder}/accuracy").first()
+        tested, right = save(scores, f"{output.draft}/accuracy").first()
     verdict = f"accuracy {right / tested:.1%} ({right} of {tested} held out)" if tested else "nothing held out"
     print(f"{label}: {verdict}")
-    return stored
+    return predictions.sparkSession.read.schema(stored.schema).parquet(f"{output.folder}/predictions")
 
 
 def learn_column_tags(

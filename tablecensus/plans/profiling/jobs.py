@@ -1,15 +1,18 @@
 """Profiling the contents of typed and landed tables."""
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablecensus.operators import conformance, fill_rates, inclusions, links, profiles, typed_profiles
+from tablecensus.functions.times import time_literal
+from tablecensus.operators import conformance, copies, fill_rates, gates, inclusions, links, profiles, typed_profiles
 from tablecensus.operators.declarations import in_schema
 from tablecensus.operators.extraction import union_all
 from tablecensus.sources.inputs import read_input, read_inputs
-from tablecensus.sources.storage import publication, save
+from tablecensus.sources.publishing import publication, publish_tables
+from tablecensus.sources.storage import save
 from tablecensus.sources.tables import FolderSource
 
 LANDED = "landed_rows"
@@ -65,9 +68,26 @@ def update_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 def declared_type_violations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Quarantines landed cells that break their declaration, and counts each kind of breach per column."""
     landed, catalog = read_inputs(spark, data_dir, LANDED, "catalog_columns")
-    with publication(spark, output_dir, "declared_type_violations") as folder:
-        offending = save(conformance.offending_cells(landed, in_schema(catalog)), f"{folder}/quarantine")
-    return conformance.count_violations(offending)
+    offending = conformance.offending_cells(landed, in_schema(catalog))
+    [stored] = publish_tables(output_dir, "declared_type_violations", quarantine=offending)
+    return conformance.count_violations(stored)
+
+
+def profile_quality_gate(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, new_from: datetime = datetime(2024, 1, 1)
+) -> DataFrame:
+    """Derives rules from each landed column's earlier rows, and quarantines the newer rows that break one."""
+    landed, is_new = read_input(spark, data_dir, LANDED), F.col("exported_at") >= time_literal(new_from)
+    with publication(spark, output_dir, "profile_quality_gate") as output:
+        rules = save(gates.derive_rules(landed.where(~is_new)), f"{output.draft}/rules")
+        save(gates.failing_rows(landed, rules, is_new), f"{output.draft}/quarantine")
+    rules, failing = (spark.read.parquet(f"{output.folder}/{name}") for name in ("rules", "quarantine"))
+    return gates.gate_summary(rules, failing, landed.where(is_new))
+
+
+def copied_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Finds landed tables and replicas that hold exactly the same rows, whatever they are called."""
+    return copies.copied_tables(*read_inputs(spark, data_dir, LANDED, "replica_rows"))
 
 
 def text_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,9 +109,9 @@ def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_values(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stores a small sketch per column and month, and estimates distinct values by month and overall."""
-    with publication(spark, output_dir, "approx_distinct_values") as folder:
-        sketches = save(profiles.monthly_sketches(read_input(spark, data_dir, LANDED)), f"{folder}/sketches")
-    return profiles.distinct_estimates(sketches)
+    sketches = profiles.monthly_sketches(read_input(spark, data_dir, LANDED))
+    [stored] = publish_tables(output_dir, "approx_distinct_values", sketches=sketches)
+    return profiles.distinct_estimates(stored)
 
 
 def approx_numeric_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,6 +122,6 @@ def approx_numeric_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_preview_sample(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stores a repeatable random sample of ten rows per landed table, as its preview in the catalog."""
-    with publication(spark, output_dir, "table_preview_sample") as folder:
-        previews = save(profiles.preview_sample(read_input(spark, data_dir, LANDED)), f"{folder}/previews")
-    return previews.withColumn("cell_count", F.size("cells")).drop("cells")
+    previews = profiles.preview_sample(read_input(spark, data_dir, LANDED))
+    [stored] = publish_tables(output_dir, "table_preview_sample", previews=previews)
+    return stored.withColumn("cell_count", F.size("cells")).drop("cells")

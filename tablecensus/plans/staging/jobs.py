@@ -4,14 +4,17 @@ The loading jobs read the table ``staging_files``, or the files under ``document
 """
 
 import logging
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablecensus.concurrency import side_by_side
+from tablecensus.functions.times import time_literal
 from tablecensus.model import TABLE, ExtractionError
 from tablecensus.operators import exports, runs, staging
 from tablecensus.operators.staging import ORIGIN, UNREADABLE, VALID
+from tablecensus.plans.staging.catalogs import audit_catalog, write_catalog
 from tablecensus.sources.documents import (
     read_daily_lines,
     read_documents,
@@ -20,16 +23,8 @@ from tablecensus.sources.documents import (
     write_database_documents,
 )
 from tablecensus.sources.inputs import SCHEMAS, input_path, read_input
-from tablecensus.sources.storage import (
-    Location,
-    empty_frame,
-    materialize,
-    new_folder,
-    open_store,
-    publication,
-    save,
-    save_all,
-)
+from tablecensus.sources.publishing import Publication, publication, publish_tables
+from tablecensus.sources.storage import Location, empty_frame, materialize, new_folder, open_store, save, save_all
 
 HISTORY = "metadata_history"
 
@@ -46,11 +41,12 @@ def _judged_records(spark: SparkSession, data_dir: str, documents: str | None) -
     return materialize(staging.judge_records(_elements(spark, data_dir, documents)))
 
 
-def _report_skipped(skipped: DataFrame, folder: str) -> None:
+def _report_skipped(skipped: DataFrame, output: Publication) -> None:
     is_file = F.col("verdict") == UNREADABLE
-    files, elements = save(skipped, f"{folder}/skipped").agg(F.count_if(is_file), F.count_if(~is_file)).first()
+    stored = save(skipped, f"{output.draft}/skipped")
+    files, elements = stored.agg(F.count_if(is_file), F.count_if(~is_file)).first()
     if files or elements:
-        log.warning("Skipped %d files and %d elements; see %s/skipped", files, elements, folder)
+        log.warning("Skipped %d files and %d elements; see %s/skipped", files, elements, output.folder)
 
 
 def staging_validate(
@@ -58,8 +54,8 @@ def staging_validate(
 ) -> DataFrame:
     """Judges every staged element, loads the sound ones as a typed table and quarantines the rest."""
     elements = _judged_records(spark, data_dir, documents)
-    with publication(spark, output_dir, "staging_validate") as folder:
-        save_all(folder, records=staging.valid_records(elements), quarantine=staging.rejects(elements))
+    records, rejects = staging.valid_records(elements), staging.rejects(elements)
+    publish_tables(output_dir, "staging_validate", records=records, quarantine=rejects)
     facts = [*TABLE, "row_count", "column_count"]
     if_valid = [F.when(F.col("verdict") == VALID, F.col(name)).alias(name) for name in facts]
     return runs.with_column_count(elements).select(*ORIGIN, "verdict", *if_valid)
@@ -72,10 +68,10 @@ def staging_to_entities(
     elements = materialize(staging.judge_names(_elements(spark, data_dir, documents)))
     named = F.col("verdict") == VALID
     entities = elements.where(named).select(*ORIGIN, F.struct(*exports.entity_fields()).alias("entity"))
-    with publication(spark, output_dir, "staging_to_entities") as folder:
+    with publication(spark, output_dir, "staging_to_entities") as output:
         writes = [
-            lambda: entities.select("entity.*").write.json(f"{folder}/entities"),
-            lambda: _report_skipped(staging.rejects(elements), folder),
+            lambda: entities.select("entity.*").write.json(f"{output.draft}/entities"),
+            lambda: _report_skipped(staging.rejects(elements), output),
         ]
         side_by_side(spark, writes)
     return entities.select(
@@ -95,13 +91,13 @@ def staging_to_column_records(
     rows = exports.column_records(staging.valid_records(elements)).select(
         *ORIGIN, "column_position", *TABLE, "row_count", "last_updated", "column_name", "data_type"
     )
-    with publication(spark, output_dir, "staging_to_column_records") as folder:
+    with publication(spark, output_dir, "staging_to_column_records") as output:
         writes = [
-            lambda: save(rows, f"{folder}/column_records"),
-            lambda: _report_skipped(staging.rejects(elements), folder),
+            lambda: save(rows, f"{output.draft}/column_records"),
+            lambda: _report_skipped(staging.rejects(elements), output),
         ]
-        written, _ = side_by_side(spark, writes)
-    return written
+        side_by_side(spark, writes)
+    return spark.read.schema(rows.schema).parquet(f"{output.folder}/column_records")
 
 
 def catalog_upsert(
@@ -150,9 +146,9 @@ def staging_to_history(
 def stage_database_documents(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publishes each database's newest run as its own ordered JSON document, and reads the files back."""
     records = runs.latest_run_records(read_input(spark, data_dir, HISTORY))
-    with publication(spark, output_dir, "stage_database_documents") as folder:
-        write_database_documents(records, f"{folder}/documents", order="record_id")
-    return read_documents(spark, f"{folder}/documents").select(
+    with publication(spark, output_dir, "stage_database_documents") as output:
+        write_database_documents(records, f"{output.draft}/documents", order="record_id")
+    return read_documents(spark, f"{output.folder}/documents").select(
         "database_name",
         F.col("position").alias("record_position"),
         "table_name",
@@ -162,11 +158,25 @@ def stage_database_documents(spark: SparkSession, data_dir: str, output_dir: str
     )
 
 
+def publish_catalog(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, runs_before: datetime = datetime.max
+) -> DataFrame:
+    """Publishes each database's latest run as documents, entities, column records and reports, at fixed paths.
+
+    Returns the records that a reader of those paths then finds, each with its numbers of entities and columns.
+    """
+    history = read_input(spark, data_dir, HISTORY).where(F.col("extracted_at") < time_literal(runs_before))
+    records = materialize(runs.latest_run_tables(history, "record_id", "row_count", "last_updated", "columns"))
+    with publication(spark, output_dir, "publish_catalog") as output:
+        write_catalog(records, output.draft)
+    return audit_catalog(spark, output.folder)
+
+
 def staging_lines_roundtrip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Exports the whole history as line-delimited JSON in folders by day, and reads it back."""
-    with publication(spark, output_dir, "staging_lines") as folder:
-        write_daily_lines(read_input(spark, data_dir, HISTORY).distinct(), f"{folder}/lines")
-    return read_daily_lines(spark, f"{folder}/lines").select(
+    with publication(spark, output_dir, "staging_lines") as output:
+        write_daily_lines(read_input(spark, data_dir, HISTORY).distinct(), f"{output.draft}/lines")
+    return read_daily_lines(spark, f"{output.folder}/lines").select(
         "record_id", "extracted_at", *TABLE, "row_count", "last_updated", exports.columns_json()
     )
 
@@ -176,6 +186,6 @@ def extraction_report(spark: SparkSession, data_dir: str, output_dir: str | None
     history = read_input(spark, data_dir, HISTORY)
     newest = runs.newest_records(history, "row_count", "last_updated", "columns")
     reports = materialize(newest.select(*TABLE, exports.report_text().alias("report")))
-    with publication(spark, output_dir, "extraction_report") as folder:
-        reports.select("report").write.text(f"{folder}/reports", lineSep="\n\n")
+    with publication(spark, output_dir, "extraction_report") as output:
+        reports.select("report").write.text(f"{output.draft}/reports", lineSep="\n\n")
     return reports

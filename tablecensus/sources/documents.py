@@ -11,6 +11,7 @@ from tablecensus.functions.times import in_utc
 from tablecensus.model import RECORD, RECORD_FIELDS
 from tablecensus.settings import shuffle_partitions
 from tablecensus.sources.inputs import SCHEMAS
+from tablecensus.sources.publishing import is_published
 from tablecensus.sources.storage import Location, scratch_folder
 
 DOCUMENT_NAME = "metadata_staging.json"
@@ -65,7 +66,7 @@ def write_document(records: DataFrame, path: str, order: str) -> None:
     if not Location(spark, folder).is_folder():
         spark.range(0, 1, 1, 1).select(F.lit("[]")).write.text(folder)
     [part] = [name for name in Location(spark, folder).names() if name.startswith("part-")]
-    Location(spark, f"{folder}/{part}").copy_to(Location(spark, path))
+    Location(spark, path).replace_with(Location(spark, f"{folder}/{part}"))
 
 
 def write_database_documents(records: DataFrame, folder: str, order: str) -> None:
@@ -106,8 +107,11 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
 def read_staged_files(spark: SparkSession, path: str) -> DataFrame:
     """A document, or a folder of them, unparsed and in the shape of the table ``staging_files``.
 
-    The time at which a file was last written stands for the time of its run.
+    The time at which a file was last written stands for the time of its run. Of a job's output folder, only the
+    published documents are read.
     """
+    if is_published(spark, f"{path}/documents"):
+        path = f"{path}/documents"
     return _load_tree(spark.read.format("binaryFile"), spark, path).select(
         F.xxhash64("path", "modificationTime").alias("file_id"),
         F.col("path").alias("file_path"),

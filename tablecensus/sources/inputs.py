@@ -37,6 +37,8 @@ SCHEMAS = {
         "tagged_at timestamp_ntz"
     ),
 }
+# Rows exported by standbys and backups, and the runs of the databases that export rows. Each has ids of its own.
+SCHEMAS |= {"replica_rows": SCHEMAS["landed_rows"], "exporter_history": SCHEMAS["metadata_history"]}
 
 
 def input_path(data_dir: str, name: str) -> str:

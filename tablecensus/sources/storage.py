@@ -2,9 +2,10 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
+from copy import copy
 from functools import partial
 from typing import NamedTuple
 
@@ -26,16 +27,26 @@ class Location:
     """A path on any file system that Spark can write to (HDFS, object stores, local disk)."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        self._gateway = spark.sparkContext._gateway
         self._hadoop = spark._jvm.org.apache.hadoop.fs
         self._settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._path = self._hadoop.Path(path)
         self._files = self._path.getFileSystem(self._settings)
 
+    def __truediv__(self, name: str) -> "Location":
+        inner = copy(self)
+        inner._path = self._hadoop.Path(f"{self.address}/{name}")
+        return inner
+
     @property
     def address(self) -> str:
         """The absolute path with its file system, as any machine of the cluster understands it."""
         return self._files.makeQualified(self._path).toString()
 
+    def beside(self, suffix: str) -> "Location":
+        """A hidden neighbour that is named after this file or folder."""
+        return self / f"../.{self.address.rpartition('/')[2]}.{suffix}"
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
@@ -48,6 +59,16 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in self._files.listStatus(self._path))
 
+    def walk(self) -> Iterator[str]:
+        """The relative paths of all files in and below this folder."""
+        for name in self.names():
+            inner = self / name
+            yield from (f"{name}/{path}" for path in inner.walk()) if inner.is_folder() else [name]
+
+    def files_and_bytes(self) -> tuple[int, int]:
+        summary = self._files.getContentSummary(self._path)
+        return summary.getFileCount(), summary.getLength()
+
     def touch(self) -> None:
         """Creates an empty file here; fails if there is one."""
         self._files.create(self._path, False).close()
@@ -56,15 +77,29 @@ class Location:
         """Removes this folder with all it holds, if it exists."""
         self._files.delete(self._path, True)
 
+    def move_to(self, target: "Location") -> None:
+        """Gives this file or folder another path, which must be free."""
+        self._files.mkdirs(target._path.getParent())
+        if target.exists() or not self._files.rename(self._path, target._path):
+            raise OSError(f"{self.address} can't be moved to {target.address}")
+
     def copy_to(self, target: "Location") -> None:
-        """Writes this file's bytes to the target file, in place of any it holds."""
-        if target.is_folder():
-            raise IsADirectoryError(f"{target._path.toString()} is a folder, but a file is to be written")
-        keep_source, overwrite = True, True
+        """Writes this file's bytes to a new file."""
+        remove_source = overwrite = False
         self._hadoop.FileUtil.copy(
-            self._files, self._path, target._files, target._path, not keep_source, overwrite, self._settings
+            self._files, self._path, target._files, target._path, remove_source, overwrite, self._settings
         )
 
+    def replace_with(self, source: "Location") -> None:
+        """Gives this file the source's bytes. It keeps its old ones until all new ones lie beside it."""
+        if self.is_folder():
+            raise IsADirectoryError(f"{self.address} is a folder, but a file is to be written")
+        complete = self.beside(uuid.uuid4().hex)
+        source.copy_to(complete)
+        options = self._gateway.new_array(self._hadoop.Options.Rename, 1)
+        options[0] = self._hadoop.Options.Rename.OVERWRITE
+        self._hadoop.FileUtil.rename(self._files, complete._path, self._files.makeQualified(self._path), options)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor sees. Only a local session may fall back on a temporary one."""
@@ -132,6 +167,22 @@ def materialize(frame: DataFrame) -> DataFrame:
     return save(frame, scratch_folder(frame.sparkSession))
 
 
+class Passes:
+    """The state of an iterative job, of which only the latest pass is kept."""
+
+    def __init__(self) -> None:
+        self._own_table: str | None = None
+
+    def advance(self, frame: DataFrame) -> DataFrame:
+        """Like ``materialize``, and then removes the table that the call before this one made."""
+        spark = frame.sparkSession
+        superseded, self._own_table = self._own_table, scratch_folder(spark)
+        stored = save(frame, self._own_table)
+        if superseded:
+            Location(spark, superseded).remove()
+        return stored
+
+
 class Commit(NamedTuple):
     """One finished write to a ``Store``."""
 
@@ -144,7 +195,7 @@ class Store:
     """A folder of numbered commits, each of which shows completely or not at all.
 
     A commit's files go to a new subfolder, and an empty marker of the same name in ``_committed`` then
-    makes it count. Nothing is overwritten or deleted, so a failed run leaves the last good output in place,
+    makes it count. Nothing is overwritten, so a failed run leaves the last good output in place,
     and a job can read one commit while it writes the next. A store has one writer at a time.
     """
 
@@ -152,6 +203,7 @@ class Store:
         self.spark = spark
         self.root = root
         self.commits = [self._named(name) for name in Location(spark, f"{root}/{MARKER_FOLDER}").names()]
+        self._own_commits: list[Commit] = []
 
     def _named(self, name: str) -> Commit:
         number, _, label = name.split("-", 2)
@@ -178,6 +230,18 @@ class Store:
         yield f"{self.root}/{name}"
         Location(self.spark, f"{self.root}/{MARKER_FOLDER}/{name}").touch()
         self.commits.append(self._named(name))
+        self._own_commits.append(self.latest)
+
+    def release_merged(self, tables: Sequence[str]) -> None:
+        """Removes the parts of these tables that this very object wrote and that have been merged twice since.
+
+        The parts behind the latest merge stay for readers that began before it.
+        """
+        merges = [commit.number for commit in self.commits if commit.label == MERGED]
+        while len(merges) > 1 and self._own_commits and self._own_commits[0].number < merges[-2]:
+            superseded = self._own_commits.pop(0)
+            for table in tables:
+                Location(self.spark, f"{superseded.path}/{table}").remove()
 
     def read_latest(self, table: str, schema: str | None = None) -> DataFrame:
         """A table that every commit replaces. Given its schema, it is empty before the first commit."""
@@ -203,10 +267,3 @@ class Store:
 def open_store(spark: SparkSession, output_dir: str | None, label: str) -> Store:
     """The store in ``output_dir``, or a new one in the shared folder."""
     return Store(spark, output_dir or new_folder(spark, label))
-
-
-@contextmanager
-def publication(spark: SparkSession, output_dir: str | None, label: str) -> Iterator[str]:
-    """Yields the folder for one run's outputs, which replace the last run's together when the block ends."""
-    with open_store(spark, output_dir, label).commit(label) as folder:
-        yield folder

@@ -50,6 +50,7 @@ def commit_batches(
         if running and len(store.live_commits) > batches_per_merge(store.spark):
             with store.commit(MERGED) as folder:
                 save_all(folder, **{table.name: table.read(store) for table in running})
+            store.release_merged([table.name for table in running])
 
     writer = stream.writeStream.foreachBatch(commit).option("checkpointLocation", f"{store.root}/_stream")
     return (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start()

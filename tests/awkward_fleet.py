@@ -115,7 +115,21 @@ def _landed(rng, layouts):
             if not sloppy or rng.random() < 0.8:
                 cells = [(name, make(no)) for name, make in makers.items() if not sloppy or rng.random() < 0.9]
             rows.append((len(rows) * 7 - 50, *key, exported_at, rng.sample(cells, len(cells))))
-    return [*rows, *_broken_feed(), (10**15, "shop", "orders", datetime(2024, 3, 10, 2, 30), [])]
+    return [*rows, *_broken_feed(), *_steady_feed(), (10**15, "shop", "orders", datetime(2024, 3, 10, 2, 30), [])]
+
+
+def _replicas(rng, landed):
+    """Nearly all landed rows again, under the same ids, in another database and with their cells reordered."""
+    rows = {row[0]: row for row in landed}.values()
+    return [(no, "standby", db + name, at, cells[::-1]) for no, db, name, at, cells in rows if rng.random() < 0.97]
+
+
+def _steady_feed():
+    """A table with enough orderly rows in one year to have rules, and rows in the next that break them."""
+    cells = [[("id", str(no)), ("kind", "ab"[no % 2])] for no in range(21)]
+    cells += [[("id", "3"), ("kind", "")], [("id", "7\n"), ("kind", None)], []]
+    days = [datetime(2023, 12, 12) + timedelta(days=no) for no in range(len(cells))]
+    return [(10**10 + no, "shop", "steady", day, own) for no, (day, own) in enumerate(zip(days, cells))]
 
 
 def _broken_feed():
@@ -236,7 +250,7 @@ def awkward_tables(seed):
     listed = [*rng.choices(list(layouts), k=80), ("shop", "dropped"), ("nowhere", "users")]
     guesses = ["updated_at", "updated_at", " UPDATED_AT", "geändert", "", None]
     choices = [[*layouts.get(key, []), *guesses] for key in listed]
-    return _typed_tables(rng) | {
+    tables = _typed_tables(rng) | {
         "type_map": TYPE_MAP,
         "source_databases": [
             (name, *map(rng.choice, ([None, " db1"], [None, 6432], [None, "", "core", "unassigned"], [None, 0, 24])))
@@ -249,3 +263,5 @@ def awkward_tables(seed):
         "staging_files": _with_repeats(rng, _staging_files(rng, history)),
         "column_tags": _column_tags(rng, layouts),
     }
+    replicas = _with_repeats(rng, _replicas(rng, tables["landed_rows"]))
+    return tables | {"replica_rows": replicas, "exporter_history": tables["metadata_history"]}

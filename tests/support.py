@@ -12,7 +12,6 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from tablecensus.settings import HOT_SHARE, ROWS_PER_TASK
-from tablecensus.sources.storage import Store
 
 # Makes small tables take the routes of huge ones: a key of over three rows is hot, and no side is broadcast.
 AS_IF_HUGE = {ROWS_PER_TASK: "3", HOT_SHARE: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -94,11 +93,6 @@ def assert_matches_sql(frame, data_dir, file):
     return expected
 
 
-def published(spark, output_dir):
-    """The folder of the latest commit."""
-    return Path(Store(spark, str(output_dir)).latest.path)
-
-
 def json_lines(folder):
     texts = [path.read_text(encoding="utf-8") for path in sorted(Path(folder).rglob("part-*"))]
     return [json.loads(line) for text in texts for line in text.split("\n") if line]

@@ -20,7 +20,7 @@ WITH_SQL = [name for name, job in JOBS.items() if sql_file(job).exists()]
 
 # Jobs that describe tables rather than rows have a result even when there are no rows.
 ROWS_WHEN_EMPTY = {
-    "discover_and_extract": 25,
+    "discover_and_extract": 27,
     "extract_over_connection": 2,
     "land_tables": 3,
     "setup_sample_database": 2,

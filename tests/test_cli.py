@@ -6,7 +6,7 @@ import pytest
 
 from tablecensus.cli import main
 from tablecensus.plans.registry import JOBS
-from tests.support import json_lines, published
+from tests.support import json_lines
 
 
 def test_without_an_action_only_help_is_printed(tmp_path, capsys):
@@ -69,7 +69,7 @@ def test_setup_refuses_a_folder_of_real_tables(spark, empty_dir, capsys):
 def test_a_job_runs_by_name(spark, small_dir, tmp_path):
     output, result = tmp_path / "output", tmp_path / "result"
     assert main(["--job", "extraction_report", "--folder", small_dir, f"--output={output}", f"--result={result}"]) == 0
-    assert (published(spark, output) / "reports").is_dir()
+    assert (output / "reports").is_dir()
     assert spark.read.parquet(str(result)).count() > 0
 
 
@@ -83,10 +83,15 @@ def test_a_staged_file_becomes_entities(spark, tmp_path):
     document, output = str(tmp_path / "staged.json"), tmp_path / "output"
     assert main(["--all", "--folder", str(tmp_path / "sample"), "--output", document]) == 0
     assert main(["--job", "staging_to_entities", "--documents", document, f"--output={output}"]) == 0
-    names = {entity["attributes"]["qualifiedName"] for entity in json_lines(published(spark, output) / "entities")}
+    names = {entity["attributes"]["qualifiedName"] for entity in json_lines(output / "entities")}
     assert names == {"metadata_source.users", "metadata_source.products"}
 
 
 def test_a_job_names_the_input_that_it_lacks(spark, tmp_path, capsys):
     assert main(["--job", "missed_runs", "--folder", str(tmp_path)]) == 1
     assert "needs the table 'metadata_history'" in capsys.readouterr().err
+
+
+def test_native_mode_has_a_second_name(spark, small_dir, tmp_path):
+    assert main(["--extract", "--use-pandas", "--folder", small_dir, "--output", str(tmp_path / "staged.json")]) == 0
+    assert "character varying" in (tmp_path / "staged.json").read_text()

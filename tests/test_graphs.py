@@ -12,20 +12,20 @@ from tablecensus.plans.discovery import jobs
 from tablecensus.plans.history.jobs import rename_chains
 from tablecensus.plans.profiling.jobs import value_inclusions
 from tablecensus.sources.inputs import read_input
-from tablecensus.sources.storage import materialize
+from tablecensus.sources.storage import Passes
 from tests.support import assert_matches_sql, assert_same_rows, declare, rows_of, sql_file
 
 
 @pytest.fixture
 def passes(monkeypatch):
     """Collects the table that each pass of an iterative operator stores."""
-    stored = []
+    stored, advance = [], Passes.advance
 
-    def recording(frame):
-        stored.append(materialize(frame))
+    def recording(state, frame):
+        stored.append(advance(state, frame))
         return stored[-1]
 
-    monkeypatch.setattr(graphs, "materialize", recording)
+    monkeypatch.setattr(Passes, "advance", recording)
     return stored
 
 

@@ -7,7 +7,7 @@ import pytest
 
 from tablecensus.cli import main
 from tablecensus.functions.text import NUMBER
-from tablecensus.model import DEFAULT_RUN_TIME, TABLE
+from tablecensus.model import DEFAULT_RUN_TIME, TABLE, WorkItem
 from tablecensus.operators.landing import as_landed, declarations_of
 from tablecensus.plans.extraction import jobs as extraction
 from tablecensus.plans.fleet.jobs import fleet_extract
@@ -16,14 +16,15 @@ from tablecensus.plans.profiling import jobs as profiling
 from tablecensus.plans.staging.jobs import staging_to_history
 from tablecensus.sources.inputs import read_input
 from tablecensus.sources.jdbc import embedded_database
-from tests.support import assert_same_rows, at, published, rows_of, run_sql
+from tablecensus.streaming.jobs import stream_table_profiles
+from tests.support import assert_same_rows, at, rows_of, run_sql
 
 
 @pytest.fixture(scope="module")
 def snapshot(spark, awkward_dir, tmp_path_factory):
     """The awkward typed tables once landed: the job's rows, and the folder that it published."""
     output = tmp_path_factory.mktemp("snapshot")
-    return extraction.land_tables(spark, awkward_dir, str(output)).collect(), str(published(spark, output))
+    return extraction.land_tables(spark, awkward_dir, str(output)).collect(), str(output)
 
 
 @pytest.mark.parametrize(
@@ -80,7 +81,9 @@ def test_a_database_lands_over_parallel_connections_for_jobs_to_run_on(spark, tm
     output, result = str(tmp_path / "fleet"), str(tmp_path / "result")
     with embedded_database(spark) as connection:
         assert main(["--setup-db", "--land", "--rows", "80", "--url", connection.url, "--output", output]) == 0
-    assert len(read_input(spark, str(published(spark, output)), "landed_rows").inputFiles()) > 8
+    assert len(read_input(spark, output, "landed_rows").inputFiles()) > 8
+    lengths = read_input(spark, output, "catalog_columns").select("column_name", "character_maximum_length")
+    assert dict(lengths.collect()).items() >= {("name", 100), ("price", None)}
     assert main(["--job", "candidate_keys", "--folder", output, "--result", result]) == 0
     keys = rows_of(spark.read.parquet(result).select("table_name", "row_count", "best_key"))
     assert sorted(keys) == [("products", 80, "id"), ("users", 80, "id")]
@@ -98,3 +101,20 @@ def test_a_history_grows_from_staged_documents_and_takes_each_once(spark, make_f
     assert [[row.record_id for row in rows] for rows in added] == [[1], [2], []]
     drift = schema_drift(spark, make_folder(metadata_history=rows_of(read_input(spark, tmp_path, "metadata_history"))))
     assert rows_of(drift.select(*TABLE, "column_name", "change_kind")) == [("db", "t", "b", "added")]
+
+
+def test_databases_land_side_by_side_and_each_replaces_only_itself(spark, make_folder, tmp_path):
+    def land(database, size):
+        source = make_folder(users=[(no, "", "", None) for no in range(size)])
+        extraction.land_tables(spark, source, str(tmp_path), database_name=database, work_list=[WorkItem("users")])
+        return {row.row_id for row in read_input(spark, tmp_path, "landed_rows").collect()}
+
+    def counts(job):
+        return sorted(rows_of(job(spark, str(tmp_path)).select("database_name", "row_count")))
+
+    land("a", 5)
+    earlier_ids = land("b", 3)
+    assert counts(fleet_extract) == counts(stream_table_profiles) == [("a", 5), ("b", 3)]
+    land("b", 0)
+    assert len(land("b", 4) - earlier_ids) == 4
+    assert counts(fleet_extract) == [("a", 5), ("b", 4)]

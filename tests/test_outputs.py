@@ -24,7 +24,6 @@ from tests.support import (
     at,
     json_lines,
     plan_of,
-    published,
     rows_of,
     run_sql,
     sql_file,
@@ -36,7 +35,7 @@ RECORD_TEXT = '{"database_name": "db", "table_name": "t", "row_count": %s, "last
 @pytest.fixture
 def run(spark, awkward_dir, tmp_path):
     """Runs a job on the awkward tables; gives its rows and the folder that it published."""
-    return lambda job: (job(spark, awkward_dir, str(tmp_path)).collect(), published(spark, tmp_path))
+    return lambda job: (job(spark, awkward_dir, str(tmp_path)).collect(), tmp_path)
 
 
 def documents_in(folder):
@@ -73,10 +72,10 @@ def test_staged_documents_load_straight_from_their_files(spark, run, tmp_path_fa
 
     output = str(tmp_path_factory.mktemp("loaded"))
     staging.staging_validate(spark, "", output, documents=str(folder / "documents"))
-    records = Store(spark, output).read_latest("records")
+    records = spark.read.parquet(f"{output}/records")
     assert_same_rows(rows_of(records.select(*RECORD_FIELDS[:-1], F.to_json("columns"))), [row[1:] for row in rows])
     assert set(rows_of(records.select("extracted_at"))) == {(written_at,)}
-    [refused] = Store(spark, output).read_latest("quarantine").collect()
+    [refused] = spark.read.parquet(f"{output}/quarantine").collect()
     assert refused.verdict == "unreadable" and refused.file_path.endswith("broken.json")
 
 
@@ -119,14 +118,14 @@ def test_changes_are_written_as_entities(run):
 
 
 def test_merging_the_same_files_again_changes_no_record(spark, run):
-    def stored(folder):
-        return rows_of(spark.read.parquet(str(folder / "catalog")).drop("action"))
+    def stored(commit):
+        return rows_of(spark.read.parquet(f"{commit.path}/catalog").drop("action"))
 
-    first, first_folder = run(staging.catalog_upsert)
-    second, second_folder = run(staging.catalog_upsert)
+    first, _ = run(staging.catalog_upsert)
+    second, folder = run(staging.catalog_upsert)
     assert {row.action for row in first} == {"inserted", "updated", "kept", "untouched"}
     assert {row.action for row in second} == {"kept", "untouched"}
-    assert_same_rows(stored(second_folder), stored(first_folder))
+    assert_same_rows(*map(stored, Store(spark, str(folder)).commits[-2:]))
 
 
 def test_compacting_again_keeps_the_same_records(spark, run):
@@ -162,13 +161,12 @@ def test_faulty_input_is_quarantined_with_its_text(spark, make_folder, tmp_path)
     bodies = ['[{"cut', f'[null, 5, {RECORD_TEXT % "1e2"}, {RECORD_TEXT % 3}]', "[]"]
     folder = make_folder(staging_files=[(no, f"{no}.json", at("2024-01-05"), body) for no, body in enumerate(bodies)])
     staging.staging_validate(spark, folder, str(tmp_path))
-    store = Store(spark, str(tmp_path))
-    quarantine = store.read_latest("quarantine")
+    quarantine, records = (spark.read.parquet(f"{tmp_path}/{name}") for name in ("quarantine", "records"))
     assert set(rows_of(quarantine.select("file_id", "file_path"))) == {(0, "0.json"), (1, "1.json")}
     *plain, (*place, text) = sorted(rows_of(quarantine.drop("file_path")))
     assert plain == [(0, 0, "unreadable", '[{"cut'), (1, 1, "not_object", "null"), (1, 2, "not_object", "5")]
     assert (place, json.loads(text)) == ([1, 3, "bad_row_count"], json.loads(RECORD_TEXT % "1e2"))
-    assert rows_of(store.read_latest("records")) == [(1, 4, at("2024-01-05"), "db", "t", 3, "", [])]
+    assert rows_of(records) == [(1, 4, at("2024-01-05"), "db", "t", 3, "", [])]
 
 
 def test_repeated_keys_and_huge_counts_fail_nothing(spark, make_folder):
@@ -177,3 +175,15 @@ def test_repeated_keys_and_huge_counts_fail_nothing(spark, make_folder):
     bodies = [f"[{repeated_key}]", f"[{huge}, {huge}]"]
     folder = make_folder(staging_files=[(no, "", at("2024-01-05"), body) for no, body in enumerate(bodies)])
     assert sorted(rows_of(stream_staging_ingest(spark, folder))) == [(0, "clean", 1, 0, 2), (1, "clean", 2, 0, None)]
+
+
+def test_a_number_of_a_thousand_digits_fails_only_its_own_record(spark, make_folder, tmp_path):
+    # These odd documents are made up for the test.
+    digits = "9" * 1001
+    long_count, long_extra = RECORD_TEXT % digits, RECORD_TEXT % f'4, "extra": [-0.{digits}e5, "#1", "\\"{digits}"]'
+    bodies = [f"[{long_count}, {RECORD_TEXT % 3}, {digits}, {long_extra}]", f"[0{digits}]", f"[{{{digits}: 1}}]"]
+    folder = make_folder(staging_files=[(no, "", at("2024-01-05"), body) for no, body in enumerate(bodies)])
+    judged = staging.staging_validate(spark, folder, str(tmp_path)).orderBy("file_id", "record_position").collect()
+    assert [row.verdict for row in judged] == ["bad_row_count", "valid", "not_object", "valid", *["unreadable"] * 2]
+    refused = spark.read.parquet(f"{tmp_path}/quarantine").where("file_id = 0").orderBy("record_position").collect()
+    assert [json.loads(row.text) for row in refused] == [json.loads(long_count), int(digits)]

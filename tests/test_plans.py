@@ -5,7 +5,13 @@ import re
 import pytest
 
 from tablecensus.operators import profiles
+from tablecensus.operators.staging import split_documents
+from tablecensus.plans.fleet import jobs as fleet
+from tablecensus.plans.fleet import progress
 from tablecensus.plans.registry import JOBS
+from tablecensus.sources.inputs import read_input
+from tablecensus.sources.storage import Store, materialize
+from tablecensus.streaming.documents import loaded_files
 from tests.support import plan_of, session_settings
 
 
@@ -59,3 +65,39 @@ def test_counting_jobs_shuffle_no_cells(plan, monkeypatch, name):
 
 def test_a_row_is_fingerprinted_once(plan):
     assert plan("candidate_keys").count("sha2(") == 1
+
+
+@pytest.mark.parametrize(
+    ("name", "starts"), [("fleet_extract", 1), ("fleet_extract_native", 1), ("fleet_extract_resume", 2)]
+)
+def test_an_extraction_makes_one_filtered_pass_over_the_landed_rows(plan, monkeypatch, capsys, name, starts):
+    plans = []
+
+    def recording(frame):
+        plans.append(plan_of(frame, capsys))
+        return materialize(frame)
+
+    for module in fleet, progress:
+        monkeypatch.setattr(module, "materialize", recording)
+    plan(name)
+    assert [len(re.findall(r"^Location: .*landed_rows", text, re.MULTILINE)) for text in plans] == [1] * starts
+    assert all(re.search(r"BroadcastHashJoin\nLeft keys \[1\]: \[table_hash", text) for text in plans)
+    assert not any(re.search(r"Exchange\nInput.*\bcell", text) for text in plans)
+
+
+def test_quantiles_shuffle_only_the_cells_with_numbers(plan):
+    before_shuffle = re.split(r"^\(\d+\) Exchange", plan("approx_numeric_quantiles"), flags=re.MULTILINE)[0]
+    assert "exists(cells" in before_shuffle and "filter(cells" in before_shuffle
+
+
+def test_ingestion_shuffles_bodies_once_and_reads_a_range_of_the_ledger(spark, plan, small_dir, tmp_path, capsys):
+    JOBS["stream_staging_ingest"](spark, small_dir, str(tmp_path))
+    files = read_input(spark, small_dir, "staging_files")
+    text = plan_of(split_documents(files, loaded_files(files, Store(spark, str(tmp_path)))), capsys)
+    assert len(re.findall(r"^Arguments: hashpartitioning\(file_id#\d+L, \d", text, re.MULTILINE)) == 2
+    assert len(re.findall(r"^\(\d+\) Exchange", text, re.MULTILINE)) == 3 and "GreaterThanOrEqual(file_id" in text
+
+
+@pytest.mark.parametrize(("name", "scans"), [("fleet_rollup", 1), ("table_lifecycle", 1), ("missed_runs", 0)])
+def test_reports_share_one_table_of_runs(plan, name, scans):
+    assert len(re.findall(r"^Location: .*metadata_history", plan(name), re.MULTILINE)) == scans

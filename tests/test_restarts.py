@@ -1,5 +1,7 @@
 """Long runs and streams must end with the same result however they are stopped, fed and restarted."""
 
+import os
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -8,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tablecensus.operators.declarations import in_schema
 from tablecensus.plans.fleet import jobs as fleet
-from tablecensus.plans.fleet.progress import apply_loads, continue_extraction
+from tablecensus.plans.fleet.progress import apply_loads, continue_extraction, stored_profiles
 from tablecensus.settings import BATCHES_PER_MERGE, FILES_PER_BATCH
 from tablecensus.sources.inputs import read_inputs, stream_input
 from tablecensus.sources.storage import MERGED, Location, Store
@@ -74,10 +76,34 @@ def test_a_load_needs_only_its_own_rows_and_counts_once(spark, small_dir, tmp_pa
     for (month,) in sorted(landed.select(export_month).distinct().collect()):
         for _ in range(2):
             apply_loads(Store(spark, str(tmp_path)), landed.where(export_month == month), work_list)
-    store = Store(spark, str(tmp_path))
-    assert_matches_sql(store.read_all("profiles"), small_dir, sql_file(fleet.incremental_profile))
-    with pytest.raises(ValueError, match="in order"):
-        apply_loads(store, landed.withColumn("exported_at", F.expr("TIMESTAMP_NTZ '2000-01-01'")), work_list)
+    assert_matches_sql(stored_profiles(Store(spark, str(tmp_path))), small_dir, sql_file(fleet.incremental_profile))
+
+
+def test_late_and_repeated_rows_leave_the_profiles_of_a_fresh_run(spark, make_folder, schemas, tmp_path):
+    def row(row_id, day, table="t"):
+        return row_id, "db", table, at(day), [("changed", day)]
+
+    first = [row(1, "2023-12-05"), row(2, "2024-03-01")]
+    folder = make_folder(landed_rows=first, work_list=[(1, "db", "t", "changed")])
+    late = [row(3, "2023-12-30"), row(4, "2024-01-02", "other"), *first]
+    for delivery in [], late, [row(5, "2023-10-01", "oldest"), *late]:
+        write_table(Path(folder) / "landed_rows.parquet", schemas["landed_rows"], delivery)
+        profiles = fleet.incremental_profile(spark, folder, str(tmp_path))
+        assert_matches_sql(profiles, folder, sql_file(fleet.incremental_profile))
+    assert (date(2024, 1, 1), "db", "t", 0, 2, at("2023-12-30")) in rows_of(profiles)
+
+
+def test_applied_files_are_not_read_again(spark, make_folder, schemas, tmp_path):
+    folder = make_folder(landed_rows=[(1, "db", "t", at("2024-01-05"), [])])
+    [applied] = Path(folder, "landed_rows.parquet").iterdir()
+    applied = applied.rename(applied.with_name("part [1] {a}.parquet"))
+    fleet.incremental_profile(spark, folder, str(tmp_path))
+    # The file is wiped for the test, keeping its size and time, so that any read of it would fail.
+    status = applied.stat()
+    applied.write_bytes(bytes(status.st_size))
+    os.utime(applied, ns=(status.st_atime_ns, status.st_mtime_ns))
+    write_table(applied.parent, schemas["landed_rows"], [(2, "db", "t", at("2024-01-06"), [])])
+    assert fleet.incremental_profile(spark, folder, str(tmp_path)).first().row_count == 2
 
 
 @pytest.mark.parametrize("job", STREAMED_TABLES, ids=lambda job: job.__name__)

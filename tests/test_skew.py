@@ -8,8 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablecensus.operators.sequences import along_time, with_positions
-from tablecensus.operators.skew import per_key, spread_join, top_per_group
-from tablecensus.settings import ROWS_PER_TASK
+from tablecensus.operators.skew import hot_keys, per_key, spread_join, top_per_group
+from tablecensus.settings import HOT_SHARE, ROWS_PER_TASK
 from tests.support import assert_same_rows, plan_of, rows_of, session_settings
 
 ORDER = ["time", "id"]
@@ -71,7 +71,7 @@ def test_per_key_keeps_a_hot_key_spread(spark):
 def follow(request, spark, events):
     """Runs a computation along the events, with the hot keys' rows lying in several ranges."""
     settings = {ROWS_PER_TASK: str(request.param), "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    with session_settings(spark, settings):
+    with session_settings(spark, settings | {HOT_SHARE: "0"}):
         yield lambda compute: along_time(events, ["key"], ORDER, compute)
 
 
@@ -96,3 +96,8 @@ def test_positions_run_through_all_ranges(spark, events, series):
         placed, count = with_positions(events, ["key", *ORDER])
     assert len(placed.inputFiles()) > 1 and count == 313
     assert_same_rows(rows_of(placed.select("position", "id")), list(enumerate(row[2] for row in sum(series, []))))
+
+
+def test_what_counts_as_hot_follows_the_size_of_the_data(spark):
+    sizes = spark.range(30_000).selectExpr("id AS key", "if(id = 0, 15000000000, 1000000) AS count")
+    assert rows_of(hot_keys(sizes).select("key", "salts")) == [(0, 6)]

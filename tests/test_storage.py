@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 
 from tablecensus.concurrency import side_by_side
-from tablecensus.sources.storage import Store, materialize, scratch_scope, shared_folder
+from tablecensus.sources.storage import MERGED, Passes, Store, materialize, scratch_scope, shared_folder
 from tests.support import rows_of
 
 
@@ -64,3 +64,21 @@ def test_a_store_without_commits(spark, tmp_path):
     assert rows_of(store.read_all("numbers", "id bigint")) == []
     with pytest.raises(FileNotFoundError):
         store.read_latest("numbers")
+
+
+def test_an_iterative_job_keeps_only_its_latest_pass(spark):
+    passes = Passes()
+    first = passes.advance(spark.range(1))
+    files = first.inputFiles()
+    assert rows_of(passes.advance(first.selectExpr("id + 1 AS id"))) == [(1,)]
+    assert not any(Path(file.removeprefix("file://")).exists() for file in files)
+
+
+def test_a_store_releases_only_its_own_parts_and_only_after_two_merges(spark, tmp_path):
+    for labels in ["earlier"], ["own", MERGED, "own", MERGED]:
+        store = Store(spark, str(tmp_path))
+        for label in labels:
+            with store.commit(label) as folder:
+                Path(folder, "part").mkdir(parents=True)
+            store.release_merged(["part"])
+    assert [Path(commit.path, "part").exists() for commit in store.commits] == [True, False, True, True, True]
