@@ -23,7 +23,7 @@ from tablecensus.llm.feistel import permute, unpermute
 from tablecensus.llm.files import new_file, open_file, unused_folder
 from tablecensus.llm.frames import releasing_shuffles, stored
 from tablecensus.llm.texts import binary_column, texts_of
-from tablecensus.llm.tokens import cut_ids, token_ids, vocabulary_size
+from tablecensus.llm.tokens import cut_ids, encode_documents, vocabulary_size
 from tablecensus.settings import shuffle_partitions
 from tablecensus.sources.storage import Location, scratch_scope
 
@@ -77,23 +77,12 @@ def _token_stream(documents: DataFrame, tokenizer: str, end_id: int, id_bytes: i
     }
     texts = documents.select("doc_id", "text").withColumns(order)
     ranged = texts.repartitionByRange(shuffle_partitions(spark), *order).sortWithinPartitions(*order)
-    ids = token_ids(spark, "text", tokenizer, end_id, id_bytes)
-
-    def count_on(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        before = 0
-        for batch in batches:
-            bounds = before + texts_of(batch["ids"]).offsets // id_bytes
-            before = bounds[-1]
-            yield batch.append_column("first", pa.array(bounds[:-1])).append_column("end", pa.array(bounds[1:]))
-
-    encoded = ranged.select("doc_id", ids.alias("ids"))
-    counted = encoded.mapInArrow(count_on, "doc_id long, ids binary, first long, end long")
-    counted = stored(counted.withColumn("range_no", F.spark_partition_id()))
-    sizes = dict(counted.groupBy("range_no").agg(F.max("end")).collect())
+    encoded = encode_documents(ranged, tokenizer, end_id, id_bytes)
+    counted = stored(encoded.withColumn("range_no", F.spark_partition_id()))
+    sizes = dict(counted.groupBy("range_no").agg(F.sum("n_tokens")).collect())
     starts = [*accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0) + 1)), initial=0)]
-    position = F.col("first") + F.get(F.lit(starts), "range_no")
-    n_tokens = F.col("end") - F.col("first")
-    return counted.select("doc_id", position.alias("position"), n_tokens.alias("n_tokens"), "ids"), starts[-1]
+    position = F.col("tokens_before") + F.get(F.lit(starts), "range_no")
+    return counted.select("doc_id", position.alias("position"), "n_tokens", "ids"), starts[-1]
 
 
 def _fragments(stream: DataFrame, layout: Layout, pad_id: int) -> DataFrame:

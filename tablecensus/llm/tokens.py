@@ -1,7 +1,7 @@
 """Token ids as binary columns, and cutting them into pieces.
 
 A byte-level BPE encodes every word by itself. So each different word of a batch is encoded once, and the texts are
-put together from the results. That gives the same ids about ten times as fast.
+put together from the results. That gives the same ids several times as fast.
 """
 
 import os
@@ -10,13 +10,12 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from tablecensus.llm.arrays import offsets_of, portions
-from tablecensus.llm.frames import task_bytes
 from tablecensus.llm.texts import SLICE_BYTES, SPACES, Texts, binary_column, slices, texts_of, translated
 
 # ASCII letters and digits are 1, other visible characters 2, spaces 3. No token reaches across a step upwards.
@@ -63,40 +62,56 @@ def _opens_word(data: np.ndarray) -> np.ndarray:
 class Encoder:
     """Encodes batches of texts. The names of special tokens are ordinary text."""
 
-    def __init__(self, definition: str, id_type: np.dtype) -> None:
+    def __init__(self, definition: str, end_id: int, id_bytes: int) -> None:
         # Spark already runs a task on every core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.id_type = id_type
+        self.end_id, self.id_type = end_id, np.dtype(f"<u{id_bytes}")
         self.by_word = _splits_into_words(self.tokenizer)
         vocabulary = self.tokenizer.get_vocab()
         self.token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int32)
         self.token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
 
-    def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, and each text's offset among them."""
-        if not self.by_word:
-            return self._encode_each(texts)
-        kind = translated(texts.data, ASCII_KINDS)
-        cuts = _opens_word(texts.data)
-        cuts[1:-1] |= (kind[:-1] > 0) & (kind[:-1] < kind[1:])
-        cuts[texts.offsets] = True
-        bounds = np.flatnonzero(cuts)
-        words = binary_column(texts.data, bounds).dictionary_encode()
-        data, offsets = texts_of(self._encode_words(texts_of(words.dictionary)).take(words.indices))
-        return data.view(self.id_type), offsets[np.searchsorted(bounds, texts.offsets)] // self.id_type.itemsize
+    def encode(self, column: pa.Array) -> pa.Array:
+        """Each text's ids and the end, as bytes. Only the different words are held for the whole column at once."""
+        parts = [self._words(texts) for _, texts in slices(column)]
+        words = pa.chunked_array([own for own, _ in parts], pa.binary()).dictionary_encode().combine_chunks()
+        encoded = self._encode_words(texts_of(words.dictionary))
+        results, done = [pa.array([], pa.binary())], 0
+        for own, first_words in parts:
+            data, offsets = texts_of(encoded.take(words.indices[done : done + len(own)]))
+            bounds = offsets[first_words] // self.id_type.itemsize
+            ids = np.insert(data.view(self.id_type), bounds[1:], self.end_id)
+            results.append(self._as_bytes(ids, bounds + np.arange(len(bounds))))
+            done += len(own)
+        return pa.concat_arrays(results)
+
+    def _as_bytes(self, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
+        return binary_column(ids.view(np.uint8), offsets * self.id_type.itemsize)
+
+    def _words(self, texts: Texts) -> tuple[pa.Array, np.ndarray]:
+        """The texts cut where no token can reach across, and each text's offset among the pieces."""
+        bounds = np.unique(texts.offsets)
+        if self.by_word:
+            kind = translated(texts.data, ASCII_KINDS)
+            cuts = _opens_word(texts.data)
+            cuts[1:-1] |= (kind[:-1] > 0) & (kind[:-1] < kind[1:])
+            cuts[bounds] = True
+            bounds = np.flatnonzero(cuts)
+        return binary_column(texts.data, bounds), np.searchsorted(bounds, texts.offsets)
 
     def _encode_words(self, words: Texts) -> pa.Array:
         """Each word's ids as bytes. Words that start a token whatever precedes them share a call."""
+        if not self.by_word:
+            return self._as_bytes(*self._encode_each(words))
         opens_call = ~_opens_word(words.data)[words.offsets]
         opens_call[:-1] |= np.diff(words.offsets) < 2
         opens_call[::WORDS_PER_CALL] = True
         ids, _ = self._encode_each(Texts(words.data, words.offsets[opens_call]))
-        first_ids = np.searchsorted(offsets_of(self.token_bytes[ids]), words.offsets)
-        return binary_column(ids.view(np.uint8), first_ids * self.id_type.itemsize)
+        return self._as_bytes(ids, np.searchsorted(offsets_of(self.token_bytes[ids]), words.offsets))
 
     def _encode_each(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         strings, encoded = binary_column(*texts).cast(pa.string()), []
@@ -107,29 +122,27 @@ class Encoder:
         return np.concatenate([np.empty(0, self.id_type), *encoded]), offsets_of(lengths)
 
 
-def token_ids(spark: SparkSession, text: str, tokenizer: str, end_id: int, id_bytes: int) -> Column:
-    """The ids of the column ``text`` and then ``end_id``, each as ``id_bytes`` little-endian bytes.
+def encode_documents(documents: DataFrame, tokenizer: str, end_id: int, id_bytes: int) -> DataFrame:
+    """Each document's ``doc_id``, and its ``ids`` closed by ``end_id``, each as ``id_bytes`` little-endian bytes.
 
-    ``tokenizer`` is a definition as ``read_tokenizer`` gives it. A null text is empty, and bytes that aren't
-    UTF-8 are read as the replacement character.
+    ``n_tokens`` counts them, and ``tokens_before`` those of the partition's earlier rows. ``tokenizer`` is a
+    definition as ``read_tokenizer`` gives it. A null text is empty, and bytes that aren't UTF-8 are read as the
+    replacement character.
     """
-    definition = spark.sparkContext.broadcast(tokenizer)
-    batch_bytes = 2 * task_bytes(spark)
-
-    @F.arrow_udf("binary")
-    def encode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = None
-        for column in columns:
-            encoder = encoder or Encoder(definition.value, np.dtype(f"<u{id_bytes}"))
-            parts = []
-            for _, texts in slices(column, batch_bytes):
-                ids, offsets = encoder.encode(texts)
-                ended = np.insert(ids, offsets[1:], end_id)
-                parts.append(binary_column(ended.view(np.uint8), (offsets + np.arange(len(offsets))) * id_bytes))
-            yield parts[0] if len(parts) == 1 else pa.concat_arrays(parts)
-
-    # Marked as non-deterministic, the function isn't run a second time for a filter that Spark infers.
-    return encode.asNondeterministic()(F.make_valid_utf8(text))
+    definition = documents.sparkSession.sparkContext.broadcast(tokenizer)
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, before = None, 0
+        for batch in batches:
+            encoder = encoder or Encoder(definition.value, end_id, id_bytes)
+            ids = encoder.encode(batch["text"])
+            bounds = before + texts_of(ids).offsets // id_bytes
+            before = bounds[-1]
+            columns = {"doc_id": batch["doc_id"], "ids": ids, "n_tokens": np.diff(bounds), "tokens_before": bounds[:-1]}
+            yield from (pa.record_batch(columns)[rows] for rows in portions(bounds, SLICE_BYTES))
+
+    texts = documents.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
+    return texts.mapInArrow(encode, "doc_id long, ids binary, n_tokens long, tokens_before long")
 
 
 def cut_ids(documents: DataFrame, first_position: Column, stride: int, id_bytes: int) -> DataFrame:

@@ -7,7 +7,6 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from tablecensus.llm.texts import texts_of
 from tablecensus.llm.tokens import Encoder, read_tokenizer
 from tests.llm.corpus import ODD_TEXTS
 
@@ -16,22 +15,22 @@ AWKWARD = [*" \n\t\r\x0b\x0c\x1c\x00\x7f\x85\xa0   　", *"aZ09'.é²中
 
 @pytest.fixture(scope="module")
 def encoder(tokenizer):
-    return Encoder(tokenizer, np.dtype("<u2"))
+    return Encoder(tokenizer, end_id=1, id_bytes=2)
 
 
 def encoded(encoder, texts):
-    ids, offsets = encoder.encode(texts_of(pa.array(texts, pa.string())))
-    return [ids[start:end].tolist() for start, end in zip(offsets[:-1], offsets[1:])]
+    column = encoder.encode(pa.array(texts, pa.string()))
+    return [np.frombuffer(ids, encoder.id_type).tolist() for ids in column.to_pylist()]
 
 
 @settings(max_examples=600, deadline=None, database=None, derandomize=True)
 @given(st.lists(st.lists(st.sampled_from(AWKWARD), max_size=25).map("".join) | st.text() | st.sampled_from(ODD_TEXTS)))
 def test_any_texts(encoder, plain_ids, texts):
     assert encoder.by_word
-    assert encoded(encoder, texts) == [plain_ids(text)[:-1] for text in texts]
+    assert encoded(encoder, texts) == [plain_ids(text) for text in texts]
 
 
 def test_a_tokenizer_of_another_kind_gets_whole_texts():
     definition, texts = read_tokenizer("word_bpe_49k.json"), ["It's  a Test, né?", "", "two\nlines"]
     expected = [result.ids for result in Tokenizer.from_str(definition).encode_batch(texts, add_special_tokens=False)]
-    assert encoded(Encoder(definition, np.dtype("<u4")), texts) == expected
+    assert encoded(Encoder(definition, end_id=1, id_bytes=4), texts) == [[*ids, 1] for ids in expected]
