@@ -18,15 +18,16 @@ from tests.support import assert_matches_sql, assert_same_rows, declare, rows_of
 
 @pytest.fixture
 def passes(monkeypatch):
-    """Collects the table that each pass of an iterative operator stores."""
-    stored, advance = [], Passes.advance
+    """Collects the number of rows that each pass of an iterative operator stores."""
+    sizes, advance = [], Passes.advance
 
     def recording(state, frame):
-        stored.append(advance(state, frame))
-        return stored[-1]
+        stored = advance(state, frame)
+        sizes.append(stored.count())
+        return stored
 
     monkeypatch.setattr(Passes, "advance", recording)
-    return stored
+    return sizes
 
 
 def catalog_of(tables):
@@ -92,7 +93,7 @@ def test_a_crowd_of_near_copies_is_one_family_without_listing_its_pairs(spark, m
     size, core = 600, [f"core{no}" for no in range(9)]
     folder = make_folder(catalog_columns=catalog_of({f"t{no:03d}": [*core, f"own{no}"] for no in range(size)}))
     assert {row[2:] for row in rows_of(jobs.schema_families(spark, folder))} == {("db", "t000", size, size)}
-    assert max(table.count() for table in passes) <= size * similarity.FIRST_PARTNERS
+    assert max(passes) <= size * similarity.FIRST_PARTNERS
 
 
 def test_no_link_is_lost_beyond_the_first_partners(spark, make_folder, monkeypatch):
