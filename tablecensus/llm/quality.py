@@ -49,13 +49,13 @@ MEASURES = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_r
 class QualityRules:
     """The limits that a kept document stays within.
 
-    ``min_log_ratio`` is in nats per n-gram. Ordinary text scores near 0 or a little above, so the default rejects
-    only what the trusted documents make clearly less likely than the corpus does.
+    ``min_log_ratio`` is in nats per n-gram. Ordinary text scores near 0. A good text that the corpus repeats very
+    often scores somewhat below, unless it is trusted as often, and the default leaves room for that.
     """
 
     min_words: int = 50
     max_repeat_percent: int = 50
-    min_log_ratio: float = -0.1
+    min_log_ratio: float = -0.25
 
 
 def _ngram_buckets(texts: Texts) -> Iterator[tuple[np.ndarray, np.ndarray]]:
