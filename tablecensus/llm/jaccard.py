@@ -109,6 +109,17 @@ def _links(meetings: DataFrame, min_percent: int) -> DataFrame:
     return meetings.mapInArrow(verify, "key long, root long, links long")
 
 
+def _components(links: DataFrame) -> DataFrame:
+    """Each linked ``key`` with its number of ``links`` and the least key of its ``component``.
+
+    A set follows the least of its roots and ties the others to that, so only roots enter the iteration.
+    """
+    linked = stored(links.groupBy("key").agg(F.min("root").alias("node"), F.sum("links").alias("links")))
+    moved = connected_components(links.join(linked, "key").selectExpr("root as left", "node as right"))
+    labelled = attach(linked, moved.join(linked.groupBy("node").count(), "node"), ["node"], size="count", how="left")
+    return labelled.selectExpr("key", "links", "nvl(component, node) as component")
+
+
 def _grouped(rows: DataFrame, width: int, min_percent: int) -> DataFrame:
     if width < 1 or not 0 < min_percent <= 100:
         raise ValueError("A shingle needs a word or more, and the similarity must be above 0 and at most 100 percent")
@@ -121,11 +132,8 @@ def _grouped(rows: DataFrame, width: int, min_percent: int) -> DataFrame:
     )
     members = stored(_members(texts, sets, different, width, min_percent))
     links = stored(_links(_meetings(stored(_panels(members))), min_percent))
-
-    components = connected_components(links.select(F.col("key").alias("left"), F.col("root").alias("right")))
     linked = (
-        different.join(links.groupBy("key").agg(F.sum("links").alias("links")), "key", "left")
-        .join(components.withColumnRenamed("node", "key"), "key", "left")
+        different.join(_components(links), "key", "left")
         .selectExpr("fingerprint", "copies", "nvl(links, 0) + copies - 1 as n_links", "nvl(component, key) as first")
         .where("n_links > 0")
         .join(sets.selectExpr("key as first", "doc_id as first_id"), "first")
