@@ -7,7 +7,8 @@
 4. A meeting reports each set's number of links and one link towards its least partner. Connected components of
    those few links are the groups.
 
-So m different near copies of one text cost about (m / 128)**2 meetings, spread over the cluster.
+Counting all links among m different near copies of one text takes about (m / 128)**2 meetings, spread over the
+cluster. Only grouping them takes about m / 64.
 """
 
 from collections.abc import Iterator
@@ -45,33 +46,47 @@ def _members(texts: DataFrame, sets: DataFrame, different: DataFrame, width: int
 
 
 def _panels(members: DataFrame) -> DataFrame:
-    """One row per ``panel`` with its ``members``. Those of a leader with too many are dealt into several."""
+    """One row per ``panel`` with its ``members``. Those of a leader with too many are dealt into numbered ``part``s.
+
+    Panels whose members are all known to be ``connected`` have one ``family``; any other is a family of its own.
+    """
     load = F.greatest(F.size("groups") / PANEL_GROUPS, F.lit(1 / PANEL_SETS))
     leaders = members.groupBy("leader").agg(F.ceil(F.sum(load)).alias("parts"), F.count("*").alias("rows"))
-    dealt = attach(members, leaders.where("parts > 1"), ["leader"], size="rows", how="left")
-    panel = F.xxhash64("leader", F.pmod(F.xxhash64("key"), "parts")).alias("panel")
-    return dealt.groupBy(panel).agg(F.collect_list(F.struct(*members.drop("leader").columns)).alias("members"))
+    panel = F.xxhash64("leader", "part", "connected")
+    return stored(
+        attach(members, leaders.where("parts > 1"), ["leader"], size="rows", how="left")
+        .groupBy("leader", "connected", F.pmod(F.xxhash64("key"), "parts").alias("part"))
+        .agg(F.collect_list(F.struct(*members.drop("leader", "connected").columns)).alias("members"))
+        .withColumns({"panel": panel, "family": F.when(F.col("connected"), F.xxhash64("leader")).otherwise(panel)})
+    )
 
 
-def _meetings(panels: DataFrame) -> DataFrame:
-    """The pairs of panels, ``left`` and ``right``, that may hold a candidate. A panel meets itself without a right."""
+def _promising_pairs(panels: DataFrame) -> DataFrame:
+    """The pairs of panels from different families whose prefixes share enough to hold a candidate."""
     prefix = F.slice(F.arrays_zip("groups", "weights"), 1, F.col("prefix"))
     index = (
-        panels.select("panel", F.inline("members"))
-        .select("panel", "matches", F.inline(prefix))
-        .groupBy(F.col("groups").alias("group"), "panel")
+        panels.select("family", "panel", F.inline("members"))
+        .select("family", "panel", "matches", F.inline(prefix))
+        .groupBy(F.col("groups").alias("group"), "family", "panel")
         .agg(F.max("weights").alias("weight"), F.min("matches").alias("matches"))
     )
-    pairs = (
-        index.alias("a")
-        .join(index.alias("b"), F.expr("a.group = b.group and a.panel < b.panel"))
-        .groupBy(F.col("a.panel").alias("left_panel"), F.col("b.panel").alias("right_panel"))
-        .agg(F.expr("sum(a.weight) >= min(least(a.matches, b.matches)) as enough"))
+    others = index.selectExpr("group", "family as other", "panel as right_panel", "matches as other_matches")
+    # Going by way of the families, no pair within one is ever formed.
+    return (
+        index.join(others.select("group", "other").distinct(), "group")
+        .where("family < other")
+        .join(others, ["group", "other"])
+        .groupBy(F.col("panel").alias("left_panel"), "right_panel")
+        .agg(F.expr("sum(weight) >= min(least(matches, other_matches)) as enough"))
         .where("enough")
     )
+
+
+def _meetings(panels: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The ``left`` and ``right`` members of each pair of panels. A panel meets itself without a right."""
     for side in "left", "right":
-        pairs = pairs.join(panels.toDF(f"{side}_panel", side), f"{side}_panel")
-    alone = panels.where(F.size("members") > 1).select(F.col("members").alias("left"))
+        pairs = pairs.join(panels.selectExpr(f"panel as {side}_panel", f"members as {side}"), f"{side}_panel")
+    alone = panels.where("size(members) > 1 and not connected").selectExpr("members as left")
     return pairs.select("left", "right").unionByName(alone, allowMissingColumns=True)
 
 
@@ -106,7 +121,7 @@ def _links(meetings: DataFrame, min_percent: int) -> DataFrame:
                 found.append(_meet(own, members_of(right.values) if right.is_valid else own, min_percent))
             yield pa.record_batch(dict(zip(("key", "root", "links"), np.hstack(found))))
 
-    return meetings.mapInArrow(verify, "key long, root long, links long")
+    return stored(meetings.mapInArrow(verify, "key long, root long, links long"))
 
 
 def _components(links: DataFrame) -> DataFrame:
@@ -120,7 +135,26 @@ def _components(links: DataFrame) -> DataFrame:
     return labelled.selectExpr("key", "links", "nvl(component, node) as component")
 
 
-def _grouped(rows: DataFrame, width: int, min_percent: int) -> DataFrame:
+def _search(members: DataFrame, min_percent: int, count_links: bool) -> DataFrame:
+    """The results of all meetings.
+
+    If links needn't be counted, the panels of each crowded leader first meet along a binary tree. The sets that
+    this connects form a family, within which no further pair can change the groups.
+    """
+    panels = _panels(members.withColumn("connected", F.lit(False)))
+    crowded = panels.where(F.isnotnull("part"))
+    if count_links or crowded.isEmpty():
+        return _links(_meetings(panels, _promising_pairs(panels)), min_percent)
+    tree = crowded.where("part > 0").selectExpr("panel left_panel", "xxhash64(leader, part div 2, false) right_panel")
+    early = _links(_meetings(crowded, tree), min_percent)
+    regrouped = members.join(_components(early).drop("links"), "key", "left").withColumns(
+        {"leader": F.coalesce("component", "leader"), "connected": F.isnotnull("component")}
+    )
+    panels = _panels(regrouped.drop("component"))
+    return early.union(_links(_meetings(panels, _promising_pairs(panels)), min_percent))
+
+
+def _grouped(rows: DataFrame, width: int, min_percent: int, count_links: bool) -> DataFrame:
     if width < 1 or not 0 < min_percent <= 100:
         raise ValueError("A shingle needs a word or more, and the similarity must be above 0 and at most 100 percent")
     texts = rows.select("key", F.col("row.doc_id").cast("long").alias("doc_id"), "row.text")
@@ -131,9 +165,8 @@ def _grouped(rows: DataFrame, width: int, min_percent: int) -> DataFrame:
         .agg(F.min("key").alias("key"), F.count("*").alias("copies"))
     )
     members = stored(_members(texts, sets, different, width, min_percent))
-    links = stored(_links(_meetings(stored(_panels(members))), min_percent))
     linked = (
-        different.join(_components(links), "key", "left")
+        different.join(_components(_search(members, min_percent, count_links)), "key", "left")
         .selectExpr("fingerprint", "copies", "nvl(links, 0) + copies - 1 as n_links", "nvl(component, key) as first")
         .where("n_links > 0")
         .join(sets.selectExpr("key as first", "doc_id as first_id"), "first")
@@ -148,23 +181,27 @@ def _grouped(rows: DataFrame, width: int, min_percent: int) -> DataFrame:
     )
 
 
-def near_duplicate_groups(documents: DataFrame, width: int = 5, min_percent: int = 75) -> DataFrame:
+def near_duplicate_groups(
+    documents: DataFrame, width: int = 5, min_percent: int = 75, count_links: bool = True
+) -> DataFrame:
     """One row per document: ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``.
 
     A document's set is its different runs of ``width`` words, with A to Z in lower case; fewer words make a single
     shingle. Two documents link if their sets' Jaccard similarity is ``min_percent`` or more. ``n_links`` counts a
     document's partners, and ``component_id`` is the least id that links lead to. Shingles are compared by 64-bit
-    hashes; but for that, no link is missed or invented.
+    hashes; but for that, no link is missed or invented. Without ``count_links`` there is no ``n_links``, and the same
+    groups are found in far fewer steps where one has very many different texts.
 
     A null text, or one without words, has an empty set and no links. Long texts count in full. Repeated rows link
     like any copies. A null id takes part, and names a component only if it has no other. Other columns are ignored,
     and no documents give no rows.
     """
-    return _grouped(keyed(documents.select("doc_id", "text")), width, min_percent).drop("key", "is_first")
+    groups = _grouped(keyed(documents.select("doc_id", "text")), width, min_percent, count_links)
+    return groups.select("doc_id", "n_shingles", "component_id", *(["n_links"] if count_links else []))
 
 
 def drop_near_duplicates(documents: DataFrame, width: int = 5, min_percent: int = 75) -> DataFrame:
     """Exactly one row of each of the ``near_duplicate_groups``, that with the least id, with all its columns."""
     rows = keyed(documents)
-    later = stored(_grouped(rows, width, min_percent).where("not is_first").select("key"))
+    later = stored(_grouped(rows, width, min_percent, count_links=False).where("not is_first").select("key"))
     return rows.join(broadcast_if_small(later), "key", "left_anti").select("row.*")

@@ -68,6 +68,26 @@ def test_groups_and_links_equal_those_of_all_pairs(spark, any_scale, monkeypatch
     assert_same_rows(rows_of(found), grouped_plainly(rows))
 
 
+def test_groups_are_the_same_when_links_are_not_counted(spark, any_scale, monkeypatch):
+    monkeypatch.setattr(jaccard, "PANEL_SETS", 2)
+    found = near_duplicate_groups(documents_of(spark, families()), count_links=False)
+    assert_same_rows(rows_of(found), [row[:3] for row in grouped_plainly(families())])
+
+
+def test_grouping_a_crowd_takes_meetings_in_proportion_to_its_size(spark, monkeypatch):
+    counts, links = [], jaccard._links
+
+    def counting(meetings, min_percent):
+        counts.append(meetings.count())
+        return links(meetings, min_percent)
+
+    monkeypatch.setattr(jaccard, "_links", counting)
+    base = prose(1, 40)
+    crowd = documents_of(spark, [(number, f"{base} own{number}") for number in range(40 * jaccard.PANEL_SETS)])
+    assert [row.doc_id for row in drop_near_duplicates(crowd).collect()] == [0]
+    assert counts == [40 + 39, 0]
+
+
 @pytest.mark.parametrize(("width", "min_percent"), [(1, 30), (3, 100)])
 def test_other_widths_and_limits(spark, width, min_percent):
     rows = families()
