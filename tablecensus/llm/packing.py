@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablecensus.llm.frames import stored
-from tablecensus.llm.tokens import cut_ids, encode_documents
+from tablecensus.llm.tokens import encode_documents
 from tablecensus.operators.sequences import with_positions
 
 ID_BYTES = 4
@@ -79,8 +79,7 @@ def cut_documents(documents: DataFrame, tokenizer: str, end_id: int, capacity: i
     integers. A null or empty text gives the end alone. Each of repeated rows gives its own pieces, a null id is
     passed on, and other columns are ignored.
     """
-    whole = encode_documents(documents, tokenizer, end_id, ID_BYTES).withColumnRenamed("n_tokens", "doc_tokens")
-    return cut_ids(whole, F.lit(0), capacity, ID_BYTES).select("doc_id", "doc_tokens", "start", "length", "ids")
+    return encode_documents(documents, tokenizer, end_id, ID_BYTES, capacity).drop("tokens_before")
 
 
 def pack(pieces: DataFrame, capacity: int) -> DataFrame:

@@ -23,7 +23,7 @@ from tablecensus.llm.feistel import permute, unpermute
 from tablecensus.llm.files import new_file, open_file, unused_folder
 from tablecensus.llm.frames import releasing_shuffles, stored
 from tablecensus.llm.texts import binary_column, texts_of
-from tablecensus.llm.tokens import cut_ids, encode_documents, vocabulary_size
+from tablecensus.llm.tokens import encode_documents, vocabulary_size
 from tablecensus.settings import shuffle_partitions
 from tablecensus.sources.storage import Location, scratch_scope
 
@@ -66,8 +66,10 @@ def read_layout(folder: str) -> Layout:
         return Layout(**json.loads(file.read()))
 
 
-def _token_stream(documents: DataFrame, tokenizer: str, end_id: int, id_bytes: int) -> tuple[DataFrame, int]:
-    """Each document's ``ids`` with the ``position`` of the first among all ids, and the number of all ids."""
+def _token_stream(
+    documents: DataFrame, tokenizer: str, end_id: int, id_bytes: int, longest: int
+) -> tuple[DataFrame, int]:
+    """The documents' pieces, each with its ``position`` among all ids, and the number of all ids."""
     spark = documents.sparkSession
     order = {
         "unnamed": F.isnull("doc_id"),
@@ -77,29 +79,34 @@ def _token_stream(documents: DataFrame, tokenizer: str, end_id: int, id_bytes: i
     }
     texts = documents.select("doc_id", "text").withColumns(order)
     ranged = texts.repartitionByRange(shuffle_partitions(spark), *order).sortWithinPartitions(*order)
-    encoded = encode_documents(ranged, tokenizer, end_id, id_bytes)
+    encoded = encode_documents(ranged, tokenizer, end_id, id_bytes, longest)
     counted = stored(encoded.withColumn("range_no", F.spark_partition_id()))
-    sizes = dict(counted.groupBy("range_no").agg(F.sum("n_tokens")).collect())
+    sizes = dict(counted.groupBy("range_no").agg(F.sum("length")).collect())
     starts = [*accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0) + 1)), initial=0)]
     position = F.col("tokens_before") + F.get(F.lit(starts), "range_no")
-    return counted.select("doc_id", position.alias("position"), "n_tokens", "ids"), starts[-1]
+    return counted.withColumn("position", position), starts[-1]
 
 
 def _fragments(stream: DataFrame, layout: Layout, pad_id: int) -> DataFrame:
-    """The ids cut at the ends of sequences, each part with its ``shard``, ``slot`` and ``position``."""
-    missing = layout.n_sequences * layout.sequence_length - layout.n_tokens
-    is_last = F.col("position") + F.col("n_tokens") == layout.n_tokens
-    padding = F.lit(pad_id.to_bytes(layout.id_bytes, "little") * missing)
-    padded = stream.withColumn("ids", F.when(is_last, F.concat("ids", padding)).otherwise(F.col("ids")))
+    """The ids cut at the ends of sequences, each part with its ``shard``, ``slot`` and ``position``.
+
+    No piece is longer than a sequence, so it has a head in one and at most a tail in the next.
+    """
+    length, position = layout.sequence_length, F.col("position")
+    padding = F.lit(pad_id.to_bytes(layout.id_bytes, "little") * (-layout.n_tokens % length))
+    ids = F.when(position + F.col("length") == layout.n_tokens, F.concat("ids", padding)).otherwise(F.col("ids"))
+    room = (length - position % length).cast("int")
+    head = F.struct(position, F.substring(ids, 1, room * layout.id_bytes).alias("ids"))
+    tail = F.struct((position + room).alias("position"), F.substr(ids, room * layout.id_bytes + 1).alias("ids"))
 
     @F.arrow_udf("long")
-    def slot_of(sequences: pa.Array) -> pa.Array:
-        return pa.array(permute(sequences.to_numpy(), layout.n_sequences, layout.key))
+    def slot_of(positions: pa.Array) -> pa.Array:
+        return pa.array(permute(positions.to_numpy() // length, layout.n_sequences, layout.key))
 
-    parts = cut_ids(padded, F.col("position"), layout.sequence_length, layout.id_bytes).select(
-        slot_of.asNondeterministic()("stretch").alias("slot"), F.expr("position + start as position"), "ids"
-    )
-    return parts.withColumn("shard", F.expr(f"int(slot div {layout.sequences_per_shard})"))
+    parts = stream.select(F.inline(F.array(head, tail))).where(F.octet_length("ids") > 0)
+    # Marked as non-deterministic, the function isn't run a second time for the filter on shards.
+    slotted = parts.withColumn("slot", slot_of.asNondeterministic()(position))
+    return slotted.withColumn("shard", F.expr(f"int(slot div {layout.sequences_per_shard})"))
 
 
 def _write_range(fragments: DataFrame, shards: range, folder: str, layout: Layout) -> None:
@@ -143,12 +150,13 @@ def write_shards(
     folder = unused_folder(spark, folder)
     id_bytes = 2 if max(vocabulary_size(tokenizer) - 1, end_id) < 1 << 16 else 4
     with scratch_scope(spark):
-        stream, n_tokens = _token_stream(documents, tokenizer, end_id, id_bytes)
+        stream, n_tokens = _token_stream(documents, tokenizer, end_id, id_bytes, sequence_length)
         layout = Layout(n_tokens, sequence_length, sequences_per_shard, id_bytes, key)
         fragments = _fragments(stream, layout, end_id)
         for first, end in pairwise(sorted({layout.n_shards * step // passes for step in range(passes + 1)})):
             _write_range(fragments, range(first, end), folder, layout)
-        stream.drop("ids").write.parquet(f"{folder}/documents")
+        index = stream.where("start = 0").selectExpr("doc_id", "position", "doc_tokens as n_tokens")
+        index.write.parquet(f"{folder}/documents")
     with new_file(f"{folder}/{LAYOUT_FILE}") as file:
         file.write(json.dumps(asdict(layout), indent=2).encode())
     return layout

@@ -1,4 +1,4 @@
-"""Token ids as binary columns, and cutting them into pieces.
+"""Documents as pieces of token ids.
 
 A byte-level BPE encodes every word by itself. So each different word of a batch is encoded once, and the texts are
 put together from the results. That gives the same ids several times as fast.
@@ -10,14 +10,16 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from tablecensus.llm.arrays import offsets_of, portions
+from tablecensus.llm.arrays import offsets_of, portions, ranges
 from tablecensus.llm.texts import SLICE_BYTES, SPACES, Texts, binary_column, slices, texts_of, translated
 
+PIECE = "doc_id long, doc_tokens long, start long, length long, ids binary, tokens_before long"
+
 # ASCII letters and digits are 1, other visible characters 2, spaces 3. No token reaches across a step upwards.
 ASCII_KINDS = bytes(
     3 if byte in SPACES else 0 if not 0x20 < byte < 0x7F else 1 if chr(byte).isalnum() else 2 for byte in range(256)
@@ -122,12 +124,12 @@ class Encoder:
         return np.concatenate([np.empty(0, self.id_type), *encoded]), offsets_of(lengths)
 
 
-def encode_documents(documents: DataFrame, tokenizer: str, end_id: int, id_bytes: int) -> DataFrame:
-    """Each document's ``doc_id``, and its ``ids`` closed by ``end_id``, each as ``id_bytes`` little-endian bytes.
+def encode_documents(documents: DataFrame, tokenizer: str, end_id: int, id_bytes: int, longest: int) -> DataFrame:
+    """Each document's ids, closed by ``end_id``, as pieces of ``longest`` tokens and one for the rest.
 
-    ``n_tokens`` counts them, and ``tokens_before`` those of the partition's earlier rows. ``tokenizer`` is a
-    definition as ``read_tokenizer`` gives it. A null text is empty, and bytes that aren't UTF-8 are read as the
-    replacement character.
+    Returns ``doc_id``, ``doc_tokens``, the piece's ``start`` and ``length``, its ``ids`` as ``id_bytes`` little-endian
+    bytes each, and ``tokens_before``, those of the partition's earlier pieces. ``tokenizer`` is a definition as
+    ``read_tokenizer`` gives it. A null text is empty, and bytes that aren't UTF-8 read as the replacement character.
     """
     definition = documents.sparkSession.sparkContext.broadcast(tokenizer)
 
@@ -135,26 +137,23 @@ def encode_documents(documents: DataFrame, tokenizer: str, end_id: int, id_bytes
         encoder, before = None, 0
         for batch in batches:
             encoder = encoder or Encoder(definition.value, end_id, id_bytes)
-            ids = encoder.encode(batch["text"])
-            bounds = before + texts_of(ids).offsets // id_bytes
-            before = bounds[-1]
-            columns = {"doc_id": batch["doc_id"], "ids": ids, "n_tokens": np.diff(bounds), "tokens_before": bounds[:-1]}
-            yield from (pa.record_batch(columns)[rows] for rows in portions(bounds, SLICE_BYTES))
+            data, offsets = texts_of(encoder.encode(batch["text"]))
+            sizes = np.diff(offsets) // id_bytes
+            counts = -(-sizes // longest)
+            document, start = np.repeat(np.arange(len(sizes)), counts), longest * ranges(np.zeros_like(sizes), counts)
+            bounds = np.append(offsets[document] // id_bytes + start, sizes.sum())
+            pieces = pa.record_batch(
+                {
+                    "doc_id": batch["doc_id"].take(document),
+                    "doc_tokens": sizes[document],
+                    "start": start,
+                    "length": np.diff(bounds),
+                    "ids": binary_column(data, bounds * id_bytes),
+                    "tokens_before": before + bounds[:-1],
+                }
+            )
+            before += bounds[-1]
+            yield from (pieces[rows] for rows in portions(bounds, SLICE_BYTES))
 
     texts = documents.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
-    return texts.mapInArrow(encode, "doc_id long, ids binary, n_tokens long, tokens_before long")
-
-
-def cut_ids(documents: DataFrame, first_position: Column, stride: int, id_bytes: int) -> DataFrame:
-    """Cuts each row's ``ids`` wherever their position, counted from ``first_position``, is a multiple of ``stride``.
-
-    Each piece keeps the row's other columns. It adds ``stretch``, the number of whole strides before it, ``start``,
-    the number of the row's ids before it, and its ``length``.
-    """
-    count = F.expr(f"octet_length(ids) div {id_bytes}")
-    first, last = (F.call_function("div", at, F.lit(stride)) for at in (first_position, first_position + count - 1))
-    start = F.greatest(F.col("stretch") * stride - first_position, F.lit(0))
-    length = F.least((F.col("stretch") + 1) * stride - first_position, count) - start
-    ids = F.substring("ids", (start * id_bytes + 1).cast("int"), (length * id_bytes).cast("int"))
-    pieces = documents.withColumn("stretch", F.explode(F.sequence(first, last)))
-    return pieces.withColumns({"start": start, "length": length, "ids": ids})
+    return texts.mapInArrow(encode, PIECE)

@@ -52,6 +52,11 @@ def test_round_trip_of_odd_rows(spark, tmp_path, tokenizer, plain_ids):
     assert [path.read_bytes() for path in sorted(tmp_path.glob("second/*.bin"))] == shards
 
 
+def test_a_text_of_many_megabytes_is_not_copied_for_each_of_its_sequences(spark, tmp_path, tokenizer):
+    layout = write_shards(documents_of(spark, [(1, " the" * 3_000_000)]), str(tmp_path), tokenizer, 1, "key", 256)
+    assert layout.n_tokens == 3_000_001
+
+
 def test_large_ids_take_four_bytes_and_a_used_folder_is_refused(spark, tmp_path, tokenizer):
     documents = documents_of(spark, [(1, "a")])
     write_shards(documents, str(tmp_path), tokenizer, 70_000, "key", sequence_length=3)
