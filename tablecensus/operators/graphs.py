@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablecensus.operators.skew import spread_join
-from tablecensus.sources.storage import Passes
+from tablecensus.sources.storage import Passes, scratch_folder
 
 # A step of the path search may try this many extensions per known path before it falls back on single links.
 EXTENSIONS_PER_PATH = 8
@@ -86,18 +86,24 @@ def _affordable_stride(frontier: DataFrame, onward: DataFrame, via: list[str]) -
     return stride
 
 
+def _appended(rows: DataFrame, table: str) -> DataFrame:
+    """Adds the rows to a scratch table, and returns all that it then holds."""
+    rows.write.parquet(table, mode="append")
+    return rows.sparkSession.read.schema(rows.schema).parquet(table)
+
+
 def shortest_paths(links: DataFrame, graph: str) -> DataFrame:
     """All pairs (source, target) that directed ``links`` connect within the same value of ``graph``.
 
     ``hops`` is the least number of links, ``first_step`` the least node that begins so short a path. Every
     pass extends the longest known paths by other known paths. That doubles the reach along chains; around
-    hubs, where it would multiply the work, the extensions are kept short.
+    hubs, where it would multiply the work, the extensions are kept short. Each path is stored once.
     """
     via = [graph, "via"]
-    paths = links.select(graph, "source", "target", F.lit(1).alias("hops"), F.col("target").alias("first_step"))
-    passes, reach = Passes(), 1
+    found = links.select(graph, "source", "target", F.lit(1).alias("hops"), F.col("target").alias("first_step"))
+    ends, table, reach = [graph, "source", "target"], scratch_folder(links.sparkSession), 1
     while True:
-        paths = passes.advance(paths)
+        paths = _appended(found, table)
         frontier = paths.where(F.col("hops") == reach).withColumnRenamed("target", "via")
         count = frontier.count()
         if not count:
@@ -109,10 +115,6 @@ def shortest_paths(links: DataFrame, graph: str) -> DataFrame:
             .where(F.col("source") != F.col("target"))
             .withColumn("hops", F.col("hops") + F.col("more_hops"))
         )
-        paths = (
-            paths.unionByName(extended.select(paths.columns))
-            .groupBy(graph, "source", "target")
-            .agg(F.min(F.struct("hops", "first_step")).alias("best"))
-            .select(graph, "source", "target", "best.*")
-        )
+        best = extended.groupBy(ends).agg(F.min(F.struct("hops", "first_step")).alias("best"))
+        found = best.join(paths, ends, "left_anti").select(*ends, "best.*")
         reach += stride

@@ -19,14 +19,18 @@ from tests.support import assert_matches_sql, assert_same_rows, declare, rows_of
 @pytest.fixture
 def passes(monkeypatch):
     """Collects the number of rows that each pass of an iterative operator stores."""
-    sizes, advance = [], Passes.advance
+    sizes = []
 
-    def recording(state, frame):
-        stored = advance(state, frame)
-        sizes.append(stored.count())
-        return stored
+    def recording(store):
+        def record(*arguments):
+            stored = store(*arguments)
+            sizes.append(stored.count())
+            return stored
 
-    monkeypatch.setattr(Passes, "advance", recording)
+        return record
+
+    monkeypatch.setattr(Passes, "advance", recording(Passes.advance))
+    monkeypatch.setattr(graphs, "_appended", recording(graphs._appended))
     return sizes
 
 
@@ -40,7 +44,7 @@ def test_components_of_a_long_chain_a_star_and_a_cycle(spark, passes):
     found = graphs.connected_components(spark.createDataFrame([*links, (900, 900)], "left int, right int"))
     groups = range(500), range(600, 701), range(800, 803)
     assert_same_rows(rows_of(found), [(node, group[0]) for group in groups for node in group[1:]])
-    assert len(passes) < 15
+    assert 0 < len(passes) < 15
 
 
 def test_paths_along_a_long_cycle_take_few_passes(spark, make_folder, passes):
@@ -52,7 +56,7 @@ def test_paths_along_a_long_cycle_take_few_passes(spark, make_folder, passes):
         for hops in range(1, size)
     ]
     assert_same_rows(rows_of(jobs.join_paths(spark, folder)), expected)
-    assert len(passes) < 10
+    assert 0 < len(passes) < 10
 
 
 def test_paths_through_densely_linked_layers(spark, make_folder):
@@ -67,7 +71,7 @@ def test_a_long_chain_of_renames_that_reuses_names(spark, make_folder, passes):
     history = [(no, time, "db", name, 1, "", [("id", "integer")]) for no, (time, name) in enumerate(runs)]
     expected = [("db", runs[no - 1][1], *runs[no], runs[-1][1], 100 - no) for no in range(1, 101)]
     assert_same_rows(rows_of(rename_chains(spark, make_folder(metadata_history=history))), expected)
-    assert len(passes) < 10
+    assert 0 < len(passes) < 10
 
 
 @pytest.mark.parametrize("threshold", [Fraction(4, 5), Fraction(1, 2), Fraction(19, 20)])
