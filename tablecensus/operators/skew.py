@@ -16,7 +16,8 @@ def hot_keys(sizes: DataFrame) -> DataFrame:
     That amount grows with the sum of all counts, so by default there are under two hot keys per shuffle partition.
     """
     spark = sizes.sparkSession
-    total = sizes.agg(F.sum(F.col("count").cast("double"))).scalar()
+    # The sum is exact, so that both sides of a join arrive at the same salts.
+    total = sizes.agg(F.sum(F.col("count").cast("decimal(38, 0)")).cast("double")).scalar()
     allowed = F.greatest(total * hot_share(spark) / shuffle_partitions(spark), F.lit(max(rows_per_task(spark), 1)))
     salts = F.least(F.ceil(F.col("count") / allowed), F.lit(4 * shuffle_partitions(spark)))
     return sizes.where(F.col("count") > allowed).withColumn("salts", salts)

@@ -11,7 +11,7 @@ from tablecensus.operators.extraction import union_all
 from tablecensus.operators.fleet import measure_entries, merge_load, monthly_loads, without_ids
 from tablecensus.operators.sequences import with_positions
 from tablecensus.sources.inputs import SCHEMAS
-from tablecensus.sources.storage import Store, empty_frame, materialize, save_all
+from tablecensus.sources.storage import Location, Store, empty_frame, materialize, save_all
 
 APPLIED_IDS = "block bigint, bits bigint"
 APPLIED_FILES = "path string, modificationTime timestamp, length bigint"
@@ -91,7 +91,9 @@ def apply_new_files(store: Store, landed_path: str, work_list: DataFrame) -> Dat
     new_files = listed.join(ledger.read_all("files", APPLIED_FILES), listed.columns, "left_anti")
     # Spark would take the special characters in a path for a pattern.
     if paths := [re.sub(r"[][{}*?\\]", r"\\\g<0>", file.path) for file in new_files.collect()]:
-        apply_loads(store, spark.read.schema(SCHEMAS["landed_rows"]).parquet(*paths), work_list)
+        # With the table's folder as their base, the files keep any columns that it is partitioned by.
+        base = {"basePath": landed_path} if Location(spark, landed_path).is_folder() else {}
+        apply_loads(store, spark.read.schema(SCHEMAS["landed_rows"]).options(**base).parquet(*paths), work_list)
         with ledger.commit("files") as folder:
             new_files.write.parquet(f"{folder}/files")
     return stored_profiles(store)
