@@ -5,17 +5,20 @@ put together from the results. That gives the same ids several times as fast.
 """
 
 import os
+from array import array
 from collections.abc import Iterator
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from tablecensus.llm.arrays import offsets_of, portions, ranges
+from tablecensus.llm.arrays import portions, ranges
 from tablecensus.llm.texts import SLICE_BYTES, SPACES, Texts, binary_column, slices, texts_of, translated
 
 PIECE = "doc_id long, doc_tokens long, start long, length long, ids binary, tokens_before long"
@@ -25,10 +28,15 @@ ASCII_KINDS = bytes(
     3 if byte in SPACES else 0 if not 0x20 < byte < 0x7F else 1 if chr(byte).isalnum() else 2 for byte in range(256)
 )
 
-# The bytes that no white space begins with, in UTF-8.
+# The bytes that no white space begins with, in UTF-8. A space before one of them starts a token.
 NEVER_SPACE = bytes(byte > 0x20 and byte not in b"\xc2\xe1\xe2\xe3" for byte in range(256))
 
-WORDS_PER_CALL = 256
+# Latin, Greek and Cyrillic letters after at most one space, which the splitter leaves in one piece.
+PLAIN_WORD = r"\A ?[A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ώЀ-џ]+\z"
+
+# How a byte-level vocabulary spells each byte: visible ones as themselves, the others in order from U+0100 on.
+INVISIBLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+BYTE_LETTERS = np.array([256 + INVISIBLE.index(byte) if byte in INVISIBLE else byte for byte in range(256)], "<u2")
 
 
 def read_tokenizer(name: str, folder: str | None = None) -> str:
@@ -41,47 +49,33 @@ def vocabulary_size(definition: str) -> int:
 
 
 def _splits_into_words(tokenizer: Tokenizer) -> bool:
-    """Whether the tokenizer is a plain byte-level one, whose tokens spell out the text and keep within words."""
-    splitter, model = tokenizer.pre_tokenizer, tokenizer.model
+    """Whether the tokenizer is a plain byte-level one, whose tokens keep within words."""
+    splitter = tokenizer.pre_tokenizer
     return (
         isinstance(splitter, ByteLevel)
         and splitter.use_regex
         and not splitter.add_prefix_space
         and tokenizer.normalizer is None
-        and not any(getattr(model, mark, None) for mark in ("continuing_subword_prefix", "end_of_word_suffix"))
         and all(token.special for token in tokenizer.get_added_tokens_decoder().values())
-        and all(tokenizer.token_to_id(letter) is not None for letter in ByteLevel.alphabet())
     )
 
 
-def _opens_word(data: np.ndarray) -> np.ndarray:
-    """For each position and the end: whether a space before a visible character stands there. It starts a token."""
-    opens = np.zeros(len(data) + 1, bool)
-    opens[:-2] = (data[:-1] == 0x20) & translated(data[1:], NEVER_SPACE).view(bool)
-    return opens
-
-
 class Encoder:
     """Encodes batches of texts. The names of special tokens are ordinary text."""
 
     def __init__(self, definition: str, end_id: int, id_bytes: int) -> None:
-        # Spark already runs a task on every core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.end_id, self.id_type = end_id, np.dtype(f"<u{id_bytes}")
         self.by_word = _splits_into_words(self.tokenizer)
-        vocabulary = self.tokenizer.get_vocab()
-        self.token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int32)
-        self.token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
 
     def encode(self, column: pa.Array) -> pa.Array:
         """Each text's ids and the end, as bytes. Only the different words are held for the whole column at once."""
         parts = [self._words(texts) for _, texts in slices(column)]
         words = pa.chunked_array([own for own, _ in parts], pa.binary()).dictionary_encode().combine_chunks()
-        encoded = self._encode_words(texts_of(words.dictionary))
+        encoded = self._encode_words(words.dictionary.cast(pa.string()))
         results, done = [pa.array([], pa.binary())], 0
         for own, first_words in parts:
             data, offsets = texts_of(encoded.take(words.indices[done : done + len(own)]))
@@ -99,29 +93,35 @@ class Encoder:
         bounds = np.unique(texts.offsets)
         if self.by_word:
             kind = translated(texts.data, ASCII_KINDS)
-            cuts = _opens_word(texts.data)
+            cuts = np.zeros(len(kind) + 1, bool)
+            cuts[:-2] = (texts.data[:-1] == 0x20) & translated(texts.data[1:], NEVER_SPACE).view(bool)
             cuts[1:-1] |= (kind[:-1] > 0) & (kind[:-1] < kind[1:])
             cuts[bounds] = True
             bounds = np.flatnonzero(cuts)
         return binary_column(texts.data, bounds), np.searchsorted(bounds, texts.offsets)
 
-    def _encode_words(self, words: Texts) -> pa.Array:
-        """Each word's ids as bytes. Words that start a token whatever precedes them share a call."""
-        if not self.by_word:
-            return self._as_bytes(*self._encode_each(words))
-        opens_call = ~_opens_word(words.data)[words.offsets]
-        opens_call[:-1] |= np.diff(words.offsets) < 2
-        opens_call[::WORDS_PER_CALL] = True
-        ids, _ = self._encode_each(Texts(words.data, words.offsets[opens_call]))
-        return self._as_bytes(ids, np.searchsorted(offsets_of(self.token_bytes[ids]), words.offsets))
-
-    def _encode_each(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-        strings, encoded = binary_column(*texts).cast(pa.string()), []
-        for rows in portions(texts.offsets, SLICE_BYTES // 8):
-            results = self.tokenizer.encode_batch_fast(strings[rows].to_pylist(), add_special_tokens=False)
-            encoded += [np.array(result.ids, self.id_type) for result in results]
-        lengths = np.array([len(ids) for ids in encoded], np.int64)
-        return np.concatenate([np.empty(0, self.id_type), *encoded]), offsets_of(lengths)
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """Each word's ids as bytes."""
+        ids, offsets = array("I"), array("q", [0])
+        for own in self._merged(words) if self.by_word else self._encoded_whole(words):
+            ids.extend(own)
+            offsets.append(len(ids))
+        return self._as_bytes(np.array(ids, self.id_type), np.array(offsets))
+
+    def _merged(self, words: pa.Array) -> Iterator[list[int]]:
+        """Hands the words to the BPE model itself. Only those that aren't plain letters need the splitter first."""
+        merge, split = self.tokenizer.model.tokenize, self.tokenizer.pre_tokenizer.pre_tokenize_str
+        data, offsets = texts_of(words)
+        spelt = BYTE_LETTERS[data].tobytes().decode("utf-16-le")
+        is_plain = pc.match_substring_regex(words, PLAIN_WORD).to_numpy(zero_copy_only=False)
+        for (start, end), plain in zip(pairwise(offsets.tolist()), is_plain.tolist()):
+            if plain:
+                yield [token.id for token in merge(spelt[start:end])]
+            else:
+                yield [token.id for part, _ in split(data[start:end].tobytes().decode()) for token in merge(part)]
+
+    def _encoded_whole(self, texts: pa.Array) -> Iterator[list[int]]:
+        return (self.tokenizer.encode(text.as_py(), add_special_tokens=False).ids for text in texts)
 
 
 def encode_documents(documents: DataFrame, tokenizer: str, end_id: int, id_bytes: int, longest: int) -> DataFrame:

@@ -30,6 +30,11 @@ def test_any_texts(encoder, plain_ids, texts):
     assert encoded(encoder, texts) == [plain_ids(text) for text in texts]
 
 
+def test_every_early_code_point_within_and_around_words(encoder, plain_ids):
+    texts = [f"{sign}the{sign}re {sign}ing {sign}{sign} \n{sign}" for sign in map(chr, range(0x3100))]
+    assert encoded(encoder, texts) == [plain_ids(text) for text in texts]
+
+
 def test_a_tokenizer_of_another_kind_gets_whole_texts():
     definition, texts = read_tokenizer("word_bpe_49k.json"), ["It's  a Test, né?", "", "two\nlines"]
     expected = [result.ids for result in Tokenizer.from_str(definition).encode_batch(texts, add_special_tokens=False)]
