@@ -133,7 +133,7 @@ def token_shards(spark: SparkSession, data_dir: str, output_dir: str | None = No
     """Writes all documents' token ids as shuffled binary shards, and lists each sequence as it is read back."""
     folder = output_dir or new_folder(spark, "shards")
     documents = read_table(spark, data_dir, "documents")
-    write_shards(documents, folder, read_tokenizer(TOKENIZER_FILE), END_ID, key, SEQUENCE_LENGTH)
+    write_shards(documents, folder, read_tokenizer(TOKENIZER_FILE, specials_as_text=True), END_ID, key, SEQUENCE_LENGTH)
     return read_sequences(spark, folder).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
 
 

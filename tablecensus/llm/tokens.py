@@ -4,7 +4,9 @@ A byte-level BPE encodes every word by itself. So each different word of a batch
 put together from the results. That gives the same ids several times as fast.
 """
 
+import json
 import os
+import re
 from array import array
 from collections.abc import Iterator
 from itertools import pairwise
@@ -39,9 +41,16 @@ INVISIBLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
 BYTE_LETTERS = np.array([256 + INVISIBLE.index(byte) if byte in INVISIBLE else byte for byte in range(256)], "<u2")
 
 
-def read_tokenizer(name: str, folder: str | None = None) -> str:
-    """The definition in a file of the ``tokenizers`` library. The folder defaults to ``$TOKENIZER_DIR``."""
-    return (Path(folder or os.environ["TOKENIZER_DIR"]) / name).read_text(encoding="utf-8")
+def read_tokenizer(name: str, folder: str | None = None, specials_as_text: bool = False) -> str:
+    """The definition in a file of the ``tokenizers`` library. The folder defaults to ``$TOKENIZER_DIR``.
+
+    As in that library, the name of a special token within a text stands for the token, unless ``specials_as_text``.
+    """
+    definition = (Path(folder or os.environ["TOKENIZER_DIR"]) / name).read_text(encoding="utf-8")
+    if not specials_as_text:
+        return definition
+    parts = json.loads(definition)
+    return json.dumps(parts | {"added_tokens": [token for token in parts["added_tokens"] if not token["special"]]})
 
 
 def vocabulary_size(definition: str) -> int:
@@ -50,26 +59,27 @@ def vocabulary_size(definition: str) -> int:
 
 def _splits_into_words(tokenizer: Tokenizer) -> bool:
     """Whether the tokenizer is a plain byte-level one, whose tokens keep within words."""
-    splitter = tokenizer.pre_tokenizer
+    splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
     return (
         isinstance(splitter, ByteLevel)
         and splitter.use_regex
         and not splitter.add_prefix_space
         and tokenizer.normalizer is None
-        and all(token.special for token in tokenizer.get_added_tokens_decoder().values())
+        and not any(token.lstrip or token.rstrip or token.single_word or token.normalized for token in added)
     )
 
 
 class Encoder:
-    """Encodes batches of texts. The names of special tokens are ordinary text."""
+    """Encodes batches of texts."""
 
     def __init__(self, definition: str, end_id: int, id_bytes: int) -> None:
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.end_id, self.id_type = end_id, np.dtype(f"<u{id_bytes}")
         self.by_word = _splits_into_words(self.tokenizer)
+        self.named_ids = {token.content: id_ for id_, token in self.tokenizer.get_added_tokens_decoder().items()}
+        self.names = "|".join(map(re.escape, sorted(self.named_ids, key=len, reverse=True))).encode()
 
     def encode(self, column: pa.Array) -> pa.Array:
         """Each text's ids and the end, as bytes. Only the different words are held for the whole column at once."""
@@ -88,6 +98,11 @@ class Encoder:
     def _as_bytes(self, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
         return binary_column(ids.view(np.uint8), offsets * self.id_type.itemsize)
 
+    def _named_spans(self, texts: Texts) -> Iterator[tuple[int, int]]:
+        if self.names and re.search(self.names, texts.data):
+            for start, end in pairwise(texts.offsets):
+                yield from (found.span() for found in re.compile(self.names).finditer(texts.data, start, end))
+
     def _words(self, texts: Texts) -> tuple[pa.Array, np.ndarray]:
         """The texts cut where no token can reach across, and each text's offset among the pieces."""
         bounds = np.unique(texts.offsets)
@@ -96,7 +111,11 @@ class Encoder:
             cuts = np.zeros(len(kind) + 1, bool)
             cuts[:-2] = (texts.data[:-1] == 0x20) & translated(texts.data[1:], NEVER_SPACE).view(bool)
             cuts[1:-1] |= (kind[:-1] > 0) & (kind[:-1] < kind[1:])
-            cuts[bounds] = True
+            # The name of a token is a word by itself, and ends the text before it.
+            named = np.array([*self._named_spans(texts)], np.int64)
+            for start, end in named:
+                cuts[max(start - 1, 0) : end] = False
+            cuts[named] = cuts[bounds] = True
             bounds = np.flatnonzero(cuts)
         return binary_column(texts.data, bounds), np.searchsorted(bounds, texts.offsets)
 
@@ -117,8 +136,10 @@ class Encoder:
         for (start, end), plain in zip(pairwise(offsets.tolist()), is_plain.tolist()):
             if plain:
                 yield [token.id for token in merge(spelt[start:end])]
+            elif (word := data[start:end].tobytes().decode()) in self.named_ids:
+                yield [self.named_ids[word]]
             else:
-                yield [token.id for part, _ in split(data[start:end].tobytes().decode()) for token in merge(part)]
+                yield [token.id for part, _ in split(word) for token in merge(part)]
 
     def _encoded_whole(self, texts: pa.Array) -> Iterator[list[int]]:
         return (self.tokenizer.encode(text.as_py(), add_special_tokens=False).ids for text in texts)

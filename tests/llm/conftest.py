@@ -23,5 +23,4 @@ def tokenizer():
 def plain_ids(tokenizer):
     """Encodes a whole text in one call of the library, and adds the end."""
     plain = Tokenizer.from_str(tokenizer)
-    plain.encode_special_tokens = True
     return lambda text: [*plain.encode(text or "", add_special_tokens=False).ids, 1]

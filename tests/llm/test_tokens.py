@@ -11,6 +11,7 @@ from tablecensus.llm.tokens import Encoder, read_tokenizer
 from tests.llm.corpus import ODD_TEXTS
 
 AWKWARD = [*" \n\t\r\x0b\x0c\x1c\x00\x7f\x85\xa0   　", *"aZ09'.é²中😀́", "  ", "'s", "'ll", " the"]
+AWKWARD += ["<|endoftext|>", "<|endoftext|>", "<|endof", "text|>"]
 
 
 @pytest.fixture(scope="module")
@@ -35,6 +36,13 @@ def test_every_early_code_point_within_and_around_words(encoder, plain_ids):
     assert encoded(encoder, texts) == [plain_ids(text) for text in texts]
 
 
+def test_the_name_of_a_special_token_can_be_ordinary_text(encoder, tokenizer):
+    plain, text = Tokenizer.from_str(tokenizer), "a  <|endoftext|>'s"
+    plain.encode_special_tokens = True
+    literal = Encoder(read_tokenizer("byte_bpe_50k.json", specials_as_text=True), end_id=1, id_bytes=2)
+    assert encoded(literal, [text]) == [[*plain.encode(text).ids, 1]] != encoded(encoder, [text])
+
+
 def test_a_tokenizer_of_another_kind_gets_whole_texts():
     definition, texts = read_tokenizer("word_bpe_49k.json"), ["It's  a Test, né?", "", "two\nlines"]
     expected = [result.ids for result in Tokenizer.from_str(definition).encode_batch(texts, add_special_tokens=False)]
