@@ -1,4 +1,4 @@
-"""A smoothed word unigram model: the baseline that a language model has to beat."""
+"""A smoothed word unigram model as a baseline. Unlike a byte model, it pays nothing for spaces or for spelling."""
 
 import numpy as np
 from pyspark.sql import DataFrame
