@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tablecensus.llm.files import unused_folder
 from tablecensus.llm.frames import attach, keyed, stored
 from tablecensus.llm.warc_files import CRLF, base32, field_lines, record_bytes, write_records
+from tablecensus.operators.skew import spread_join
 from tablecensus.sources.storage import save
 
 CAPTURE_TYPES = ("response", "revisit", "resource")
@@ -112,15 +113,18 @@ def write_pages(
 
 
 def _companions(records: DataFrame) -> DataFrame:
-    """Pairs of a ``capture_id`` and the ``record_id`` of a record that is tied to it, directly or by its request."""
-    named = records.select("record_id", F.explode("concurrent_to").alias("other_id"))
-    ties = named.union(named.select("other_id", "record_id"))
+    """Pairs of a ``capture_id`` and the ``record_id`` of a record that is tied to it, directly or by its request.
+
+    A tie is taken once, however often the record that states it is repeated.
+    """
+    named = records.select("record_id", "record_type", F.explode("concurrent_to").alias("other_id")).distinct()
+    ties = named.selectExpr("stack(2, record_id, other_id, other_id, record_id) as (capture_id, record_id)")
 
     def ids(name: str, *types: str) -> DataFrame:
-        return records.where(F.col("record_type").isin(*types)).select(F.col("record_id").alias(name))
+        return records.where(F.col("record_type").isin(*types)).select(F.col("record_id").alias(name)).distinct()
 
-    direct = ties.toDF("capture_id", "record_id").join(ids("capture_id", *CAPTURE_TYPES), "capture_id", "left_semi")
-    notes = records.where("record_type = 'metadata'").selectExpr("record_id", "explode(concurrent_to) as request_id")
+    direct = ties.join(ids("capture_id", *CAPTURE_TYPES), "capture_id", "left_semi")
+    notes = named.where("record_type = 'metadata'").selectExpr("record_id", "other_id as request_id")
     on_requests = notes.join(ids("request_id", "request"), "request_id", "left_semi")
     indirect = direct.toDF("capture_id", "request_id").join(on_requests, "request_id").select(direct.columns)
     return direct.union(indirect)
@@ -135,22 +139,26 @@ def assemble_captures(records: DataFrame) -> DataFrame:
 
     Without a request, ``request`` is null, and of several the one with the least id counts. ``metadata`` is in order
     of id, has each different record once, and may be empty. Records that are tied to no capture are left out.
-    Repeated captures each give a row.
+    Repeated captures each give a row, and one without an id has nothing tied to it. No records give no rows.
     """
-    wrapped = stored(records.select(F.struct("*").alias("record")))
-    records = wrapped.select("record.record_id", "record.record_type", "record.concurrent_to", "record")
+    wrapped = stored(records.select(F.struct("*").alias("record"), F.monotonically_increasing_id().alias("row_no")))
+    records = wrapped.select("record.record_id", "record.record_type", "record.concurrent_to", "record", "row_no")
 
     def of_type(record_type: str) -> Column:
         return F.when(F.col("record_type") == record_type, F.struct("record_id", "record"))
 
+    # Repeats of a record collapse on their way into the shuffle that the join needs anyway.
     gathered = (
         records.where(F.col("record_type").isin("request", "metadata"))
+        .groupBy("record_id")
+        .agg(F.min(of_type("request")).alias("asked"), F.collect_set(of_type("metadata")).alias("noted"))
         .join(_companions(records), "record_id")
         .groupBy("capture_id")
-        .agg(F.min(of_type("request")).alias("asked"), F.sort_array(F.collect_set(of_type("metadata"))).alias("noted"))
+        .agg(F.min("asked").alias("asked"), F.sort_array(F.flatten(F.collect_set("noted"))).alias("noted"))
     )
-    captures = records.where(F.col("record_type").isin(*CAPTURE_TYPES)).selectExpr("record_id as capture_id", "record")
-    return captures.join(gathered, "capture_id", "left").select(
+    captures = records.where(F.col("record_type").isin(*CAPTURE_TYPES)).withColumnRenamed("record_id", "capture_id")
+    named = spread_join(captures.where(F.isnotnull("capture_id")), gathered, ["capture_id"], ["row_no"], how="left")
+    return named.unionByName(captures.where(F.isnull("capture_id")), allowMissingColumns=True).select(
         F.col("record").alias("capture"),
         F.col("asked.record").alias("request"),
         F.coalesce("noted.record", F.array()).alias("metadata"),

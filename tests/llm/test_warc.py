@@ -8,6 +8,7 @@ from datetime import datetime
 
 import pytest
 from pyspark.errors import PythonException
+from pyspark.sql import functions as F
 
 from tablecensus.llm.jobs import warc_round_trip
 from tablecensus.llm.warc import assemble_captures, write_pages
@@ -91,6 +92,23 @@ def test_ties_in_either_direction_and_across_archives(spark, tmp_path):
     }
 
 
+def test_records_repeated_very_often_are_not_paired_with_each_other(spark, any_scale):
+    rows = [
+        ("a", "response", ["ask"]),
+        ("ask", "request", ["a"]),
+        ("note", "metadata", ["a", "ask", None]),
+        (None, "response", ["ask"]),
+        (None, "metadata", None),
+    ]
+    once = spark.createDataFrame(rows, "record_id string, record_type string, concurrent_to array<string>")
+    # Pairing the repeats would take ten billion rows.
+    repeats = 100_000
+    records = once.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(repeats)))).drop("copy")
+    captures = assemble_captures(records).groupBy("capture.record_id", "request.record_id", "metadata.record_id")
+    found = {capture: rest for capture, *rest in captures.count().collect()}
+    assert found == {"a": ["ask", ["note"], repeats], None: [None, [], repeats]}
+
+
 def test_an_archive_that_is_cut_off_fails_with_its_name(spark, tmp_path):
     (tmp_path / "cut.warc").write_bytes(record("response", "a", content=b"damaged for the test")[:-10])
     with pytest.raises(PythonException, match="cut.warc ends within a record"):
