@@ -2,7 +2,8 @@
 
 A source that is to give 2.4 times its words gives every document twice for certain. The other 0.4 is a sample of
 fixed size: documents are ranked by random odds over their inclusion odds, and the first ones are taken. It is drawn
-in strata of similar length, so that a number of documents also comes close to a number of words.
+in strata of similar length, so that a number of documents also comes close to a number of words. A stratum's sample
+size makes up for what the longer strata drew, and never depends on its own random numbers.
 """
 
 from collections.abc import Callable, Mapping
@@ -22,6 +23,9 @@ STRATUM = ["source_key", "size_class"]
 # Sums of this type don't depend on the order in which tasks end.
 EXACT = "decimal(38, 15)"
 
+# How often the drawn words are counted and the shorter strata's sample sizes set anew. Each time reads no text.
+CORRECTIONS = 3
+
 
 def named_weights(weights: Mapping[str, float], default: float = 0.0) -> Weighting:
     """The given weight for each named source, and ``default`` for all others."""
@@ -79,34 +83,65 @@ def _pareto_order(documents: DataFrame, seed: int) -> DataFrame:
     return with_positions(entrants, [*STRATUM, "rank", "key"])[0]
 
 
-def _sample_sizes(ranked: DataFrame) -> DataFrame:
+def _sample_sizes(strata: DataFrame) -> DataFrame:
     """For each stratum the ``cutoff``, the first position that isn't drawn.
 
-    The words that rounding to whole documents gains or loses are carried on to the next shorter stratum.
+    Longest first, a stratum takes what its source still owes, less the share of the shorter strata. That share is
+    kept half a document away from none and from all of their words, so that they can make up for the rounding.
     """
-    chance = F.greatest(F.col("inclusion"), F.lit(1e-12))
-    strata = ranked.groupBy(STRATUM).agg(
-        F.min("position").alias("first"),
-        F.count("*").alias("members"),
-        (F.max("fraction") * F.sum("size")).alias("words"),
-        (F.sum((chance * F.col("size")).cast(EXACT)).cast("double") / F.sum(chance.cast(EXACT))).alias("drawn_size"),
-    )
 
     def allot(so_far: Column, stratum: Column) -> Column:
-        owed = so_far.carried + stratum.words
-        drawn = F.least(F.greatest(F.round(owed / stratum.drawn_size).cast("long"), F.lit(0)), stratum.members)
+        shorter = so_far.unvisited - stratum.words
+        margin = F.least(stratum.drawn_size, shorter) / 2
+        reserved = F.least(F.greatest(stratum.fraction * shorter, margin), shorter - margin)
+        wanted = F.round((so_far.owed - reserved) / stratum.drawn_size).cast("long")
+        drawn = F.least(F.greatest(wanted, F.lit(0)), stratum.members)
+        owed = so_far.owed - drawn * stratum.drawn_size - stratum.surplus
         quota = F.struct(stratum.size_class, stratum.members, (stratum["first"] + drawn).alias("cutoff"))
-        carried = owed - drawn * stratum.drawn_size
-        return F.struct(carried.alias("carried"), F.array_append(so_far.quotas, quota).alias("quotas"))
+        quotas = F.array_append(so_far.quotas, quota)
+        return F.struct(owed.alias("owed"), shorter.alias("unvisited"), quotas.alias("quotas"))
 
-    no_quotas = F.array().cast("array<struct<size_class int, members long, cutoff long>>")
-    start = F.struct(F.lit(0.0).alias("carried"), no_quotas.alias("quotas"))
     # A source has at most one stratum for each bit of a size.
-    longest_first = F.sort_array(F.collect_list(F.struct(*strata.columns[1:])), asc=False)
-    by_source = strata.groupBy("source_key").agg(longest_first.alias("strata"))
+    stratum = F.struct("size_class", *strata.drop(*STRATUM).columns)
+    by_source = strata.groupBy("source_key").agg(
+        F.sort_array(F.collect_list(stratum), asc=False).alias("strata"),
+        (F.max("fraction") * F.sum("words")).alias("owed"),
+        F.sum("words").alias("unvisited"),
+    )
+    no_quotas = F.array().cast("array<struct<size_class int, members long, cutoff long>>")
+    start = F.struct("owed", "unvisited", no_quotas.alias("quotas"))
     return by_source.select("source_key", F.inline(F.aggregate("strata", start, allot).quotas))
 
 
+def _sample(ranked: DataFrame) -> DataFrame:
+    """The first documents of each stratum, as many as bring its source's words closest to the target.
+
+    Sample sizes go by the ``drawn_size`` that a stratum's documents are expected to have. The ``surplus`` of words
+    that its sample turns out to have is then taken off the shorter strata.
+    """
+    chance = F.greatest(F.col("inclusion"), F.lit(1e-12))
+    drawn_size = F.sum((chance * F.col("size")).cast(EXACT)).cast("double") / F.sum(chance.cast(EXACT))
+    strata = stored(
+        ranked.groupBy(STRATUM).agg(
+            F.min("position").alias("first"),
+            F.count("*").alias("members"),
+            F.sum("size").alias("words"),
+            F.max("fraction").alias("fraction"),
+            drawn_size.alias("drawn_size"),
+        )
+    )
+
+    def draw(with_surplus: DataFrame) -> DataFrame:
+        return attach(ranked, _sample_sizes(with_surplus), STRATUM, size="members").where("position < cutoff")
+
+    drawn = draw(strata.withColumn("surplus", F.lit(0.0)))
+    for _ in range(CORRECTIONS):
+        outcome = drawn.groupBy(STRATUM).agg(F.count("*").alias("n_drawn"), F.sum("size").alias("words_drawn"))
+        surplus = F.expr("nvl(words_drawn - n_drawn * drawn_size, 0)").alias("surplus")
+        drawn = draw(strata.join(outcome, STRATUM, "left").select(*strata.columns, surplus))
+    return drawn
+
+
 def _plan(rows: DataFrame, weigh: Weighting, share: float, max_epochs: int, seed: int) -> DataFrame:
     sized = stored(
         rows.select(
@@ -124,8 +159,7 @@ def _plan(rows: DataFrame, weigh: Weighting, share: float, max_epochs: int, seed
         {"certain": F.floor(epochs), "fraction": epochs - F.floor(epochs)}
     )
 
-    ranked = _pareto_order(documents, seed)
-    drawn = attach(ranked, _sample_sizes(ranked), STRATUM, size="members").where("position < cutoff")
+    drawn = _sample(_pareto_order(documents, seed))
     copies = F.when(F.col("size") > 0, F.col("certain") + F.coalesce("extra", F.lit(0))).otherwise(0)
     return documents.join(drawn.select("key", F.lit(1).alias("extra")), "key", "left").withColumn("copies", copies)
 

@@ -41,6 +41,23 @@ def test_samples_have_a_fixed_size_and_odds_in_proportion_to_size(spark):
     assert 16 * short + 31 * long == pytest.approx(0.4 * 47, rel=0.02)
 
 
+@pytest.mark.parametrize(
+    ("share", "sizes", "copies_of_longest"),
+    [(0.26, [1000, 1000, *[1] * 900], 0), (0.74, [1000, 1000, *[1] * 900], 2)],
+    ids=["rounded_down", "rounded_up"],
+)
+def test_long_documents_are_rounded_so_that_short_ones_can_make_up_for_it(spark, share, sizes, copies_of_longest):
+    plan = plan_mix(corpus(spark, {"web": sizes}), named_weights({"web": 1}), share=share).collect()
+    assert sum(row.copies for row in plan if row.size == 1000) == copies_of_longest
+    assert sum(row.size * row.copies for row in plan) == round(share * sum(sizes))
+
+
+def test_short_documents_make_up_for_the_luck_of_long_ones(spark):
+    sizes = [*[512, 1023] * 20, *[1] * 9300]
+    plan = plan_mix(corpus(spark, {"web": sizes}), named_weights({"web": 1}), share=0.5).collect()
+    assert sum(row.size * row.copies for row in plan) == sum(sizes) / 2
+
+
 def test_odd_rows_give_the_same_mix_however_they_are_partitioned(spark):
     rows = [(number, text, [None, "", "web"][number % 3]) for number, text in enumerate([*ODD_TEXTS, "w " * 200_000])]
     rows += [(None, "no id", "web"), *[(50, "a repeated row", "")] * 40, (60, None, "silent")]
@@ -62,7 +79,7 @@ def test_job_brings_every_source_near_its_target(spark, medium_dir):
     plan = source_mix(spark, medium_dir).toPandas()
     sources = plan.groupby("source").agg(target=("target", "max"), taken=("taken", "sum"))
     assert sources.target.sum() == pytest.approx(plan["size"].sum())
-    assert sources.taken.tolist() == pytest.approx(sources.target.tolist(), rel=0.1)
+    assert sources.taken.tolist() == pytest.approx(sources.target.tolist(), rel=0.02)
 
 
 def test_no_documents(spark, empty_dir):
