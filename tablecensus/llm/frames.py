@@ -3,9 +3,10 @@
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablecensus.functions.id_blocks import BLOCK_SHIFT, block_bits, block_of
 from tablecensus.operators.sequences import with_positions
 from tablecensus.operators.skew import spread_join
 from tablecensus.settings import shuffle_partitions
@@ -15,6 +16,9 @@ TEXT_BYTES_PER_TASK = "spark.tablecensus.textBytesPerTask"
 BROADCAST_BYTES = "spark.tablecensus.broadcastBytes"
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# Bounds a broadcast sieve at 2**20 rows of two longs. Among ten million keys, it stops six of seven other rows.
+SIEVE_BITS = 1 << 26
+
 
 def task_bytes(spark: SparkSession) -> int:
     """How much text one Python task works on at a time. It needs about twenty times that in memory."""
@@ -82,6 +86,25 @@ def broadcast_if_small(frame: DataFrame) -> DataFrame:
     return F.broadcast(frame) if fits_broadcast(frame) else frame
 
 
+def having_key(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that agree with one of the ``keys``, a table of one column. Meant for wide rows of which few do.
+
+    Few keys are broadcast. Of many, a sieve with a bit for each hash is, so only the rows that pass it are shuffled
+    for the exact join.
+    """
+    (name,) = keys.columns
+    if fits_broadcast(keys):
+        return rows.join(F.broadcast(keys), name, "left_semi")
+
+    def hole(side: DataFrame) -> Column:
+        return F.pmod(F.hash(side[name].cast("string")), F.lit(SIEVE_BITS))
+
+    sieve = keys.select(hole(keys).alias("hole")).groupBy(block_of("hole")).agg(block_bits("hole"))
+    in_block = F.shiftright(hole(rows), BLOCK_SHIFT) == sieve.block
+    is_open = F.getbit(sieve.bits, hole(rows) % 2**BLOCK_SHIFT) == 1
+    return rows.join(F.broadcast(sieve), in_block & is_open, "left_semi").join(keys, name, "left_semi")
+
+
 def attach(rows: DataFrame, lookup: DataFrame, on: Sequence[str], size: str, how: str = "inner") -> DataFrame:
     """Joins keyed rows to one ``lookup`` row per group, however large a group is.
 

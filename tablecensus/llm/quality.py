@@ -1,7 +1,7 @@
 """Quality rules: how much likelier a text is under trusted documents than under the raw corpus.
 
 Both are modelled as multinomials over hashed unigrams and bigrams, after Xie et al., "Data Selection for Language
-Models via Importance Resampling" (2023). Nothing but bucket counts is shuffled.
+Models via Importance Resampling" (2023). Only bucket counts are shuffled, and trusted texts if there are very many.
 """
 
 from collections.abc import Iterator
@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablecensus.llm.arrays import mix, owners, ranges, sums
-from tablecensus.llm.frames import broadcast_if_small
+from tablecensus.llm.frames import having_key
 from tablecensus.llm.texts import (
     SPACES,
     WORD_BYTES,
@@ -87,7 +87,7 @@ def _multinomial(documents: DataFrame) -> np.ndarray:
 def trusted_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that some label calls good (``quality`` 1) without calling them ``toxic``."""
     good = labels.where((F.col("quality") == 1) & ~F.col("toxic").eqNullSafe(1)).select("doc_id")
-    return documents.join(broadcast_if_small(good), "doc_id", "left_semi")
+    return having_key(documents, good)
 
 
 def fit_log_ratios(trusted: DataFrame, corpus: DataFrame) -> np.ndarray:

@@ -1,6 +1,7 @@
 """Quality rules, against counts made word by word and against labels that the model hasn't seen."""
 
 import math
+import re
 from collections import Counter
 
 import numpy as np
@@ -9,6 +10,7 @@ import pytest
 from tablecensus.llm.jobs import quality_rules, read_table
 from tablecensus.llm.quality import QualityRules, fit_log_ratios, judge_quality, keep_good, trusted_documents
 from tests.llm.corpus import (
+    AS_IF_VAST,
     ODD_TEXTS,
     assert_clashing_columns_survive,
     documents_of,
@@ -16,7 +18,7 @@ from tests.llm.corpus import (
     with_clashing_columns,
     words_of,
 )
-from tests.support import assert_same_rows, plan_of, rows_of
+from tests.support import assert_same_rows, plan_of, rows_of, session_settings
 
 
 def measured_plainly(text):
@@ -90,3 +92,15 @@ def test_filter_keeps_all_columns_and_measures_once(spark, capsys):
 def test_no_documents(spark, empty_dir):
     assert quality_rules(spark, empty_dir).collect() == []
     assert not np.any(fit_log_ratios(documents_of(spark, []), documents_of(spark, [(1, "a b")])))
+
+
+def test_many_labels_are_sieved_before_any_text_is_shuffled(spark, capsys):
+    documents = spark.range(-500, 500).selectExpr("nullif(id, 0) as doc_id", "'x' as text", "1 as block", "2 as bits")
+    labels = spark.range(-600, 600, 3).selectExpr("int(nullif(id, 3)) as doc_id", "1 as quality", "0 as toxic")
+    with session_settings(spark, AS_IF_VAST):
+        trusted = trusted_documents(documents, labels.union(labels))
+        plan = plan_of(trusted, capsys)
+        assert sorted(rows_of(trusted)) == [(n, "x", 1, 2) for n in range(-498, 500, 3) if n not in (0, 3)]
+    # The tree lists the documents' branch first, from its last step down to the scan.
+    steps = re.findall(r"\b(?:Exchange|BroadcastHashJoin|Range)\b", plan)
+    assert steps[:3] == ["Exchange", "BroadcastHashJoin", "Range"]
