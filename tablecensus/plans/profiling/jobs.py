@@ -10,6 +10,7 @@ from tablecensus.functions.times import time_literal
 from tablecensus.operators import conformance, copies, fill_rates, gates, inclusions, links, profiles, typed_profiles
 from tablecensus.operators.declarations import in_schema
 from tablecensus.operators.extraction import union_all
+from tablecensus.operators.origins import trace_replicas
 from tablecensus.sources.inputs import read_input, read_inputs
 from tablecensus.sources.publishing import publication, publish_tables
 from tablecensus.sources.storage import save
@@ -90,6 +91,11 @@ def copied_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return copies.copied_tables(*read_inputs(spark, data_dir, LANDED, "replica_rows"))
 
 
+def near_copied_tables(spark: SparkSession, data_dir: str, min_percent: int = 50) -> DataFrame:
+    """Traces each replica to the landed table that it was made from, and counts the rows that differ."""
+    return trace_replicas(*read_inputs(spark, data_dir, "replica_rows", LANDED), min_percent)
+
+
 def text_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Finds columns declared as text that really hold numbers, booleans, dates or times."""
     landed, catalog = read_inputs(spark, data_dir, LANDED, "catalog_columns")
