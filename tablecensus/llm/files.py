@@ -44,6 +44,11 @@ def new_file(location: str) -> Iterator[pa.NativeFile]:
     folder = path.rpartition("/")[0]
     attempt = f"{folder}/.{uuid.uuid4().hex}"
     files.create_dir(folder)
-    with files.open_output_stream(attempt, compression=None, buffer_size=BUFFER_BYTES) as stream:
-        yield stream
+    stream = files.open_output_stream(attempt, compression=None, buffer_size=BUFFER_BYTES)
+    try:
+        with stream:
+            yield stream
+    except BaseException:
+        files.delete_file(attempt)
+        raise
     files.move(attempt, path)

@@ -116,20 +116,27 @@ def parse_records(stream: BinaryIO, archive: str) -> Iterator[dict]:
         }
 
 
-def _read_archives(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for archive in chain.from_iterable(batch["path"].to_pylist() for batch in batches):
+def _records_in(archive: str) -> Iterator[dict]:
+    try:
         with open_file(archive) as file:
             compressed = file.read(len(GZIP_MAGIC)) == GZIP_MAGIC
             file.seek(0)
             stream = io.BufferedReader(pa.CompressedInputStream(file, "gzip") if compressed else file, BUFFER_BYTES)
-            rows, size = [], 0
-            for record in parse_records(stream, archive):
-                rows.append(record)
-                size += len(record["payload"]) + 1024
-                if size >= BATCH_BYTES:
-                    yield pa.RecordBatch.from_pylist(rows, RECORD)
-                    rows, size = [], 0
-            yield pa.RecordBatch.from_pylist(rows, RECORD)
+            yield from parse_records(stream, archive)
+    except OSError as error:
+        raise OSError(f"{archive} can't be read: {error}") from error
+
+
+def _read_archives(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for archive in chain.from_iterable(batch["path"].to_pylist() for batch in batches):
+        rows, size = [], 0
+        for record in _records_in(archive):
+            rows.append(record)
+            size += len(record["payload"]) + 1024
+            if size >= BATCH_BYTES:
+                yield pa.RecordBatch.from_pylist(rows, RECORD)
+                rows, size = [], 0
+        yield pa.RecordBatch.from_pylist(rows, RECORD)
 
 
 def read_records(spark: SparkSession, folder: str) -> DataFrame:

@@ -115,6 +115,13 @@ def test_an_archive_that_is_cut_off_fails_with_its_name(spark, tmp_path):
         read_records(spark, str(tmp_path)).collect()
 
 
+def test_a_compressed_archive_that_is_cut_off_fails_with_its_name(spark, tmp_path):
+    whole = gzip.compress(record("response", "a", content=b"damaged for the test"))
+    (tmp_path / "cut.warc.gz").write_bytes(whole[:-20])
+    with pytest.raises(PythonException, match="cut.warc.gz can't be read"):
+        read_records(spark, str(tmp_path)).collect()
+
+
 def test_job_matches_its_sql(spark, small_dir, make_folder):
     repeated = make_folder(pages=[(9 - number, None, html) for number, html in enumerate([None, "", *"ééaba"])])
     for folder in small_dir, repeated:
