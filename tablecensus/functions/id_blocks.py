@@ -19,3 +19,8 @@ def block_bits(number: str) -> Column:
     """An aggregate over the rows of one block: which of its ids occur."""
     place = F.col(number).bitwiseAND(2**BLOCK_SHIFT - 1).cast("int")
     return F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), place)).alias("bits")
+
+
+def is_among(number: Column, bits: str) -> Column:
+    """Whether the id occurs in its block, whose ``block_bits`` are in this column."""
+    return F.getbit(bits, number.bitwiseAND(2**BLOCK_SHIFT - 1).cast("int")) == 1

@@ -10,6 +10,7 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablecensus.functions.id_blocks import block_bits, block_of, is_among
 from tablecensus.functions.times import last_updated_text, month_start
 from tablecensus.functions.types import is_temporal
 from tablecensus.model import TABLE
@@ -19,18 +20,25 @@ from tablecensus.operators.work_lists import listed_type, time_columns, with_tab
 
 OK = "ok"
 
-# A work list of up to so many entries is broadcast, as two hashes per entry, to thin the landed rows out at the scan.
-SHORT_WORK_LIST = 500_000
+# Bounds the broadcast sieve at 2**20 rows of three longs. Under ten million entries, it stops six of seven others.
+SIEVE_BITS = 1 << 26
 
 
 def _listed_cells(landed: DataFrame, work_list: DataFrame) -> tuple[DataFrame, Column]:
-    """The rows of listed tables, and a row's cells of listed columns. Under a long work list, all rows and cells."""
-    if work_list.count() > SHORT_WORK_LIST:
-        return landed, F.col("cells")
-    table_hash = F.xxhash64(*TABLE).alias("table_hash")
-    listed = work_list.groupBy(table_hash).agg(F.collect_set(F.xxhash64("timestamp_column")).alias("column_hashes"))
-    rows = landed.select("*", table_hash).join(F.broadcast(listed), "table_hash")
-    return rows, F.filter("cells", lambda cell: F.array_contains("column_hashes", F.xxhash64(cell.column_name)))
+    """The rows of listed tables, and a row's cells of listed columns, along with a few whose hashes collide.
+
+    However long the work list is, it is broadcast as a sieve with one bit for each table and one for each column.
+    """
+    hole = F.pmod(F.xxhash64(*TABLE), F.lit(SIEVE_BITS)).alias("hole")
+    table_hash = block_of("hole").alias("table_hash")
+    sieve = (
+        work_list.select(hole, F.xxhash64(hole, "timestamp_column").alias("column_hole"))
+        .groupBy(table_hash)
+        .agg(block_bits("hole").alias("table_bits"), block_bits("column_hole").alias("column_bits"))
+    )
+    rows = landed.select("*", hole).select("*", table_hash).join(F.broadcast(sieve), "table_hash")
+    cells = F.filter("cells", lambda cell: is_among(F.xxhash64("hole", cell.column_name), "column_bits"))
+    return rows.where(is_among(F.col("hole"), "table_bits")), cells
 
 
 def _measured_entries(work_list: DataFrame, tables: DataFrame, landed: DataFrame) -> DataFrame:
