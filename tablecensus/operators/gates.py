@@ -71,8 +71,9 @@ def failing_rows(landed: DataFrame, rules: DataFrame, is_new: Column) -> DataFra
     repeated = materialize(repeated.withColumnRenamed("row_count", "count"))
     repeats = spread_join(values.where("is_new"), repeated, same_value, ["row_id"], "left_semi", sizes=repeated)
     broken = F.sort_array(F.collect_set(F.struct("column_name", "rule_name"))).alias("broken_rules")
-    by_row = findings.where("broken").unionByName(repeats).groupBy("row_id").agg(broken)
-    return landed.where(is_new).dropDuplicates(["row_id"]).join(by_row, "row_id")
+    by_row = materialize(findings.where("broken").unionByName(repeats).groupBy("row_id").agg(broken))
+    # Joined first, the failures thin the rows out at the scan whenever Spark finds them few enough to broadcast.
+    return spread_join(landed.where(is_new), by_row, ["row_id"], spread_by=[F.spark_partition_id()]).distinct()
 
 
 def gate_summary(rules: DataFrame, failing: DataFrame, new_rows: DataFrame) -> DataFrame:
