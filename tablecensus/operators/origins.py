@@ -5,9 +5,12 @@ ignore column names, case, padding and empty cells, so they survive most of what
 points to one table only, which keeps the work linear however many tables share it. Only hashes are shuffled.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablecensus.concurrency import side_by_side
 from tablecensus.functions.text import fingerprint
 from tablecensus.model import TABLE
 from tablecensus.operators.skew import spread_join, with_group_totals
@@ -31,9 +34,9 @@ def _contents(rows: DataFrame) -> DataFrame:
     return materialize(sized.select(F.struct("row_count", *TABLE).alias("table"), "content", "values", "copies"))
 
 
-def _marks(contents: DataFrame) -> DataFrame:
-    mark = F.explode(F.array_append("values", F.xxhash64("values")))
-    return materialize(contents.select("table", mark.alias("mark")).distinct())
+def _contents_and_marks(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    contents, mark = _contents(rows), F.explode(F.array_append("values", F.xxhash64("values")))
+    return contents, materialize(contents.select("table", mark.alias("mark")).distinct())
 
 
 def _nominees(marks: DataFrame, origin_marks: DataFrame) -> DataFrame:
@@ -79,8 +82,9 @@ def trace_replicas(replicas: DataFrame, landed: DataFrame, min_percent: int = 50
     The ``status`` is 'faithful' without any difference, else 'diverged'. A replica without an origin is 'untraced'
     and has only its names and row count.
     """
-    own, theirs = _contents(replicas), _contents(landed)
-    origins = _origins(_marks(own), _marks(theirs), min_percent)
+    sides = [partial(_contents_and_marks, rows) for rows in (replicas, landed)]
+    (own, own_marks), (theirs, their_marks) = side_by_side(replicas.sparkSession, sides)
+    origins = _origins(own_marks, their_marks, min_percent)
     compared = (
         _looked_up(own.drop("values"), origins, theirs.selectExpr("table", "content", "copies as due"), "content")
         .groupBy("table", "origin")
