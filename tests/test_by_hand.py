@@ -1,11 +1,13 @@
 """Small cases whose answers are worked out by hand, most of them exactly at a limit."""
 
+import json
 from datetime import date, timedelta
 
 import pytest
 
+from tablecensus.operators import fleet
 from tablecensus.plans.registry import JOBS
-from tests.support import assert_same_rows, at, declare, rows_of
+from tests.support import assert_same_rows, at, declaration, declare, rows_of
 
 MONDAY = at("2024-01-01")
 HOUR, DAY, INSTANT = timedelta(hours=1), timedelta(days=1), timedelta(microseconds=1)
@@ -201,3 +203,246 @@ def test_twenty_rows_make_rules_and_a_failing_row_is_quarantined_once(spark, mak
     ]
     quarantine = spark.read.parquet(f"{tmp_path}/quarantine").selectExpr("row_id", "size(cells)", "size(broken_rules)")
     assert sorted(rows_of(quarantine)) == [(22, 2, 2), (23, 2, 3), (24, 2, 2)]
+
+
+def typed(table, *columns, database="db", schema="public"):
+    """Declarations of columns given as name:type, with gaps between their positions."""
+    parts = enumerate((column.split(":") for column in columns), start=1)
+    return [declaration(database, table, name, 2 * place, data_type, schema) for place, (name, data_type) in parts]
+
+
+def test_columns_of_a_listed_table_are_numbered_without_gaps(answer):
+    others = [*typed("t", "old:text", schema="Public"), *typed("T", "other:text")]
+    answer(
+        "catalog_column_lookup",
+        "column_position column_name ordinal_position",
+        [(1, "z", 2), (2, "B", 4), (3, "a", 4)],
+        catalog_columns=2 * [*typed("t", "z:text", "a:date"), declaration("db", "t", "B", 4), *others],
+        work_list=numbered(("db", "t", "a"), ("db", "t", None), ("db", "dropped", None)),
+    )
+
+
+def test_connections_fall_back_on_the_default_host_and_port(answer):
+    answer(
+        "connection_targets",
+        "registered url entry_count table_count first_entry_id",
+        [
+            (True, "jdbc:postgresql://one.example:5432/a b", 3, 2, 1),
+            (True, "jdbc:postgresql://localhost:7/c", 1, 1, 4),
+            (False, "jdbc:postgresql://localhost:5432/C", 1, 1, 5),
+        ],
+        source_databases=[("a b", "one.example", None), ("c", None, 7), ("idle", None, None)],
+        work_list=numbered(*(("a b", table, None) for table in "ttT"), ("c", "t", None), ("C", "t", None)),
+    )
+
+
+def test_each_entry_gets_the_first_verdict_that_applies(answer):
+    entries = [("T", None), ("t", ""), ("t", "Été"), ("t", "note"), ("t", " éTÉ "), ("t", " "), ("T", "Été")]
+    answer(
+        "work_list_check",
+        "entry_id verdict suggested_column repeats_entry_id",
+        numbered(
+            ("missing_table", None, None),
+            ("no_column_given", None, None),
+            ("ok", None, 2),
+            ("not_temporal", None, 2),
+            ("near_miss", "Été", 2),
+            ("missing_column", None, 2),
+            ("missing_table", None, 1),
+        ),
+        catalog_columns=2 * typed("t", "été:text", "Été:timestamp with time zone", "note:time"),
+        work_list=numbered(*(("db", *entry) for entry in entries)),
+    )
+
+
+def test_a_proposal_prefers_changes_to_creation_and_then_the_first_column(answer):
+    tables = {
+        "a": ["created:date", "updates:integer", "UPDATED:timestamp without time zone", "modified:date"],
+        "b": ["due:date", "created:date"],
+        "c": ["until:date", "since:date"],
+        "d": ["updated:text"],
+        "listed": ["updated:date"],
+    }
+    answer(
+        "work_list_proposal",
+        "table_name timestamp_column reason candidate_count",
+        [
+            ("a", "UPDATED", "modified", 3),
+            ("b", "created", "created", 2),
+            ("c", "until", "other", 2),
+            ("d", None, "none", 0),
+        ],
+        catalog_columns=2 * [column for table, columns in tables.items() for column in typed(table, *columns)],
+        work_list=numbered(("db", "listed", None)),
+    )
+
+
+def test_column_records_count_their_places_past_faulty_elements(answer):
+    columns = [{"column_name": name, "data_type": "text"} for name in ('é"', "b")]
+    sound = {"database_name": "db", "table_name": "t", "row_count": 2**63 - 1, "last_updated": "", "columns": columns}
+    # These faults are made up for the test.
+    body = json.dumps([None, sound | {"row_count": "1"}, sound | {"columns": []}, sound])
+    answer(
+        "staging_to_column_records",
+        "file_id record_position column_position row_count column_name",
+        [(file_id, 4, *column) for file_id in (1, 2) for column in [(1, 2**63 - 1, 'é"'), (2, 2**63 - 1, "b")]],
+        staging_files=2 * numbered(*(("run.json", MONDAY, text) for text in (body, body, body[:-1], None))),
+    )
+
+
+def test_only_the_latest_run_is_reconciled(answer):
+    latest = [("same", "x"), ("same", "ba"), ("changed", "ab"), ("dropped", "a")]
+    records = [record(table, MONDAY + DAY, columns=columns) for table, columns in latest]
+    declared = {"same": "ab", "changed": "Abc", "skipped": "a"}
+    answer(
+        "catalog_reconcile",
+        "table_name status unrecorded_columns vanished_columns",
+        [
+            ("same", "current", 0, 0),
+            ("changed", "outdated", 2, 1),
+            ("dropped", "gone", 0, 1),
+            ("skipped", "unrecorded", 1, 0),
+        ],
+        metadata_history=numbered(*records, record("skipped", MONDAY, columns="a")),
+        catalog_columns=2 * [column for table, names in declared.items() for column in declare("db", table, names)],
+    )
+
+
+def test_a_return_to_an_earlier_schema_is_a_new_version(answer):
+    steps = (0, "ab"), (1, "ab"), (2, "ba"), (2, "ab")
+    history = numbered(*(record("t", MONDAY + day * DAY, columns=columns) for day, columns in steps))
+    changed = MONDAY + 2 * DAY
+    expected = [(1, MONDAY, changed, 2), (2, changed, changed, 1), (3, changed, None, 1)]
+    answer("schema_versions", "version_no valid_from valid_to record_count", expected, metadata_history=history * 2)
+
+
+def test_tables_appear_vanish_and_return_whatever_the_load_order(answer):
+    runs = {3: "abc", 0: "ab", 2: "ac", 1: "a"}
+    history = numbered(*(record(table, MONDAY + day * DAY) for day, tables in runs.items() for table in tables))
+    events = ("b", 1, "vanished", MONDAY), ("c", 2, "appeared", None), ("b", 3, "returned", MONDAY)
+    expected = [(table, MONDAY + day * DAY, *rest) for table, day, *rest in events]
+    answer("table_lifecycle", "table_name extracted_at event_kind last_seen_at", expected, metadata_history=history * 2)
+
+
+def test_growth_runs_from_one_week_s_last_record_to_the_next(answer):
+    counts = (0 * DAY, 9), (6 * DAY + 12 * HOUR, 0), (7 * DAY, 7), (7 * DAY, 40), (27 * DAY, 30)
+    answer(
+        "row_count_growth",
+        "week_start row_count row_change rows_per_day growth_ratio",
+        [
+            (date(2024, 1, 1), 0, None, None, None),
+            (date(2024, 1, 8), 40, 40, 80.0, None),
+            (date(2024, 1, 22), 30, -10, -0.5, -0.25),
+        ],
+        metadata_history=2 * numbered(*(record("t", MONDAY + when, rows) for when, rows in counts)),
+    )
+
+
+def test_leaves_under_a_null_are_slots_but_not_filled(answer):
+    def shipment(weight, address, parcels):
+        return None, None, None, weight, None, None, None, None, address, parcels
+
+    parcels = [None, {"barcode": "", "grams": None}]
+    shipments = shipment(float("nan"), {"city": ""}, parcels), shipment(None, None, []), shipment(None, None, None)
+    empty = "user_id product_id quantity fragile ship_date scanned_at archived_at address.postal_code".split()
+    expected = [(path, 3, 0) for path in (*empty, "address.geo.lat", "address.geo.lon")]
+    expected += [("id", 3, 3), ("weight_kg", 3, 1), ("address.city", 3, 1)]
+    expected += [("parcels[].barcode", 2, 1), ("parcels[].grams", 2, 0)]
+    answer("nested_field_profile", "field_path slot_count filled_count", expected, shipments=numbered(*shipments))
+
+
+def test_top_values_break_ties_by_code_point(answer):
+    landed = 2 * numbered(*(row("t", value=text, unused=None) for text in ["z", "z", "é", "a", "B", "", "a ", None]))
+    expected = numbered(("z", 2, 2 / 7), *((text, 1, 1 / 7) for text in ("", "B", "a", "a ")))
+    answer("column_top_values", "value_rank cell_text frequency share", expected, landed_rows=landed)
+
+
+def test_activity_goes_by_the_first_entry_and_by_real_times(answer):
+    texts = "2023-12-31T23:59:59.999999", "2023-12-01", "2024-02-29", "2023-02-29", " 2024-01-01", "2024-01", None
+    rows = [row("t", seen=text, other="2020-01-01") for text in texts]
+    answer(
+        "update_activity",
+        "table_name activity_month row_count share",
+        [("t", "2023-12", 2, 2 / 8), ("t", "2024-02", 1, 1 / 8), ("t", "unknown", 5, 5 / 8)],
+        work_list=numbered(("db", "t", "seen"), ("db", "t", "other"), ("db", "u", None), ("db", "u", "seen")),
+        landed_rows=2 * numbered(*rows, row("t"), row("u", seen="2024-01-01")),
+    )
+
+
+def test_a_type_takes_nine_tenths_of_ten_values(answer):
+    columns = {
+        "whole": [*["-1"] * 9, "0.5", ""],
+        "mixed": [*["1"] * 8, "0.5", " 7", None],
+        "times": [*["2024-01-01"] * 8, "2024-01-01T10:00:00.5", "2024-02-30", ""],
+        "few": [*["true"] * 9, "", None],
+        "loud": [*["true"] * 9, "TRUE", "TRUE"],
+    }
+    answer(
+        "text_column_types",
+        "column_name inferred_type value_count fitting_count",
+        [("whole", "integer", 10, 9), ("mixed", "number", 10, 9), ("times", "timestamp", 10, 9)],
+        catalog_columns=2 * declare("db", "t", columns),
+        landed_rows=2 * numbered(*(row("t", **dict(zip(columns, texts))) for texts in zip(*columns.values()))),
+    )
+
+
+def test_names_collide_by_case_by_dot_and_by_schema(answer):
+    causes = {
+        "case": [("db", "public", "É"), ("db", "public", "é"), ("db", "archive", "é")],
+        "dot": [("a.b", "public", "c"), ("a", "public", "b.c")],
+        "schema": [("db", "public", "t"), ("db", "Public", "t")],
+    }
+    tables = [("db", "public", "t "), *(table for group in causes.values() for table in group)]
+    answer(
+        "qualified_name_collisions",
+        "database_name table_schema table_name group_size cause",
+        [(*table, len(group), cause) for cause, group in causes.items() for table in group],
+        catalog_columns=[declaration(db, table, name, schema=schema) for db, schema, table in tables for name in "xy"],
+    )
+
+
+def test_a_usual_type_takes_more_than_half_of_five_columns(answer):
+    columns = ["id:integer", "ID:integer", "id:bigint", "Id:text", "id:inet"]
+    columns += [*["half:integer", "half:text"] * 3, *["four:integer"] * 3, "four:text"]
+    answer(
+        "type_conflicts",
+        "column_name type_family usual_family usual_count name_count",
+        [("Id", "text", "integer", 3, 5), ("id", "other", "integer", 3, 5)],
+        catalog_columns=2 * [typed(f"t{number}", column)[0] for number, column in enumerate(columns)],
+        type_map=[("integer", "", "integer"), ("bigint", "", "integer"), ("text", "", "text")],
+    )
+
+
+def test_layouts_are_equal_despite_gaps_but_not_in_another_order(answer):
+    same = [*typed("b", "x:text", "y:text"), *declare("db", "a", "xy"), *declare("Db", "z", "xy")]
+    answer(
+        "identical_schemas",
+        "table_name leader_database leader_table group_size database_count column_count",
+        [(table, "Db", "z", 3, 2, 2) for table in "abz"],
+        catalog_columns=2 * [*same, *declare("db", "turned", "yx"), *typed("retyped", "x:text", "y:date")],
+    )
+
+
+def test_similar_tables_share_four_fifths_but_not_all_columns(answer):
+    tables = {"four": "abcd", "twin": "dcba", "five": "abcde", "three": "abc", "upper": "ABCD"}
+    answer(
+        "similar_tables",
+        "left_table right_table shared_columns all_columns",
+        [("five", "four", 4, 5), ("five", "twin", 4, 5)],
+        catalog_columns=2 * [column for table, names in tables.items() for column in declare("db", table, names)],
+    )
+
+
+@pytest.mark.parametrize("sieve_bits", [fleet.SIEVE_BITS, 1], ids=["roomy", "full"])
+def test_what_slips_through_the_sieve_changes_no_record(answer, monkeypatch, sieve_bits):
+    monkeypatch.setattr(fleet, "SIEVE_BITS", sieve_bits)
+    unlisted = {f"other{number}": "2024-01-30" for number in range(300)}
+    rows = [row("t", seen="2024-01-05", due=None, **unlisted), row("t", seen="2024-01-02", due="2024-01-09")]
+    answer(
+        "fleet_extract",
+        "entry_id row_count last_updated",
+        [(1, 2, "2024-01-05"), (2, 2, "2024-01-09"), (3, 1, "2024-02-01T00:00:00")],
+        work_list=numbered(("db", "t", "seen"), ("db", "t", "due"), ("db", "u", None)),
+        catalog_columns=[column for table in "tuv" for column in typed(table, "seen:date", "due:date")],
+        landed_rows=2 * numbered(*rows, row("u", seen="2024-01-20"), row("v", seen="2024-01-21")),
+    )
