@@ -1,23 +1,26 @@
 """Exact search for the vectors with the greatest inner products.
 
-Queries are cut into blocks and candidates into shards, and each block meets each shard in a task of bounded size,
-so neither side is broadcast. The task multiplies them tile by tile and keeps each query's best of the shard. These
-short lists are merged in a tree.
+The candidates are stored once, in even shards. Queries are broadcast one block of bounded size at a time. A task
+multiplies the block with its shard tile by tile and keeps each query's best, and these short lists are merged in a
+tree. No vector is shuffled per block, and only one block's lists lie in shuffle files at a time.
 """
 
 import math
 from collections.abc import Iterator
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from tablecensus.llm.frames import task_bytes
+from tablecensus.llm.frames import releasing_shuffles, stored, task_bytes, tasks_for
 from tablecensus.operators.sequences import with_positions
-from tablecensus.settings import shuffle_partitions
+from tablecensus.sources.storage import empty_frame, scratch_folder
 
 TILE_CELLS = 1 << 21
 MERGE_FAN_IN = 32
@@ -25,6 +28,14 @@ MERGE_FAN_IN = 32
 LONG = np.iinfo(np.int64)
 
 
+class Block(NamedTuple):
+    """Some queries: a number that tells repeated ones apart, the id, and a row of ``vectors`` for each."""
+
+    numbers: np.ndarray
+    ids: np.ndarray
+    vectors: np.ndarray
+
+
 def quantised(vector: Column, scale: int) -> Column:
     """Each component as floor(scale * x), within the range of a long; null where it isn't finite."""
 
@@ -41,7 +52,7 @@ def _usable(vectors: DataFrame, number: str) -> DataFrame:
     return typed.where(F.isnotnull("vec_id") & finite)
 
 
-def _matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
+def _matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     """The first ``width`` components of each vector, filled up with zeros."""
     heads = pc.list_slice(vectors, 0, width)
     values = pc.list_flatten(heads).to_numpy()
@@ -88,26 +99,48 @@ def _tiles(queries: np.ndarray, candidates: np.ndarray, step: int) -> Iterator[t
         yield slice(first, first + step), scores if integral else np.nan_to_num(scores, copy=False)
 
 
-def _search_shard(k: int, queries: pa.Table, shard: pa.Table) -> pa.Table:
-    """Each query's ``scores`` and ``vec_ids`` of its ``k`` best in the shard. Its own row comes last of all."""
-    k = min(k, len(shard))
-    found = queries.select(["query_no", "query_id", "shard"])[: len(queries) if k else 0]
-    best_scores = np.empty((len(found), k), shard["vector"].type.value_type.to_pandas_dtype())
-    best_ids = np.empty((len(found), k), np.int64)
-    if len(found):
-        shard = shard.sort_by("vec_id")
-        width = max(min(pc.max(pc.list_value_length(side["vector"])).as_py() for side in (queries, shard)), 1)
-        asked, candidates = _matrix(queries["vector"], width), _matrix(shard["vector"], width)
-        ids, step = shard["vec_id"].to_numpy(), max(TILE_CELLS // len(shard), 1)
-        query_ids, lowest = queries["query_id"].to_numpy(), LONG.min if asked.dtype.kind == "i" else -np.inf
-        for rows, scores in _tiles(asked, candidates, step):
+def _blocks(queries: DataFrame, k: int) -> Iterator[Block]:
+    """All queries, longest first, in blocks that fit ``task_bytes`` together with their lists, or hold one query."""
+    ranked, count = with_positions(queries.withColumn("brevity", -F.size("vector")), ["brevity", "vec_id", "origin"])
+    end = 0
+    while end < count:
+        rest = ranked.where(F.col("position") >= end)
+        width = max(rest.agg(F.max(F.size("vector"))).first()[0], 1)
+        end += max(task_bytes(queries.sparkSession) // (8 * (width + 2 * k + 2)), 1)
+        rows = rest.where(F.col("position") < end).select("position", "vec_id", "vector").toArrow()
+        yield Block(rows["position"].to_numpy(), rows["vec_id"].to_numpy(), _matrix(rows["vector"], width))
+
+
+def _portions(batches: Iterator[pa.RecordBatch], max_width: int, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The candidates as ascending ids with a matrix of their vectors, about ``size`` bytes at a time."""
+    for batch in batches:
+        width = min(pc.max(pc.list_value_length(batch["vector"])).as_py() or 1, max_width)
+        step = max(size // (8 * width), 1)
+        for first in range(0, len(batch), step):
+            rows = batch[first : first + step].sort_by("vec_id")
+            yield rows["vec_id"].to_numpy(), _matrix(rows["vector"], width)
+
+
+def _search_shard(shared: Broadcast, k: int, size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each query's ``scores`` and ``vec_ids`` of its ``k`` best in the shard, the worst first.
+
+    A query's own id counts least of all, and fills the places for which there is no candidate.
+    """
+    numbers, query_ids, asked = shared.value
+    lowest = LONG.min if asked.dtype.kind == "i" else -np.inf
+    best_scores, best_ids = np.full((len(asked), k), lowest), np.repeat(query_ids[:, None], k, axis=1)
+    for ids, candidates in _portions(batches, asked.shape[1], size):
+        for rows, scores in _tiles(asked[:, : candidates.shape[1]], candidates, max(TILE_CELLS // len(ids), 1)):
             scores[query_ids[rows, None] == ids] = lowest
-            columns = _best_columns(scores, k)
-            best_scores[rows], best_ids[rows] = np.take_along_axis(scores, columns, axis=1), ids[columns]
-    offsets = np.arange(len(found) + 1, dtype=np.int32) * k
-    for name, values in ("scores", best_scores), ("vec_ids", best_ids):
-        found = found.append_column(name, pa.ListArray.from_arrays(offsets, values.ravel()))
-    return found
+            hopeful = np.flatnonzero(scores.max(axis=1) >= best_scores[rows, 0])
+            columns, own = _best_columns(scores[hopeful], min(k, len(ids))), rows.start + hopeful
+            both_scores = np.hstack([best_scores[own], scores[hopeful[:, None], columns]])
+            both_ids = np.hstack([best_ids[own], ids[columns]])
+            kept = np.lexsort((~both_ids, both_scores))[:, -k:]
+            best_scores[own], best_ids[own] = (np.take_along_axis(both, kept, 1) for both in (both_scores, both_ids))
+    offsets = np.arange(len(asked) + 1, dtype=np.int32) * k
+    scores, vec_ids = (pa.ListArray.from_arrays(offsets, best.ravel()) for best in (best_scores, best_ids))
+    yield pa.record_batch({"query_no": numbers, "query_id": query_ids, "scores": scores, "vec_ids": vec_ids})
 
 
 def _merged(found: DataFrame, shards: int, k: int) -> DataFrame:
@@ -139,37 +172,23 @@ def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int) -> Dat
     as filled up with zeros. Repeated queries each get a list, and repeated candidates each take a rank. An empty side
     gives no rows.
     """
-    spark = queries.sparkSession
-    sides = queries, candidates
+    if k < 1:
+        raise ValueError("A search must ask for one candidate or more")
+    spark, sides = queries.sparkSession, (queries, candidates)
     integral = all(isinstance(side.schema["vector"].dataType.elementType, IntegralType) for side in sides)
     number = "long" if integral else "double"
+    shards = max(tasks_for(spark, candidates.agg(F.sum(8 * (F.size("vector") + 2))).first()[0] or 0), 2)
     queries, candidates = (_usable(side, number).withColumn("origin", F.spark_partition_id()) for side in sides)
-    queries, _ = with_positions(queries, ["vec_id", "origin"])
-
-    def parts(side: DataFrame) -> int:
-        size = side.agg(F.sum(8 * (F.size("vector") + 2))).first()[0] or 1
-        return -(-size // task_bytes(spark))
-
-    blocks = parts(queries)
-    shards = max(parts(candidates), -(-shuffle_partitions(spark) // blocks))
-    asking = queries.select(
-        F.col("position").alias("query_no"),
-        F.col("vec_id").alias("query_id"),
-        "vector",
-        (F.col("position") % blocks).cast("int").alias("block"),
-        F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"),
-    )
-    offered = candidates.select(
-        "vec_id",
-        "vector",
-        F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"),
-        F.pmod(F.hash("vec_id", "origin"), F.lit(shards)).alias("shard"),
-    )
-    # With a fixed number of partitions, Spark doesn't merge tasks that read little but compute much.
-    left, right = (
-        side.repartition(shuffle_partitions(spark), "block", "shard").groupBy("block", "shard")
-        for side in (asking, offered)
-    )
-    schema = f"query_no long, query_id long, shard int, scores array<{number}>, vec_ids array<long>"
-    found = left.cogroup(right).applyInArrow(lambda block, shard: _search_shard(k, block, shard), schema)
-    return _merged(found, shards, k)
+    candidates = stored(candidates.repartition(shards, "vec_id", "origin").drop("origin"))
+
+    lists = f"query_no long, query_id long, scores array<{number}>, vec_ids array<long>"
+    folder, parts = scratch_folder(spark), []
+    for block in _blocks(queries, k):
+        shared = spark.sparkContext.broadcast(block)
+        found = candidates.mapInArrow(partial(_search_shard, shared, k, task_bytes(spark)), lists)
+        parts.append(f"{folder}/{len(parts)}")
+        with releasing_shuffles(spark):
+            _merged(found.withColumn("shard", F.spark_partition_id() % shards), shards, k).write.parquet(parts[-1])
+        shared.destroy()
+    schema = f"query_id long, rank int, vec_id long, score {number}"
+    return spark.read.schema(schema).parquet(*parts) if parts else empty_frame(spark, schema)

@@ -2,13 +2,15 @@
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from tablecensus.llm import search
+from tablecensus.llm.frames import TEXT_BYTES_PER_TASK
 from tablecensus.llm.jobs import top_k_search
 from tablecensus.llm.search import quantised, top_inner_products
 from tests.llm.corpus import with_clashing_columns
-from tests.support import assert_matches_sql, assert_same_rows, rows_of, sql_file
+from tests.support import assert_matches_sql, assert_same_rows, rows_of, session_settings, sql_file
 
 
 def searched_plainly(rows, k):
@@ -33,6 +35,18 @@ def test_ties_and_odd_rows_through_a_deep_tree(spark, any_scale, monkeypatch):
     assert_searched_plainly(spark, rows, k=5)
 
 
+def test_a_shard_of_many_batches_and_a_vector_longer_than_a_block(spark):
+    draw = random.Random(2)
+    rows = [(number, [draw.randint(-1, 1) for _ in range(3)]) for number in draw.sample(range(-150, 150), 300)]
+    with session_settings(spark, {TEXT_BYTES_PER_TASK: "40000", "spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+        assert_searched_plainly(spark, [*rows, (200, [1] * 9000), (201, [2] * 8000)], k=5)
+
+
+def test_asking_for_no_candidates_is_refused(spark):
+    with pytest.raises(ValueError, match="one candidate or more"):
+        assert_searched_plainly(spark, [(1, [1])], k=0)
+
+
 def test_large_integers_stay_exact_and_few_rows_give_short_lists(spark):
     rows = [(1, [2**30 + 1, 1]), (2, [2**30 + 1, 2]), (3, [2**30 + 1, 3])]
     rows += [(4, [2**62, 0]), (5, [-(2**63), 0]), (6, [1])]
