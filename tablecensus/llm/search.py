@@ -184,7 +184,8 @@ def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int) -> Dat
     lists = f"query_no long, query_id long, scores array<{number}>, vec_ids array<long>"
     folder, parts = scratch_folder(spark), []
     for block in _blocks(queries, k):
-        shared = spark.sparkContext.broadcast(block)
+        # Executors can unpickle a plain tuple without an installed copy of this package.
+        shared = spark.sparkContext.broadcast(tuple(block))
         found = candidates.mapInArrow(partial(_search_shard, shared, k, task_bytes(spark)), lists)
         parts.append(f"{folder}/{len(parts)}")
         with releasing_shuffles(spark):
