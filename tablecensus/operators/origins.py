@@ -1,16 +1,22 @@
 """Tracing replicas to the tables that they were made from, and counting how they differ.
 
 A table is recognised by its *marks*: its different values, and the combinations in which its rows hold them. Marks
-ignore column names, case, padding and empty cells, so they survive most of what goes wrong in copying. Each mark
-points to one table only, which keeps the work linear however many tables share it. Only hashes are shuffled.
+ignore column names, case, padding and empty cells, so they survive most of what goes wrong in copying. Only hashes
+are shuffled.
+
+The origins are those that a comparison of all pairs would give. A vote first nominates likely ones. If the best of
+them holds t of a replica's n marks, any table that does as well holds one of the n - t + 1 rarest, so the holders of
+those are its only rivals. Tables with equal marks take part once.
 """
 
+from fractions import Fraction
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablecensus.concurrency import side_by_side
+from tablecensus.functions.shares import share_of
 from tablecensus.functions.text import fingerprint
 from tablecensus.model import TABLE
 from tablecensus.operators.skew import spread_join, with_group_totals
@@ -19,6 +25,14 @@ from tablecensus.sources.storage import materialize
 # Sums of this type don't depend on the order in which tasks end.
 VOTE = "decimal(28, 12)"
 
+# Equally rare marks are ranked in so many slices, so that no task has to sort all marks of a table.
+SLICES = 256
+
+# The holders of a mark meet the replicas that ask for it in blocks of about this size.
+HOLDERS_PER_BLOCK = 32
+
+MARK_SET = ["marks", "sums"]
+
 
 def _contents(rows: DataFrame) -> DataFrame:
     """Each different ``content`` of each ``table``, with its ``values`` and its number of ``copies``.
@@ -34,41 +48,110 @@ def _contents(rows: DataFrame) -> DataFrame:
     return materialize(sized.select(F.struct("row_count", *TABLE).alias("table"), "content", "values", "copies"))
 
 
-def _contents_and_marks(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _prepared(rows: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The contents, each ``table`` with its ``leader``, and each leader's every ``mark`` and number of ``marks``.
+
+    Of the tables that have the same marks, the smallest is the leader.
+    """
     contents, mark = _contents(rows), F.explode(F.array_append("values", F.xxhash64("values")))
-    return contents, materialize(contents.select("table", mark.alias("mark")).distinct())
+    marks = materialize(contents.select("table", mark.alias("mark")).distinct())
+    sums = F.array(*(F.sum(lane.cast("decimal(28, 0)")) for lane in (F.col("mark"), F.xxhash64("mark"))))
+    tables = materialize(marks.groupBy("table").agg(F.count("*").alias("marks"), sums.alias("sums")))
+    groups = tables.groupBy(MARK_SET).agg(F.min("table").alias("leader"), F.count("*").alias("group_size"))
+    members = with_group_totals(tables, groups, MARK_SET, "group_size", spread_by=["table"]).select("table", "leader")
+    leaders, sizes = groups.selectExpr("leader as table", "marks"), tables.selectExpr("table", "marks as count")
+    return contents, members, materialize(spread_join(marks, leaders, ["table"], spread_by=["mark"], sizes=sizes))
+
 
+def _known(marks: DataFrame, origin_marks: DataFrame) -> DataFrame:
+    """The marks that some origin holds, each with the number of its ``holders`` and the ``smallest`` of them."""
+    holders = origin_marks.groupBy("mark").agg(F.min("table").alias("smallest"), F.count("*").alias("holders"))
+    return materialize(spread_join(marks, holders, ["mark"], spread_by=["table"]))
 
-def _nominees(marks: DataFrame, origin_marks: DataFrame) -> DataFrame:
+
+def _nominees(known: DataFrame) -> DataFrame:
     """For each ``table`` the ``origin`` that its rarest marks point to, and the one with the most votes.
 
     A mark points to the smallest origin that holds it, with a vote of one over the number of its holders.
     """
-    holders = origin_marks.groupBy("mark").agg(F.min("table").alias("origin"), F.count("*").alias("holders"))
-    tallies = (
-        spread_join(marks, holders, ["mark"], spread_by=["table"])
-        .groupBy("table", "origin")
-        .agg(F.min("holders").alias("rarity"), F.sum((1 / F.col("holders")).cast(VOTE)).alias("votes"))
+    tallies = known.groupBy("table", "marks", F.col("smallest").alias("origin")).agg(
+        F.min("holders").alias("rarity"), F.sum((1 / F.col("holders")).cast(VOTE)).alias("votes")
     )
     by_votes = -F.col("votes"), "origin"
     winners = F.array(F.min_by("origin", F.struct("rarity", *by_votes)), F.min_by("origin", F.struct(*by_votes)))
-    chosen = tallies.groupBy("table").agg(F.array_distinct(winners).alias("origins"))
-    return materialize(chosen.select("table", F.explode("origins").alias("origin")))
+    chosen = tallies.groupBy("table", "marks").agg(F.array_distinct(winners).alias("origins"))
+    return materialize(chosen.select("table", "marks", F.explode("origins").alias("origin")))
 
 
-def _looked_up(items: DataFrame, origins: DataFrame, origin_items: DataFrame, item: str) -> DataFrame:
+def _looked_up(
+    items: DataFrame, origins: DataFrame, origin_items: DataFrame, item: str, sizes: DataFrame | None = None
+) -> DataFrame:
     """The tables' ``items`` with each of their ``origins``, and what that has under the same ``item``."""
-    paired = spread_join(items, origins, ["table"], spread_by=[item])
+    paired = spread_join(items, origins, ["table"], spread_by=[item], sizes=sizes)
     lookup, askers = origin_items.withColumnRenamed("table", "origin"), origins.groupBy("origin").count()
     return spread_join(paired, lookup, ["origin", item], spread_by=["table"], how="left", sizes=askers)
 
 
+def _overlaps(known: DataFrame, pairs: DataFrame, origin_marks: DataFrame) -> DataFrame:
+    """For each pair, how many of the ``marks`` of its ``table`` are ``known``, and ``shared`` with its ``origin``."""
+    sizes = pairs.groupBy("table").agg(F.sum("marks").alias("count"))
+    lookup = origin_marks.select("table", "mark", F.lit(1).alias("held"))
+    held = _looked_up(known.select("table", "mark"), pairs, lookup, "mark", sizes)
+    return held.groupBy("table", "marks", "origin").agg(F.count("held").alias("shared"), F.count("*").alias("known"))
+
+
+def _best(overlaps: DataFrame) -> DataFrame:
+    """The overlap of each ``table`` with the most ``shared`` marks; among equals that of the smallest origin."""
+    origin = F.min_by("origin", F.struct(-F.col("shared"), "origin")).alias("origin")
+    return overlaps.groupBy("table", "marks", "known").agg(origin, F.max("shared").alias("shared"))
+
+
+def _rarest(known: DataFrame, bounds: DataFrame) -> DataFrame:
+    """The rarest marks of each table of ``bounds``: so many that the ``rest`` are fewer than ``needed``."""
+    ranked = known.withColumn("rank", F.col("holders") * SLICES + F.pmod("mark", F.lit(SLICES))).drop("smallest")
+    commonest_first = Window.partitionBy("table").orderBy(F.desc("rank"))
+    cuts = (
+        ranked.groupBy("table", "rank")
+        .count()
+        .join(bounds, "table")
+        .withColumn("rest", F.sum("count").over(commonest_first) - F.col("count"))
+        .where("rest < needed")
+        .groupBy(bounds.columns)
+        .agg(F.min("rank").alias("last_rank"), F.max("rest").alias("rest"))
+    )
+    return materialize(spread_join(ranked, cuts, ["table"], spread_by=["mark"]).where("rank <= last_rank"))
+
+
+def _rivals(rarest: DataFrame, origin_marks: DataFrame) -> DataFrame:
+    """For each ``table`` every ``origin`` but the nominee that can still hold as many of its marks as are needed."""
+    blocks = F.ceil(F.col("holders") / HOLDERS_PER_BLOCK)
+    asked = rarest.groupBy("mark", "holders").agg(F.sum(F.least("holders", F.lit(HOLDERS_PER_BLOCK))).alias("count"))
+    holdings = origin_marks.selectExpr("table as origin", "marks as origin_marks", "mark")
+    holders = spread_join(holdings, asked, ["mark"], spread_by=["origin"]).select(
+        *holdings.columns, F.pmod(F.xxhash64("origin"), blocks).alias("block")
+    )
+    askers = rarest.withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    return materialize(
+        spread_join(askers, holders, ["mark", "block"], spread_by=["table"], sizes=asked)
+        .where("origin != nominee and origin_marks >= needed")
+        .groupBy("table", "marks", "origin", "rest", "needed")
+        .agg(F.count("*").alias("found"))
+        .where("found + rest >= needed")
+        .select("table", "marks", "origin")
+    )
+
+
 def _origins(marks: DataFrame, origin_marks: DataFrame, min_percent: int) -> DataFrame:
-    """For each ``table`` the nominee that holds the most of its marks, if that is enough."""
-    held = _looked_up(marks, _nominees(marks, origin_marks), origin_marks.withColumn("held", F.lit(1)), "mark")
-    overlaps = held.groupBy("table", "origin").agg(F.count("held").alias("shared"), F.count("*").alias("marks"))
-    best = F.min_by("origin", F.struct(-F.col("shared"), "origin")).alias("origin")
-    return materialize(overlaps.where(100 * F.col("shared") >= min_percent * F.col("marks")).groupBy("table").agg(best))
+    """For each ``table`` the ``origin`` that holds the most of its marks, if that is enough."""
+    known, enough = _known(marks, origin_marks), share_of(Fraction(min_percent, 100), F.col("marks"))
+    nominated = materialize(_best(_overlaps(known, _nominees(known), origin_marks)))
+    # A nominee is the smallest holder of some mark. If it holds all known marks, it therefore wins every tie too.
+    bounds = nominated.where((F.col("shared") < F.col("known")) & (F.col("known") >= enough)).select(
+        "table", F.col("origin").alias("nominee"), F.greatest("shared", enough).alias("needed")
+    )
+    rivals = _rivals(_rarest(known, bounds), origin_marks)
+    best = _best(nominated.unionByName(_overlaps(known, rivals, origin_marks)))
+    return best.where(F.col("shared") >= enough).select("table", "origin")
 
 
 def trace_replicas(replicas: DataFrame, landed: DataFrame, min_percent: int = 50) -> DataFrame:
@@ -82,9 +165,10 @@ def trace_replicas(replicas: DataFrame, landed: DataFrame, min_percent: int = 50
     The ``status`` is 'faithful' without any difference, else 'diverged'. A replica without an origin is 'untraced'
     and has only its names and row count.
     """
-    sides = [partial(_contents_and_marks, rows) for rows in (replicas, landed)]
-    (own, own_marks), (theirs, their_marks) = side_by_side(replicas.sparkSession, sides)
-    origins = _origins(own_marks, their_marks, min_percent)
+    sides = [partial(_prepared, rows) for rows in (replicas, landed)]
+    (own, members, own_marks), (theirs, _, their_marks) = side_by_side(replicas.sparkSession, sides)
+    traced = _origins(own_marks, their_marks, min_percent).withColumnRenamed("table", "leader")
+    origins = materialize(spread_join(materialize(members), traced, ["leader"], spread_by=["table"]).drop("leader"))
     compared = (
         _looked_up(own.drop("values"), origins, theirs.selectExpr("table", "content", "copies as due"), "content")
         .groupBy("table", "origin")

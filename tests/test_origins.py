@@ -2,6 +2,7 @@
 
 from collections import Counter, defaultdict
 from itertools import count
+from random import Random
 
 import pyarrow.parquet as pq
 import pytest
@@ -52,6 +53,19 @@ def test_each_fault_is_traced_and_counted(spark, settings):
         }
 
 
+def test_a_table_is_found_beside_its_partitions(spark):
+    tools = [{"id": f"t{number}", "name": f"tool {number}"} for number in range(10)]
+    landed = {"parts": PARTS, "tools": tools, "tools_0": tools[:6], "tools_1": tools[6:]}
+    landed |= {f"parts_{number}": PARTS[number::3] for number in range(3)}
+    replicas = {"parts": PARTS, "reloaded": PARTS + PARTS[:3], "tools": tools}
+    found = trace_replicas(delivered_twice(spark, "standby", replicas), delivered_twice(spark, "shop", landed))
+    assert {row.table_name: tuple(row[2:]) for row in found.collect()} == {
+        "parts": ("faithful", "shop", "parts", 10, 10, 0, 0, 0),
+        "reloaded": ("diverged", "shop", "parts", 13, 10, 3, 0, 0),
+        "tools": ("faithful", "shop", "tools", 10, 10, 0, 0, 0),
+    }
+
+
 def tables_in(path):
     tables = defaultdict(Counter)
     for row in {row["row_id"]: row for row in pq.read_table(path).to_pylist()}.values():
@@ -79,5 +93,27 @@ def test_job_finds_the_origins_that_a_search_of_all_pairs_does(spark, medium_dir
     assert found == expected
 
 
+@pytest.mark.parametrize("settings, min_percent", [({}, 50), (AS_IF_HUGE, 70)], ids=["ordinary", "as_if_huge"])
+def test_tables_that_share_all_their_values_get_the_best_origin(spark, settings, min_percent):
+    random = Random(5)
+
+    def drawn():
+        return [{name: str(random.randrange(12)) for name in "ab"} for _ in range(random.randint(1, 9))]
+
+    landed, replicas = ({f"table_{number}": drawn() for number in range(size)} for size in (80, 60))
+
+    def marks(rows):
+        return marks_of(row.items() for row in rows)
+
+    def origin_of(own):
+        lacking, _, origin = min((len(own - marks(rows)), len(rows), name) for name, rows in landed.items())
+        return origin if 100 * (len(own) - lacking) >= min_percent * len(own) else None
+
+    with session_settings(spark, settings):
+        sides = delivered_twice(spark, "standby", replicas), delivered_twice(spark, "shop", landed)
+        found = {row.table_name: row.origin_table for row in trace_replicas(*sides, min_percent).collect()}
+    assert found == {name: origin_of(marks(rows)) for name, rows in replicas.items()}
+
+
 def test_no_rows(spark, empty_dir):
     assert near_copied_tables(spark, empty_dir).collect() == []
