@@ -2,7 +2,7 @@
 
 A table is recognised by its *marks*: its different values, and the combinations in which its rows hold them. Marks
 ignore column names, case, padding and empty cells, so they survive most of what goes wrong in copying. Only hashes
-are shuffled.
+are shuffled, and during the search a number stands for each table.
 
 The origins are those that a comparison of all pairs would give. A vote first nominates likely ones. If the best of
 them holds t of a replica's n marks, any table that does as well holds one of the n - t + 1 rarest, so the holders of
@@ -11,6 +11,7 @@ those are its only rivals. Tables with equal marks take part once.
 
 from fractions import Fraction
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from tablecensus.concurrency import side_by_side
 from tablecensus.functions.shares import share_of
 from tablecensus.functions.text import fingerprint
 from tablecensus.model import TABLE
-from tablecensus.operators.skew import spread_join, with_group_totals
+from tablecensus.operators.skew import shuffled_join, spread_join
 from tablecensus.sources.storage import materialize
 
 # Sums of this type don't depend on the order in which tasks end.
@@ -33,40 +34,57 @@ HOLDERS_PER_BLOCK = 32
 
 MARK_SET = ["marks", "sums"]
 
+# Both sides of every join grow with the input.
+_join = partial(spread_join, may_broadcast=False)
 
-def _contents(rows: DataFrame) -> DataFrame:
-    """Each different ``content`` of each ``table``, with its ``values`` and its number of ``copies``.
 
-    ``table`` is a struct of the row count and the names, so the smaller of two tables sorts first.
-    """
+class _Side(NamedTuple):
+    """The replicas or the landed tables, ready for the search."""
+
+    # Each ``table`` with its names and its ``row_count``.
+    names: DataFrame
+    # Each different ``content`` of each ``table``, with its ``values`` and its number of ``copies``.
+    contents: DataFrame
+    # Each ``table`` with its ``leader``, the smallest of the tables that have the same marks.
+    members: DataFrame
+    # Each leader's every ``mark`` and number of ``marks``.
+    marks: DataFrame
+
+
+def _sizes(names: DataFrame, *keys: str) -> DataFrame:
+    return names.select(*keys, F.col("row_count").alias("count"))
+
+
+def _names_and_contents(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Tables are numbered in the order of their row counts and names, so the smaller of two sorts first."""
     texts = F.transform("cells", lambda cell: F.lower(F.upper(F.trim(cell.cell_text))))
     values = F.sort_array(F.transform(F.filter(texts, lambda text: text != ""), lambda text: F.xxhash64(text)))
     hashed = rows.select("row_id", *TABLE, fingerprint(F.sort_array("cells")).alias("content"), values.alias("values"))
     contents = materialize(hashed.distinct().groupBy(*TABLE, "content", "values").agg(F.count("*").alias("copies")))
     sizes = contents.groupBy(TABLE).agg(F.sum("copies").alias("row_count"))
-    sized = with_group_totals(contents, sizes, TABLE, "row_count", spread_by=["content"])
-    return materialize(sized.select(F.struct("row_count", *TABLE).alias("table"), "content", "values", "copies"))
-
+    in_order = sizes.dropna(subset=TABLE).orderBy("row_count", *TABLE)
+    names = materialize(in_order.withColumn("table", F.monotonically_increasing_id()))
+    numbered = _join(contents, names, TABLE, spread_by=["content"], sizes=_sizes(names, *TABLE))
+    return names, materialize(numbered.select("table", "content", "values", "copies"))
 
-def _prepared(rows: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The contents, each ``table`` with its ``leader``, and each leader's every ``mark`` and number of ``marks``.
 
-    Of the tables that have the same marks, the smallest is the leader.
-    """
-    contents, mark = _contents(rows), F.explode(F.array_append("values", F.xxhash64("values")))
+def _prepared(rows: DataFrame) -> _Side:
+    names, contents = _names_and_contents(rows)
+    mark = F.explode(F.array_append("values", F.xxhash64("values")))
     marks = materialize(contents.select("table", mark.alias("mark")).distinct())
     sums = F.array(*(F.sum(lane.cast("decimal(28, 0)")) for lane in (F.col("mark"), F.xxhash64("mark"))))
     tables = materialize(marks.groupBy("table").agg(F.count("*").alias("marks"), sums.alias("sums")))
-    groups = tables.groupBy(MARK_SET).agg(F.min("table").alias("leader"), F.count("*").alias("group_size"))
-    members = with_group_totals(tables, groups, MARK_SET, "group_size", spread_by=["table"]).select("table", "leader")
+    groups = tables.groupBy(MARK_SET).agg(F.min("table").alias("leader"), F.count("*").alias("count"))
+    members = _join(tables, groups, MARK_SET, spread_by=["table"], sizes=groups).select("table", "leader")
     leaders, sizes = groups.selectExpr("leader as table", "marks"), tables.selectExpr("table", "marks as count")
-    return contents, members, materialize(spread_join(marks, leaders, ["table"], spread_by=["mark"], sizes=sizes))
+    leading_marks = materialize(_join(marks, leaders, ["table"], spread_by=["mark"], sizes=sizes))
+    return _Side(names, contents, members, leading_marks)
 
 
 def _known(marks: DataFrame, origin_marks: DataFrame) -> DataFrame:
     """The marks that some origin holds, each with the number of its ``holders`` and the ``smallest`` of them."""
     holders = origin_marks.groupBy("mark").agg(F.min("table").alias("smallest"), F.count("*").alias("holders"))
-    return materialize(spread_join(marks, holders, ["mark"], spread_by=["table"]))
+    return materialize(_join(marks, holders, ["mark"], spread_by=["table"]))
 
 
 def _nominees(known: DataFrame) -> DataFrame:
@@ -87,9 +105,9 @@ def _looked_up(
     items: DataFrame, origins: DataFrame, origin_items: DataFrame, item: str, sizes: DataFrame | None = None
 ) -> DataFrame:
     """The tables' ``items`` with each of their ``origins``, and what that has under the same ``item``."""
-    paired = spread_join(items, origins, ["table"], spread_by=[item], sizes=sizes)
+    paired = _join(items, origins, ["table"], spread_by=[item], sizes=sizes)
     lookup, askers = origin_items.withColumnRenamed("table", "origin"), origins.groupBy("origin").count()
-    return spread_join(paired, lookup, ["origin", item], spread_by=["table"], how="left", sizes=askers)
+    return _join(paired, lookup, ["origin", item], spread_by=["table"], how="left", sizes=askers)
 
 
 def _overlaps(known: DataFrame, pairs: DataFrame, origin_marks: DataFrame) -> DataFrame:
@@ -111,15 +129,13 @@ def _rarest(known: DataFrame, bounds: DataFrame) -> DataFrame:
     ranked = known.withColumn("rank", F.col("holders") * SLICES + F.pmod("mark", F.lit(SLICES))).drop("smallest")
     commonest_first = Window.partitionBy("table").orderBy(F.desc("rank"))
     cuts = (
-        ranked.groupBy("table", "rank")
-        .count()
-        .join(bounds, "table")
+        shuffled_join(ranked.groupBy("table", "rank").count(), bounds, ["table"])
         .withColumn("rest", F.sum("count").over(commonest_first) - F.col("count"))
         .where("rest < needed")
         .groupBy(bounds.columns)
         .agg(F.min("rank").alias("last_rank"), F.max("rest").alias("rest"))
     )
-    return materialize(spread_join(ranked, cuts, ["table"], spread_by=["mark"]).where("rank <= last_rank"))
+    return materialize(_join(ranked, cuts, ["table"], spread_by=["mark"]).where("rank <= last_rank"))
 
 
 def _rivals(rarest: DataFrame, origin_marks: DataFrame) -> DataFrame:
@@ -127,12 +143,12 @@ def _rivals(rarest: DataFrame, origin_marks: DataFrame) -> DataFrame:
     blocks = F.ceil(F.col("holders") / HOLDERS_PER_BLOCK)
     asked = rarest.groupBy("mark", "holders").agg(F.sum(F.least("holders", F.lit(HOLDERS_PER_BLOCK))).alias("count"))
     holdings = origin_marks.selectExpr("table as origin", "marks as origin_marks", "mark")
-    holders = spread_join(holdings, asked, ["mark"], spread_by=["origin"]).select(
+    holders = _join(holdings, asked, ["mark"], spread_by=["origin"]).select(
         *holdings.columns, F.pmod(F.xxhash64("origin"), blocks).alias("block")
     )
     askers = rarest.withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
     return materialize(
-        spread_join(askers, holders, ["mark", "block"], spread_by=["table"], sizes=asked)
+        _join(askers, holders, ["mark", "block"], spread_by=["table"], sizes=asked)
         .where("origin != nominee and origin_marks >= needed")
         .groupBy("table", "marks", "origin", "rest", "needed")
         .agg(F.count("*").alias("found"))
@@ -166,27 +182,31 @@ def trace_replicas(replicas: DataFrame, landed: DataFrame, min_percent: int = 50
     and has only its names and row count.
     """
     sides = [partial(_prepared, rows) for rows in (replicas, landed)]
-    (own, members, own_marks), (theirs, _, their_marks) = side_by_side(replicas.sparkSession, sides)
-    traced = _origins(own_marks, their_marks, min_percent).withColumnRenamed("table", "leader")
-    origins = materialize(spread_join(materialize(members), traced, ["leader"], spread_by=["table"]).drop("leader"))
-    compared = (
-        _looked_up(own.drop("values"), origins, theirs.selectExpr("table", "content", "copies as due"), "content")
+    own, theirs = side_by_side(replicas.sparkSession, sides)
+    traced = _origins(own.marks, theirs.marks, min_percent).withColumnRenamed("table", "leader")
+    origins = materialize(_join(materialize(own.members), traced, ["leader"], spread_by=["table"]).drop("leader"))
+    due = theirs.contents.selectExpr("table", "content", "copies as due")
+    compared = materialize(
+        _looked_up(own.contents.drop("values"), origins, due, "content", _sizes(own.names, "table"))
         .groupBy("table", "origin")
         .agg(
             F.expr("sum(least(copies, nvl(due, 0))) as equal_rows"),
             F.expr("sum(if(due is null, copies, 0)) as altered_rows"),
         )
     )
-    faithful = F.expr("equal_rows = table.row_count and equal_rows = origin.row_count")
-    tables = own.select("table").distinct()
-    return tables.join(compared, "table", "left").select(
-        *(f"table.{name}" for name in TABLE),
+    origin_names = theirs.names.selectExpr(
+        "table as origin", "database_name as origin_database", "table_name as origin_table", "row_count as origin_rows"
+    )
+    named = _join(compared, origin_names, ["origin"], spread_by=["table"])
+    faithful = F.expr("equal_rows = row_count and equal_rows = origin_rows")
+    return shuffled_join(own.names, named, ["table"], "left").select(
+        *TABLE,
         F.when(F.isnull("origin"), "untraced").when(faithful, "faithful").otherwise("diverged").alias("status"),
-        F.col("origin.database_name").alias("origin_database"),
-        F.col("origin.table_name").alias("origin_table"),
-        "table.row_count",
+        "origin_database",
+        "origin_table",
+        "row_count",
         "equal_rows",
-        F.expr("table.row_count - equal_rows - altered_rows as repeated_rows"),
+        F.expr("row_count - equal_rows - altered_rows as repeated_rows"),
         "altered_rows",
-        F.expr("origin.row_count - equal_rows as missing_rows"),
+        F.expr("origin_rows - equal_rows as missing_rows"),
     )

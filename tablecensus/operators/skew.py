@@ -47,6 +47,15 @@ def per_key(
     return ordinary.unionByName((compute_hot or compute)(rows.where(is_hot)))
 
 
+def shuffled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """A join that broadcasts neither side.
+
+    Spark judges a stored table by the size of its files. Pairs and paths repeat few names very often, so that
+    millions of them pass for a small table and would be gathered in one process.
+    """
+    return left.join(right.hint("merge"), list(keys), how)
+
+
 def spread_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -55,6 +64,7 @@ def spread_join(
     how: str = "inner",
     sizes: DataFrame | None = None,
     row_count: int | None = None,
+    may_broadcast: bool = True,
 ) -> DataFrame:
     """``rows.join(lookup, keys, how)`` with each hot key of ``rows`` salted over several tasks.
 
@@ -65,10 +75,16 @@ def spread_join(
     ``sizes`` holds some or all of the keys, each value once, and its ``count`` of rows. Pass it where an
     estimate is cheaper than computing ``rows`` twice; it steers the balance and never the result. Where the
     ``row_count`` is known and too small for any key to be hot, the search for hot keys is left out.
+
+    Unless Spark ``may_broadcast`` a side, this is a ``shuffled_join``.
     """
     spark, keys = rows.sparkSession, list(keys)
+
+    def join(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
+        return left.join(right, on, how) if may_broadcast else shuffled_join(left, right, on, how)
+
     if row_count is not None and row_count <= rows_per_task(spark):
-        return rows.join(lookup, keys, how)
+        return join(rows, lookup, keys)
     sizes = rows.groupBy(keys).count() if sizes is None else sizes
     sized_by = [key for key in keys if key in sizes.columns]
     hot = F.broadcast(hot_keys(sizes).select(*sized_by, "salts"))
@@ -79,7 +95,7 @@ def spread_join(
     salts = F.coalesce("salts", F.lit(1))
     split = salted(rows, F.pmod(F.xxhash64(*spread_by), salts))
     copied = salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return split.join(copied, [*keys, "salt"], how).drop("salt")
+    return join(split, copied, [*keys, "salt"]).drop("salt")
 
 
 def with_group_totals(

@@ -2,13 +2,14 @@
 
 import os
 from pathlib import Path
+from threading import Lock
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 
 from tests.awkward_fleet import awkward_tables
-from tests.support import AS_IF_HUGE, session_settings, write_table
+from tests.support import AS_IF_HUGE, plan_of, session_settings, write_table
 
 
 @pytest.fixture(scope="session")
@@ -39,6 +40,21 @@ def as_if_huge(spark):
         yield
 
 
+@pytest.fixture
+def written_plans(spark, monkeypatch, capsys):
+    """Collects the physical plan of every frame that is written."""
+    plans, frames, one_at_a_time = [], type(spark.range(0)), Lock()
+    writer_of = frames.write.fget
+
+    def recording(frame):
+        with one_at_a_time:
+            plans.append(plan_of(frame, capsys))
+        return writer_of(frame)
+
+    monkeypatch.setattr(frames, "write", property(recording))
+    return plans
+
+
 def data_set(name):
     if "TEST_DATA_DIR" not in os.environ:
         pytest.exit("Set TEST_DATA_DIR to the folder that holds the data sets sf0.001 and sf0.01", returncode=4)

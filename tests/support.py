@@ -3,6 +3,7 @@
 import inspect
 import json
 import math
+import re
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
@@ -102,3 +103,9 @@ def plan_of(frame, capsys):
     capsys.readouterr()
     frame.explain("formatted")
     return capsys.readouterr().out
+
+
+def broadcast_tables(plans):
+    """The columns of all that the plans broadcast, except for the short lists of hot keys."""
+    inputs = re.findall(r"^\(\d+\) BroadcastExchange\nInput (.*)", "\n".join(plans), re.MULTILINE)
+    return [columns for columns in inputs if "salts#" not in columns]

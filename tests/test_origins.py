@@ -9,7 +9,7 @@ import pytest
 
 from tablecensus.operators.origins import trace_replicas
 from tablecensus.plans.profiling.jobs import near_copied_tables
-from tests.support import AS_IF_HUGE, session_settings
+from tests.support import AS_IF_HUGE, broadcast_tables, plan_of, session_settings
 
 ROWS = "row_id long, database_name string, table_name string, cells array<struct<column_name string, cell_text string>>"
 
@@ -115,5 +115,10 @@ def test_tables_that_share_all_their_values_get_the_best_origin(spark, settings,
     assert found == {name: origin_of(marks(rows)) for name, rows in replicas.items()}
 
 
+def test_no_table_is_broadcast_however_small_its_files_are(spark, written_plans, capsys):
+    found = trace_replicas(*(delivered_twice(spark, database, {"parts": PARTS}) for database in ("standby", "shop")))
+    assert written_plans and broadcast_tables([*written_plans, plan_of(found, capsys)]) == []
+
+
 def test_no_rows(spark, empty_dir):
     assert near_copied_tables(spark, empty_dir).collect() == []
