@@ -7,7 +7,7 @@ many. The latest step is stored in the shared folder, so a lost executor costs o
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablecensus.operators.skew import spread_join
+from tablecensus.operators.skew import shuffled_join, spread_join
 from tablecensus.sources.storage import Passes, scratch_folder
 
 # A step of the path search may try this many extensions per known path before it falls back on single links.
@@ -75,7 +75,7 @@ def _affordable_stride(frontier: DataFrame, onward: DataFrame, via: list[str]) -
     """The greatest power of two such that extending by paths up to that length stays within the budget."""
     power = F.ceil(F.log2("more_hops")).alias("power")
     choices = onward.groupBy(*via, power).agg(F.count("*").alias("choices"))
-    weighed = choices.join(frontier.groupBy(via).count(), via, "left").fillna(0, "count")
+    weighed = shuffled_join(choices, frontier.groupBy(via).count(), via, "left").fillna(0, "count")
     levels = sorted(weighed.groupBy("power").agg(F.sum("choices"), F.expr("sum(count * choices)")).collect())
     stride, budget = 1, EXTENSIONS_PER_PATH * sum(known for _, known, _ in levels)
     for exponent, _, cost in levels:
@@ -110,11 +110,12 @@ def shortest_paths(links: DataFrame, graph: str) -> DataFrame:
             return paths
         onward = paths.select(graph, F.col("source").alias("via"), "target", F.col("hops").alias("more_hops"))
         stride = min(reach, _affordable_stride(frontier, onward, via)) if reach > 1 else 1
+        within_stride = onward.where(F.col("more_hops") <= stride)
         extended = (
-            spread_join(frontier, onward.where(F.col("more_hops") <= stride), via, ["source"], row_count=count)
+            spread_join(frontier, within_stride, via, ["source"], row_count=count, may_broadcast=False)
             .where(F.col("source") != F.col("target"))
             .withColumn("hops", F.col("hops") + F.col("more_hops"))
         )
         best = extended.groupBy(ends).agg(F.min(F.struct("hops", "first_step")).alias("best"))
-        found = best.join(paths, ends, "left_anti").select(*ends, "best.*")
+        found = shuffled_join(best, paths, ends, "left_anti").select(*ends, "best.*")
         reach += stride

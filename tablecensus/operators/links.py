@@ -23,7 +23,7 @@ def column_links(declared: DataFrame) -> DataFrame:
     wishes = named.select(*COLUMN, F.explode(F.array(stem, F.concat(stem, F.lit("s")))).alias("target"))
     wishes = wishes.where(F.col("table_name") != F.col("target")).distinct()
     tables = declared.select("database_name", F.col("table_name").alias("target")).distinct()
-    return spread_join(wishes, tables, TARGET, spread_by=["table_name"])
+    return spread_join(wishes, tables, TARGET, spread_by=["table_name"], may_broadcast=False)
 
 
 def table_links(declared: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from tablecensus.plans.history.jobs import rename_chains
 from tablecensus.plans.profiling.jobs import value_inclusions
 from tablecensus.sources.inputs import read_input
 from tablecensus.sources.storage import Passes
-from tests.support import assert_matches_sql, assert_same_rows, declare, rows_of, sql_file
+from tests.support import assert_matches_sql, assert_same_rows, broadcast_tables, declare, rows_of, sql_file
 
 
 @pytest.fixture
@@ -66,6 +66,12 @@ def test_paths_through_densely_linked_layers(spark, make_folder):
     assert_matches_sql(jobs.join_paths(spark, folder), folder, sql_file(jobs.join_paths))
 
 
+def test_known_paths_are_not_broadcast_however_small_their_files_are(spark, make_folder, written_plans):
+    folder = make_folder(catalog_columns=catalog_of({f"t{no}": [f"t{no + 1}_id"] for no in range(4)}))
+    assert jobs.join_paths(spark, folder).count() == 6
+    assert written_plans and broadcast_tables(written_plans) == []
+
+
 def test_a_long_chain_of_renames_that_reuses_names(spark, make_folder, passes):
     runs = [(datetime(2023, 11, 1) + timedelta(hours=no), f"name{no % 3}") for no in range(101)]
     history = [(no, time, "db", name, 1, "", [("id", "integer")]) for no, (time, name) in enumerate(runs)]
