@@ -1,14 +1,18 @@
 """Grouping, joining and ranking that hold up when one key has a large share of all rows."""
 
+import math
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablecensus.settings import hot_share, rows_per_task, shuffle_partitions
+from tablecensus.settings import hot_share, rows_per_partition, rows_per_task, shuffle_partitions
 
 Transform = Callable[[DataFrame], DataFrame]
 
+# Fewer rows than this aren't worth a task of their own, even on an idle core.
+MIN_TASK_ROWS = 2_000
+
 
 def hot_keys(sizes: DataFrame) -> DataFrame:
     """The keys whose ``count`` of rows is more than one task should take, each with the ``salts`` that it needs.
@@ -23,6 +27,12 @@ def hot_keys(sizes: DataFrame) -> DataFrame:
     return sizes.where(F.col("count") > allowed).withColumn("salts", salts)
 
 
+def task_count(spark: SparkSession, row_count: int) -> int:
+    """So many tasks that each gets a bounded share of the rows, and that no core is idle without need."""
+    busy_cores = min(spark.sparkContext.defaultParallelism, row_count // MIN_TASK_ROWS)
+    return max(math.ceil(row_count / rows_per_partition(spark)), busy_cores, 1)
+
+
 def per_key(
     rows: DataFrame,
     keys: Sequence[str],
@@ -36,14 +46,20 @@ def per_key(
     or window within the key. That would overload a task with a hot key. Hot keys are therefore found by a scan
     of the key columns and passed on as they lie, so that each step spreads them by its own, finer key. They go
     to ``compute_hot`` if that is given. ``thin_out`` is applied after that scan and before any shuffle.
+
+    The same scan sets the number of tasks. Spark would fill them by compressed size, which says little about the
+    memory that rows take once they are split into cells and grouped.
     """
-    key = F.xxhash64(*keys)
-    hot = [row.key for row in hot_keys(rows.groupBy(key.alias("key")).count()).collect()]
+    spark, key = rows.sparkSession, F.xxhash64(*keys)
+    sizes, row_count = rows.groupBy(key.alias("key")).count(), F.zeroifnull(F.sum("count"))
+    found = hot_keys(sizes).agg(F.collect_list("key").alias("hot"), row_count.alias("hot_rows"))
+    [(hot, ordinary_rows)] = found.select("hot", sizes.agg(row_count).scalar() - F.col("hot_rows")).collect()
+    tasks = task_count(spark, ordinary_rows)
     rows = thin_out(rows) if thin_out else rows
     if not hot:
-        return compute(rows.repartition(*keys))
+        return compute(rows.repartition(tasks, *keys))
     is_hot = key.isin(hot)
-    ordinary = compute(rows.where(~is_hot).repartition(*keys))
+    ordinary = compute(rows.where(~is_hot).repartition(tasks, *keys))
     return ordinary.unionByName((compute_hot or compute)(rows.where(is_hot)))
 
 

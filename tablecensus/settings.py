@@ -3,6 +3,7 @@
 from pyspark.sql import SparkSession
 
 ROWS_PER_TASK = "spark.tablecensus.rowsPerTask"
+ROWS_PER_PARTITION = "spark.tablecensus.rowsPerPartition"
 HOT_SHARE = "spark.tablecensus.hotShare"
 FILES_PER_BATCH = "spark.tablecensus.filesPerBatch"
 BATCHES_PER_MERGE = "spark.tablecensus.batchesPerMerge"
@@ -13,6 +14,11 @@ def rows_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_TASK, "20000"))
 
 
+def rows_per_partition(spark: SparkSession) -> int:
+    """How many rows a task gets on average where whole keys are brought together, however large the input is."""
+    return int(spark.conf.get(ROWS_PER_PARTITION, "50000"))
+
+
 def hot_share(spark: SparkSession) -> float:
     """The share of an average shuffle partition that a key may fill before it is split over several."""
     return float(spark.conf.get(HOT_SHARE, "0.5"))

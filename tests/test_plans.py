@@ -1,5 +1,6 @@
 """What the plans read and shuffle, which decides the cost on large tables but not the result."""
 
+import math
 import re
 
 import pytest
@@ -9,6 +10,7 @@ from tablecensus.operators.staging import split_documents
 from tablecensus.plans.fleet import jobs as fleet
 from tablecensus.plans.fleet import progress
 from tablecensus.plans.registry import JOBS
+from tablecensus.settings import ROWS_PER_PARTITION
 from tablecensus.sources.inputs import read_input
 from tablecensus.sources.storage import Store, materialize
 from tablecensus.streaming.documents import loaded_files
@@ -56,6 +58,14 @@ def test_ordinary_tables_are_shuffled_once(plan, name):
     assert len(re.findall(r"^\(\d+\) Exchange", plan(name), re.MULTILINE)) == 1
 
 
+@pytest.mark.parametrize("name", ["profile_quality_gate"])
+def test_tables_are_profiled_in_as_many_tasks_as_their_rows_need(spark, small_dir, plan, written_plans, name):
+    with session_settings(spark, {ROWS_PER_PARTITION: "50"}):
+        plans = plan(name) + "".join(written_plans)
+    tasks = re.findall(r"hashpartitioning\(database_name#\d+, table_name#\d+, (\d+)\), REPARTITION_BY_NUM", plans)
+    assert {*map(int, tasks)} == {math.ceil(read_input(spark, small_dir, "landed_rows").count() / 50)}
+
+
 @pytest.mark.parametrize("name", ["column_fill_shifts", "column_value_shapes", "text_column_types"])
 def test_counting_jobs_shuffle_no_cells(plan, monkeypatch, name):
     monkeypatch.setattr(profiles, "materialize", lambda frame: frame)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tablecensus.operators.sequences import along_time, with_positions
 from tablecensus.operators.skew import hot_keys, per_key, spread_join, top_per_group
-from tablecensus.settings import HOT_SHARE, ROWS_PER_TASK
+from tablecensus.settings import HOT_SHARE, ROWS_PER_PARTITION, ROWS_PER_TASK
 from tests.support import assert_same_rows, plan_of, rows_of, session_settings
 
 ORDER = ["time", "id"]
@@ -59,6 +59,15 @@ def test_per_key_shuffles_ordinary_keys_once(events, capsys):
     assert plan_of(per_key(events, ["key"], repeats), capsys).count(") Exchange") == 1
 
 
+@pytest.mark.parametrize("row_count", [3_000, 30_000])
+def test_per_key_gives_a_task_no_more_rows_as_the_input_grows(spark, row_count):
+    rows = spark.range(row_count).selectExpr("id div 5 AS key")
+    with session_settings(spark, {ROWS_PER_PARTITION: "1000"}):
+        placed = per_key(rows, ["key"], lambda part: part.withColumn("task", F.spark_partition_id()))
+        loads = [load for _, load in placed.groupBy("task").count().collect()]
+    assert sum(loads) == row_count and max(loads) < 1500
+
+
 def test_per_key_keeps_a_hot_key_spread(spark):
     rows = spark.range(0, 90_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id) AS key", "id")
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
