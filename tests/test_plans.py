@@ -58,7 +58,7 @@ def test_ordinary_tables_are_shuffled_once(plan, name):
     assert len(re.findall(r"^\(\d+\) Exchange", plan(name), re.MULTILINE)) == 1
 
 
-@pytest.mark.parametrize("name", ["profile_quality_gate", "column_profile", "column_top_values"])
+@pytest.mark.parametrize("name", ["profile_quality_gate", "column_profile", "column_top_values", "candidate_keys"])
 def test_tables_are_profiled_in_as_many_tasks_as_their_rows_need(spark, small_dir, plan, written_plans, name):
     with session_settings(spark, {ROWS_PER_PARTITION: "50"}):
         plans = plan(name) + "".join(written_plans)
