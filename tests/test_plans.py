@@ -63,7 +63,9 @@ def test_tables_are_profiled_in_as_many_tasks_as_their_rows_need(spark, small_di
     with session_settings(spark, {ROWS_PER_PARTITION: "50"}):
         plans = plan(name) + "".join(written_plans)
     tasks = re.findall(r"hashpartitioning\(database_name#\d+, table_name#\d+, (\d+)\), REPARTITION_BY_NUM", plans)
-    assert {*map(int, tasks)} == {math.ceil(read_input(spark, small_dir, "landed_rows").count() / 50)}
+    landed = read_input(spark, small_dir, "landed_rows")
+    profiled = landed.where("year(exported_at) < 2024") if name == "profile_quality_gate" else landed
+    assert {*map(int, tasks)} == {math.ceil(profiled.count() / 50)}
 
 
 @pytest.mark.parametrize("name", ["column_fill_shifts", "column_value_shapes", "text_column_types"])
