@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tablecensus.functions.text import NUMBER, matches, short_form
 from tablecensus.model import COLUMN, TABLE
 from tablecensus.operators.declarations import entry_named
-from tablecensus.operators.landed import delivered_cells, per_table, row_counts, value_counts, with_facts_of_table
+from tablecensus.operators.landed import delivered_cells, per_table_values, row_counts, with_facts_of_table
 from tablecensus.operators.skew import spread_join, top_per_group
 from tablecensus.sources.storage import materialize
 
@@ -17,9 +17,9 @@ MIN_VALUES = 20
 MAX_KNOWN_VALUES = 10
 
 
-def _column_summaries(rows: DataFrame) -> DataFrame:
+def _column_summaries(counts: DataFrame) -> DataFrame:
     """Of a column's values only the first few are gathered: all of them where a rule will list them."""
-    values = value_counts(rows).where(F.isnotnull("cell_text"))
+    values = counts.where(F.isnotnull("cell_text"))
     first_values = top_per_group(values, COLUMN, ["cell_text"], MAX_KNOWN_VALUES, "place")
     totals = values.groupBy(COLUMN).agg(
         F.sum("frequency").alias("filled"),
@@ -42,7 +42,7 @@ def derive_rules(baseline: DataFrame) -> DataFrame:
     }
     names = F.array_compact(F.array(*(F.when(condition, name) for name, condition in holds.items())))
     allowed = F.when(F.col("rule_name") == "known_values", F.sort_array("first_values"))
-    columns = per_table(baseline, _column_summaries).where(F.col("filled") >= MIN_VALUES)
+    columns = per_table_values(baseline, _column_summaries).where(F.col("filled") >= MIN_VALUES)
     rules = columns.join(row_counts(baseline), TABLE).withColumn("rule_name", F.explode(names))
     return rules.select(*RULE, allowed.alias("allowed_values"))
 

@@ -3,8 +3,8 @@
 Deliveries repeat, and one table may hold a large share of all rows. There are two ways to deal with both:
 
 * What only counts rows, by keys of which a table has few, uses ``row_counts``. It shuffles no cells.
-* What needs a column's different values uses ``per_table``. It shuffles each row once, and partitions by table
-  only where it has found the table small enough.
+* What needs a column's different values uses ``per_table`` or ``per_table_values``. They shuffle each row once,
+  and partition by table only where they have found the table small enough.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -13,19 +13,47 @@ from pyspark.sql import functions as F
 from tablecensus.functions.id_blocks import block_bits, block_of
 from tablecensus.functions.times import may_be_time, parse_time
 from tablecensus.model import COLUMN, TABLE
-from tablecensus.operators.skew import Transform, per_key, spread_join
+from tablecensus.operators.skew import Transform, per_key, spread_join, without_hot_copies
+from tablecensus.settings import rows_per_partition
 from tablecensus.sources.storage import materialize
 
+# Rows of hot tables are dealt out in so many parts per task, which evens out the tasks' loads.
+PARTS_PER_TASK = 32
+
+
+def _by_size(
+    landed: DataFrame, compute: Transform, compute_hot: Transform, thin_out: Transform | None = None
+) -> DataFrame:
+    """Summarizes the hot tables, among them all that exceed a task's rows, first and with all tasks to themselves."""
+    most_rows = rows_per_partition(landed.sparkSession)
+    return per_key(landed, TABLE, compute, lambda hot: materialize(compute_hot(hot)), thin_out, most_rows)
+
 
 def per_table(
     landed: DataFrame, compute: Transform, compute_hot: Transform | None = None, thin_out: Transform | None = None
 ) -> DataFrame:
     """A summary of each table, for which the rows of all but the largest tables are shuffled only once.
 
-    The largest are summarized first, with all tasks to themselves. Within one plan, Spark shares the tasks out by
+    The largest are dealt out by row, to as many tasks as their rows need. Spark would share the tasks out by
     compressed size, and a single table's rows compress so well that it would get far too few.
     """
-    return per_key(landed, TABLE, compute, lambda hot: materialize((compute_hot or compute)(hot)), thin_out)
+
+    def spread(hot: DataFrame) -> DataFrame:
+        rows, tasks = without_hot_copies(hot, "row_id")
+        return (compute_hot or compute)(rows.repartition(tasks, "row_id"))
+
+    return _by_size(landed, compute, spread, thin_out)
+
+
+def per_table_values(
+    landed: DataFrame, summarize: Transform, summarize_hot: Transform | None = None, cells: Column | str = "cells"
+) -> DataFrame:
+    """A summary of each table's ``value_counts``, for which a task counts no more cells as the tables grow."""
+    return _by_size(
+        landed,
+        lambda ordinary: summarize(value_counts(ordinary, cells)),
+        lambda hot: (summarize_hot or summarize)(_spread_value_counts(hot, cells)),
+    )
 
 
 def with_facts_of_table(landed: DataFrame, facts: DataFrame, how: str = "inner") -> DataFrame:
@@ -56,6 +84,15 @@ def value_counts(landed: DataFrame, cells: Column | str = "cells") -> DataFrame:
     return distinct_cells(landed, cells).groupBy(*COLUMN, "cell_text").agg(F.count("*").alias("frequency"))
 
 
+def _spread_value_counts(landed: DataFrame, cells: Column | str) -> DataFrame:
+    """``value_counts`` of tables that are too large for a task: counted in parts of the rows, then added up by text."""
+    rows, tasks = without_hot_copies(landed.select("row_id", *TABLE, "cells"), "row_id")
+    parts = rows.withColumn("part", F.pmod(F.xxhash64("row_id"), tasks * PARTS_PER_TASK)).repartition(tasks, "part")
+    counts = delivered_cells(parts.distinct(), "part", cells=cells).groupBy("part", *COLUMN, "cell_text").count()
+    by_text = counts.repartition(tasks, *COLUMN, "cell_text")
+    return by_text.groupBy(*COLUMN, "cell_text").agg(F.sum("count").alias("frequency"))
+
+
 def row_counts(rows: DataFrame, *per: str) -> DataFrame:
     """Each table's number of different ``row_id``, or that for each value of the columns ``per``."""
     blocks = rows.groupBy(*TABLE, *per, block_of("row_id")).agg(block_bits("row_id"))

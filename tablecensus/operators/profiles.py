@@ -19,6 +19,7 @@ from tablecensus.operators.landed import (
     delivered_cells,
     distinct_cells,
     per_table,
+    per_table_values,
     row_counts,
     time_cells,
     value_counts,
@@ -41,12 +42,11 @@ def _table_rows(cell_count: Column) -> Column:
     return F.max(cell_count).over(Window.partitionBy(TABLE))
 
 
-def _column_statistics(landed: DataFrame) -> DataFrame:
+def _column_statistics(counts: DataFrame) -> DataFrame:
     frequency, length = F.col("frequency"), F.length("cell_text")
     cell_count = F.col("null_count") + F.col("value_count")
     return (
-        value_counts(landed, cells_and_row_cell(F.lit("")))
-        .groupBy(COLUMN)
+        counts.groupBy(COLUMN)
         .agg(
             F.sum(F.when(length.isNull(), frequency).otherwise(0)).alias("null_count"),
             F.sum(F.when(length.isNotNull(), frequency).otherwise(0)).alias("value_count"),
@@ -65,7 +65,7 @@ def _column_statistics(landed: DataFrame) -> DataFrame:
 
 def column_profile(landed: DataFrame) -> DataFrame:
     """Every column's completeness, exact distinct count, lengths and extremes."""
-    return per_table(landed, _column_statistics).select(
+    return per_table_values(landed, _column_statistics, cells=cells_and_row_cell(F.lit(""))).select(
         *COLUMN,
         "row_count",
         "absent_count",

@@ -14,15 +14,17 @@ Transform = Callable[[DataFrame], DataFrame]
 MIN_TASK_ROWS = 2_000
 
 
-def hot_keys(sizes: DataFrame) -> DataFrame:
+def hot_keys(sizes: DataFrame, most_rows: int | None = None) -> DataFrame:
     """The keys whose ``count`` of rows is more than one task should take, each with the ``salts`` that it needs.
 
     That amount grows with the sum of all counts, so by default there are under two hot keys per shuffle partition.
+    It stops growing at ``most_rows`` if that is given.
     """
     spark = sizes.sparkSession
     # The sum is exact, so that both sides of a join arrive at the same salts.
     total = sizes.agg(F.sum(F.col("count").cast("decimal(38, 0)")).cast("double")).scalar()
-    allowed = F.greatest(total * hot_share(spark) / shuffle_partitions(spark), F.lit(max(rows_per_task(spark), 1)))
+    share = F.least(total * hot_share(spark) / shuffle_partitions(spark), F.lit(most_rows))
+    allowed = F.greatest(share, F.lit(max(rows_per_task(spark), 1)))
     salts = F.least(F.ceil(F.col("count") / allowed), F.lit(4 * shuffle_partitions(spark)))
     return sizes.where(F.col("count") > allowed).withColumn("salts", salts)
 
@@ -33,12 +35,30 @@ def task_count(spark: SparkSession, row_count: int) -> int:
     return max(math.ceil(row_count / rows_per_partition(spark)), busy_cores, 1)
 
 
+def _find_hot(rows: DataFrame, key: Column, most_rows: int | None = None) -> tuple[list[int], int]:
+    """The hot values of a key, and the number of rows with any other."""
+    sizes, row_count = rows.groupBy(key.alias("key")).count(), F.zeroifnull(F.sum("count"))
+    found = hot_keys(sizes, most_rows).agg(F.collect_list("key").alias("hot"), row_count.alias("hot_rows"))
+    [(hot, ordinary_rows)] = found.select("hot", sizes.agg(row_count).scalar() - F.col("hot_rows")).collect()
+    return hot, ordinary_rows
+
+
+def without_hot_copies(rows: DataFrame, row_id: str) -> tuple[DataFrame, int]:
+    """The rows with only one copy of each very often repeated one, and the tasks that a shuffle by id then needs."""
+    key = F.xxhash64(row_id)
+    hot, ordinary_rows = _find_hot(rows, key)
+    if hot:
+        rows = rows.where(~key.isin(hot)).unionByName(rows.where(key.isin(hot)).distinct())
+    return rows, task_count(rows.sparkSession, ordinary_rows + len(hot))
+
+
 def per_key(
     rows: DataFrame,
     keys: Sequence[str],
     compute: Transform,
     compute_hot: Transform | None = None,
     thin_out: Transform | None = None,
+    most_rows: int | None = None,
 ) -> DataFrame:
     """``compute(rows)`` with a single shuffle, for a computation that treats each key on its own.
 
@@ -48,12 +68,11 @@ def per_key(
     to ``compute_hot`` if that is given. ``thin_out`` is applied after that scan and before any shuffle.
 
     The same scan sets the number of tasks. Spark would fill them by compressed size, which says little about the
-    memory that rows take once they are split into cells and grouped.
+    memory that rows take once they are split into cells and grouped. A key with more than ``most_rows`` is hot
+    however small its share of all rows is.
     """
     spark, key = rows.sparkSession, F.xxhash64(*keys)
-    sizes, row_count = rows.groupBy(key.alias("key")).count(), F.zeroifnull(F.sum("count"))
-    found = hot_keys(sizes).agg(F.collect_list("key").alias("hot"), row_count.alias("hot_rows"))
-    [(hot, ordinary_rows)] = found.select("hot", sizes.agg(row_count).scalar() - F.col("hot_rows")).collect()
+    hot, ordinary_rows = _find_hot(rows, key, most_rows)
     tasks = task_count(spark, ordinary_rows)
     rows = thin_out(rows) if thin_out else rows
     if not hot:

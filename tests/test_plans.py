@@ -10,11 +10,11 @@ from tablecensus.operators.staging import split_documents
 from tablecensus.plans.fleet import jobs as fleet
 from tablecensus.plans.fleet import progress
 from tablecensus.plans.registry import JOBS
-from tablecensus.settings import ROWS_PER_PARTITION
+from tablecensus.settings import ROWS_PER_PARTITION, ROWS_PER_TASK
 from tablecensus.sources.inputs import read_input
 from tablecensus.sources.storage import Store, materialize
 from tablecensus.streaming.documents import loaded_files
-from tests.support import plan_of, session_settings
+from tests.support import assert_matches_sql, at, plan_of, session_settings, sql_file
 
 
 @pytest.fixture
@@ -68,6 +68,17 @@ def test_tables_are_profiled_in_as_many_tasks_as_their_rows_need(spark, small_di
     assert {*map(int, tasks)} == {math.ceil(profiled.count() / 50)}
 
 
+@pytest.mark.parametrize("name", ["column_profile"])
+def test_a_hot_table_is_profiled_in_as_many_tasks_as_its_rows_need(spark, make_folder, written_plans, name):
+    rows = [(no, "db", "large", at("2024-01-01"), [("id", str(no)), ("kind", "ab"[no % 2])]) for no in range(500)]
+    folder = make_folder(landed_rows=rows + rows[:50])
+    with session_settings(spark, {ROWS_PER_PARTITION: "50", ROWS_PER_TASK: "50"}):
+        assert_matches_sql(JOBS[name](spark, folder), folder, sql_file(JOBS[name]))
+    [hot_plan] = written_plans
+    shuffles = re.findall(r"hashpartitioning\(.*\b(part|cells|cell_text)#\w+, (\d+)\), (\w+)", hot_plan)
+    assert {*shuffles} == {("part", "11", "REPARTITION_BY_NUM"), ("cell_text", "11", "REPARTITION_BY_NUM")}
+
+
 @pytest.mark.parametrize("name", ["column_fill_shifts", "column_value_shapes", "text_column_types"])
 def test_counting_jobs_shuffle_no_cells(plan, monkeypatch, name):
     monkeypatch.setattr(profiles, "materialize", lambda frame: frame)

@@ -7,6 +7,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from tablecensus.operators.landed import per_table
 from tablecensus.operators.sequences import along_time, with_positions
 from tablecensus.operators.skew import hot_keys, per_key, spread_join, top_per_group
 from tablecensus.settings import HOT_SHARE, ROWS_PER_PARTITION, ROWS_PER_TASK
@@ -76,6 +77,19 @@ def test_per_key_keeps_a_hot_key_spread(spark):
     assert sum(loads) == 90_000 and max(loads) < 90_000 / 6
 
 
+@pytest.mark.parametrize(
+    ("row_id", "table", "different"),
+    [("id", "0", 30_000), ("id", "id % 16", 30_000), ("if(id < 10000, 0, id)", "0", 20_001)],
+    ids=["one large table", "many large tables", "one row repeated very often"],
+)
+def test_per_table_bounds_a_task_however_large_the_tables_are(spark, row_id, table, different):
+    rows = spark.range(30_000).selectExpr(f"{row_id} AS row_id", "'db' AS database_name", f"{table} AS table_name")
+    with session_settings(spark, {ROWS_PER_PARTITION: "1000", ROWS_PER_TASK: "500"}):
+        placed = per_table(rows, lambda part: part.withColumn("task", F.spark_partition_id()))
+        loads = rows_of(placed.groupBy("task").agg(F.count("*"), F.count_distinct("row_id")))
+    assert sum(ids for _, _, ids in loads) == different and max(load for _, load, _ in loads) < 1500
+
+
 @pytest.fixture(params=[1000, 100, 0], ids=["no key is hot", "one key is hot", "all keys are hot"])
 def follow(request, spark, events):
     """Runs a computation along the events, with the hot keys' rows lying in several ranges."""
