@@ -29,20 +29,18 @@ def _by_size(
     return per_key(landed, TABLE, compute, lambda hot: materialize(compute_hot(hot)), thin_out, most_rows)
 
 
-def per_table(
-    landed: DataFrame, compute: Transform, compute_hot: Transform | None = None, thin_out: Transform | None = None
-) -> DataFrame:
+def per_table(landed: DataFrame, compute: Transform, thin_out: Transform | None = None) -> DataFrame:
     """A summary of each table, for which the rows of all but the largest tables are shuffled only once.
 
     The largest are dealt out by row, to as many tasks as their rows need. Spark would share the tasks out by
     compressed size, and a single table's rows compress so well that it would get far too few.
     """
 
-    def spread(hot: DataFrame) -> DataFrame:
+    def compute_hot(hot: DataFrame) -> DataFrame:
         rows, tasks = without_hot_copies(hot, "row_id")
-        return (compute_hot or compute)(rows.repartition(tasks, "row_id"))
+        return compute(rows.repartition(tasks, "row_id"))
 
-    return _by_size(landed, compute, spread, thin_out)
+    return _by_size(landed, compute, compute_hot, thin_out)
 
 
 def per_table_values(

@@ -95,21 +95,22 @@ def _with_share(ranked: DataFrame, item: str, rank: str) -> DataFrame:
 def top_values(landed: DataFrame, limit: int = 5) -> DataFrame:
     """Every column's most frequent texts, with their exact frequency and share of the non-null cells."""
 
-    def texts(rows: DataFrame) -> DataFrame:
-        return value_counts(rows).where(F.isnotnull("cell_text"))
+    def texts(counts: DataFrame) -> DataFrame:
+        return counts.where(F.isnotnull("cell_text"))
 
-    def of_ordinary_tables(rows: DataFrame) -> DataFrame:
+    def of_ordinary_tables(counts: DataFrame) -> DataFrame:
         # The total needs no order, but in that of the ranking it shares the ranking's sort.
         in_order = Window.partitionBy(COLUMN).orderBy(F.desc("frequency"), "cell_text")
         whole_column = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        totalled = texts(rows).withColumn("total", F.sum("frequency").over(whole_column))
+        totalled = texts(counts).withColumn("total", F.sum("frequency").over(whole_column))
         return _most_frequent(totalled, "cell_text", limit, "value_rank")
 
-    def of_hot_tables(rows: DataFrame) -> DataFrame:
-        counts = materialize(texts(rows))
-        return _most_frequent(counts, "cell_text", limit, "value_rank").join(_column_totals(counts), COLUMN)
+    def of_hot_tables(counts: DataFrame) -> DataFrame:
+        # Both sides read the shuffle by text. Stored counts would be read back, and sorted, in far larger pieces.
+        ranked = _most_frequent(texts(counts), "cell_text", limit, "value_rank")
+        return ranked.join(_column_totals(texts(counts)), COLUMN)
 
-    return _with_share(per_table(landed, of_ordinary_tables, of_hot_tables), "cell_text", "value_rank")
+    return _with_share(per_table_values(landed, of_ordinary_tables, of_hot_tables), "cell_text", "value_rank")
 
 
 def top_shapes(landed: DataFrame, limit: int = 3) -> DataFrame:
