@@ -22,7 +22,6 @@ from tablecensus.operators.landed import (
     per_table_values,
     row_counts,
     time_cells,
-    value_counts,
     with_facts_of_table,
 )
 from tablecensus.operators.skew import top_per_group
@@ -122,10 +121,9 @@ def top_shapes(landed: DataFrame, limit: int = 3) -> DataFrame:
     return _with_share(ranked, "shape", "shape_rank")
 
 
-def _key_statistics(landed: DataFrame) -> DataFrame:
+def _key_statistics(counts: DataFrame) -> DataFrame:
     columns = (
-        value_counts(landed, cells_and_row_cell(F.base64(fingerprint(F.sort_array("cells")))))
-        .groupBy(COLUMN)
+        counts.groupBy(COLUMN)
         .agg(
             F.sum("frequency").alias("cells"),
             F.count("cell_text").alias("texts"),
@@ -144,7 +142,8 @@ def _key_statistics(landed: DataFrame) -> DataFrame:
 
 def candidate_keys(landed: DataFrame) -> DataFrame:
     """Each table's rows with repeated content, and its keys: the columns with as many different texts as rows."""
-    return per_table(landed, _key_statistics)
+    content = F.base64(fingerprint(F.sort_array("cells")))
+    return per_table_values(landed, _key_statistics, cells=cells_and_row_cell(content))
 
 
 def update_activity(landed: DataFrame, work_list: DataFrame) -> DataFrame:

@@ -68,7 +68,7 @@ def test_tables_are_profiled_in_as_many_tasks_as_their_rows_need(spark, small_di
     assert {*map(int, tasks)} == {math.ceil(profiled.count() / 50)}
 
 
-@pytest.mark.parametrize("name", ["column_profile", "column_top_values"])
+@pytest.mark.parametrize("name", ["column_profile", "column_top_values", "candidate_keys"])
 def test_a_hot_table_is_profiled_in_as_many_tasks_as_its_rows_need(spark, make_folder, written_plans, name):
     rows = [(no, "db", "large", at("2024-01-01"), [("id", str(no)), ("kind", "ab"[no % 2])]) for no in range(500)]
     folder = make_folder(landed_rows=rows + rows[:50])
