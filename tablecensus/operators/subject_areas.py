@@ -3,13 +3,13 @@
 import math
 
 from pyspark.ml import Pipeline
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import IDF, HashingTF, Normalizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablecensus.functions.text import name_terms
 from tablecensus.model import TABLE
+from tablecensus.operators.kmeans import fit_centres, nearest_centre
 from tablecensus.operators.skew import top_per_group, with_group_totals
 from tablecensus.sources.storage import materialize
 
@@ -20,6 +20,7 @@ MODEL_CELLS = 1 << 22
 
 TABLE_NAME_WEIGHT = 4
 TABLES_PER_PARTITION = 20_000
+MAX_PASSES = 15
 
 # An area is described by up to this many words, none of which scores less than this share of the best one.
 DESCRIBING_WORDS = 5
@@ -69,9 +70,9 @@ def _assign_areas(tables: DataFrame, table_count: int, area_count: int, seed: in
     # k-means draws its start from the rows as they lie, so they are put into a repeatable order.
     partitions = math.ceil(table_count / TABLES_PER_PARTITION)
     training = vectors.where(has_words).select(*TABLE, "features").repartition(partitions, *TABLE)
-    model = KMeans(k=area_count, seed=seed, maxIter=15).fit(training.sortWithinPartitions(TABLE))
-    area_id = F.when(has_words, F.col("prediction") + 1).otherwise(NO_AREA)
-    return model.transform(vectors).select(*tables.columns, area_id.alias("area_id"))
+    centres = fit_centres(training.sortWithinPartitions(TABLE), "features", dimensions, area_count, seed, MAX_PASSES)
+    area_id = F.when(has_words, nearest_centre(tables.sparkSession, centres, "features") + 1).otherwise(NO_AREA)
+    return vectors.select(*tables.columns, area_id.alias("area_id"))
 
 
 def _describe_areas(assigned: DataFrame, table_count: int) -> DataFrame:
