@@ -1,13 +1,13 @@
 """Quality rules that are learnt from a table's earlier rows, and the newer rows that break them."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablecensus.functions.text import NUMBER, matches, short_form
 from tablecensus.model import COLUMN, TABLE
 from tablecensus.operators.declarations import entry_named
 from tablecensus.operators.landed import delivered_cells, per_table_values, row_counts, with_facts_of_table
-from tablecensus.operators.skew import spread_join, top_per_group
+from tablecensus.operators.skew import shuffled_join, spread_join, top_per_group
 from tablecensus.sources.storage import materialize
 
 RULE = [*COLUMN, "rule_name"]
@@ -17,19 +17,40 @@ MIN_VALUES = 20
 MAX_KNOWN_VALUES = 10
 
 
-def _column_summaries(counts: DataFrame) -> DataFrame:
+def table_sizes(landed: DataFrame, is_new: Column) -> DataFrame:
+    """The ``sizes`` that the other steps take: each table's rows and deliveries by ``is_new``, counted once for all."""
+    return materialize(row_counts(landed.withColumn("is_new", is_new), "is_new", deliveries=True))
+
+
+def _totals() -> dict[str, Column]:
+    """What the rules need to know of a column, as aggregates over its value counts."""
+    numeric = F.bool_and(matches(F.col("cell_text"), NUMBER))
+    return {"filled": F.sum("frequency"), "different": F.count("*"), "numeric": numeric}
+
+
+def _first_values(values: DataFrame, *details: str) -> DataFrame:
     """Of a column's values only the first few are gathered: all of them where a rule will list them."""
+    first = top_per_group(values, COLUMN, ["frequency"], MAX_KNOWN_VALUES, "place")
+    return first.groupBy(*COLUMN, *details).agg(F.collect_list("cell_text").alias("first_values"))
+
+
+def _column_summaries(counts: DataFrame) -> DataFrame:
+    """Each column's totals and first values, in one pass. The totals need no order, but share the sort this way."""
+    in_order = Window.partitionBy(COLUMN).orderBy("frequency")
+    whole_column = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    totals = {name: total.over(whole_column) for name, total in _totals().items()}
+    values = counts.where(F.isnotnull("column_name") & F.isnotnull("cell_text"))
+    return _first_values(values.withColumns(totals), *totals)
+
+
+def _hot_column_summaries(counts: DataFrame) -> DataFrame:
+    """The same for columns that no task could hold. Both sides use the frequencies, and so read one shuffle of them."""
     values = counts.where(F.isnotnull("cell_text"))
-    first_values = top_per_group(values, COLUMN, ["cell_text"], MAX_KNOWN_VALUES, "place")
-    totals = values.groupBy(COLUMN).agg(
-        F.sum("frequency").alias("filled"),
-        F.count("*").alias("different"),
-        F.bool_and(matches(F.col("cell_text"), NUMBER)).alias("numeric"),
-    )
-    return totals.join(first_values.groupBy(COLUMN).agg(F.collect_list("cell_text").alias("first_values")), COLUMN)
+    totals = values.groupBy(COLUMN).agg(*(total.alias(name) for name, total in _totals().items()))
+    return totals.join(_first_values(values), COLUMN)
 
 
-def derive_rules(baseline: DataFrame) -> DataFrame:
+def derive_rules(baseline: DataFrame, sizes: DataFrame) -> DataFrame:
     """One row for each column and each ``rule_name`` that all its baseline rows satisfy.
 
     The rules are 'required', 'unique', 'numeric', and 'known_values' with its ``allowed_values``.
@@ -42,8 +63,11 @@ def derive_rules(baseline: DataFrame) -> DataFrame:
     }
     names = F.array_compact(F.array(*(F.when(condition, name) for name, condition in holds.items())))
     allowed = F.when(F.col("rule_name") == "known_values", F.sort_array("first_values"))
-    columns = per_table_values(baseline, _column_summaries).where(F.col("filled") >= MIN_VALUES)
-    rules = columns.join(row_counts(baseline), TABLE).withColumn("rule_name", F.explode(names))
+    sizes = sizes.where(~F.col("is_new"))
+    # The tasks that count and sort values are the largest, so they hold each row once and leave the join to others.
+    columns = per_table_values(baseline, _column_summaries, _hot_column_summaries, sizes=sizes, by_sort=True)
+    columns = columns.where(F.col("filled") >= MIN_VALUES).repartition(*TABLE)
+    rules = shuffled_join(columns, sizes, TABLE).withColumn("rule_name", F.explode(names))
     return rules.select(*RULE, allowed.alias("allowed_values"))
 
 
@@ -59,12 +83,23 @@ def _finding(rule: Column) -> Column:
     return F.struct(rule.column_name, rule.rule_name, (F.col("is_new") & broken).alias("broken"), value.alias("value"))
 
 
-def failing_rows(landed: DataFrame, rules: DataFrame, is_new: Column) -> DataFrame:
+def _findings() -> Column:
+    """What the row's ``rules`` find, for those that find anything. Of a baseline row only unique values matter."""
+    relevant = F.filter("rules", lambda rule: F.col("is_new") | (rule.rule_name == "unique"))
+    return F.filter(F.transform(relevant, _finding), lambda finding: finding.broken | finding.value.isNotNull())
+
+
+def failing_rows(landed: DataFrame, rules: DataFrame, is_new: Column, sizes: DataFrame) -> DataFrame:
     """Each new row that breaks a rule, once, with its ``broken_rules``. Uniqueness is judged against all rows."""
     listed = F.collect_list(F.struct("column_name", "rule_name", "allowed_values"))
-    ruled = with_facts_of_table(landed.withColumn("is_new", is_new), rules.groupBy(TABLE).agg(listed.alias("rules")))
-    findings = delivered_cells(ruled, "row_id", "is_new", cells=F.transform("rules", _finding))
-    findings = materialize(findings.where(F.col("broken") | F.isnotnull("value")))
+    by_table = rules.groupBy(TABLE).agg(listed.alias("rules"))
+    # Nameless tables join nothing. With them left out here, the search for hot tables reads the sizes only once.
+    named = sizes.where(F.isnotnull("database_name") & F.isnotnull("table_name"))
+    deliveries = named.groupBy(TABLE).agg(F.sum("count").alias("count"))
+    ruled = with_facts_of_table(landed.withColumn("is_new", is_new), by_table, sizes=deliveries)
+    # Findings are stored before they are split, so that a row's names and id are written and read only once.
+    checked = materialize(ruled.select(*TABLE, "row_id", "is_new", _findings().alias("findings")))
+    findings = delivered_cells(checked, "row_id", "is_new", cells="findings")
 
     values, same_value = findings.where(F.isnotnull("value")), [*COLUMN, "value"]
     repeated = row_counts(values, "column_name", "value").where("row_count > 1")
@@ -72,11 +107,13 @@ def failing_rows(landed: DataFrame, rules: DataFrame, is_new: Column) -> DataFra
     repeats = spread_join(values.where("is_new"), repeated, same_value, ["row_id"], "left_semi", sizes=repeated)
     broken = F.sort_array(F.collect_set(F.struct("column_name", "rule_name"))).alias("broken_rules")
     by_row = materialize(findings.where("broken").unionByName(repeats).groupBy("row_id").agg(broken))
+    [most_copies] = sizes.where("is_new").agg(F.zeroifnull(F.max("most_copies"))).first()
     # Joined first, the failures thin the rows out at the scan whenever Spark finds them few enough to broadcast.
-    return spread_join(landed.where(is_new), by_row, ["row_id"], spread_by=[F.spark_partition_id()]).distinct()
+    failing = spread_join(landed.where(is_new), by_row, ["row_id"], [F.spark_partition_id()], row_count=most_copies)
+    return failing.distinct()
 
 
-def gate_summary(rules: DataFrame, failing: DataFrame, new_rows: DataFrame) -> DataFrame:
+def gate_summary(rules: DataFrame, failing: DataFrame, sizes: DataFrame) -> DataFrame:
     """For each rule: the table's ``new_rows``, how many of them failed it, and the first that did."""
     failures = (
         failing.select(*TABLE, "row_id", F.inline("broken_rules"))
@@ -84,7 +121,7 @@ def gate_summary(rules: DataFrame, failing: DataFrame, new_rows: DataFrame) -> D
         .agg(F.count("*").alias("failed_rows"), F.min("row_id").alias("first_row_id"))
     )
     return (
-        rules.join(row_counts(new_rows).withColumnRenamed("row_count", "new_rows"), TABLE, "left")
+        shuffled_join(rules, sizes.where("is_new").withColumnRenamed("row_count", "new_rows"), TABLE, "left")
         .join(failures, RULE, "left")
         .fillna(0, ["new_rows", "failed_rows"])
         .select(*RULE, "new_rows", "failed_rows", "first_row_id")

@@ -5,6 +5,8 @@ Deliveries repeat, and one table may hold a large share of all rows. There are t
 * What only counts rows, by keys of which a table has few, uses ``row_counts``. It shuffles no cells.
 * What needs a column's different values uses ``per_table`` or ``per_table_values``. They shuffle each row once,
   and partition by table only where they have found the table small enough.
+
+Finding the large tables takes a scan. A job that knows each table's ``count`` of deliveries passes them as ``sizes``.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -13,7 +15,7 @@ from pyspark.sql import functions as F
 from tablecensus.functions.id_blocks import block_bits, block_of
 from tablecensus.functions.times import may_be_time, parse_time
 from tablecensus.model import COLUMN, TABLE
-from tablecensus.operators.skew import Transform, per_key, spread_join, without_hot_copies
+from tablecensus.operators.skew import Transform, per_key, spread_join, top_per_group, without_hot_copies
 from tablecensus.settings import rows_per_partition
 from tablecensus.sources.storage import materialize
 
@@ -22,11 +24,15 @@ PARTS_PER_TASK = 32
 
 
 def _by_size(
-    landed: DataFrame, compute: Transform, compute_hot: Transform, thin_out: Transform | None = None
+    landed: DataFrame,
+    compute: Transform,
+    compute_hot: Transform,
+    thin_out: Transform | None = None,
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """Summarizes the hot tables, among them all that exceed a task's rows, first and with all tasks to themselves."""
     most_rows = rows_per_partition(landed.sparkSession)
-    return per_key(landed, TABLE, compute, lambda hot: materialize(compute_hot(hot)), thin_out, most_rows)
+    return per_key(landed, TABLE, compute, lambda hot: materialize(compute_hot(hot)), thin_out, most_rows, sizes)
 
 
 def per_table(landed: DataFrame, compute: Transform, thin_out: Transform | None = None) -> DataFrame:
@@ -44,19 +50,27 @@ def per_table(landed: DataFrame, compute: Transform, thin_out: Transform | None
 
 
 def per_table_values(
-    landed: DataFrame, summarize: Transform, summarize_hot: Transform | None = None, cells: Column | str = "cells"
+    landed: DataFrame,
+    summarize: Transform,
+    summarize_hot: Transform | None = None,
+    cells: Column | str = "cells",
+    sizes: DataFrame | None = None,
+    by_sort: bool = False,
 ) -> DataFrame:
     """A summary of each table's ``value_counts``, for which a task counts no more cells as the tables grow."""
     return _by_size(
         landed,
-        lambda ordinary: summarize(value_counts(ordinary, cells)),
+        lambda ordinary: summarize(value_counts(ordinary, cells, by_sort)),
         lambda hot: (summarize_hot or summarize)(_spread_value_counts(hot, cells)),
+        sizes=sizes,
     )
 
 
-def with_facts_of_table(landed: DataFrame, facts: DataFrame, how: str = "inner") -> DataFrame:
+def with_facts_of_table(
+    landed: DataFrame, facts: DataFrame, how: str = "inner", sizes: DataFrame | None = None
+) -> DataFrame:
     """Joins every delivered row with its table's row of ``facts``, spreading hot tables and hot repeats."""
-    return spread_join(landed, facts, TABLE, spread_by=["row_id", F.spark_partition_id()], how=how)
+    return spread_join(landed, facts, TABLE, spread_by=["row_id", F.spark_partition_id()], how=how, sizes=sizes)
 
 
 def cells_and_row_cell(text: Column) -> Column:
@@ -72,14 +86,19 @@ def delivered_cells(landed: DataFrame, *details: str, cells: Column | str = "cel
     return landed.select(*TABLE, *details, F.inline(cells))
 
 
-def distinct_cells(landed: DataFrame, cells: Column | str = "cells") -> DataFrame:
-    """One row per cell of each different row. Rows are compared before they are split into cells."""
-    return delivered_cells(landed.select("row_id", *TABLE, "cells").distinct(), cells=cells)
+def distinct_cells(landed: DataFrame, cells: Column | str = "cells", by_sort: bool = False) -> DataFrame:
+    """One row per cell of each different row. Rows are compared before they are split into cells.
+
+    Spark's ``distinct`` fills two hash tables with the rows. Compared ``by_sort``, they are held only once.
+    """
+    rows = landed.select("row_id", *TABLE, "cells")
+    rows = top_per_group(rows, [*TABLE, "row_id", "cells"], ["row_id"], 1, "copy") if by_sort else rows.distinct()
+    return delivered_cells(rows, cells=cells)
 
 
-def value_counts(landed: DataFrame, cells: Column | str = "cells") -> DataFrame:
+def value_counts(landed: DataFrame, cells: Column | str = "cells", by_sort: bool = False) -> DataFrame:
     """Each column's different texts, null among them, with the ``frequency`` of each."""
-    return distinct_cells(landed, cells).groupBy(*COLUMN, "cell_text").agg(F.count("*").alias("frequency"))
+    return distinct_cells(landed, cells, by_sort).groupBy(*COLUMN, "cell_text").agg(F.count("*").alias("frequency"))
 
 
 def _spread_value_counts(landed: DataFrame, cells: Column | str) -> DataFrame:
@@ -91,10 +110,14 @@ def _spread_value_counts(landed: DataFrame, cells: Column | str) -> DataFrame:
     return by_text.groupBy(*COLUMN, "cell_text").agg(F.sum("count").alias("frequency"))
 
 
-def row_counts(rows: DataFrame, *per: str) -> DataFrame:
-    """Each table's number of different ``row_id``, or that for each value of the columns ``per``."""
-    blocks = rows.groupBy(*TABLE, *per, block_of("row_id")).agg(block_bits("row_id"))
-    return blocks.groupBy(*TABLE, *per).agg(F.sum(F.bit_count("bits")).alias("row_count"))
+def row_counts(rows: DataFrame, *per: str, deliveries: bool = False) -> DataFrame:
+    """Each table's number of different ``row_id``, or that for each value of the columns ``per``.
+
+    ``deliveries`` adds the ``count`` of rows with their repeats, and ``most_copies``, which no row's copies exceed.
+    """
+    blocks = rows.groupBy(*TABLE, *per, block_of("row_id")).agg(block_bits("row_id"), F.count("*").alias("count"))
+    delivered = [F.sum("count").alias("count"), F.max("count").alias("most_copies")] if deliveries else []
+    return blocks.groupBy(*TABLE, *per).agg(F.sum(F.bit_count("bits")).alias("row_count"), *delivered)
 
 
 def time_cells() -> Column:

@@ -35,9 +35,15 @@ def task_count(spark: SparkSession, row_count: int) -> int:
     return max(math.ceil(row_count / rows_per_partition(spark)), busy_cores, 1)
 
 
-def _find_hot(rows: DataFrame, key: Column, most_rows: int | None = None) -> tuple[list[int], int]:
+def _find_hot(
+    rows: DataFrame, key: Column, most_rows: int | None = None, sizes: DataFrame | None = None
+) -> tuple[list[int], int]:
     """The hot values of a key, and the number of rows with any other."""
-    sizes, row_count = rows.groupBy(key.alias("key")).count(), F.zeroifnull(F.sum("count"))
+    row_count = F.zeroifnull(F.sum("count"))
+    if sizes is None:
+        sizes = rows.groupBy(key.alias("key")).count()
+    else:
+        sizes = sizes.groupBy(key.alias("key")).agg(row_count.alias("count"))
     found = hot_keys(sizes, most_rows).agg(F.collect_list("key").alias("hot"), row_count.alias("hot_rows"))
     [(hot, ordinary_rows)] = found.select("hot", sizes.agg(row_count).scalar() - F.col("hot_rows")).collect()
     return hot, ordinary_rows
@@ -59,6 +65,7 @@ def per_key(
     compute_hot: Transform | None = None,
     thin_out: Transform | None = None,
     most_rows: int | None = None,
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """``compute(rows)`` with a single shuffle, for a computation that treats each key on its own.
 
@@ -69,10 +76,10 @@ def per_key(
 
     The same scan sets the number of tasks. Spark would fill them by compressed size, which says little about the
     memory that rows take once they are split into cells and grouped. A key with more than ``most_rows`` is hot
-    however small its share of all rows is.
+    however small its share of all rows is. Given ``sizes``, each key with its ``count`` of rows, the scan is left out.
     """
     spark, key = rows.sparkSession, F.xxhash64(*keys)
-    hot, ordinary_rows = _find_hot(rows, key, most_rows)
+    hot, ordinary_rows = _find_hot(rows, key, most_rows, sizes)
     tasks = task_count(spark, ordinary_rows)
     rows = thin_out(rows) if thin_out else rows
     if not hot:
@@ -109,7 +116,7 @@ def spread_join(
 
     ``sizes`` holds some or all of the keys, each value once, and its ``count`` of rows. Pass it where an
     estimate is cheaper than computing ``rows`` twice; it steers the balance and never the result. Where the
-    ``row_count`` is known and too small for any key to be hot, the search for hot keys is left out.
+    ``row_count``, of all keys or of the largest, is too small for any to be hot, the search for hot keys is left out.
 
     Unless Spark ``may_broadcast`` a side, this is a ``shuffled_join``.
     """

@@ -79,11 +79,12 @@ def profile_quality_gate(
 ) -> DataFrame:
     """Derives rules from each landed column's earlier rows, and quarantines the newer rows that break one."""
     landed, is_new = read_input(spark, data_dir, LANDED), F.col("exported_at") >= time_literal(new_from)
+    sizes = gates.table_sizes(landed, is_new)
     with publication(spark, output_dir, "profile_quality_gate") as output:
-        rules = save(gates.derive_rules(landed.where(~is_new)), f"{output.draft}/rules")
-        save(gates.failing_rows(landed, rules, is_new), f"{output.draft}/quarantine")
+        rules = save(gates.derive_rules(landed.where(~is_new), sizes), f"{output.draft}/rules")
+        save(gates.failing_rows(landed, rules, is_new, sizes), f"{output.draft}/quarantine")
     rules, failing = (spark.read.parquet(f"{output.folder}/{name}") for name in ("rules", "quarantine"))
-    return gates.gate_summary(rules, failing, landed.where(is_new))
+    return gates.gate_summary(rules, failing, sizes)
 
 
 def copied_tables(spark: SparkSession, data_dir: str) -> DataFrame:
