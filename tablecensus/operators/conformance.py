text_column_types: count only the text columns

Symptom: Inferring types shuffled 162 MB for 72 MB of input.
Evidence: Cells of every column were classified and counted, in shuffles of 109, 42 and 7 MB, and only the last join dropped the columns that are not declared as text.
Fix: Drop those cells at the scan with a bit sieve of the declared text columns, which never exceeds 262,144 rows of two longs however large the catalog is. The final join stays, so hash collisions change no result, and it shares its catalog scan with the sieve.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 362 -> 305 s, shuffle 2.06 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.65 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 436 -> 178 MB; at 6 GB of input CPU 1575 -> 1259 s, shuffle 15.02 -> 8.96 GB, spill 0.00 -> 0.00 GB, read 3.89 -> 3.89 GB, longest task 19 -> 17 s, peak JVM execution memory of a task 570 -> 346 MB; with hot keys, at 1 GB of input CPU 517 -> 298 s, shuffle 3.09 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.65 GB, longest task 18 -> 10 s, peak JVM execution memory of a task 604 -> 178 MB.

@@ -5,6 +5,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablecensus.functions.id_blocks import block_bits, block_of, is_among
 from tablecensus.functions.shares import share_of
 from tablecensus.functions.text import INTEGER, NUMBER, is_boolean, matches
 from tablecensus.functions.times import DAY, DAY_AND_CLOCK, may_be_time, parse_time
@@ -22,6 +23,10 @@ INFERRED_TYPES = {
     "timestamp": ["date", "timestamp"],
 }
 
+# A power of two that bounds the broadcast sieve at 2**18 rows of two longs.
+# With under 2.5 million text columns, it stops six of seven others.
+SIEVE_BITS = 1 << 24
+
 
 def _cells_with_rules(landed: DataFrame, declared: DataFrame) -> DataFrame:
     """Every delivered cell with its column's declaration, null if it has none.
@@ -63,8 +68,21 @@ def count_violations(offending: DataFrame) -> DataFrame:
     return offending.groupBy(*COLUMN, "violation").agg(*counts)
 
 
-def _fitting_counts(landed: DataFrame) -> DataFrame:
-    """Each column's non-empty texts, and how many of them fit each of the inferred types."""
+def _sifted(cells: DataFrame, columns: DataFrame) -> DataFrame:
+    """The cells of these columns, along with those of any others whose hashes collide.
+
+    However many columns there are, they are broadcast as a sieve of bounded size, in which each sets one bit.
+    """
+
+    def placed(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("hole", F.xxhash64(*COLUMN).bitwiseAND(SIEVE_BITS - 1)).select("*", block_of("hole"))
+
+    sieve = placed(columns).groupBy("block").agg(block_bits("hole"))
+    return placed(cells).join(F.broadcast(sieve), "block").where(is_among(F.col("hole"), "bits")).select(cells.columns)
+
+
+def _fitting_counts(landed: DataFrame, columns: DataFrame) -> DataFrame:
+    """The non-empty texts of at least these columns, and how many of them fit each of the inferred types."""
     text = F.col("cell_text")
     is_time = may_be_time(text) & parse_time(text).isNotNull()
     kind = (
@@ -76,7 +94,7 @@ def _fitting_counts(landed: DataFrame) -> DataFrame:
         F.sum(F.when(F.col("kind").isin(kinds), F.col("row_count"))).alias(name)
         for name, kinds in INFERRED_TYPES.items()
     ]
-    cells = delivered_cells(landed, "row_id").where(text != "").withColumn("kind", kind)
+    cells = _sifted(delivered_cells(landed, "row_id").where(text != ""), columns).withColumn("kind", kind)
     counts = row_counts(cells, "column_name", "kind")
     return counts.groupBy(COLUMN).agg(F.sum("row_count").alias("value_count"), *fitting)
 
@@ -90,10 +108,13 @@ def infer_text_types(
         found = F.struct(F.lit(name).alias("inferred_type"), F.col(name).alias("fitting_count"))
         return F.when(F.col(name) >= share_of(min_share, F.col("value_count")), found)
 
+    # Nameless columns join nothing. With them left out here, the sieve and the join share one scan of the catalog.
+    is_named = F.isnotnull("database_name") & F.isnotnull("table_name") & F.isnotnull("column_name")
+    text_columns = declared_columns(declared.where(F.col("data_type").isin(TEXT_TYPES) & is_named))
     return (
-        _fitting_counts(landed)
+        _fitting_counts(landed, text_columns)
         .withColumn("found", F.coalesce(*map(finding, INFERRED_TYPES)))
         .where(F.isnotnull("found") & (F.col("value_count") >= min_values))
-        .join(declared_columns(declared.where(F.col("data_type").isin(TEXT_TYPES))), COLUMN)
+        .join(text_columns, COLUMN)
         .select(*COLUMN, "found.inferred_type", "value_count", "found.fitting_count")
     )
